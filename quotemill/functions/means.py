@@ -1,0 +1,104 @@
+"""Exact sums and trimmed means of prices, from five totals that can be merged.
+
+Adding doubles gives a result that depends on the order of the rows, and the error is enough to tip
+a mean that lies on half a cent. Prices are therefore added as decimals with twelve places. The few
+that a decimal cannot hold (above 1e11 or below 1e-6 in size) are added apart as doubles, so that a
+wild value neither fails the job nor blurs the other prices once it has been trimmed away.
+
+Aggregate with :func:`price_totals`, then select one of the means.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_PRICE_TYPE = "decimal(24,12)"
+_SUM_TYPE = "decimal(34,12)"
+_WEIGHT_TYPE = "decimal(13,0)"
+_SMALLEST_EXACT, _LARGEST_EXACT = 1e-6, 1e11
+
+
+def _split(price: Column) -> tuple[Column, Column]:
+    """``price`` as a decimal and a double part, one of which is zero."""
+    fits = F.abs(price).between(_SMALLEST_EXACT, _LARGEST_EXACT)
+    return F.when(fits, price).otherwise(0.0).cast(_PRICE_TYPE), F.when(fits, 0.0).otherwise(price)
+
+
+def exact_sum(price: Column) -> Column:
+    """Aggregate: the decimal sum of finite prices, as the nearest double."""
+    exact, wild = _split(price)
+    return F.sum(exact).cast("double") + F.sum(wild)
+
+
+def price_totals(price: Column, weight: Column | None = None) -> list[Column]:
+    """Aggregates: the totals of finite prices, each counted ``weight`` times if that is given."""
+    exact, wild = _split(price)
+    count = F.count("*")
+    if weight is not None:
+        exact, wild, count = exact * weight.cast(_WEIGHT_TYPE), wild * weight, F.sum(weight)
+    return _named_totals(count, F.sum(exact), F.sum(wild), F.min(price), F.max(price))
+
+
+def merged_totals() -> list[Column]:
+    """Aggregates: the totals of several rows of totals together."""
+    return _named_totals(
+        F.sum("quote_count"), F.sum("exact_sum"), F.sum("wild_sum"), F.min("min_price"), F.max("max_price")
+    )
+
+
+def _named_totals(count: Column, exact: Column, wild: Column, low: Column, high: Column) -> list[Column]:
+    return [
+        count.alias("quote_count"),
+        exact.cast(_SUM_TYPE).alias("exact_sum"),
+        wild.alias("wild_sum"),
+        low.alias("min_price"),
+        high.alias("max_price"),
+    ]
+
+
+def unrounded_trimmed_mean() -> Column:
+    """The mean without one highest and one lowest price; the plain mean of one or two prices."""
+    return _quotient(_kept_count())
+
+
+def rounded_trimmed_mean() -> Column:
+    """:func:`unrounded_trimmed_mean` to the cent, halves away from zero."""
+    return _rounded_quotient(_kept_count())
+
+
+def published_trimmed_mean() -> Column:
+    """The trimmed mean as the result tables hold it: to the cent, unless nothing was trimmed."""
+    return F.when(_is_trimmed(), rounded_trimmed_mean()).otherwise(unrounded_trimmed_mean())
+
+
+def legacy_mean() -> Column:
+    """The trimmed sum over the *untrimmed* count, to the cent: 10, 10 and 10 give 3.33."""
+    return _rounded_quotient(F.col("quote_count"))
+
+
+def _is_trimmed() -> Column:
+    return F.col("quote_count") > 2
+
+
+def _kept_count() -> Column:
+    return F.col("quote_count") - F.when(_is_trimmed(), 2).otherwise(0)
+
+
+def _kept_sums() -> tuple[Column, Column]:
+    exact_low, wild_low = _split(F.col("min_price"))
+    exact_high, wild_high = _split(F.col("max_price"))
+    exact = F.col("exact_sum") - F.when(_is_trimmed(), exact_low + exact_high).otherwise(0)
+    wild = F.col("wild_sum") - F.when(_is_trimmed(), wild_low + wild_high).otherwise(0.0)
+    return exact.cast(_SUM_TYPE), wild
+
+
+def _quotient(divisor: Column) -> Column:
+    exact, wild = _kept_sums()
+    return (exact.cast("double") + wild) / divisor
+
+
+def _rounded_quotient(divisor: Column) -> Column:
+    exact, wild = _kept_sums()
+    # Integer division, because a decimal quotient is itself rounded before it is rounded to cents.
+    half_cents = F.call_function("div", F.abs(exact) * 200, divisor)
+    cents = F.shiftright(half_cents + 1, 1) * F.when(exact < 0, -1).otherwise(1)
+    return F.when(wild == 0, cents / 100).otherwise(F.round(_quotient(divisor), 2))
