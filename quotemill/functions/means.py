@@ -16,6 +16,8 @@ _SUM_TYPE = "decimal(34,12)"
 _WEIGHT_TYPE = "decimal(13,0)"
 _SMALLEST_EXACT, _LARGEST_EXACT = 1e-6, 1e11
 
+TOTALS_SCHEMA = f"quote_count bigint, exact_sum {_SUM_TYPE}, wild_sum double, min_price double, max_price double"
+
 
 def _split(price: Column) -> tuple[Column, Column]:
     """``price`` as a decimal and a double part, one of which is zero."""

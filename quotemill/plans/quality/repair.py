@@ -51,7 +51,7 @@ def repair_lines(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
         top_per_group(known.where(product.isNotNull()), ["line_id", "part"], best_first, 1)
         .withColumns({"product": product, "faults": _faults()})
         .where(F.size("faults") > 0)
-        .select("line_id", "part", "product", "price", "extra", "known_place.*", "faults")
+        .select("line_id", "part", "product", "price", "extra", *map(_place_field, _PLACE), "faults")
     )
 
 
@@ -121,6 +121,7 @@ def _records(damaged: DataFrame) -> DataFrame:
             (F.col("part") + 1).alias("part"),
             F.slice("words", F.col("start"), end - F.col("start")).alias("words"),
             line_faults.alias("line_faults"),
+            (end <= F.size("words")).alias("runs_on"),
         )
         .withColumn("forms", F.transform("words", bare_form))
         .withColumn("amounts", F.transform(F.slice("words", 1, max(_WIDTHS["product_width"]) + 1), _lenient_price))
@@ -164,15 +165,24 @@ def _readings(records: DataFrame, longest_city: int) -> DataFrame:
     )
 
 
+def _place_field(field: str) -> Column:
+    """The field as the line has it, if it stands there in one piece; otherwise as the sound lines have it."""
+    known = F.col(f"known_place.{field}")
+    position = F.array_position("place_forms", bare_form(known)).cast("int")
+    own = F.get("words", F.col("product_width") + F.col("middle_width") + position - 1)
+    return F.when(position > 0, own).otherwise(known).alias(field)
+
+
 def _faults() -> Column:
     """What was wrong with the record, judging by the reading that won."""
     market, province, city = (F.col(f"known_place.{field}") for field in _PLACE)
     place_words = F.size("place_forms")
     market_is_split = (place_words > 1) & (F.length(F.get("place_forms", 0)) < F.length(bare_form(market)))
     place_is_whole = city.isNotNull() & (F.concat_ws("", "place_forms") == _joined_form(market, province, city))
+    city_is_in_seam = F.col("runs_on") & (F.concat_ws("", "place_forms") == _joined_form(market, province))
     record_faults = _names_of(
         split_field=(F.col("product_width") > 1) | market_is_split | (place_words > len(_PLACE)),
-        missing_field=(F.col("middle_width") < 2) | ~place_is_whole,
+        missing_field=(F.col("middle_width") < 2) | ~(place_is_whole | city_is_in_seam),
         joined_fields=place_is_whole & (place_words < len(_PLACE)),
         surplus_field=F.col("remark_width") > 0,
         price_format=F.col("price").isNotNull() & parse_price(F.get("words", F.col("product_width"))).isNull(),

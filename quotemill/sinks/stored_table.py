@@ -45,13 +45,16 @@ class _Commit:
 
 
 class StoredTable:
-    """The table in the folder ``path``, as of this object's creation and its own writes."""
+    """The table in the folder ``path``, as of this object's creation and its own writes.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With a ``schema`` it can be read before its first write. Without one, that write sets the schema.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self._spark = spark
         self._path = path
         self._commit_folder = posixpath.join(path, "_commits")
-        self._head = self._latest_commit()
+        self._head = self._latest_commit() or _Commit(schema=StructType.fromDDL(schema).jsonValue() if schema else {})
 
     @property
     def version(self) -> int:
@@ -68,7 +71,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid, and unchanged, through later writes."""
-        if not self.exists():
+        if not self._head.schema:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
         return self._read_layers(self._head, self._head.layers)
 
@@ -100,16 +103,16 @@ class StoredTable:
         names = files.list_names(self._spark, self._path)
         return [posixpath.join(self._path, name) for name in names if name.startswith("data-") and name not in used]
 
-    def _latest_commit(self) -> _Commit:
+    def _latest_commit(self) -> _Commit | None:
         names = files.list_names(self._spark, self._commit_folder)
         if not names:
-            return _Commit()
+            return None
         return _Commit(**json.loads(files.read_text(self._spark, posixpath.join(self._commit_folder, names[-1]))))
 
     def _write(self, rows: DataFrame, base: _Commit, step: Step | None) -> None:
         if step and self.holds(step):
             return
-        if base.layers and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
+        if base.schema and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table in {self._path}")
         steps = {**base.steps, step.writer: step.number} if step else base.steps
         commit = replace(base, version=base.version + 1, schema=rows.schema.jsonValue(), steps=steps)

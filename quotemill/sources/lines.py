@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import files
-from quotemill.sources.tables import PROVINCE_LINES, QUOTE_LINES
+from quotemill.sources.tables import PROVINCE_LINES, QUOTE_LINES, inbox_reader
 
 
 def read_quote_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -24,7 +24,7 @@ def read_quote_lines(spark: SparkSession, source: str) -> DataFrame:
 def stream_quote_lines(spark: SparkSession, inbox: str, text_files: bool = False) -> DataFrame:
     """The quote lines that land in ``inbox``, as Parquet files or, with a null ``line_id``, as text."""
     if text_files:
-        return _with_origin(spark.readStream.text(inbox), F.lit(None).cast("bigint"))
+        return _with_origin(inbox_reader(spark).text(inbox), F.lit(None).cast("bigint"))
     return QUOTE_LINES.stream(spark, inbox)
 
 

@@ -4,6 +4,12 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A file stream reader that takes every new file. By default Spark skips those dated over a week back."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 @dataclass(frozen=True)
@@ -23,7 +29,7 @@ class InputTable:
 
     def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
         """The rows of the Parquet files that land in ``inbox``, as a stream."""
-        return spark.readStream.schema(self.schema).parquet(inbox)
+        return inbox_reader(spark).schema(self.schema).parquet(inbox)
 
 
 _QUOTE = "product string, price double, extra string, market string, province string, city string"

@@ -12,10 +12,15 @@ from quotemill.operators.sequences import with_earlier_maximum
 from quotemill.sinks.stored_table import Step
 from quotemill.sources.selections import LISTING, price_observations
 from quotemill.sources.tables import PRICE_QUOTES
+from quotemill.streaming.boards import QUOTE_PER_LISTING
 from quotemill.streaming.replay import replay
 from quotemill.streaming.store import StreamStore, each_batch
 from quotemill.workspace import cached
 
+_ALERTS = (
+    "quote_id bigint, province string, market string, product string, quoted_at timestamp_ntz, "
+    "previous_price double, price double, direction string"
+)
 _QUOTE = [*LISTING, "quote_id", "price", "quoted_at"]
 _BEFORE_ANY_ARRIVAL = "0001-01-01"
 
@@ -51,20 +56,19 @@ def follow_price_jumps(
 ) -> DataFrame:
     """Append to the table ``alerts`` whenever a listing's price changes by ``factor`` or more."""
     kept = StreamStore(spark, store)
-    alerts, current = kept.table("alerts"), kept.table("current_quotes")
+    alerts, current = kept.table("alerts", _ALERTS), kept.table("current_quotes", QUOTE_PER_LISTING)
 
     def check(batch: DataFrame, step: Step) -> None:
-        if current.exists():
-            standing = current.read().join(batch.select(*LISTING).distinct(), LISTING, "left_semi")
-            batch = batch.unionByName(standing.withColumn("received_at", local_time(_BEFORE_ANY_ARRIVAL)))
-        with cached(first_arrivals(batch)) as arrivals:
+        standing = current.read().join(batch.select(*LISTING).distinct(), LISTING, "left_semi")
+        standing = standing.withColumn("received_at", local_time(_BEFORE_ANY_ARRIVAL))
+        with cached(first_arrivals(batch.unionByName(standing))) as arrivals:
             # Alerts go first: if the job dies in between, the repeated batch still meets the old prices.
             alerts.append(find_jumps(arrivals, factor), step)
             newest = [F.max_by(column, "quoted_at").alias(column) for column in ("quote_id", "price", "quoted_at")]
             current.upsert(arrivals.groupBy(*LISTING).agg(*newest), LISTING, step=step)
 
     quotes = price_observations(PRICE_QUOTES.stream(spark, inbox)).select(*_QUOTE, "received_at")
-    kept.run(every, alerts=each_batch(quotes, check, current))
+    kept.run(every, alerts=each_batch(quotes, check, alerts, current))
     return alerts.read()
 
 

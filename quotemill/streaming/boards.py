@@ -12,6 +12,12 @@ from quotemill.streaming.replay import replay
 from quotemill.streaming.sightings import sightings
 from quotemill.streaming.store import StreamStore, each_batch
 
+QUOTE_PER_LISTING = (
+    "province string, market string, product string, quote_id bigint, price double, quoted_at timestamp_ntz"
+)
+_MARKET_VARIETY = "province string, market string, product_count bigint"
+_BOARD = "province string, place int, market string, product_count bigint"
+
 
 def follow_top_markets(
     spark: SparkSession, inbox: str, *, store: str, every: str | None = None, n: int = 3
@@ -21,7 +27,7 @@ def follow_top_markets(
     New listings raise the counts in the table ``market_variety``, from which the board is drawn afresh.
     """
     kept = StreamStore(spark, store)
-    variety, board = kept.table("market_variety"), kept.table("board")
+    variety, board = kept.table("market_variety", _MARKET_VARIETY), kept.table("board", _BOARD)
 
     def redraw(seen: DataFrame, step: Step) -> None:
         gained = seen.where("is_new").groupBy(*MARKET).agg(F.count("*").alias("product_count"))
@@ -30,14 +36,14 @@ def follow_top_markets(
         board.replace(leaders.select("province", "place", "market", "product_count"), step)
 
     listings = having(PRICE_QUOTES.stream(spark, inbox), *LISTING).select(*LISTING)
-    kept.run(every, board=each_batch(sightings(listings), redraw, board))
+    kept.run(every, board=each_batch(sightings(listings), redraw, variety, board))
     return board.read()
 
 
 def follow_latest_prices(spark: SparkSession, inbox: str, *, store: str, every: str | None = None) -> DataFrame:
     """Keep each listing's newest quote in the table ``latest_prices``, going by when it was quoted."""
     kept = StreamStore(spark, store)
-    prices = kept.table("latest_prices")
+    prices = kept.table("latest_prices", QUOTE_PER_LISTING)
 
     def update(latest: DataFrame, step: Step) -> None:
         prices.upsert(latest, LISTING, step=step)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.means import merged_totals, price_totals, published_trimmed_mean
+from quotemill.functions.means import TOTALS_SCHEMA, merged_totals, price_totals, published_trimmed_mean
 from quotemill.functions.times import epoch_micros
 from quotemill.sinks.stored_table import Step, StoredTable
 from quotemill.sources.selections import with_finite_price
@@ -14,6 +14,7 @@ from quotemill.streaming.store import StreamStore, each_batch
 from quotemill.workspace import cached
 
 _DAY = ["province", "product", "quote_date"]
+_DAILY_MEANS = f"province string, product string, quote_date date, {TOTALS_SCHEMA}, avg_price double"
 
 
 def is_on_time() -> Column:
@@ -32,7 +33,7 @@ def follow_daily_means(
     ``max_disorder``. Anything older is taken for a redelivery: files must not land further out of order.
     """
     kept = StreamStore(spark, store)
-    means = kept.table("daily_means")
+    means = kept.table("daily_means", _DAILY_MEANS)
     quotes = PRICE_QUOTES.stream(spark, inbox)
     on_time = (
         with_finite_price(quotes.where(is_on_time()), "province", "product")

@@ -12,6 +12,12 @@ from quotemill.streaming.replay import replay
 from quotemill.streaming.sightings import sightings
 from quotemill.streaming.store import StreamStore, each_batch
 
+_LISTINGS = (
+    "province string, market string, product string, "
+    "quote_count bigint, first_landed_at timestamp_ntz, last_landed_at timestamp_ntz"
+)
+_PROVINCE_COUNTS = "province string, market_count bigint, product_count bigint, quote_count bigint"
+
 
 def follow_quotes(
     spark: SparkSession, inbox: str, *, store: str, every: str | None = None, text_files: bool = False
@@ -28,7 +34,7 @@ def follow_listings(
 ) -> DataFrame:
     """Add the files that are new in an inbox to the table ``listings``; the checkpoint lists those loaded."""
     kept = StreamStore(spark, store)
-    listings = kept.table("listings")
+    listings = kept.table("listings", _LISTINGS)
 
     def add(quotes: DataFrame, step: Step) -> None:
         seen = quotes.groupBy(*LISTING).agg(
@@ -51,7 +57,7 @@ def follow_province_counts(
     The stream remembers each province's market and product names, and a batch adds only the new ones.
     """
     kept = StreamStore(spark, store)
-    counts = kept.table("province_counts")
+    counts = kept.table("province_counts", _PROVINCE_COUNTS)
 
     def add(names: DataFrame, step: Step) -> None:
         field, is_new = F.col("field"), F.col("is_new")

@@ -22,9 +22,9 @@ class StreamStore:
         """Where the table ``name`` lies."""
         return posixpath.join(self._folder, name)
 
-    def table(self, name: str) -> StoredTable:
-        """The stored table ``name``."""
-        return StoredTable(self._spark, self.path(name))
+    def table(self, name: str, schema: str) -> StoredTable:
+        """The stored table ``name``, which is empty until the first batch."""
+        return StoredTable(self._spark, self.path(name), schema)
 
     def run(self, every: str | None, **writers: DataStreamWriter) -> None:
         """Run the writers, each resuming from the checkpoint of its name.
@@ -46,21 +46,20 @@ class StreamStore:
                 query.stop()
 
 
-def each_batch(
-    updates: DataFrame, apply: Callable[[DataFrame, Step], None], last_written: StoredTable
-) -> DataStreamWriter:
+def each_batch(updates: DataFrame, apply: Callable[[DataFrame, Step], None], *tables: StoredTable) -> DataStreamWriter:
     """A writer that calls ``apply`` with the rows that each batch added or changed.
 
     Spark repeats the batch that was under way at a crash. ``apply`` must therefore pass the step to
-    every write, and must write ``last_written`` last.
+    each of its writes to ``tables``, so that those which had succeeded are skipped.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         step = Step("stream", batch_id)
-        if last_written.holds(step):
-            # The tables are up to date, but Spark saves its own state only as the batch is read.
+        written = [table.holds(step) for table in tables]
+        if any(written):
+            # A skipped write does not read the batch, and Spark saves its own state only as that is read.
             batch.write.format("noop").mode("append").save()
-        else:
+        if not all(written):
             apply(batch, step)
 
     return updates.writeStream.outputMode("update").foreachBatch(handle)
