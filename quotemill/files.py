@@ -3,10 +3,11 @@
 import posixpath
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the visible entries of ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -38,15 +45,30 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. Fails if ``path`` is taken."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
-    stream = file_system.create(draft, False)
+    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{path} was created by another writer")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name. Fails if ``new_path`` is taken."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location):
+        raise FileExistsError(f"{new_path} was created by another writer")
+    if not file_system.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
 
 
 def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:

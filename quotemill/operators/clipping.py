@@ -30,7 +30,7 @@ def sigma_clip(
         raise ValueError("a limit below one standard deviation could remove every value")
     points = materialize(histogram(rows, [group], value).withColumnRenamed(value, "value"))
     sizes = points.groupBy(group).agg(F.count("*").alias("values"), F.sum("weight").alias("total"))
-    large = Lookup(sizes.where(F.col("values") > max_values_per_row).drop("values"), [group])
+    large = Lookup.of(sizes.where(F.col("values") > max_values_per_row).drop("values"), [group])
     clipped = _clip_in_rows(large.join(points, "left_anti"), group, sigmas)
     if not large.is_empty():
         large_points = materialize(large.join(points, "left_semi"))

@@ -28,7 +28,7 @@ def coincidence_groups(claims: DataFrame, min_topics: int) -> DataFrame:
     ``claims`` has the columns ``member``, ``topic`` and ``claim``, without nulls. Rows may repeat.
     """
     shared = _shared_claims(claims)
-    leaders = Lookup(shared.groupBy(*_CLAIM).agg(F.min("member").alias("partner"), F.count("*").alias("crowd")), _CLAIM)
+    leaders = Lookup.of(shared.groupBy(*_CLAIM).agg(F.min("member").alias("partner"), F.count("*").alias("crowd")), _CLAIM)
     with_leader = leaders.join(shared).where(F.col("member") != F.col("partner"))
     groups = _groups(_links(with_leader, min_topics))
     if leaders.table.where(F.col("crowd") > 2).isEmpty():
@@ -45,7 +45,7 @@ def _shared_claims(claims: DataFrame) -> DataFrame:
     """The distinct rows whose claim is made by several members, usually a small part of all rows."""
     member_hash = F.xxhash64("member")
     spread = claims.groupBy(*_CLAIM).agg((F.min(member_hash) != F.max(member_hash)).alias("is_shared"))
-    return materialize(Lookup(spread.where("is_shared").select(*_CLAIM), _CLAIM).join(claims).distinct())
+    return materialize(Lookup.of(spread.where("is_shared").select(*_CLAIM), _CLAIM).join(claims).distinct())
 
 
 def _links(matches: DataFrame, min_topics: int) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, spread
 from quotemill.workspace import materialize
 
 
@@ -30,15 +30,13 @@ def frequent_itemsets(
     min_count = math.ceil(Fraction(str(min_share)) * memberships.select(*basket).distinct().count())
     baskets = _distinct_baskets(memberships, basket, item, min_count)
 
-    # Baskets are small next to the sets that they expand to, so spread them before expanding.
-    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    occurrences = _extended(baskets.repartition(partitions, "basket").withColumn("used", F.lit(0)), "item_1")
+    occurrences = _extended(spread(baskets, "basket").withColumn("used", F.lit(0)), "item_1")
     levels = []
     for size in range(2, max_size + 1):
         members = [f"item_{position}" for position in range(1, size + 1)]
         occurrences = _extended(occurrences, members[-1])
         counts = occurrences.groupBy(*members).agg(F.sum("copies").alias("count"))
-        frequent = Lookup(counts.where(F.col("count") >= min_count), members)
+        frequent = Lookup.of(counts.where(F.col("count") >= min_count), members)
         levels.append(frequent.table.select(F.array(*members).alias("items"), "count"))
         if frequent.is_empty():
             break
@@ -52,7 +50,7 @@ def _distinct_baskets(memberships: DataFrame, basket: Sequence[str], item: str,
     The frequent items number at most the mean basket size over the minimum share, which bounds the arrays.
     """
     item_counts = memberships.groupBy(item).count()
-    frequent_items = Lookup(item_counts.where(F.col("count") >= min_count).select(item), [item])
+    frequent_items = Lookup.of(item_counts.where(F.col("count") >= min_count).select(item), [item])
     return materialize(
         frequent_items.join(memberships)
         .groupBy(*basket)

@@ -1,6 +1,7 @@
 """Joins of many rows to few, where one key may hold a large share of the many."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,40 +32,60 @@ def salted_join(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal ``rows`` out to all shuffle partitions by a unique ``key``, ahead of a step that multiplies them.
+
+    Spark sizes tasks by their input, and would give a small table with a large expansion to one task.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *key)
+
+
+@dataclass(frozen=True)
 class Lookup:
-    """A table that is computed once, measured, and then joined in the way that its size allows.
+    """A table of known size, which is joined in the way that this size allows.
 
     Up to ``spark.quotemill.broadcastLimitBytes`` (64 MiB unless set) it is broadcast, and the other
     side is not shuffled at all. Beyond that the join is salted.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._on = list(on)
-        self.table, measured = materialize_and_measure(rows, size=F.sum(_row_bytes(rows)))
-        self._size = measured["size"] or 0
+    table: DataFrame
+    on: list[str]
+    row_count: int
+    byte_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> "Lookup":
+        """Compute ``rows`` once and measure them."""
+        table, measured = materialize_and_measure(rows, rows_seen=F.count("*"), bytes_seen=F.sum(_row_bytes(rows)))
+        return cls(table, list(on), measured["rows_seen"], measured["bytes_seen"] or 0)
+
+    def with_values(self, rows: DataFrame) -> "Lookup":
+        """A lookup of new numbers for the same keys. Its size follows from this one's, so it is not measured."""
+        numbers = len(rows.columns) - len(self.on)
+        return replace(self, table=rows, byte_count=self.byte_count + self.row_count * numbers * _BYTES_PER_FIELD)
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return self._size == 0
+        return self.row_count == 0
 
     def is_broadcast(self) -> bool:
         """Whether the table is small enough to send to every executor."""
         limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-        return self._size <= int(limit)
+        return self.byte_count <= int(limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table; ``how`` is as for :func:`salted_join`."""
         if self.is_broadcast():
-            return rows.join(F.broadcast(self.table), self._on, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = max(_MIN_SALTS, min(partitions, _REPLICATION_BUDGET // max(self._size, 1)))
-        return salted_join(rows, self.table, self._on, how, salts)
+            return rows.join(F.broadcast(self.table), self.on, how)
+        affordable = _REPLICATION_BUDGET // max(self.byte_count, 1)
+        return salted_join(rows, self.table, self.on, how, max(_MIN_SALTS, min(_shuffle_partitions(rows), affordable)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _row_bytes(rows: DataFrame) -> Column:
     """The size of a row in memory. File sizes would understate it, as names compress very well."""
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for column in rows.schema:
-        if not isinstance(column.dataType, NumericType):
-            size += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return size
+    texts = [F.col(column.name).cast("string") for column in rows.schema if not isinstance(column.dataType, NumericType)]
+    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)

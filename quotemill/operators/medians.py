@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BANDS_PER_DOUBLING = 8
+_BANDS_PER_DOUBLING = 32
 
 
 def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -41,7 +41,7 @@ def lower_median(weighted: DataFrame, group: Sequence[str], value: str) -> DataF
 
 
 def _band(value: Column) -> Column:
-    """A number that never falls as ``value`` rises. All finite doubles fit into some 16,000 bands."""
+    """A number that never falls as ``value`` rises. All finite doubles fit into some 65,000 bands."""
     band = F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)
     # A nullable join key would gain a null filter on one side only, and the input would be read twice.
     return F.coalesce(band, F.lit(0))

@@ -59,19 +59,21 @@ def _runs_within_weeks(points: DataFrame, key: Sequence[str], time: str, value:
     )
 
 
-def with_earlier_maximum(
-    rows: DataFrame, key: Sequence[str], time: str, tie_break: str, value: str, name: str
+def with_earlier_record(
+    rows: DataFrame, key: Sequence[str], *, time: str, tie_break: str, score: str, payload: str
 ) -> DataFrame:
-    """Add the column ``name``: the greatest ``value`` among the key's earlier rows, null for its first.
+    """Add ``record``: the highest ``score`` among the key's earlier rows, and that row's ``payload``.
 
-    Rows are ordered by ``time``, which is never null, and then by ``tie_break``.
+    Rows are ordered by ``time``, which is never null, and then by ``tie_break``. A key's scores all
+    differ. Its first row has no record.
     """
-    weekly = rows.withColumn("_week", week_start(F.col(time)))
+    entry = F.struct(score, payload)
+    weekly = rows.withColumns({"_week": week_start(F.col(time)), "record": entry})
     earlier_weeks = Window.partitionBy(*key).orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
         weekly.groupBy(*key, "_week")
-        .agg(F.max(value).alias(value))
-        .withColumn(value, F.max(value).over(earlier_weeks))
+        .agg(F.max(score).alias(score), F.max_by(payload, score).alias(payload))
+        .select(*key, "_week", F.max(entry).over(earlier_weeks).alias("record"))
     )
     # The rows carried in have no time, so each sorts ahead of the week that it belongs to.
     earlier_rows = (
@@ -81,7 +83,7 @@ def with_earlier_maximum(
     )
     return (
         weekly.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(name, F.max(value).over(earlier_rows))
+        .withColumn("record", F.max("record").over(earlier_rows))
         .where(F.col(time).isNotNull())
         .drop("_week")
     )

@@ -2,14 +2,16 @@
 
 Each set is a unit vector with an equal entry for each of its items. Spark's own k-means would hold
 k dense vectors as long as the list of all items in one process, and that list has no bound. Here a
-pass is two joins and two aggregations, and only 2k numbers leave the executors.
+pass is a few joins and aggregations, and only two numbers per cluster leave the executors.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import Lookup
 from quotemill.workspace import materialize, materialize_and_measure
 
 # A set moves only if another centre is nearer by more than floating-point noise.
@@ -27,50 +29,51 @@ def cluster_sets(
     if k < 1:
         raise ValueError("there must be at least one cluster")
     memberships = materialize(memberships)
-    sizes = memberships.groupBy(*owner).agg(F.count("*").alias("size"))
-    assigned = materialize(sizes.withColumn("cluster", F.pmod(F.xxhash64(*owner), F.lit(k)).cast("int")))
+    items = Lookup.of(memberships.select(item).distinct(), [item])
+    owners = Lookup.of(memberships.groupBy(*owner).agg(F.count("*").alias("size")), owner)
+    own, nearest = F.get("distances", F.col("cluster")), F.array_min("distances")
+    misplaced = nearest < own - _MIN_GAIN
+
+    scored, cluster = owners.table, F.pmod(F.xxhash64(*owner), F.lit(k))
     for _ in range(max_passes):
-        scored, members = _with_distances(assigned, memberships, owner, item, k)
-        own, nearest = F.get("distances", F.col("cluster")), F.array_min("distances")
-        misplaced = nearest < own - _MIN_GAIN
+        assigned = scored.select(*owner, "size", cluster.cast("int").alias("cluster"))
+        scored, members = _with_distances(_with_dot_products(assigned, memberships, owners, items, k), k)
         if 0 in members and max(members) > 1:
             cluster = _refilled(scored, owner, members)
-        elif scored.where(misplaced).count() > tolerance * sum(members):
+        elif scored.where(misplaced).count() > tolerance * owners.row_count:
             cluster = F.when(misplaced, F.array_position("distances", nearest) - 1).otherwise(F.col("cluster"))
         else:
             return scored.select(*owner, "size", "cluster")
-        assigned = scored.select(*owner, "size", cluster.cast("int").alias("cluster"))
     raise ArithmeticError(f"the clusters did not settle within {max_passes} passes")
 
 
-def _with_distances(
-    assigned: DataFrame, memberships: DataFrame, owner: Sequence[str], item: str, k: int
-) -> tuple[DataFrame, list[int]]:
+def _with_dot_products(assigned: DataFrame, memberships: DataFrame, owners: Lookup, items: Lookup, k: int) -> DataFrame:
+    """Add ``dots``: the product of the owner's vector with the sum of each cluster's vectors."""
+    entry = 1 / F.sqrt("size")
+    sums = {f"sum_{index}": F.sum(F.when(F.col("cluster") == index, entry).otherwise(0.0)) for index in range(k)}
+    labelled = owners.with_values(assigned).join(memberships)
+    per_item = items.with_values(labelled.groupBy(*items.on).agg(*(total.alias(name) for name, total in sums.items())))
+    per_owner = per_item.join(memberships).groupBy(*owners.on).agg(*(F.sum(name).alias(name) for name in sums))
+    dots = F.array(*(F.col(name) * entry for name in sums))
+    return assigned.join(per_owner, owners.on).select(*assigned.columns, dots.alias("dots"))
+
+
+def _with_distances(dotted: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
     """Add the squared ``distances`` to all centres, and count the members of each cluster.
 
     With ``S`` the sum of a cluster's n vectors, the squared distance of a unit vector ``x`` to its centre
     is ``1 - 2 x.S / n + S.S / n**2``, and ``S.S`` is the sum of ``x.S`` over the cluster's own members.
     """
-    clusters = range(k)
-    entry = 1 / F.sqrt("size")
-    inside = [F.col("cluster") == index for index in clusters]
-    sums = (
-        memberships.join(assigned, list(owner))
-        .groupBy(item)
-        .agg(*(F.sum(F.when(inside[index], entry).otherwise(0.0)).alias(f"sum_{index}") for index in clusters))
-    )
-    overlaps = memberships.join(sums, item).groupBy(*owner).agg(
-        *(F.sum(f"sum_{index}").alias(f"overlap_{index}") for index in clusters)
-    )
-    dots = [F.col(f"overlap_{index}") * entry for index in clusters]
+    dots = [F.col("dots")[index] for index in range(k)]
+    own_dots = [F.when(F.col("cluster") == index, dot) for index, dot in enumerate(dots)]
     scored, totals = materialize_and_measure(
-        assigned.join(overlaps, list(owner)),
-        **{f"members_{index}": F.count_if(inside[index]) for index in clusters},
-        **{f"square_{index}": F.sum(F.when(inside[index], dots[index])) for index in clusters},
+        dotted,
+        **{f"members_{index}": F.count(dot) for index, dot in enumerate(own_dots)},
+        **{f"square_{index}": F.sum(dot) for index, dot in enumerate(own_dots)},
     )
-    members = [totals[f"members_{index}"] for index in clusters]
+    members = [totals[f"members_{index}"] for index in range(k)]
     distances = [
-        1 - 2 * dots[index] / count + totals[f"square_{index}"] / count**2 if count else F.lit(float("inf"))
+        (1 + totals[f"square_{index}"] / count**2) - (2 / count) * dots[index] if count else F.lit(math.inf)
         for index, count in enumerate(members)
     ]
     return scored.withColumn("distances", F.array(*distances)), members

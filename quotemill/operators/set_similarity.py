@@ -48,7 +48,7 @@ def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int =
 
 def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     """Each ``owner`` with its ``items``, rarest first, and a ``set_id`` that equal sets share."""
-    frequencies = Lookup(memberships.groupBy("item").count(), ["item"])
+    frequencies = Lookup.of(memberships.groupBy("item").count(), ["item"])
     return materialize(
         frequencies.join(memberships)
         .groupBy("owner")

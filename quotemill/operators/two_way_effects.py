@@ -5,8 +5,8 @@ effects each ``b`` is a plain mean, and putting that in leaves ``(I + L) a = r``
 Laplacian. The rows of that matrix's inverse are non-negative and sum to one, so no effect is further
 from the optimum than the largest residual. That makes the stopping rule a guarantee.
 
-The iteration is the variant of Chronopoulos and Gear (1989), which needs one pass over the cells and
-one set of sums per step. All vectors stay in tables.
+The iteration is the variant of Chronopoulos and Gear (1989), which needs one matrix product and one
+set of sums per step. All vectors stay in tables; an "image" is the matrix times a vector.
 """
 
 from collections.abc import Sequence
@@ -26,11 +26,12 @@ def row_effects(
     ``cells`` has one ``value`` for each row and column that occur together.
     """
     cells = materialize(cells)
-    state = _first_state(cells, row, column)
-    previous_norm = step_size = None
+    columns = Lookup.of(cells.groupBy(column).agg(F.avg("value").alias("mean"), F.count("*").alias("size")), [column])
+    rows = Lookup.of(_first_state(columns.join(cells), row), row)
+    state, previous_norm, step_size = rows.table, None, None
     for _ in range(max_steps):
         state, sums = materialize_and_measure(
-            _with_matrix_product(state, cells, row, column),
+            _with_matrix_product(state, cells, rows, columns),
             worst=F.max(F.abs("residual")),
             norm=F.sum(F.col("residual") * F.col("guess")),
             curvature=F.sum(F.col("guess_image") * F.col("guess")),
@@ -44,28 +45,23 @@ def row_effects(
     raise ArithmeticError(f"the effects did not settle within {max_steps} steps")
 
 
-def _first_state(cells: DataFrame, row: Sequence[str], column: str) -> DataFrame:
-    columns = cells.groupBy(column).agg(F.avg("value").alias("mean"), F.count("*").alias("size"))
-    per_row = (
-        Lookup(columns, [column])
-        .join(cells)
-        .groupBy(*row)
-        .agg(
-            F.count("*").alias("cell_count"),
-            (1 + F.sum(1 - 1 / F.col("size"))).alias("diagonal"),
-            F.sum(F.col("value") - F.col("mean")).alias("residual"),
-        )
+def _first_state(cells_with_means: DataFrame, row: Sequence[str]) -> DataFrame:
+    return cells_with_means.groupBy(*row).agg(
+        F.count("*").alias("cell_count"),
+        (1 + F.sum(1 - 1 / F.col("size"))).alias("diagonal"),
+        F.sum(F.col("value") - F.col("mean")).alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
     )
-    return materialize(per_row.withColumns(dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0))))
 
 
-def _with_matrix_product(state: DataFrame, cells: DataFrame, row: Sequence[str], column: str) -> DataFrame:
-    """Set ``guess`` to the preconditioned residual and ``guess_image`` to the matrix times it."""
+def _with_matrix_product(state: DataFrame, cells: DataFrame, rows: Lookup, columns: Lookup) -> DataFrame:
+    """Set ``guess`` to the preconditioned residual, and add its image."""
     state = state.withColumn("guess", F.col("residual") / F.col("diagonal"))
-    means = cells.join(state.select(*row, "guess"), list(row)).groupBy(column).agg(F.avg("guess").alias("mean"))
-    pulls = cells.join(means, column).groupBy(*row).agg(F.sum("mean").alias("pull"))
+    guesses = rows.with_values(state.select(*rows.on, "guess"))
+    means = columns.with_values(guesses.join(cells).groupBy(*columns.on).agg(F.avg("guess").alias("mean")))
+    pulls = means.join(cells).groupBy(*rows.on).agg(F.sum("mean").alias("pull"))
     image = (1 + F.col("cell_count")) * F.col("guess") - F.col("pull")
-    return state.join(pulls, list(row)).withColumn("guess_image", image).drop("pull")
+    return state.join(pulls, rows.on).withColumn("guess_image", image).drop("pull")
 
 
 def _advanced(state: DataFrame, step_size: float, momentum: float) -> DataFrame:

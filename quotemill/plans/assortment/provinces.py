@@ -35,7 +35,7 @@ def measure_overlap(quotes: DataFrame) -> DataFrame:
     The result is a full matrix by its nature. The work is not done per product: products with the same
     sellers are counted together first, and those with a single seller add nothing.
     """
-    ranges = _ranges(quotes)
+    ranges = materialize(_ranges(quotes))
     later_sellers = F.slice("sellers", F.col("position") + 2, F.size("sellers"))
     shared = (
         _sellers(ranges)

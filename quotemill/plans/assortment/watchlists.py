@@ -47,7 +47,7 @@ def _wanted(watchlists: DataFrame) -> Lookup:
         .withColumn("province", F.explode("provinces"))
         .select("watch_id", F.size("products").alias("list_size"), "province", F.explode("products").alias("product"))
     )
-    return Lookup(entries, ["province", "product"])
+    return Lookup.of(entries, ["province", "product"])
 
 
 def _narrowed(quotes: DataFrame, wanted: Lookup) -> DataFrame:

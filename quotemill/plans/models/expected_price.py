@@ -39,11 +39,11 @@ class PriceModel:
             .groupBy(*LISTING, "month")
             .agg(F.avg(F.log("price")).alias("log_price"))
         )
-        model = cls(Lookup(cells.groupBy("product").agg(F.avg("log_price").alias("log_estimate")), ["product"]))
+        model = cls(Lookup.of(cells.groupBy("product").agg(F.avg("log_price").alias("log_estimate")), ["product"]))
         pull = within(F.col("log_price") - F.col("log_estimate"), _MAX_PULL)
         for key, shrinkage in _EFFECTS:
             effect = (F.sum(pull) / (F.count("*") + shrinkage)).alias("effect")
-            fitted = Lookup(model._with_log_estimate(cells).groupBy(*key).agg(effect), key)
+            fitted = Lookup.of(model._with_log_estimate(cells).groupBy(*key).agg(effect), key)
             model = cls(model.base, (*model.effects, fitted))
         return model
 

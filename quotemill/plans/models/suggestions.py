@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import local_time
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, salted_join, spread
 from quotemill.operators.ranking import numbered, top_per_group
 from quotemill.sources.selections import LISTING, MARKET, listings
 from quotemill.sources.tables import PRICE_QUOTES
@@ -51,24 +51,24 @@ def _cohort_votes(markets: DataFrame, offered: DataFrame) -> DataFrame:
     """One row per market, cohort of that market, and product that the cohort votes for."""
     members = markets.select(*MARKET, F.explode("cohorts").alias("cohort"))
     sizes = members.groupBy("cohort").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    members = Lookup(sizes, ["cohort"]).join(members)
+    members = Lookup.of(salted_join(members, sizes, ["cohort"], salts=4), MARKET)
     # Votes are whole millionths, so that their sum does not depend on the order of adding.
     vote = F.floor(1e6 * F.col("count") / (F.col("members") + _COHORT_SHRINKAGE))
     votes = (
-        members.join(offered, MARKET)
+        members.join(spread(offered, *LISTING))
         .groupBy("cohort", "members", "product")
         .count()
         .where((F.col("count") >= _MIN_COHORT_SHARE * F.col("members")) & (F.col("count") < F.col("members")))
         .select("cohort", "product", vote.alias("vote"))
     )
-    return Lookup(votes, ["cohort"]).join(members).select(*LISTING, "vote")
+    return Lookup.of(votes, ["cohort"]).join(spread(members.table, *MARKET)).select(*LISTING, "vote")
 
 
 def _best_sellers(markets: DataFrame, offered: DataFrame, n: int) -> DataFrame:
     """For each market, so many of the most widely sold products that ``n`` of them must be new to it."""
     chart = numbered(offered.groupBy("product").count(), "count", "product").drop("count")
     positions = markets.select(*MARKET, F.explode(F.sequence(F.lit(1), F.col("size") + n)).alias("position"))
-    return Lookup(chart, ["position"]).join(positions)
+    return Lookup.of(chart, ["position"]).join(positions)
 
 
 def product_suggestions(

@@ -54,7 +54,7 @@ def score_new_quotes(quotes: DataFrame, changes: DataFrame, cut_off: date) -> Da
 
 def _usual_prices(quotes: DataFrame) -> Lookup:
     usual = with_usable_price(quotes, "product").groupBy("product").agg(F.avg(F.log("price")).alias("usual_log_price"))
-    return Lookup(usual, ["product"])
+    return Lookup.of(usual, ["product"])
 
 
 def _examples(quotes: DataFrame, changes: DataFrame, usual_prices: Lookup) -> DataFrame:
@@ -78,13 +78,13 @@ def _grade() -> Column:
 
 def _grade_rates(history: DataFrame, overall_rate: float) -> Lookup:
     rate = (F.sum("corrections") + _PRIOR_QUOTES * overall_rate) / (F.sum("quotes") + _PRIOR_QUOTES)
-    return Lookup(history.groupBy("grade").agg(rate.alias("rate")), ["grade"])
+    return Lookup.of(history.groupBy("grade").agg(rate.alias("rate")), ["grade"])
 
 
 def _market_factors(rated_history: DataFrame) -> Lookup:
     expected = F.sum(F.col("quotes") * F.col("rate"))
     factor = (F.sum("corrections") + _PRIOR_CORRECTIONS) / (expected + _PRIOR_CORRECTIONS)
-    return Lookup(rated_history.groupBy(*MARKET).agg(factor.alias("factor")), MARKET)
+    return Lookup.of(rated_history.groupBy(*MARKET).agg(factor.alias("factor")), MARKET)
 
 
 def suspect_quote_scores(spark: SparkSession, data_dir: str, *, cut_off: date = date(2024, 10, 1)) -> DataFrame:

@@ -53,7 +53,7 @@ def find_outliers(quotes: DataFrame, factor: float = 4.0, min_quotes: int = 5) -
     price, median = F.col("price"), F.col("median")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     return (
-        Lookup(medians.where(F.col("count") >= min_quotes), group)
+        Lookup.of(medians.where(F.col("count") >= min_quotes), group)
         .join(priced.select("quote_id", *LISTING, "price", "month"))
         .select("quote_id", *LISTING, "price", median.alias("median_price"), direction.alias("direction"))
         .where(F.col("direction").isNotNull())

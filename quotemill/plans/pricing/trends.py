@@ -21,7 +21,7 @@ def track_daily_prices(quotes: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "week_price": F.avg("day_price").over(by_day.rangeBetween(-6, 0)),
-                "day_ratio": F.col("day_price") / F.max("day_price").over(by_day.rangeBetween(-1, -1)),
+                "day_ratio": F.try_divide("day_price", F.max("day_price").over(by_day.rangeBetween(-1, -1))),
             }
         )
     )

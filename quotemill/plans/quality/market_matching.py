@@ -67,7 +67,7 @@ def _rewordings(counts: DataFrame, min_overlap: float) -> DataFrame:
         .distinct()
     )
     return (
-        candidates.join(ranges, "name")
+        salted_join(ranges, candidates, ["name"])
         .join(ranges.toDF("shorter", "product"), ["shorter", "product"], "left_semi")
         .groupBy("name", "shorter")
         .agg((F.count("*") / F.min("size")).alias("overlap"))

@@ -3,18 +3,18 @@
 A damaged line is cut into records, and each record is read in every *layout*: so many words for the
 product, so many for price and extra, the rest for the place, and perhaps a remark at the end. A
 reading stands if its product and its place are known, and the one that explains the most text wins.
+Names are compared by their bare *forms*, so that it does not matter where a name was split.
+
 A missing province or city is filled in from the market. A missing product or market is never guessed,
 and a missing price stays null.
 """
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import PROVINCE_SUFFIX, bare_form, plain_form, plain_province
 from quotemill.functions.prices import parse_price
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, spread
 from quotemill.operators.ranking import most_frequent, top_per_group
 from quotemill.sources.lines import province_source, read_province_lines, read_quote_lines
 from quotemill.sources.parsing import QUOTE_FIELDS, has_all_fields, token, with_tokens
@@ -22,7 +22,7 @@ from quotemill.workspace import materialize, materialize_and_measure
 
 _PLACE = ("market", "province", "city")
 # The numbers of words that each part of a layout may take.
-_WIDTHS = {"product_width": (1, 2, 3), "middle_width": (0, 1, 2), "remark_width": (0, 1)}
+_WIDTHS = {"product_width": [1, 2, 3], "middle_width": [0, 1, 2], "remark_width": [0, 1]}
 # An incomplete place stands for a market only if this share of the lines that it fits are that market's.
 _MIN_PLACE_SHARE = 0.95
 _FOREIGN_SEPARATORS = "[,;|\N{IDEOGRAPHIC SPACE}\\s]+"
@@ -31,7 +31,7 @@ _FOREIGN_SEPARATORS = "[,;|\N{IDEOGRAPHIC SPACE}\\s]+"
 def repair_lines(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
     """One row per recovered quote: ``line_id``, its ``part`` of the line, the six fields and the ``faults``.
 
-    Lines that are sound, or that nothing can be done for, have no row.
+    Lines that are sound, or that nothing can be done for, have no row. Copies of a line are mended once.
     """
     checked = _checked(lines, province_lines)
     names = [token(field).alias(field) for field in ("product", "market", "province")]
@@ -39,20 +39,11 @@ def repair_lines(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
         checked.where("starts_well").groupBy(*names, F.when(has_all_fields(), token("city")).alias("city")).count(),
         longest_city=F.max(F.length("city")),
     )
-    damaged = checked.where(~(F.col("starts_well") & has_all_fields())).select("line_id", "line", "tokens")
-    readings = _readings(materialize(_records(damaged)), measured["longest_city"] or 0)
-    known = _known_products(evidence).join(_known_places(evidence).join(readings), "left")
-
-    # One word before a price is a product even if no sound line has it.
-    stands_alone = (F.col("part") == 1) & (F.col("product_width") == 1) & F.col("price").isNotNull()
-    product = F.when(stands_alone, F.get("words", 0)).otherwise(F.col("known_product"))
-    best_first = [F.desc("explained"), "remark_width", "product_width", "middle_width", "glued_length"]
-    return (
-        top_per_group(known.where(product.isNotNull()), ["line_id", "part"], best_first, 1)
-        .withColumns({"product": product, "faults": _faults()})
-        .where(F.size("faults") > 0)
-        .select("line_id", "part", "product", "price", "extra", *map(_place_field, _PLACE), "faults")
-    )
+    damaged = materialize(checked.where(~(F.col("starts_well") & has_all_fields())).select("line_id", "line"))
+    records = _records(spread(damaged.select("line").distinct(), "line"))
+    readings = _readings(records, measured["longest_city"] or 0)
+    mended = _best_readings(_known_products(evidence).join(_known_places(evidence).join(readings), "left"))
+    return Lookup.of(mended, ["line"]).join(damaged).select("line_id", "part", *QUOTE_FIELDS, "faults")
 
 
 def _checked(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
@@ -64,44 +55,45 @@ def _checked(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
     )
     tokenised = with_tokens(lines).withColumn("province", F.lower(token("province")))
     starts_well = F.col("is_listed").isNotNull() & (token("product") != "") & parse_price(token("price")).isNotNull()
-    return Lookup(spellings.distinct(), ["province"]).join(tokenised, "left").withColumn("starts_well", starts_well)
+    return Lookup.of(spellings.distinct(), ["province"]).join(tokenised, "left").withColumn("starts_well", starts_well)
 
 
 def _known_products(evidence: DataFrame) -> Lookup:
     spellings = evidence.groupBy("product").agg(F.sum("count").alias("count"))
     by_form = spellings.groupBy(bare_form(F.col("product")).alias("product_form"))
     known = by_form.agg(most_frequent("product", "count").alias("known_product"))
-    return Lookup(known.where(F.col("product_form") != ""), ["product_form"])
+    return Lookup.of(known.where(F.col("product_form") != ""), ["product_form"])
 
 
 def _known_places(evidence: DataFrame) -> Lookup:
     """The place that a text stands for: all or the start of market, province and city, or market and city."""
-    whole = F.col("whole")
+    market, _, city = _known_forms()
+    whole = F.concat_ws("", "known_forms")
     starts = F.transform(F.sequence(F.lit(1), F.length(whole)), lambda length: F.xxhash64(F.left(whole, length)))
-    texts = F.array_distinct(F.array_append(starts, F.xxhash64(_joined_form("market", "city"))))
-    choice = F.struct(F.col("city").isNotNull(), "count", F.struct(*_PLACE).alias("place"))
+    hashes = F.array_distinct(F.array_append(starts, F.xxhash64(F.concat_ws("", market, city))))
+    place = F.struct(F.array(*_PLACE).alias("known_place"), "known_forms")
     per_market = (
         evidence.groupBy(*_PLACE)
         .agg(F.sum("count").alias("count"))
-        .withColumn("whole", _joined_form(*_PLACE))
-        .withColumn("identity", F.struct(bare_form(F.col("market")), plain_province(F.col("province"))))
-        .withColumn("place_hash", F.explode(texts))
+        .withColumn("known_forms", F.transform(F.array(*_PLACE), bare_form))
+        .withColumn("identity", F.struct(market, plain_province(F.col("province"))))
+        .withColumn("place_hash", F.explode(hashes))
         .groupBy("place_hash", "identity")
-        .agg(F.sum("count").alias("count"), F.max(choice)["place"].alias("place"))
+        .agg(F.sum("count").alias("count"), F.max_by(place, F.struct(city.isNotNull(), "count", place)).alias("place"))
     )
     unambiguous = (
         per_market.groupBy("place_hash")
-        .agg(most_frequent("place", "count").alias("known_place"), (F.max("count") / F.sum("count")).alias("share"))
+        .agg(most_frequent("place", "count").alias("place"), (F.max("count") / F.sum("count")).alias("share"))
         .where(F.col("share") >= _MIN_PLACE_SHARE)
     )
-    return Lookup(unambiguous.drop("share"), ["place_hash"])
+    return Lookup.of(unambiguous.select("place_hash", "place.*"), ["place_hash"])
 
 
-def _joined_form(*pieces: Column | str) -> Column:
-    return bare_form(F.concat_ws("", *pieces))
+def _known_forms() -> list[Column]:
+    return [F.col("known_forms")[index] for index in range(len(_PLACE))]
 
 
-def _records(damaged: DataFrame) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
     """Cut each line into the ``words`` of its records. A later record starts one word before a price."""
 
     def seam(word: Column, index: Column) -> Column:
@@ -110,76 +102,84 @@ def _records(damaged: DataFrame) -> DataFrame:
 
     foreign = F.size("tokens") < 3
     words = F.when(foreign, F.split("line", _FOREIGN_SEPARATORS)).otherwise(F.col("tokens"))
-    end = F.coalesce(F.get("starts", F.col("part") + 1), F.size("words") + 1)
+    end = F.coalesce(F.get("starts", F.col("index") + 1), F.size("words") + 1)
     line_faults = _names_of(separators=foreign, indent=token("product") == "", run_together=F.size("starts") > 1)
     return (
-        damaged.withColumn("words", F.array_remove(words, ""))
+        with_tokens(lines)
+        .withColumn("words", F.array_remove(words, ""))
         .withColumn("starts", F.array_prepend(F.array_compact(F.transform("words", seam)), 1))
-        .select("*", F.posexplode("starts").alias("part", "start"))
+        .select("*", F.posexplode_outer("starts").alias("index", "start"))
         .select(
-            "line_id",
-            (F.col("part") + 1).alias("part"),
+            "line",
+            (F.col("index") + 1).alias("part"),
             F.slice("words", F.col("start"), end - F.col("start")).alias("words"),
             line_faults.alias("line_faults"),
             (end <= F.size("words")).alias("runs_on"),
         )
         .withColumn("forms", F.transform("words", bare_form))
-        .withColumn("amounts", F.transform(F.slice("words", 1, max(_WIDTHS["product_width"]) + 1), _lenient_price))
     )
 
 
-def _lenient_price(word: Column) -> Column:
-    """A price that may have full-width digits, a decimal comma, a doubled point or the unit yuan."""
-    number = F.regexp_replace(plain_form(word), r"元\z", "")
-    return parse_price(F.regexp_replace(number, r"\.\.|,(?=\d{1,2}\z)", "."))
-
-
 def _readings(records: DataFrame, longest_city: int) -> DataFrame:
     """Every record in every layout, with ``explained``, the length of its product and place together."""
-    layouts = [
-        F.struct(*(F.lit(width).alias(name) for name, width in zip(_WIDTHS, widths, strict=True)))
-        for widths in itertools.product(*_WIDTHS.values())
-    ]
     product_width, middle_width, remark_width = map(F.col, _WIDTHS)
-    place_width = F.size("words") - product_width - middle_width - remark_width
-    place = F.slice("forms", product_width + middle_width + 1, F.greatest(place_width, F.lit(0)))
-    price = F.when(middle_width > 0, F.get("amounts", product_width))
-    has_extra = (middle_width == 2) | ((middle_width == 1) & price.isNull())
     # Where two lines ran together, the city of the first is glued to the front of the second's product.
     glued_lengths = F.sequence(F.lit(0), F.when(F.col("part") > 1, longest_city).otherwise(0))
     product = F.substr(F.concat_ws("", F.slice("forms", 1, product_width)), F.col("glued_length") + 1)
+    place_width = F.size("words") - product_width - middle_width - remark_width
+    place = F.concat_ws("", "place_forms")
+    for name, widths in _WIDTHS.items():
+        records = records.withColumn(name, F.explode(F.lit(widths)))
     return (
-        records.select("*", F.inline(F.array(*layouts)))
-        .where(place_width > 0)
+        records.where(place_width > 0)
         .withColumn("glued_length", F.explode(glued_lengths))
-        .withColumns(
-            {
-                "product_form": product,
-                "price": price,
-                "extra": F.when(has_extra, F.get("words", product_width + middle_width - 1)),
-                "place_forms": place,
-                "place_hash": F.xxhash64(F.concat_ws("", place)),
-                "explained": F.length(product) + F.length(F.concat_ws("", place)),
-            }
-        )
+        .withColumn("place_forms", F.slice("forms", product_width + middle_width + 1, place_width))
+        .withColumns({"product_form": product, "place_hash": F.xxhash64(place)})
+        .withColumn("explained", F.length("product_form") + F.length(place))
+    )
+
+
+def _best_readings(readings: DataFrame) -> DataFrame:
+    """The quote and the faults of each record that has a reading with a product, and had a fault."""
+    product_width, middle_width, price = F.col("product_width"), F.col("middle_width"), F.col("price")
+    # One word before a price is a product even if no sound line has it.
+    stands_alone = (F.col("part") == 1) & (product_width == 1) & price.isNotNull()
+    possible = (
+        readings.withColumn("price", F.when(middle_width > 0, _lenient_price(F.get("words", product_width))))
+        .where(F.col("known_product").isNotNull() | stands_alone)
+        .withColumn("product", F.when(stands_alone, F.get("words", 0)).otherwise(F.col("known_product")))
     )
+    best_first = [F.desc("explained"), "remark_width", "product_width", "middle_width", "glued_length"]
+    has_extra = (middle_width == 2) | ((middle_width == 1) & price.isNull())
+    return (
+        top_per_group(possible, ["line", "part"], best_first, 1)
+        .withColumn("extra", F.when(has_extra, F.get("words", product_width + middle_width - 1)))
+        .withColumns({field: _place_field(index) for index, field in enumerate(_PLACE)})
+        .select("line", "part", *QUOTE_FIELDS, _faults().alias("faults"))
+        .where(F.size("faults") > 0)
+    )
+
+
+def _lenient_price(word: Column) -> Column:
+    """A price that may have full-width digits, a decimal comma, a doubled point or the unit yuan."""
+    number = F.regexp_replace(plain_form(word), r"元\z", "")
+    return F.coalesce(parse_price(word), parse_price(F.regexp_replace(number, r"\.\.|,(?=\d{1,2}\z)", ".")))
 
 
-def _place_field(field: str) -> Column:
-    """The field as the line has it, if it stands there in one piece; otherwise as the sound lines have it."""
-    known = F.col(f"known_place.{field}")
-    position = F.array_position("place_forms", bare_form(known)).cast("int")
+def _place_field(index: int) -> Column:
+    """A field as the line has it, if it stands there in one piece; otherwise as the sound lines have it."""
+    position = F.array_position("place_forms", F.col("known_forms")[index]).cast("int")
     own = F.get("words", F.col("product_width") + F.col("middle_width") + position - 1)
-    return F.when(position > 0, own).otherwise(known).alias(field)
+    return F.when(position > 0, own).otherwise(F.col("known_place")[index])
 
 
 def _faults() -> Column:
     """What was wrong with the record, judging by the reading that won."""
-    market, province, city = (F.col(f"known_place.{field}") for field in _PLACE)
-    place_words = F.size("place_forms")
-    market_is_split = (place_words > 1) & (F.length(F.get("place_forms", 0)) < F.length(bare_form(market)))
-    place_is_whole = city.isNotNull() & (F.concat_ws("", "place_forms") == _joined_form(market, province, city))
-    city_is_in_seam = F.col("runs_on") & (F.concat_ws("", "place_forms") == _joined_form(market, province))
+    market, province, city = _known_forms()
+    place, place_words = F.concat_ws("", "place_forms"), F.size("place_forms")
+    market_is_split = (place_words > 1) & (F.length(F.get("place_forms", 0)) < F.length(market))
+    place_is_whole = place.eqNullSafe(F.concat(market, province, city))
+    city_is_in_seam = F.col("runs_on") & (place == F.concat(market, province))
     record_faults = _names_of(
         split_field=(F.col("product_width") > 1) | market_is_split | (place_words > len(_PLACE)),
         missing_field=(F.col("middle_width") < 2) | ~(place_is_whole | city_is_in_seam),
@@ -191,7 +191,7 @@ def _faults() -> Column:
 
 
 def _names_of(**conditions: Column) -> Column:
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    return F.array_remove(F.array(*(F.when(holds, name).otherwise("") for name, holds in conditions.items())), "")
 
 
 def repair_broken_lines(spark: SparkSession, source: str, *, province_list: str | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ files. Text files may start with a byte order mark and may end their lines with
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill import files
 from quotemill.sources.tables import PROVINCE_LINES, QUOTE_LINES, inbox_reader
 
 
@@ -16,7 +15,7 @@ def read_quote_lines(spark: SparkSession, source: str) -> DataFrame:
 
     Lines of text files get a ``line_id`` that is unique within this read.
     """
-    if files.exists(spark, QUOTE_LINES.path(source)):
+    if QUOTE_LINES.is_in(spark, source):
         return QUOTE_LINES.read(spark, source)
     return _with_origin(spark.read.text(source), F.monotonically_increasing_id())
 
@@ -30,7 +29,7 @@ def stream_quote_lines(spark: SparkSession, inbox: str, text_files: bool = False
 
 def read_province_lines(spark: SparkSession, source: str) -> DataFrame:
     """The lines of the province list in a source, as the column ``line``."""
-    if files.exists(spark, PROVINCE_LINES.path(source)):
+    if PROVINCE_LINES.is_in(spark, source):
         return PROVINCE_LINES.read(spark, source).select("line")
     return spark.read.text(source).select(F.col("value").alias("line"))
 
@@ -39,7 +38,7 @@ def province_source(spark: SparkSession, source: str, province_list: str | None)
     """The source of the province list for a job whose quote lines come from ``source``."""
     if province_list is not None:
         return province_list
-    if not files.exists(spark, PROVINCE_LINES.path(source)):
+    if not PROVINCE_LINES.is_in(spark, source):
         raise ValueError(f"{source} holds no {PROVINCE_LINES.name} table, so give the province list's path")
     return source
 

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from quotemill import files
+
 
 def inbox_reader(spark: SparkSession) -> DataStreamReader:
-    """A file stream reader that takes every new file. By default Spark skips those dated over a week back."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A stream reader that takes every new file below a folder. By default Spark skips those dated a week back."""
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,10 @@ class InputTable:
         """Where the table lies in a data folder."""
         return posixpath.join(data_dir, f"{self.name}.parquet")
 
+    def is_in(self, spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` is a data folder that holds the table."""
+        return files.is_folder(spark, path) and files.exists(spark, self.path(path))
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table in a data folder."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import local_time, time_then_id
-from quotemill.operators.sequences import with_earlier_maximum
+from quotemill.operators.sequences import with_earlier_record
 from quotemill.sinks.stored_table import Step
 from quotemill.sources.selections import LISTING, price_observations
 from quotemill.sources.tables import PRICE_QUOTES
@@ -40,13 +40,14 @@ def find_jumps(arrivals: DataFrame, factor: float = 2.0) -> DataFrame:
 
     A quote replaces the listing's current one if it is for a later moment than all that arrived before.
     """
-    offers = arrivals.withColumn("offer", F.struct("quoted_at", "price"))
-    price, previous = F.col("price"), F.col("current.price")
+    compared = with_earlier_record(
+        arrivals, LISTING, time="received_at", tie_break="quote_id", score="quoted_at", payload="price"
+    )
+    price, previous = F.col("price"), F.col("record.price")
     direction = F.when(price >= previous * factor, "up").when(price * factor <= previous, "down")
     return (
-        with_earlier_maximum(offers, LISTING, "received_at", "quote_id", "offer", "current")
-        .withColumns({"previous_price": previous, "direction": direction})
-        .where((F.col("quoted_at") > F.col("current.quoted_at")) & F.col("direction").isNotNull())
+        compared.withColumns({"previous_price": previous, "direction": direction})
+        .where((F.col("quoted_at") > F.col("record.quoted_at")) & F.col("direction").isNotNull())
         .select("quote_id", *LISTING, "quoted_at", "previous_price", "price", "direction")
     )
 

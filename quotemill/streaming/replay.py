@@ -3,9 +3,8 @@
 import math
 import posixpath
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import files
@@ -17,30 +16,33 @@ _ROWS_PER_DELIVERY = 2_000_000_000
 _CUT_ACCURACY_PER_DELIVERY = 20
 
 
-def split_by_arrival(table: DataFrame, arrival: str, deliveries: int) -> list[DataFrame]:
-    """Cut ``table`` into consecutive spans of the local timestamp ``arrival``, of about equal size."""
-    if deliveries < 2:
-        return [table]
-    shares = [index / deliveries for index in range(1, deliveries)]
+def delivery_number(table: DataFrame, arrival: str, deliveries: int) -> Column:
+    """Number the rows of ``table`` from 0 by consecutive, about equally full spans of the timestamp ``arrival``."""
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
     quantiles = F.percentile_approx(arrival, shares, _CUT_ACCURACY_PER_DELIVERY * deliveries)
-    cuts = table.agg(quantiles.cast("array<string>")).first()[0] or []
-    arrived_by = [F.lit(False), *(F.col(arrival) <= local_time(cut) for cut in cuts), F.lit(True)]
-    return [table.where(by_end & ~by_start) for by_start, by_end in pairwise(arrived_by)]
+    ends = table.agg(quantiles.cast("array<string>")).first()[0] or []
+    return F.array_position(F.array(*(F.col(arrival) <= local_time(end) for end in ends[:-1]), F.lit(True)), True) - 1
 
 
 def replay(table: DataFrame, arrival: str, follow: Callable[..., DataFrame], store: str | None = None) -> DataFrame:
     """Land ``table`` in ``<store>/inbox`` in several deliveries, run ``follow`` after each, and return its result.
 
-    Every run resumes from the progress that the one before has saved. Afterwards ``follow`` can carry on
-    with live files in the same inbox.
+    The rows are passed on unchanged, and every run resumes from the progress that the one before has
+    saved. Afterwards ``follow`` can carry on with live files in the same inbox.
     """
     spark = table.sparkSession
     store = store or scratch_path(spark, "stream")
     if files.list_names(spark, store):
         raise FileExistsError(f"a replay would add its rows to those already in {store}")
-    inbox = posixpath.join(store, "inbox")
+    waiting, inbox = posixpath.join(store, "_waiting"), posixpath.join(store, "inbox")
     deliveries = max(_MIN_DELIVERIES, math.ceil(table.count() / _ROWS_PER_DELIVERY))
-    for delivery in split_by_arrival(table, arrival, deliveries):
-        delivery.write.mode("append").parquet(inbox)
+    numbered = table.withColumn("delivery", delivery_number(table, arrival, deliveries))
+    numbered.write.partitionBy("delivery").parquet(waiting)
+
+    files.make_folder(spark, inbox)
+    for number in range(deliveries):
+        delivery = posixpath.join(waiting, f"delivery={number}")
+        if files.exists(spark, delivery):
+            files.rename(spark, delivery, posixpath.join(inbox, f"replayed-{number}"))
         result = follow(spark, inbox, store=store)
     return result

@@ -48,7 +48,7 @@ class TestJoins:
         assert_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
 
     def test_a_lookup_is_broadcast_only_below_the_limit(self, spark, request):
-        lookup = Lookup(spark.range(100), ["id"])
+        lookup = Lookup.of(spark.range(100), ["id"])
         assert "BroadcastHashJoin" in lookup.join(spark.range(5))._jdf.queryExecution().toString()
         request.getfixturevalue("no_broadcasts")
         assert "Broadcast" not in lookup.join(spark.range(5))._jdf.queryExecution().toString()

@@ -6,13 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quotemill import files
 from quotemill.definitions import sql_definition
 from quotemill.sinks.stored_table import StoredTable
 from quotemill.sources.tables import PRICE_QUOTES, QUOTE_LINES
 from quotemill.streaming import alerts, boards, daily_means, line_feeds
-from quotemill.streaming.replay import split_by_arrival
+from quotemill.streaming.replay import delivery_number
 from tests.awkward_feed import awkward_tables
 from tests.support import assert_rows, day, land, query, quote
 
@@ -133,10 +134,11 @@ def test_a_job_with_an_interval_picks_up_files_until_it_is_stopped(spark, inbox,
 
 def test_a_replay_cuts_the_table_in_order_of_arrival(spark, sample_dir):
     table = PRICE_QUOTES.read(spark, sample_dir)
-    summary = "min(received_at)", "max(received_at)", "count(*)"
-    first, second, third = (part.selectExpr(*summary).first() for part in split_by_arrival(table, "received_at", 3))
-    assert first[1] < second[0] and second[1] < third[0]
-    assert first[2] + second[2] + third[2] == table.count()
+    deliveries = table.groupBy(delivery_number(table, "received_at", 3).alias("number"))
+    spans = deliveries.agg(F.min("received_at").alias("start"), F.max("received_at").alias("end"))
+    first, second, third = spans.orderBy("number").collect()
+    assert (first.number, second.number, third.number) == (0, 1, 2)
+    assert first.end < second.start and second.end < third.start
 
 
 def test_a_replay_refuses_a_store_that_is_in_use(spark, empty_dir, inbox, store):
