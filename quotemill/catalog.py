@@ -10,7 +10,7 @@ from quotemill.plans.census import batch, markets, prices, products
 from quotemill.plans.ingest import loaders
 from quotemill.plans.models import expected_price, forecast, segments, suggestions, suspects
 from quotemill.plans.pricing import current, regional, summaries, trends
-from quotemill.plans.quality import deliveries, lines, market_matching, names, repair
+from quotemill.plans.quality import deliveries, independent_markets, lines, market_matching, names, punctuality, repair
 from quotemill.plans.reports import database_export, text_reports
 from quotemill.plans.upkeep import changes, history
 from quotemill.streaming import alerts, boards, daily_means, line_feeds
@@ -53,6 +53,8 @@ JOBS = _by_name(
     names.name_spelling_variants,
     repair.repair_broken_lines,
     market_matching.match_market_names,
+    independent_markets.independent_markets_per_province,
+    punctuality.market_punctuality,
     changes.merge_quote_changes,
     changes.refresh_trimmed_means,
     history.price_history_spells,
@@ -79,6 +81,7 @@ JOBS = _by_name(
     regional.market_price_levels,
     trends.daily_price_trend,
     trends.price_volatility,
+    trends.seasonal_price_profile,
     current.weekly_price_board,
     estimates.approx_variety_counts,
     estimates.approx_price_percentiles,

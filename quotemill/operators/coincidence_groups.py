@@ -28,9 +28,11 @@ def coincidence_groups(claims: DataFrame, min_topics: int) -> DataFrame:
     ``claims`` has the columns ``member``, ``topic`` and ``claim``, without nulls. Rows may repeat.
     """
     shared = _shared_claims(claims)
-    leaders = Lookup.of(shared.groupBy(*_CLAIM).agg(F.min("member").alias("partner"), F.count("*").alias("crowd")), _CLAIM)
+    per_claim = shared.groupBy(*_CLAIM).agg(F.min("member").alias("partner"), F.count("*").alias("crowd"))
+    leaders = Lookup.of(per_claim, _CLAIM)
     with_leader = leaders.join(shared).where(F.col("member") != F.col("partner"))
     groups = _groups(_links(with_leader, min_topics))
+    # Where no claim has a third member, the first step has already compared every pair.
     if leaders.table.where(F.col("crowd") > 2).isEmpty():
         return groups
 
@@ -76,7 +78,7 @@ def _matches_across_groups(shared: DataFrame, groups: DataFrame, min_topics: int
 
     partners = ranked.select(*_CLAIM, F.col("member").alias("partner"), F.col("standing").alias("partner_standing"))
     candidates = (
-        salted_join(probes, partners, _CLAIM)
+        salted_join(partners, probes, _CLAIM)
         .where(F.col("standing") < F.col("partner_standing"))
         .select("member", "partner")
         .distinct()

@@ -87,5 +87,5 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 def _row_bytes(rows: DataFrame) -> Column:
     """The size of a row in memory. File sizes would understate it, as names compress very well."""
-    texts = [F.col(column.name).cast("string") for column in rows.schema if not isinstance(column.dataType, NumericType)]
+    texts = [F.col(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, NumericType)]
     return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import Lookup, salted_join
+from quotemill.operators.joins import Lookup, salted_join, spread
 from quotemill.workspace import materialize
 
 _SALTS = 8
@@ -78,11 +78,11 @@ def _leading_items(sets: DataFrame, overlap: Fraction, side: str) -> DataFrame:
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of a smaller ``set_a`` and a larger ``set_b`` that no filter rules out."""
     share_of_both = threshold / (1 + threshold)
-    smaller = _leading_items(sets, 2 * share_of_both, "a")
-    larger = _leading_items(sets, threshold, "b")
+    smaller = Lookup.of(_leading_items(sets, 2 * share_of_both, "a"), ["item"])
+    larger = _leading_items(spread(sets, "set_id"), threshold, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        salted_join(larger, smaller, ["item"], salts=_SALTS)
+        smaller.join(larger)
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
         .where(_at_least(F.least("remaining_a", "remaining_b"), share_of_both, size_a + size_b))
         .select("set_a", "set_b")

@@ -45,7 +45,7 @@ def rank_dearest_products(quotes: DataFrame, n: int = 10) -> DataFrame:
 def find_outliers(quotes: DataFrame, factor: float = 4.0, min_quotes: int = 5) -> DataFrame:
     """The quotes that are ``factor`` times above or below their product's median of that month.
 
-    A month with fewer than ``min_quotes`` quotes for the product is too thin to judge.
+    A month with fewer than ``min_quotes`` quotes for the product has no median worth trusting.
     """
     group = ["product", "month"]
     priced = with_usable_price(quotes, "product", "quoted_at").withColumn("month", month_start(F.col("quoted_at")))

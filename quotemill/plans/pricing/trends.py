@@ -1,11 +1,11 @@
-"""Prices from day to day. Quotes are reduced to one row per day before any window sees them."""
+"""Prices over time. Quotes are reduced to one row per day or month before any window sees them."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.means import price_totals, unrounded_trimmed_mean
 from quotemill.plans.pricing.current import with_recency
-from quotemill.sources.selections import LISTING, once_per_quote, with_usable_price
+from quotemill.sources.selections import LISTING, once_per_quote, price_observations, with_usable_price
 from quotemill.sources.tables import PRICE_QUOTES
 
 
@@ -50,6 +50,25 @@ def measure_volatility(quotes: DataFrame) -> DataFrame:
     )
 
 
+def profile_seasons(quotes: DataFrame, min_months: int = 6) -> DataFrame:
+    """Per product and month of the year, the typical ratio of a market's price then to its own yearly level.
+
+    Each market is compared with itself only, and takes part if it has priced the product in at least
+    ``min_months`` of the twelve months. All means are geometric.
+    """
+    listing = Window.partitionBy(*LISTING)
+    offset = F.col("log_price") - F.avg("log_price").over(listing)
+    return (
+        price_observations(quotes)
+        .groupBy(*LISTING, F.month(F.col("quoted_at").cast("date")).alias("month_of_year"))
+        .agg(F.avg(F.log("price")).alias("log_price"))
+        .withColumns({"offset": offset, "months": F.count("*").over(listing)})
+        .where(F.col("months") >= min_months)
+        .groupBy("product", "month_of_year")
+        .agg(F.count("*").alias("market_count"), F.exp(F.avg("offset")).alias("price_factor"))
+    )
+
+
 def daily_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the national price of every product by day, with a smoothed line and the change."""
     return track_daily_prices(PRICE_QUOTES.read(spark, data_dir))
@@ -58,3 +77,8 @@ def daily_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the products with restless prices from those with steady ones."""
     return measure_volatility(PRICE_QUOTES.read(spark, data_dir))
+
+
+def seasonal_price_profile(spark: SparkSession, data_dir: str, *, min_months: int = 6) -> DataFrame:
+    """Draw up a buyer's calendar: in which months of the year each product is cheap, and in which dear."""
+    return profile_seasons(PRICE_QUOTES.read(spark, data_dir), min_months)

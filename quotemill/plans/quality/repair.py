@@ -103,6 +103,7 @@ def _records(lines: DataFrame) -> DataFrame:
     foreign = F.size("tokens") < 3
     words = F.when(foreign, F.split("line", _FOREIGN_SEPARATORS)).otherwise(F.col("tokens"))
     end = F.coalesce(F.get("starts", F.col("index") + 1), F.size("words") + 1)
+    after_product = F.slice("words", 2, max(_WIDTHS["product_width"]))
     line_faults = _names_of(separators=foreign, indent=token("product") == "", run_together=F.size("starts") > 1)
     return (
         with_tokens(lines)
@@ -116,7 +117,7 @@ def _records(lines: DataFrame) -> DataFrame:
             line_faults.alias("line_faults"),
             (end <= F.size("words")).alias("runs_on"),
         )
-        .withColumn("forms", F.transform("words", bare_form))
+        .withColumns({"forms": F.transform("words", bare_form), "amounts": F.transform(after_product, _lenient_price)})
     )
 
 
@@ -145,7 +146,7 @@ def _best_readings(readings: DataFrame) -> DataFrame:
     # One word before a price is a product even if no sound line has it.
     stands_alone = (F.col("part") == 1) & (product_width == 1) & price.isNotNull()
     possible = (
-        readings.withColumn("price", F.when(middle_width > 0, _lenient_price(F.get("words", product_width))))
+        readings.withColumn("price", F.when(middle_width > 0, F.get("amounts", product_width - 1)))
         .where(F.col("known_product").isNotNull() | stands_alone)
         .withColumn("product", F.when(stands_alone, F.get("words", 0)).otherwise(F.col("known_product")))
     )

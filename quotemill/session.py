@@ -13,6 +13,7 @@ _ONE_MACHINE_SETTINGS = {
     # Recording the Python call site of every column expression takes longer than a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "4m",
 }
 
 

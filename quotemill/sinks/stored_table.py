@@ -138,6 +138,8 @@ class StoredTable:
 
     def _read_layers(self, commit: _Commit, layers: list[tuple[str, int]]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
+        if not layers:
+            return self._spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
         reader = self._spark.read.schema(schema)
         paths = [posixpath.join(self._path, folder) for folder, _ in layers]
         if not commit.key or len(paths) == 1:

@@ -1,10 +1,11 @@
 """Daily trimmed mean prices from the stream of ``price_quotes``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.means import TOTALS_SCHEMA, merged_totals, price_totals, published_trimmed_mean
 from quotemill.functions.times import epoch_micros
+from quotemill.plans.quality.punctuality import is_on_time
 from quotemill.sinks.stored_table import Step, StoredTable
 from quotemill.sources.selections import with_finite_price
 from quotemill.sources.tables import PRICE_QUOTES
@@ -17,16 +18,10 @@ _DAY = ["province", "product", "quote_date"]
 _DAILY_MEANS = f"province string, product string, quote_date date, {TOTALS_SCHEMA}, avg_price double"
 
 
-def is_on_time() -> Column:
-    """True for a quote that arrived within 72 hours after the moment that it is for. Never null."""
-    deadline = F.col("quoted_at") + F.expr("INTERVAL 72 HOURS")
-    return F.coalesce(F.col("received_at").between(F.col("quoted_at"), deadline), F.lit(False))
-
-
 def follow_daily_means(
     spark: SparkSession, inbox: str, *, store: str, every: str | None = None, max_disorder: str = "3 days"
 ) -> DataFrame:
-    """Keep the table ``daily_means`` current, and put the quotes that are not on time in ``late_quotes``.
+    """Keep the table ``daily_means`` current, and put quotes that miss their 72 hours in ``late_quotes``.
 
     A day's row is published at once and revised as more of its quotes come in. A redelivery carries the
     ``received_at`` of its original, so ids are remembered only until ``received_at`` has moved on by

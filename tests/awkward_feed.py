@@ -12,9 +12,10 @@ from tests.support import day, line_rows, quote
 
 _PROVINCES = ["山东", "山西", "吉林", "辽宁", "山西省", "Ｚ", "z"]
 _MARKETS = ["hub", "Hub", "ｈｕｂ", "north\xa0gate", "northgate", 'say "x",', "\U00020bb7", "～"]
-_PRODUCTS = ["土豆", "樱桃", "蛤蜊", "土豆　", "土豆片", "\U00020bb7", "Ａ", "a", "b", "c", "d", "e"]
+_PRODUCTS = ["土豆", "樱桃", "蛤蜊", "土豆\u3000", "土豆片", "\U00020bb7", "Ａ", "a", "b", "c", "d", "e"]
 _PRICES = [1.0, 1.005, 1.01, 2.0, 2.0, 4.0, 0.25, 8.0, 0.001, 0.0, -0.004, -1.005, math.nan, math.inf, -math.inf, None]
-_PRICE_TOKENS = ["2.0", "2.00", "1.005", "+3.5", ".8", "5.", "1.2e+01", "-1.005", "0", "1e999", "NaN", "3d", "0x1p2", "３"]
+_PRICE_TOKENS = ["2.0", "2.00", "1.005", "+3.5", ".8", "5.", "1.2e+01", "-1.005", "0"]
+_PRICE_TOKENS += ["1e999", "NaN", "3d", "0x1p2", "３"]
 _TICK = timedelta(microseconds=1)
 _MOMENTS = [
     *(day(number) + nudge for number in (0, 7, 28, 31, 60) for nudge in (-_TICK, timedelta(), _TICK)),
@@ -28,7 +29,7 @@ _DELAYS = [timedelta(), timedelta(), timedelta(hours=72), timedelta(hours=72) +
 
 def awkward_tables(seed=7):
     rng = random.Random(seed)
-    province_lines = ["山东", "山西\tremark", "山西", " 吉林", "", " \t", "辽宁 x", "海南", "海南", "z　x"]
+    province_lines = ["山东", "山西\tremark", "山西", " 吉林", "", " \t", "辽宁 x", "海南", "海南", "z\u3000x"]
     return {
         "quote_lines": _quote_lines(rng),
         "province_lines": [{"line_no": number, "line": line} for number, line in enumerate(province_lines)],
@@ -42,7 +43,7 @@ def _line(rng):
     fields = [rng.choice(values) for values in (_PRODUCTS, _PRICE_TOKENS, "xy", _MARKETS, _PROVINCES, "cd")]
     position = rng.randrange(6)
     fields[position] = rng.choice([fields[position]] * 8 + ["", f" {fields[position]} ", "two words"])
-    separator = rng.choice(["\t"] * 10 + [" ", "\t\t", "\v", "\f", ",", "　"])
+    separator = rng.choice(["\t"] * 10 + [" ", "\t\t", "\v", "\f", ",", "\u3000"])
     return rng.choice([""] * 12 + [" ", "\t"]) + separator.join(fields) + rng.choice([""] * 6 + ["\t", " ", "\x85"])
 
 

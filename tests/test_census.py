@@ -80,7 +80,8 @@ def test_rankings_are_printed_and_saved_in_order(spark, quote_file, database, ca
 
 
 def test_dearest_products_come_once_each(spark, quote_file):
-    assert prices.top_products_by_max_price(spark, quote_file, k=3).collect() == [("樱桃", 60), ("粳米", 5), ("玉米", 2)]
+    dearest = prices.top_products_by_max_price(spark, quote_file, k=3)
+    assert dearest.collect() == [("樱桃", 60), ("粳米", 5), ("玉米", 2)]
 
 
 def test_results_are_printed_as_sentences(spark, quote_file, capsys):

@@ -2,8 +2,9 @@
 
 import pytest
 
+from quotemill.plans.quality.independent_markets import count_independent_markets
 from quotemill.plans.quality.market_matching import match_market_names, match_names
-from tests.support import frame, query, quote
+from tests.support import assert_rows, frame, query, quote
 
 FRUIT, FISH = ["pear", "plum", "fig", "lime"], ["cod", "eel", "ray", "pear"]
 # By (province, market): its city, its products, how often it quotes each, and how it matches the first entry.
@@ -49,3 +50,22 @@ def test_every_market_maps_once_to_a_market_that_maps_to_itself(spark, request,
     assert sorted(row[:2] for row in rows) == sorted(query(data_dir, sql).fetchall())
     assert {row[2:4] for row in rows} == {row[:2] for row in rows if row.match == "self"}
     assert any(row.match != "self" for row in rows)
+
+
+def test_names_become_markets_and_markets_become_sources(spark):
+    # The copy shares three quotes with either spelling of its source, so it shows only after matching.
+    offers = [
+        ("north", "Riverside", "abc", 2.0),
+        ("north省", "river side", "def", 2.0),
+        ("north", "Copycat", "abcdef", 2.0),
+        ("south", "Echo", "abcdef", 2.0),
+        ("north", "Hilltop", "abcdef", 3.0),
+        ("north", "Unpriced", "a", None),
+        (None, "Nowhere", "abcdef", 2.0),
+    ]
+    rows = [
+        quote(0, province=province, market=market, product=product, price=price)
+        for province, market, products, price in offers
+        for product in products
+    ]
+    assert_rows(count_independent_markets(frame(spark, rows)), [("north", 5, 4, 3), ("south", 1, 1, 1)])

@@ -32,6 +32,10 @@ def table(spark, rows, *columns):
     return spark.createDataFrame(pd.DataFrame(rows, columns=columns))
 
 
+def memberships(spark, sets):
+    return table(spark, [(owner, item) for owner, items in enumerate(sets) for item in items], "owner", "item")
+
+
 def smallest_reachable(edges):
     groups = {}
     for pair in edges:
@@ -119,15 +123,13 @@ def test_similar_sets_miss_no_pair(spark, rng, threshold):
         if len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b])
     ]
     assert any(pair[3] == threshold for pair in expected)
-    memberships = table(spark, [(owner, item) for owner, items in enumerate(sets) for item in items], "owner", "item")
-    assert_rows(similar_sets(memberships, threshold, min_size=4), expected)
+    assert_rows(similar_sets(memberships(spark, sets), threshold, min_size=4), expected)
 
 
 def test_itemsets_on_the_very_threshold_are_kept(spark, rng):
     baskets = [sorted(rng.sample(range(14), rng.randrange(1, 9))) for _ in range(93)] + [list(range(20, 26))] * 7
     counts = Counter(items for basket in baskets for size in (2, 3) for items in itertools.combinations(basket, size))
-    memberships = table(spark, [(owner, item) for owner, items in enumerate(baskets) for item in items], "owner", "item")
-    found = frequent_itemsets(memberships, ["owner"], "item", min_share=0.07, max_size=3)
+    found = frequent_itemsets(memberships(spark, baskets), ["owner"], "item", min_share=0.07, max_size=3)
     assert_rows(found, [(list(items), count) for items, count in counts.items() if count >= 7])
 
 
@@ -173,8 +175,7 @@ def test_row_effects_reach_the_least_squares_solution_on_a_loosely_linked_table(
 class TestSetClustering:
     @staticmethod
     def clusters(spark, sets, k):
-        memberships = [(owner, item) for owner, items in enumerate(sets) for item in items]
-        result = cluster_sets(table(spark, memberships, "owner", "item"), ["owner"], "item", k)
+        result = cluster_sets(memberships(spark, sets), ["owner"], "item", k)
         return [row.cluster for row in result.orderBy("owner").collect()]
 
     def test_distinct_kinds_are_told_apart(self, spark, rng):

@@ -30,7 +30,7 @@ def lines_of(spark, lines):
         ("a\t\td\tm\tp\tc", None, ("a", None, "d", "m", "p", "c")),
         ("a\t 1 \td\tm x\tp\tc", None, ("a", 1.0, "d", "m x", "p", "c")),
         ("a\t1\td\tm x\tp\t", ("a", 1.0, "d", "m", "x", "p"), None),
-        ('"a\v1"\fd m　x p\xa0 c', ('"a', None, "d", "m　x", "p\xa0", "c"), None),
+        ('"a\v1"\fd m\u3000x p\xa0 c', ('"a', None, "d", "m\u3000x", "p\xa0", "c"), None),
     ],
 )
 def test_the_two_readers(spark, line, by_white_space, by_tabs):
@@ -39,7 +39,7 @@ def test_the_two_readers(spark, line, by_white_space, by_tabs):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text("ab \t\v\f\x1c\x85\xa0　\U00020bb7", max_size=12), min_size=30, max_size=60))
+@given(st.lists(st.text("ab \t\v\f\x1c\x85\xa0\u3000\U00020bb7", max_size=12), min_size=30, max_size=60))
 def test_any_line_splits_on_ascii_white_space_only(spark, lines):
     expected = [(line, re.split(r"[ \t\v\f]+", line.rstrip(" \t\v\f"))) for line in lines]
     assert_rows(with_tokens(lines_of(spark, lines)).select("line", "tokens"), expected)
@@ -60,8 +60,8 @@ def test_a_price_is_a_finite_decimal_number(spark, tokens):
 
 
 def test_blank_and_indented_lines_name_the_empty_province(spark):
-    provinces = parse_provinces(lines_of(spark, ["", " \t", " p", "p q", "p　q"]))
-    assert_rows(provinces, [("",), ("",), ("",), ("p",), ("p　q",)])
+    provinces = parse_provinces(lines_of(spark, ["", " \t", " p", "p q", "p\u3000q"]))
+    assert_rows(provinces, [("",), ("",), ("",), ("p",), ("p\u3000q",)])
 
 
 def test_loaders_write_typed_tables_without_the_byte_order_mark(spark, quote_file, province_file, tmp_path):

@@ -31,7 +31,7 @@ CASES = {
     "pear\t2.5\tk2\tHillsideNorth\tBury": [("pear", 2.5, "k2", *HILLSIDE, ["joined_fields"])],
     "pear\t2.5\tk2\tHillside\tNorth\tBury\tlate": [("pear", 2.5, "k2", *HILLSIDE, ["surplus_field"])],
     "pear,2.5,k2,Harbour,Hall,North,Alton": [("pear", 2.5, "k2", *HARBOUR, ["separators", "split_field"])],
-    "　".join(["pear", "2.5", "k2", *HILLSIDE]): [("pear", 2.5, "k2", *HILLSIDE, ["separators"])],
+    "\u3000".join(["pear", "2.5", "k2", *HILLSIDE]): [("pear", 2.5, "k2", *HILLSIDE, ["separators"])],
     "pear\t２,５元\tk2\tHillside\tNorth\tBury": [("pear", 2.5, "k2", *HILLSIDE, ["price_format"])],
     "pear\t2.5\tk2\tHillside\tNorth\tBuryredplum\t4\tk3\tHarbour,Hall\tNorth\tAlton": [
         ("pear", 2.5, "k2", *HILLSIDE, ["run_together"]),

@@ -83,8 +83,9 @@ class TestStoredTable:
 
     def test_a_failed_write_leaves_the_earlier_state(self, spark, open_table):
         open_table().replace(pairs(spark, ("a", 1)))
+        doomed = spark.range(9).selectExpr("'b' AS name", "if(id < 8, id, raise_error('disk full')) AS amount")
         with pytest.raises(Exception, match="disk full"):
-            open_table().replace(spark.range(9).selectExpr("'b' name", "if(id < 8, id, raise_error('disk full')) amount"))
+            open_table().replace(doomed)
         assert_rows(open_table().read(), [("a", 1)])
 
     def test_a_reader_keeps_its_state_through_later_writes(self, spark, open_table):
