@@ -1,7 +1,8 @@
 """Frequent itemsets up to a given size, level by level.
 
 Spark's FP-growth has no size limit, so one common range of thirty items makes it list a billion
-subsets. Here a basket only ever extends those of its sets that have proved frequent.
+subsets. Here each row is a frequent set inside one basket, with the ``rest`` of that basket's items
+that could still extend it. As in Apriori, an item drops out of the rest once it fails with a smaller set.
 """
 
 import math
@@ -28,24 +29,24 @@ def frequent_itemsets(
         raise ValueError("sets need a size of at least 2 and a share above 0 and at most 1")
     memberships = materialize(memberships)
     min_count = math.ceil(Fraction(str(min_share)) * memberships.select(*basket).distinct().count())
-    baskets = _distinct_baskets(memberships, basket, item, min_count)
+    occurrences = spread(_distinct_baskets(memberships, basket, item, min_count), "rest")
 
-    occurrences = _extended(spread(baskets, "basket").withColumn("used", F.lit(0)), "item_1")
-    levels = []
-    for size in range(2, max_size + 1):
-        members = [f"item_{position}" for position in range(1, size + 1)]
-        occurrences = _extended(occurrences, members[-1])
-        counts = occurrences.groupBy(*members).agg(F.sum("copies").alias("count"))
-        frequent = Lookup.of(counts.where(F.col("count") >= min_count), members)
-        levels.append(frequent.table.select(F.array(*members).alias("items"), "count"))
+    levels, prefix = [], []
+    for position in range(1, max_size):
+        prefix = [*prefix, f"item_{position}"]
+        occurrences = _extended(occurrences, prefix[-1])
+        frequent = Lookup.of(_frequent_endings(occurrences, prefix, min_count), prefix)
+        level = frequent.table.select(*prefix, F.inline("endings"))
+        levels.append(level.select(F.array(*prefix, "ending").alias("items"), "count"))
         if frequent.is_empty():
             break
-        occurrences = frequent.join(occurrences, "left_semi")
+        still_possible = F.array_intersect("rest", F.col("endings.ending"))
+        occurrences = frequent.join(occurrences).withColumn("rest", still_possible).drop("endings")
     return reduce(DataFrame.union, levels)
 
 
 def _distinct_baskets(memberships: DataFrame, basket: Sequence[str], item: str, min_count: int) -> DataFrame:
-    """Each different ``basket`` of frequent items, with its number of ``copies``.
+    """Each different basket of frequent items, sorted, as ``rest``, with its number of ``copies``.
 
     The frequent items number at most the mean basket size over the minimum share, which bounds the arrays.
     """
@@ -54,17 +55,28 @@ def _distinct_baskets(memberships: DataFrame, basket: Sequence[str], item: str,
     return materialize(
         frequent_items.join(memberships)
         .groupBy(*basket)
-        .agg(F.sort_array(F.collect_list(item)).alias("basket"))
-        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list(item)).alias("rest"))
+        .groupBy("rest")
         .agg(F.count("*").alias("copies"))
     )
 
 
 def _extended(occurrences: DataFrame, column: str) -> DataFrame:
-    """Add to each set, as ``column``, every item of its basket that comes after the ``used`` ones."""
-    later = F.sequence(F.col("used") + 1, F.size("basket"))
+    """Move each item of ``rest`` in turn to ``column``, leaving the items after it."""
     return (
-        occurrences.where(F.col("used") < F.size("basket"))
-        .withColumn("used", F.explode(later))
-        .withColumn(column, F.element_at("basket", F.col("used")))
+        occurrences.select("*", F.posexplode("rest").alias("index", column))
+        .withColumn("rest", F.slice("rest", F.col("index") + 2, F.size("rest")))
+        .drop("index")
+    )
+
+
+def _frequent_endings(occurrences: DataFrame, prefix: list[str], min_count: int) -> DataFrame:
+    """For each ``prefix``, the ``endings`` that complete it to a frequent set, with their counts."""
+    return (
+        occurrences.select(*prefix, F.explode("rest").alias("ending"), "copies")
+        .groupBy(*prefix, "ending")
+        .agg(F.sum("copies").alias("count"))
+        .where(F.col("count") >= min_count)
+        .groupBy(*prefix)
+        .agg(F.collect_list(F.struct("ending", "count")).alias("endings"))
     )
