@@ -33,6 +33,8 @@ _HELP = {
     "data_dir": "the folder that holds the input tables",
     "inbox": "the folder in which files land",
     "province_list": "the province list, if it is not in the data folder",
+    "analyses": "the analyses to run (default: all eleven)",
+    "tables": "the result table of each analysis (default: its name)",
     "target": "a new folder for the Parquet table",
     "folder": "the folder to write to",
     "store": "the folder that keeps the job's tables between runs",

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from quotemill.session import fixed_partitions
 from quotemill.workspace import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.quotemill.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
+# The most bytes that the repeats of a salted lookup should add to a shuffle.
 _REPLICATION_BUDGET = 64 << 30
 _MIN_SALTS = 4
 _BYTES_PER_FIELD = 16
@@ -37,7 +39,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     Spark sizes tasks by their input, and would give a small table with a large expansion to one task.
     """
-    return rows.repartition(_shuffle_partitions(rows), *key)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *key)
 
 
 @dataclass(frozen=True)
@@ -77,12 +79,8 @@ class Lookup:
         """``rows`` joined to the table; ``how`` is as for :func:`salted_join`."""
         if self.is_broadcast():
             return rows.join(F.broadcast(self.table), self.on, how)
-        affordable = _REPLICATION_BUDGET // max(self.byte_count, 1)
-        return salted_join(rows, self.table, self.on, how, max(_MIN_SALTS, min(_shuffle_partitions(rows), affordable)))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = min(fixed_partitions(rows.sparkSession), _REPLICATION_BUDGET // max(self.byte_count, 1))
+        return salted_join(rows, self.table, self.on, how, max(salts, _MIN_SALTS))
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -3,6 +3,8 @@
 It uses the prefix, length and position filters of Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (WWW 2008). With every set sorted rarest item first, two similar sets must share
 one of their first few items, so the items that nearly everyone has pair up nobody.
+
+A set is held as one array of its distinct items, which suits sets of up to a few million.
 """
 
 from fractions import Fraction

@@ -56,6 +56,7 @@ def run_all_analyses(
     *,
     province_list: str | None = None,
     analyses: Sequence[str] = tuple(ANALYSES),
+    tables: Sequence[str] = (),
     database: Database | None = None,
     folder: str | None = None,
     run_id: str = "first",
@@ -63,39 +64,50 @@ def run_all_analyses(
 ) -> DataFrame:
     """Run the census from the raw files to one result table per analysis, and return those tables stacked.
 
-    The tables are in ``database`` or in ``folder``. Each analysis is saved whole or not at all, under
-    ``run_id``. Repeat an id to finish a run that stopped; give a new one to append a new set of results.
+    The tables are in ``database`` or in ``folder``, and are named after the ``analyses`` unless ``tables``
+    gives one name for each. An analysis is saved whole or not at all, under ``run_id``. Repeat an id to
+    finish a run that stopped; give a new one to append a new set of results.
     """
-    chosen = list(dict.fromkeys(analyses))
-    if not chosen or not set(chosen) <= set(ANALYSES):
-        raise ValueError(f"choose one or more analyses from: {', '.join(ANALYSES)}")
+    table_of = _table_names(analyses, tables)
     if database and folder:
         raise ValueError("give a database or a folder for the results, not both")
     results = database or ResultFolder(folder or scratch_path(spark, "results"))
 
-    pending = {name: ANALYSES[name] for name in chosen if not results.holds_run(spark, name, run_id)}
-    logger.info("run %r has %d of %d analyses left to do", run_id, len(pending), len(chosen))
+    pending = {name: ANALYSES[name] for name, table in table_of.items() if not results.holds_run(spark, table, run_id)}
+    logger.info("run %r has %d of %d analyses left to do", run_id, len(pending), len(table_of))
     if _NEEDS_PROVINCE_LIST in pending:
         provinces = read_provinces(spark, province_source(spark, source, province_list))
         pending[_NEEDS_PROVINCE_LIST] = partial(pending[_NEEDS_PROVINCE_LIST], provinces=provinces)
     if pending:
         quotes = materialize(read_quotes(spark, source).drop("extra"))
-        _save_all(pending, require_prices(quotes) if strict else quotes, results, run_id)
-    return reduce(DataFrame.union, (_overview_rows(results.read(spark, name), name) for name in chosen))
+        if strict:
+            require_prices(quotes)
+        rows_by_table = {table_of[name]: to_saved_columns(plan(quotes), name) for name, plan in pending.items()}
+        _save_all(spark, rows_by_table, results, run_id)
+    return reduce(DataFrame.union, (_overview_rows(results.read(spark, table_of[name]), name) for name in table_of))
+
+
+def _table_names(analyses: Sequence[str], tables: Sequence[str]) -> dict[str, str]:
+    if not analyses or not set(analyses) <= set(ANALYSES):
+        raise ValueError(f"choose one or more analyses from: {', '.join(ANALYSES)}")
+    tables = tables or analyses
+    if not len(set(tables)) == len(tables) == len(set(analyses)):
+        raise ValueError("each analysis needs exactly one table of its own")
+    return dict(zip(analyses, tables, strict=True))
 
 
 def _save_all(
-    plans: dict[str, Callable[[DataFrame], DataFrame]], quotes: DataFrame, results: Database | ResultFolder, run_id: str
+    spark: SparkSession, rows_by_table: dict[str, DataFrame], results: Database | ResultFolder, run_id: str
 ) -> None:
-    """Run the plans side by side, as the last stages of each are too small to fill a cluster."""
+    """Write the tables side by side, as the last stages of each are too small to fill a cluster."""
 
-    def save(name: str) -> None:
-        results.append_once(to_saved_columns(plans[name](quotes), name), name, run_id)
-        logger.info("saved %s", name)
+    def save(table: str) -> None:
+        results.append_once(rows_by_table[table], table, run_id)
+        logger.info("saved %s", table)
 
-    in_this_session = inheritable_thread_target(quotes.sparkSession)
+    in_this_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_ANALYSES_AT_ONCE) as pool:
-        for saving in [pool.submit(in_this_session(save), name) for name in plans]:
+        for saving in [pool.submit(in_this_session(save), table) for table in rows_by_table]:
             saving.result()
 
 

@@ -1,10 +1,13 @@
-"""A Spark session for working on one machine. On a cluster, spark-submit configures the session."""
+"""Starting a session on one machine, and adapting to whatever session a job is given."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _ONE_MACHINE_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,7 +23,7 @@ _ONE_MACHINE_SETTINGS = {
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``cores`` local threads; ``settings`` override the defaults."""
-    chosen = {**_ONE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    chosen = {**_ONE_MACHINE_SETTINGS, SHUFFLE_PARTITIONS: str(cores), **(settings or {})}
     return SparkSession.builder.master(f"local[{cores}]").appName("quotemill").config(map=chosen).getOrCreate()
 
 
@@ -35,3 +38,23 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share the memory and the disk of the process that submits them."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that Spark cannot merge afterwards. One process needs no more than its cores."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if runs_in_one_process(spark) else configured
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -5,23 +5,24 @@ that dies before then leaves the previous state readable, and a repeated :class:
 Old folders are never deleted. A table takes one writer at a time; a second one fails on its commit.
 """
 
+import dataclasses
 import json
 import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from quotemill import files
 
-MergeRule = Literal["newest", "sum", "min", "max"]
+MergeRule = Literal["sum", "min", "max"]
 
-_MERGE_RULES = {"newest": lambda column: F.max_by(column, "_layer"), "sum": F.sum, "min": F.min, "max": F.max}
+_MERGE_RULES = {"sum": F.sum, "min": F.min, "max": F.max}
 _LAYERS_PER_COMPACTION = 8
 
 
@@ -77,7 +78,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, replace(self._head, key=[], rules={}, layers=[]), step)
+        self._write(rows, dataclasses.replace(self._head, key=[], rules={}, layers=[]), step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add ``rows``."""
@@ -95,7 +96,7 @@ class StoredTable:
         A column takes the new value unless ``rules`` combines it with the old one. Only ``rows`` are
         written; they meet the stored rows when the table is read or compacted.
         """
-        self._write(rows, replace(self._head, key=list(key), rules=dict(rules or {})), step)
+        self._write(rows, dataclasses.replace(self._head, key=list(key), rules=dict(rules or {})), step)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current state does not need, for the owner's retention policy."""
@@ -115,21 +116,23 @@ class StoredTable:
         if base.schema and StructType.fromJson(base.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table in {self._path}")
         steps = {**base.steps, step.writer: step.number} if step else base.steps
-        commit = replace(base, version=base.version + 1, schema=rows.schema.jsonValue(), steps=steps)
-        commit = replace(commit, layers=self._compacted(commit, [*base.layers, (self._save(rows), 1)]))
+        layers = [*base.layers, (self._save(rows), 1)]
+        commit = _Commit(base.version + 1, rows.schema.jsonValue(), base.key, base.rules, layers, steps)
+        commit = self._compacted(commit)
         commit_file = posixpath.join(self._commit_folder, f"{commit.version:012d}.json")
         files.publish_text(self._spark, commit_file, json.dumps(asdict(commit)))
         self._head = commit
 
-    def _compacted(self, commit: _Commit, layers: list[tuple[str, int]]) -> list[tuple[str, int]]:
-        """Fold runs of equally old layers, so that n writes leave O(log n) layers and rewrites."""
+    def _compacted(self, commit: _Commit) -> _Commit:
+        """Fold runs of layers with equally many writes, so that n writes leave O(log n) layers and rewrites."""
+        layers = commit.layers
         while len(layers) >= _LAYERS_PER_COMPACTION:
             older, newest = layers[:-_LAYERS_PER_COMPACTION], layers[-_LAYERS_PER_COMPACTION:]
             writes = [count for _, count in newest]
             if len(set(writes)) > 1:
                 break
             layers = [*older, (self._save(self._read_layers(commit, newest)), sum(writes))]
-        return layers
+        return dataclasses.replace(commit, layers=layers)
 
     def _save(self, rows: DataFrame) -> str:
         folder = f"data-{uuid.uuid4().hex}"
@@ -145,9 +148,12 @@ class StoredTable:
         if not commit.key or len(paths) == 1:
             return reader.parquet(*paths)
         numbered = (reader.parquet(path).withColumn("_layer", F.lit(age)) for age, path in enumerate(paths))
-        merged = [
-            _MERGE_RULES[commit.rules.get(column.name, "newest")](column.name).cast(column.dataType).alias(column.name)
-            for column in schema
-            if column.name not in commit.key
-        ]
+        merged = [_merged(column, commit.rules) for column in schema if column.name not in commit.key]
         return reduce(DataFrame.union, numbered).groupBy(*commit.key).agg(*merged).select(*schema.names)
+
+
+def _merged(column: StructField, rules: Mapping[str, MergeRule]) -> Column:
+    """Aggregate: one key's value of ``column`` over all layers."""
+    rule = rules.get(column.name)
+    value = _MERGE_RULES[rule](column.name) if rule else F.max_by(column.name, "_layer")
+    return value.cast(column.dataType).alias(column.name)

@@ -4,8 +4,9 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quotemill.session import SHUFFLE_PARTITIONS, fixed_partitions, setting
 from quotemill.sinks.stored_table import Step, StoredTable
 
 _POLL_SECONDS = 1
@@ -32,12 +33,10 @@ class StreamStore:
         Without ``every`` they stop when they have caught up with the inbox. With an interval such as
         ``"1 minute"`` they run until one of them is stopped or fails.
         """
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         queries = []
         try:
             for name, writer in writers.items():
-                checkpoint = posixpath.join(self._folder, "_checkpoints", name)
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                queries.append(self._start(name, writer, every))
             finished = any if every else all
             while not finished([query.awaitTermination(_POLL_SECONDS) for query in queries]):
                 continue
@@ -45,6 +44,13 @@ class StreamStore:
             for query in queries:
                 query.stop()
 
+    def _start(self, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint = posixpath.join(self._folder, "_checkpoints", name)
+        # A stream keeps one state store per shuffle partition, and writes files for each in every batch.
+        with setting(self._spark, SHUFFLE_PARTITIONS, str(fixed_partitions(self._spark))):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
 
 def each_batch(updates: DataFrame, apply: Callable[[DataFrame, Step], None], *tables: StoredTable) -> DataStreamWriter:
     """A writer that calls ``apply`` with the rows that each batch added or changed.

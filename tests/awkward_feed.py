@@ -20,6 +20,7 @@ _TICK = timedelta(microseconds=1)
 _MOMENTS = [
     *(day(number) + nudge for number in (0, 7, 28, 31, 60) for nudge in (-_TICK, timedelta(), _TICK)),
     *(day(number, hours=9) for number in (1, 2, 3, 14, 15, 29, 45, 130)),
+    *(datetime(2024, month, 1) + nudge for month in (7, 10) for nudge in (-_TICK, timedelta())),
     # The first of these does not exist on the clocks of the session's time zone.
     datetime(2024, 3, 10, 2, 30),
     datetime(2024, 3, 10, 3, 15),

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING
-from quotemill.session import local_session
+from quotemill.session import local_session, setting
 from quotemill.sinks.database import Database
 from tests.awkward_feed import awkward_tables
 from tests.census_files import write_census_files
@@ -64,9 +64,5 @@ def database(spark):
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every join take the way that it takes when both sides are large."""
-    settings = [BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold"]
-    for setting in settings:
-        spark.conf.set(setting, "-1")
-    yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    with setting(spark, BROADCAST_LIMIT_SETTING, "-1"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

@@ -40,6 +40,13 @@ def test_each_analysis_has_a_table_of_its_own(spark, quote_file, tmp_path):
     assert ResultFolder(str(tmp_path)).read(spark, "mean_price_by_product").columns == ["species", "average"]
 
 
+def test_results_can_go_to_existing_tables(spark, quote_file, database):
+    database.execute(spark, "CREATE TABLE old_means (species VARCHAR(20), average DOUBLE)")
+    options = {"analyses": ["mean_price_by_product"], "tables": ["old_means"], "database": database}
+    overview = batch.run_all_analyses(spark, quote_file, **options)
+    assert_rows(overview.select("product", "avg_price"), [("香菜", 1.8), ("土豆", 1.13), ("生姜", 7.0)])
+
+
 def test_an_unknown_analysis_is_refused(spark, quote_file):
     with pytest.raises(ValueError, match="choose"):
         batch.run_all_analyses(spark, quote_file, analyses=["markets"])

@@ -1,4 +1,4 @@
-"""Every job that has a SQL definition returns exactly what the definition says."""
+"""Jobs return what their SQL definitions say, whatever the data and whichever way their joins go."""
 
 import pytest
 
@@ -14,6 +14,13 @@ WITH_LOOKUPS = [
     "similar_markets",
     "mirror_market_groups",
     "frequent_product_sets",
+    "repair_broken_lines",
+    "independent_markets_per_province",
+    "market_price_levels",
+    "expected_price_model",
+    "market_segments",
+    "product_suggestions",
+    "suspect_quote_scores",
 ]
 
 
@@ -33,8 +40,11 @@ def test_job_matches_its_definition(spark, request, name, tables):
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, no_broadcasts, name):
-    check(spark, name, awkward_dir)
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, request, name):
+    usual = JOBS[name](spark, awkward_dir).collect()
+    assert usual
+    request.getfixturevalue("no_broadcasts")
+    assert_rows(JOBS[name](spark, awkward_dir), usual)
 
 
 @pytest.mark.parametrize("name", JOBS)

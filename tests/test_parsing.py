@@ -1,5 +1,6 @@
 """Splitting lines, reading prices and loading the typed tables."""
 
+import gzip
 import math
 import re
 
@@ -75,6 +76,13 @@ def test_loaders_write_typed_tables_without_the_byte_order_mark(spark, quote_fil
     assert ingest_provinces(spark, province_file).first().province == "山东"
 
 
+def test_a_glob_picks_plain_and_compressed_files(spark, tmp_path):
+    (tmp_path / "feed-1.txt").write_text("pear 1 x m p c")
+    (tmp_path / "feed-2.txt.gz").write_bytes(gzip.compress(b"plum 1 x m p c"))
+    (tmp_path / "notes.txt").write_text("fig 1 x m p c")
+    assert_rows(ingest_quotes(spark, str(tmp_path / "feed-*")).select("product"), [("pear",), ("plum",)])
+
+
 def test_a_loader_never_overwrites(spark, quote_file, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         ingest_quotes(spark, quote_file, target=str(tmp_path))

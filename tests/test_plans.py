@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.catalog import JOBS
 from quotemill.operators.joins import salted_join
 from quotemill.plans.upkeep.history import build_spells
+from quotemill.session import setting
 from quotemill.sources.tables import PRICE_QUOTES
 
 # Jobs whose plan branches, so that a careless filter or projection would make it read its input again.
@@ -69,10 +70,7 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir):
 
 def test_salting_spreads_a_single_key_over_all_tasks(spark):
     rows, lookup = spark.range(20_000).selectExpr("id", "id div 50000 AS key"), spark.range(3).toDF("key")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         loads = salted_join(rows, lookup, ["key"], salts=64).groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(loads) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert max(load["count"] for load in loads) < 10_000

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill import files
 from quotemill.definitions import sql_definition
+from quotemill.session import SHUFFLE_PARTITIONS, setting
 from quotemill.sinks.stored_table import StoredTable
 from quotemill.sources.tables import PRICE_QUOTES, QUOTE_LINES
 from quotemill.streaming import alerts, boards, daily_means, line_feeds
@@ -91,6 +92,15 @@ def test_a_file_that_lands_with_an_old_date_is_still_loaded(spark, tmp_path, inb
     assert line_feeds.follow_listings(spark, inbox, store=store, text_files=True).first().quote_count == 2
 
 
+def test_one_process_keeps_no_more_state_stores_than_it_has_cores(spark, tmp_path, inbox, store):
+    land(inbox, [quote(1)])
+    with setting(spark, SHUFFLE_PARTITIONS, "200"):
+        boards.follow_latest_prices(spark, inbox, store=store)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "200"
+    state_stores = list(tmp_path.glob("store/_checkpoints/latest_prices/state/0/[0-9]*"))
+    assert len(state_stores) == spark.sparkContext.defaultParallelism
+
+
 def test_an_overtaken_market_leaves_the_board(spark, inbox, store):
     land(inbox, [quote(1, market="early"), quote(2, market="late")])
     assert_rows(boards.follow_top_markets(spark, inbox, store=store, n=1), [("p", 1, "early", 1)])
