@@ -39,7 +39,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
     Spark sizes tasks by their input, and would give a small table with a large expansion to one task.
     """
-    return rows.repartition(fixed_partitions(rows.sparkSession), *key)
+    # On the bare key, the planner would drop this shuffle after an aggregation by that key.
+    return rows.repartition(fixed_partitions(rows.sparkSession), F.xxhash64(*key))
 
 
 @dataclass(frozen=True)

@@ -27,23 +27,28 @@ def match_names(quotes: DataFrame, min_overlap: float = 0.6) -> DataFrame:
     ``match`` is ``self`` for that spelling, ``spelling`` for a variant of it and ``wording`` for another
     name. Two wordings must share ``min_overlap`` of the smaller of their two product ranges.
     """
-    name = F.struct(plain_province(F.col("province")).alias("area"), bare_form(F.col("market")).alias("form"))
-    counts = materialize(having(quotes, *MARKET).groupBy(*MARKET, "city", "product").count().withColumn("name", name))
-    same_market = connected_components(_rewordings(counts, min_overlap)).toDF("name", "identity")
+    counts = materialize(
+        having(quotes, *MARKET)
+        .groupBy(*MARKET, "city", "product")
+        .count()
+        .withColumns({"area": plain_province(F.col("province")), "form": bare_form(F.col("market"))})
+        .withColumn("name_id", F.xxhash64("area", "form"))
+    )
+    same_market = connected_components(_rewordings(counts, min_overlap)).toDF("name_id", "market_id")
     spellings = (
-        counts.groupBy(*MARKET, "name")
+        counts.groupBy(*MARKET, "name_id")
         .agg(F.sum("count").alias("quote_count"))
-        .join(same_market, "name", "left")
-        .withColumn("identity", F.coalesce("identity", "name"))
+        .join(same_market, "name_id", "left")
+        .withColumn("market_id", F.coalesce("market_id", "name_id"))
     )
-    spelling = F.struct(*MARKET, "name")
-    preferred = spellings.groupBy("identity").agg(most_frequent(spelling, "quote_count").alias("best"))
+    spelling = F.struct(*MARKET, "name_id")
+    preferred = spellings.groupBy("market_id").agg(most_frequent(spelling, "quote_count").alias("best"))
     match = (
         F.when(spelling == F.col("best"), "self")
-        .when(F.col("name") == F.col("best.name"), "spelling")
+        .when(F.col("name_id") == F.col("best.name_id"), "spelling")
         .otherwise("wording")
     )
-    return salted_join(spellings, preferred, ["identity"], salts=4).select(
+    return salted_join(spellings, preferred, ["market_id"], salts=4).select(
         *MARKET,
         F.col("best.province").alias("matched_province"),
         F.col("best.market").alias("matched_market"),
@@ -54,44 +59,44 @@ def match_names(quotes: DataFrame, min_overlap: float = 0.6) -> DataFrame:
 
 def _rewordings(counts: DataFrame, min_overlap: float) -> DataFrame:
     """Each name that rewords a shorter one, with the one that it fits best."""
-    ranges = having(counts, "product").select("name", "product").distinct()
-    city_counts = counts.where(F.col("city") != "").groupBy("name", "city").agg(F.sum("count").alias("count"))
-    cities = city_counts.groupBy("name").agg(plain_form(most_frequent("city", "count")).alias("city"))
-    profiles = materialize(ranges.groupBy("name").agg(F.count("*").alias("size")).join(cities, "name", "left"))
-    shorter = profiles.toDF("shorter", "shorter_size", "shorter_city")
+    ranges = having(counts, "product").select("name_id", "product").distinct()
+    city_counts = counts.where(F.col("city") != "").groupBy("name_id", "city").agg(F.sum("count").alias("count"))
+    cities = city_counts.groupBy("name_id").agg(plain_form(most_frequent("city", "count")).alias("city"))
+    profiles = materialize(ranges.groupBy("name_id").agg(F.count("*").alias("size")).join(cities, "name_id", "left"))
     candidates = (
-        _shortened(profiles)
-        .join(shorter.withColumn("shorter_hash", F.xxhash64("shorter.area", "shorter.form")), "shorter_hash")
+        _shortened(counts.select("name_id", "area", "form").distinct())
+        .join(profiles.toDF("shorter_id", "shorter_size", "shorter_city"), "shorter_id")
+        .join(profiles, "name_id")
         .where(F.coalesce(F.col("city") == F.col("shorter_city"), F.lit(True)))
-        .select("name", "shorter", F.least("size", "shorter_size").alias("size"))
+        .select("name_id", "shorter_id", "cut", F.least("size", "shorter_size").alias("size"))
         .distinct()
     )
     return (
-        salted_join(ranges, candidates, ["name"])
-        .join(ranges.toDF("shorter", "product"), ["shorter", "product"], "left_semi")
-        .groupBy("name", "shorter")
+        salted_join(ranges, candidates, ["name_id"])
+        .join(ranges.toDF("shorter_id", "product"), ["shorter_id", "product"], "left_semi")
+        .groupBy("name_id", "shorter_id", "cut")
         .agg((F.count("*") / F.min("size")).alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
-        .groupBy("name")
-        .agg(F.max_by("shorter", F.struct("overlap", F.length("shorter.form"), "shorter")).alias("shorter"))
+        .groupBy("name_id")
+        .agg(F.max_by("shorter_id", F.struct("overlap", -F.col("cut"), "shorter_id")).alias("shorter_id"))
     )
 
 
-def _shortened(profiles: DataFrame) -> DataFrame:
-    """One row per way to take a word out of a name, with the hash of what remains.
+def _shortened(names: DataFrame) -> DataFrame:
+    """One row per way to take a word of ``cut`` characters out of a name, with the id that the rest would have.
 
     What remains equals at most one other name, so the candidates are found without pairing names up.
     """
-    form, cut, start = F.col("name.form"), F.col("cut"), F.col("start")
+    form, cut, start = F.col("form"), F.col("cut"), F.col("start")
     kept = F.length(form) - cut
     starts = F.when(cut <= _MAX_INNER_WORD, F.sequence(F.lit(0), kept)).otherwise(F.array(F.lit(0), kept))
     remainder = F.overlay(form, F.lit(""), start + 1, cut)
     return (
-        profiles.where(F.length(form) > 1)
+        names.where(F.length(form) > 1)
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.shiftright(F.length(form), 1))))
         .withColumn("start", F.explode(starts))
         .where(~F.substr(form, start + 1, cut).rlike(r"\d"))
-        .select(*profiles.columns, F.xxhash64("name.area", remainder).alias("shorter_hash"))
+        .select("name_id", "cut", F.xxhash64("area", remainder).alias("shorter_id"))
     )
 
 

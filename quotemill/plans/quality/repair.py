@@ -18,7 +18,7 @@ from quotemill.operators.joins import Lookup, spread
 from quotemill.operators.ranking import most_frequent, top_per_group
 from quotemill.sources.lines import province_source, read_province_lines, read_quote_lines
 from quotemill.sources.parsing import QUOTE_FIELDS, has_all_fields, token, with_tokens
-from quotemill.workspace import materialize, materialize_and_measure
+from quotemill.workspace import materialize
 
 _PLACE = ("market", "province", "city")
 # The numbers of words that each part of a layout may take.
@@ -35,15 +35,15 @@ def repair_lines(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
     """
     checked = _checked(lines, province_lines)
     names = [token(field).alias(field) for field in ("product", "market", "province")]
-    evidence, measured = materialize_and_measure(
-        checked.where("starts_well").groupBy(*names, F.when(has_all_fields(), token("city")).alias("city")).count(),
-        longest_city=F.max(F.length("city")),
-    )
+    city = F.when(has_all_fields(), token("city")).alias("city")
+    evidence = materialize(checked.where("starts_well").groupBy(*names, city).count())
+    products, places = _known_products(evidence), _known_places(evidence)
+
     damaged = materialize(checked.where(~(F.col("starts_well") & has_all_fields())).select("line_id", "line"))
-    records = _records(spread(damaged.select("line").distinct(), "line"))
-    readings = _readings(records, measured["longest_city"] or 0)
-    mended = _best_readings(_known_products(evidence).join(_known_places(evidence).join(readings), "left"))
-    return Lookup.of(mended, ["line"]).join(damaged).select("line_id", "part", *QUOTE_FIELDS, "faults")
+    readings = _readings(_records(spread(damaged.select("line").distinct(), "line")))
+    best = _best_readings(products.join(_place_texts(places.table).join(readings), "left"))
+    mended = Lookup.of(_as_quotes(places.join(best)), ["line"])
+    return mended.join(damaged).select("line_id", "part", *QUOTE_FIELDS, "faults")
 
 
 def _checked(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
@@ -66,27 +66,28 @@ def _known_products(evidence: DataFrame) -> Lookup:
 
 
 def _known_places(evidence: DataFrame) -> Lookup:
+    places = evidence.groupBy(F.array(*_PLACE).alias("known_place")).agg(F.sum("count").alias("count"))
+    described = {"place_id": F.xxhash64("known_place"), "known_forms": F.transform("known_place", bare_form)}
+    return Lookup.of(places.withColumns(described), ["place_id"])
+
+
+def _place_texts(places: DataFrame) -> Lookup:
     """The place that a text stands for: all or the start of market, province and city, or market and city."""
-    market, _, city = _known_forms()
+    market, province, city = _known_forms()
     whole = F.concat_ws("", "known_forms")
     starts = F.transform(F.sequence(F.lit(1), F.length(whole)), lambda length: F.xxhash64(F.left(whole, length)))
     hashes = F.array_distinct(F.array_append(starts, F.xxhash64(F.concat_ws("", market, city))))
-    place = F.struct(F.array(*_PLACE).alias("known_place"), "known_forms")
-    per_market = (
-        evidence.groupBy(*_PLACE)
-        .agg(F.sum("count").alias("count"))
-        .withColumn("known_forms", F.transform(F.array(*_PLACE), bare_form))
-        .withColumn("identity", F.struct(market, plain_province(F.col("province"))))
-        .withColumn("place_hash", F.explode(hashes))
-        .groupBy("place_hash", "identity")
-        .agg(F.sum("count").alias("count"), F.max_by(place, F.struct(city.isNotNull(), "count", place)).alias("place"))
-    )
+    usual_place = F.max_by("place_id", F.struct("has_city", "count", "place_id"))
     unambiguous = (
-        per_market.groupBy("place_hash")
-        .agg(most_frequent("place", "count").alias("place"), (F.max("count") / F.sum("count")).alias("share"))
+        places.withColumns({"market_id": F.xxhash64(market, plain_province(province)), "has_city": city.isNotNull()})
+        .select("place_id", "market_id", "has_city", "count", F.explode(hashes).alias("text_hash"))
+        .groupBy("text_hash", "market_id")
+        .agg(F.sum("count").alias("count"), usual_place.alias("place_id"))
+        .groupBy("text_hash")
+        .agg(F.max_by("place_id", "count").alias("place_id"), (F.max("count") / F.sum("count")).alias("share"))
         .where(F.col("share") >= _MIN_PLACE_SHARE)
     )
-    return Lookup.of(unambiguous.select("place_hash", "place.*"), ["place_hash"])
+    return Lookup.of(unambiguous.drop("share"), ["text_hash"])
 
 
 def _known_forms() -> list[Column]:
@@ -121,11 +122,11 @@ def _records(lines: DataFrame) -> DataFrame:
     )
 
 
-def _readings(records: DataFrame, longest_city: int) -> DataFrame:
+def _readings(records: DataFrame) -> DataFrame:
     """Every record in every layout, with ``explained``, the length of its product and place together."""
     product_width, middle_width, remark_width = map(F.col, _WIDTHS)
     # Where two lines ran together, the city of the first is glued to the front of the second's product.
-    glued_lengths = F.sequence(F.lit(0), F.when(F.col("part") > 1, longest_city).otherwise(0))
+    glued_lengths = F.sequence(F.lit(0), F.when(F.col("part") > 1, F.length(F.get("forms", 0))).otherwise(0))
     product = F.substr(F.concat_ws("", F.slice("forms", 1, product_width)), F.col("glued_length") + 1)
     place_width = F.size("words") - product_width - middle_width - remark_width
     place = F.concat_ws("", "place_forms")
@@ -135,13 +136,13 @@ def _readings(records: DataFrame, longest_city: int) -> DataFrame:
         records.where(place_width > 0)
         .withColumn("glued_length", F.explode(glued_lengths))
         .withColumn("place_forms", F.slice("forms", product_width + middle_width + 1, place_width))
-        .withColumns({"product_form": product, "place_hash": F.xxhash64(place)})
+        .withColumns({"product_form": product, "text_hash": F.xxhash64(place)})
         .withColumn("explained", F.length("product_form") + F.length(place))
     )
 
 
 def _best_readings(readings: DataFrame) -> DataFrame:
-    """The quote and the faults of each record that has a reading with a product, and had a fault."""
+    """For each record, the best of its readings that have a product."""
     product_width, middle_width, price = F.col("product_width"), F.col("middle_width"), F.col("price")
     # One word before a price is a product even if no sound line has it.
     stands_alone = (F.col("part") == 1) & (product_width == 1) & price.isNotNull()
@@ -151,10 +152,15 @@ def _best_readings(readings: DataFrame) -> DataFrame:
         .withColumn("product", F.when(stands_alone, F.get("words", 0)).otherwise(F.col("known_product")))
     )
     best_first = [F.desc("explained"), "remark_width", "product_width", "middle_width", "glued_length"]
-    has_extra = (middle_width == 2) | ((middle_width == 1) & price.isNull())
+    return top_per_group(possible, ["line", "part"], best_first, 1)
+
+
+def _as_quotes(readings: DataFrame) -> DataFrame:
+    """The fields and the faults of the readings that found something to mend."""
+    middle_width = F.col("middle_width")
+    has_extra = (middle_width == 2) | ((middle_width == 1) & F.col("price").isNull())
     return (
-        top_per_group(possible, ["line", "part"], best_first, 1)
-        .withColumn("extra", F.when(has_extra, F.get("words", product_width + middle_width - 1)))
+        readings.withColumn("extra", F.when(has_extra, F.get("words", F.col("product_width") + middle_width - 1)))
         .withColumns({field: _place_field(index) for index, field in enumerate(_PLACE)})
         .select("line", "part", *QUOTE_FIELDS, _faults().alias("faults"))
         .where(F.size("faults") > 0)

@@ -21,6 +21,7 @@ MARKETS = {
     ("North", "Riverside Market Hall 2"): ("Alton", FRUIT, 1, None),
     ("North", "Rivertide Market"): ("Alton", FRUIT, 1, None),
     ("North", "Market"): ("Alton", FRUIT, 1, None),
+    ("North", "Long" * 1000): ("Alton", FRUIT, 1, None),
     ("North", ""): ("Alton", FRUIT, 1, None),
     ("South", "Riverside Market"): ("Alton", FRUIT, 1, None),
 }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.catalog import JOBS
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import salted_join, spread
 from quotemill.plans.upkeep.history import build_spells
 from quotemill.session import setting
 from quotemill.sources.tables import PRICE_QUOTES
@@ -74,3 +74,9 @@ def test_salting_spreads_a_single_key_over_all_tasks(spark):
         loads = salted_join(rows, lookup, ["key"], salts=64).groupBy(F.spark_partition_id()).count().collect()
     assert len(loads) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert max(load["count"] for load in loads) < 10_000
+
+
+def test_a_small_aggregate_can_be_spread_over_all_tasks(spark):
+    keys = spark.range(1000).selectExpr("id div 2 AS key").distinct()
+    tasks = spread(keys, "key").select(F.spark_partition_id()).collect()
+    assert len(set(tasks)) == int(spark.conf.get("spark.sql.shuffle.partitions"))

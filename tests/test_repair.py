@@ -92,3 +92,12 @@ def test_realistic_lines_come_back_after_being_damaged(spark, sample_dir, tmp_pa
     rows = repair_broken_lines(spark, folder).where("line_id < 2000").collect()
     assert len({row.line_id for row in rows}) >= 0.98 * len(originals)
     assert sum(row[2:8] == originals[row.line_id] for row in rows) >= 0.98 * len(rows)
+
+
+def test_very_long_names_and_hundreds_of_records_in_one_line(spark, tmp_path):
+    market, city = "m" * 8000, "c" * 3000
+    lines = [f"pear 1 x {market} North {city}", SOUND[2], f"pear 2 x {market[:5000]}", SOUND[2] * 300]
+    folder = write_data_folder(tmp_path, quote_lines=line_rows(lines), province_lines=[{"line_no": 1, "line": "North"}])
+    cut_short, *run_together = repair_broken_lines(spark, folder).orderBy("line_id", "part").collect()
+    assert cut_short[2:8] == ("pear", 2.0, "x", market, "North", city)
+    assert [row[2:8] for row in run_together] == [("plum", 3.0, "k1", *HILLSIDE)] * 300
