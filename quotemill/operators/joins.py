@@ -14,7 +14,7 @@ BROADCAST_LIMIT_SETTING = "spark.quotemill.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 # The most bytes that the repeats of a salted lookup should add to a shuffle.
-_REPLICATION_BUDGET = 64 << 30
+_REPLICATION_BUDGET = 4 << 30
 _MIN_SALTS = 4
 _BYTES_PER_FIELD = 16
 

@@ -2,7 +2,8 @@
 
 It uses the prefix, length and position filters of Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (WWW 2008). With every set sorted rarest item first, two similar sets must share
-one of their first few items, so the items that nearly everyone has pair up nobody.
+one of their first few items, so the items that nearly everyone has pair up nobody. Most pairs
+that still meet are dismissed on the spot by the bitmap filter of Sandes et al. (Information Systems, 2020).
 
 A set is held as one array of its distinct items, which suits sets of up to a few million.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.joins import Lookup, salted_join, spread
 from quotemill.workspace import materialize
 
-_SALTS = 8
+_SALTS = 4
 
 
 def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
@@ -65,14 +66,22 @@ def _at_least(count: Column, share: Fraction, total: Column) -> Column:
     return count.cast("bigint") * share.denominator >= total.cast("bigint") * share.numerator
 
 
+def _bitmap(items: Column) -> Column:
+    """64 bits, one of which each item flips. Two sets differ in at least as many items as their bitmaps in bits."""
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    return F.aggregate(items, zero, lambda bits, item: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(item))))
+
+
 def _leading_items(sets: DataFrame, overlap: Fraction, side: str) -> DataFrame:
     """The items that could be the first to be shared if ``overlap`` of the set is to be shared."""
-    spread = sets.select("set_id", F.size("items").alias("size"), F.posexplode("items").alias("skipped", "item"))
+    described = sets.withColumns({"size": F.size("items"), "bitmap": _bitmap(F.col("items"))})
+    items = described.select("set_id", "size", "bitmap", F.posexplode("items").alias("skipped", "item"))
     remaining = F.col("size") - F.col("skipped")
-    return spread.where(_at_least(remaining, overlap, F.col("size"))).select(
+    return items.where(_at_least(remaining, overlap, F.col("size"))).select(
         "item",
         F.col("set_id").alias(f"set_{side}"),
         F.col("size").alias(f"size_{side}"),
+        F.col("bitmap").alias(f"bitmap_{side}"),
         remaining.alias(f"remaining_{side}"),
     )
 
@@ -83,8 +92,10 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = Lookup.of(_leading_items(sets, 2 * share_of_both, "a"), ["item"])
     larger = _leading_items(spread(sets, "set_id"), threshold, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    least_difference = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
     return (
         smaller.join(larger)
+        .where(_at_least(size_a + size_b - least_difference, 2 * share_of_both, size_a + size_b))
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
         .where(_at_least(F.least("remaining_a", "remaining_b"), share_of_both, size_a + size_b))
         .select("set_a", "set_b")

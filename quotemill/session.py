@@ -15,9 +15,8 @@ _ONE_MACHINE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column expression takes longer than a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterative jobs run the same few plans again and again, on little data.
+    # Iterative jobs run the same few plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.buffer.pageSize": "4m",
 }
 
 
