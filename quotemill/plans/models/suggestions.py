@@ -17,10 +17,10 @@ from quotemill.sources.selections import LISTING, MARKET, listings
 from quotemill.sources.tables import PRICE_QUOTES
 from quotemill.workspace import materialize
 
-_COHORTS_PER_MARKET = 24
+_COHORTS_PER_MARKET = 12
 _HASHES_PER_COHORT = 2
-# A cohort votes for what this share of its members sell, so for at most ten times their mean range.
-_MIN_COHORT_SHARE = 0.1
+# A cohort votes for what this share of its members sell, so for at most four times their mean range.
+_MIN_COHORT_SHARE = 0.25
 # Imagined members that sell nothing, which weaken the vote of a small cohort.
 _COHORT_SHRINKAGE = 2
 
@@ -49,19 +49,28 @@ def suggest_products(quotes: DataFrame, n: int = 5) -> DataFrame:
 
 def _cohort_votes(markets: DataFrame, offered: DataFrame) -> DataFrame:
     """One row per market, cohort of that market, and product that the cohort votes for."""
-    members = markets.select(*MARKET, F.explode("cohorts").alias("cohort"))
-    sizes = members.groupBy("cohort").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    members = Lookup.of(salted_join(members, sizes, ["cohort"], salts=4), MARKET)
+    memberships = _shared_cohorts(markets)
     # Votes are whole millionths, so that their sum does not depend on the order of adding.
     vote = F.floor(1e6 * F.col("count") / (F.col("members") + _COHORT_SHRINKAGE))
-    votes = (
-        members.join(spread(offered, *LISTING))
+    ballots = (
+        memberships.join(spread(offered, *LISTING))
+        .select("product", F.inline("cohorts"))
         .groupBy("cohort", "members", "product")
         .count()
         .where((F.col("count") >= _MIN_COHORT_SHARE * F.col("members")) & (F.col("count") < F.col("members")))
-        .select("cohort", "product", vote.alias("vote"))
+        .groupBy("cohort")
+        .agg(F.collect_list(F.struct("product", vote.alias("vote"))).alias("ballot"))
     )
-    return Lookup.of(votes, ["cohort"]).join(spread(members.table, *MARKET)).select(*LISTING, "vote")
+    members = spread(memberships.table, *MARKET).select(*MARKET, F.explode("cohorts.cohort").alias("cohort"))
+    return Lookup.of(ballots, ["cohort"]).join(members).select(*MARKET, F.inline("ballot"))
+
+
+def _shared_cohorts(markets: DataFrame) -> Lookup:
+    """Each market's ``cohorts`` that have other members too, with their numbers of members."""
+    members = markets.select(*MARKET, F.explode("cohorts").alias("cohort"))
+    sizes = members.groupBy("cohort").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    shared = salted_join(members, sizes, ["cohort"], salts=4).groupBy(*MARKET)
+    return Lookup.of(shared.agg(F.collect_list(F.struct("cohort", "members")).alias("cohorts")), MARKET)
 
 
 def _best_sellers(markets: DataFrame, offered: DataFrame, n: int) -> DataFrame:

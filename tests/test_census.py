@@ -5,8 +5,9 @@ import pytest
 
 from quotemill.catalog import JOBS
 from quotemill.plans.census import markets, prices, products
+from quotemill.plans.census.batch import ANALYSES
 from quotemill.plans.census.delivery import Delivery
-from quotemill.sources.parsing import BadPriceError
+from quotemill.sources.parsing import BadPriceError, read_quotes
 from tests.support import assert_rows
 
 ANSWERS = {
@@ -92,6 +93,12 @@ def test_results_are_printed_as_sentences(spark, quote_file, capsys):
     assert {"山东省市场数量有4个", "山西省的 土豆 产品的价格均值是 1.125 元"} <= set(printed)
 
 
+@pytest.mark.parametrize("name", sorted(set(ANALYSES) - {"mean_price_by_product", "provinces_without_markets"}))
+def test_repeating_and_reordering_the_quotes_changes_nothing(spark, sample_dir, name):
+    quotes = read_quotes(spark, sample_dir)
+    assert_rows(ANALYSES[name](quotes.union(quotes).repartition(7)), ANALYSES[name](quotes).collect())
+
+
 def test_nothing_is_common_to_more_provinces_than_there_are(spark, quote_file):
     assert products.common_products_of_top_provinces(spark, quote_file, k=7).isEmpty()
 
