@@ -26,7 +26,7 @@ def salted_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The salt is a hash of the row, so
     a retried task sends every row to the same place. Both sides get a shuffle of their own, which
-    lets adaptive execution split whatever partition is still too large.
+    lets adaptive execution split whatever is still too large, such as a flood of identical rows.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

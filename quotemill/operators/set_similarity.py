@@ -87,7 +87,10 @@ def _leading_items(sets: DataFrame, overlap: Fraction, side: str) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of a smaller ``set_a`` and a larger ``set_b`` that no filter rules out."""
+    """The pairs of a smaller ``set_a`` and a larger ``set_b`` that no filter rules out.
+
+    Two sets reach the threshold exactly if they share ``share_of_both`` of their two sizes added up.
+    """
     share_of_both = threshold / (1 + threshold)
     smaller = Lookup.of(_leading_items(sets, 2 * share_of_both, "a"), ["item"])
     larger = _leading_items(spread(sets, "set_id"), threshold, "b")

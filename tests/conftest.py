@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from quotemill.operators.joins import BROADCAST_LIMIT_SETTING
-from quotemill.session import local_session, setting
+from quotemill.session import local_session
 from quotemill.sinks.database import Database
 from tests.awkward_feed import awkward_tables
 from tests.census_files import write_census_files
@@ -15,6 +15,7 @@ from tests.support import write_data_folder
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         # A zone with daylight saving, to show up any job that mistakes local times for instants.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -23,6 +24,15 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture(scope="session")
+def spark_without_broadcasts(spark):
+    """A session in which every join goes the way that it goes when both sides are large."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with some 60,000 quotes."""
@@ -59,10 +69,3 @@ def province_file(census_files):
 @pytest.fixture
 def database(spark):
     return Database.in_process(spark)
-
-
-@pytest.fixture
-def no_broadcasts(spark):
-    """Make every join take the way that it takes when both sides are large."""
-    with setting(spark, BROADCAST_LIMIT_SETTING, "-1"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        yield

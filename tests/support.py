@@ -77,8 +77,13 @@ def query(data_dir, sql):
 
 
 def assert_rows(actual, expected):
-    """Compare a DataFrame with rows as bags, allowing for rounding error in floats."""
-    actual_rows = sorted(map(tuple, actual.collect()), key=_order)
+    """Check that a DataFrame holds the expected rows, in any order."""
+    assert_same_rows(actual.collect(), expected)
+
+
+def assert_same_rows(actual, expected):
+    """Compare rows as bags, allowing for rounding error in floats."""
+    actual_rows = sorted(map(tuple, actual), key=_order)
     expected_rows = sorted(map(tuple, expected), key=_order)
     assert len(actual_rows) == len(expected_rows)
     different = [

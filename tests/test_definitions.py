@@ -1,10 +1,12 @@
 """Jobs return what their SQL definitions say, whatever the data and whichever way their joins go."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quotemill.catalog import JOBS
 from quotemill.definitions import has_sql_definition, sql_definition
-from tests.support import assert_rows, query
+from tests.support import assert_rows, assert_same_rows, query
 
 DEFINED = [name for name in JOBS if has_sql_definition(name)]
 WITH_LOOKUPS = [
@@ -24,33 +26,55 @@ WITH_LOOKUPS = [
 ]
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    expected = query(data_dir, sql_definition(name))
-    assert result.columns == [column[0] for column in expected.description]
-    rows = expected.fetchall()
-    assert_rows(result, rows)
-    return rows
+def run_side_by_side(spark, names, data_dir):
+    """Futures of each job's columns and rows. On small tables one job alone leaves most cores idle."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def selected_jobs(request):
+    """The jobs of those tests in this session that use the requesting fixture."""
+    return {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    return run_side_by_side(spark, selected_jobs(request), data_dir)
+
+
+@pytest.fixture(scope="module")
+def results_both_ways(spark, spark_without_broadcasts, awkward_dir, request):
+    sessions = spark, spark_without_broadcasts
+    return [run_side_by_side(session, selected_jobs(request), awkward_dir) for session in sessions]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, request, name, tables):
-    assert check(spark, name, request.getfixturevalue(tables)), "an empty result would prove nothing"
+def test_job_matches_its_definition(results, data_dir, empty_dir, name):
+    columns, rows = results[name].result()
+    expected = query(data_dir, sql_definition(name))
+    assert columns == [column[0] for column in expected.description]
+    assert_same_rows(rows, expected.fetchall())
+    assert rows or data_dir == empty_dir, "an empty result would prove nothing"
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, request, name):
-    usual = JOBS[name](spark, awkward_dir).collect()
+def test_result_is_the_same_when_nothing_fits_a_broadcast(results_both_ways, name):
+    (_, usual), (_, shuffled) = (results[name].result() for results in results_both_ways)
     assert usual
-    request.getfixturevalue("no_broadcasts")
-    assert_rows(JOBS[name](spark, awkward_dir), usual)
+    assert_same_rows(shuffled, usual)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    if has_sql_definition(name):
-        check(spark, name, empty_dir)
-    else:
-        grand_total = [(None, None, 0, 0, 0, 0)] if name == "approx_variety_counts" else []
-        assert_rows(JOBS[name](spark, empty_dir), grand_total)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
+def test_job_without_a_definition_copes_with_empty_tables(spark, empty_dir, name):
+    grand_total = [(None, None, 0, 0, 0, 0)] if name == "approx_variety_counts" else []
+    assert_rows(JOBS[name](spark, empty_dir), grand_total)

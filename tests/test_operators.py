@@ -14,12 +14,13 @@ from quotemill.operators.clipping import sigma_clip
 from quotemill.operators.coincidence_groups import coincidence_groups
 from quotemill.operators.components import connected_components
 from quotemill.operators.itemsets import frequent_itemsets
-from quotemill.operators.joins import Lookup, salted_join
+from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join
 from quotemill.operators.medians import histogram, lower_median
 from quotemill.operators.ranking import numbered
 from quotemill.operators.set_clustering import cluster_sets
 from quotemill.operators.set_similarity import similar_sets
 from quotemill.operators.two_way_effects import row_effects
+from quotemill.session import setting
 from tests.support import assert_rows
 
 
@@ -51,11 +52,11 @@ class TestJoins:
         lookup = table(spark, [(0, "a"), (0, "b"), (2, "c"), (99, "d")], "key", "name")
         assert_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
 
-    def test_a_lookup_is_broadcast_only_below_the_limit(self, spark, request):
+    def test_a_lookup_is_broadcast_only_below_the_limit(self, spark):
         lookup = Lookup.of(spark.range(100), ["id"])
         assert "BroadcastHashJoin" in lookup.join(spark.range(5))._jdf.queryExecution().toString()
-        request.getfixturevalue("no_broadcasts")
-        assert "Broadcast" not in lookup.join(spark.range(5))._jdf.queryExecution().toString()
+        with setting(spark, BROADCAST_LIMIT_SETTING, str(lookup.byte_count - 1)):
+            assert "Broadcast" not in lookup.join(spark.range(5))._jdf.queryExecution().toString()
 
 
 def test_numbering_has_no_gaps_and_follows_the_counts(spark, rng):
