@@ -44,12 +44,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`publish_bytes`, for UTF-8 text."""
+    publish_bytes(spark, path, text.encode("utf-8"))
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. Fails if ``path`` is taken."""
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
@@ -71,10 +76,24 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent``. That new folder goes when the application exits."""
-    folder = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TransientFolder:
+    """A new, uniquely named folder in ``parent``, which goes when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self._handed_out: set[str] = set()
+        file_system, location = _locate(spark, self._path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def new_path(self, purpose: str) -> str:
+        """An unused path in the folder."""
+        path = posixpath.join(self._path, f"{purpose}-{uuid.uuid4().hex}")
+        self._handed_out.add(path)
+        return path
+
+    def discard(self, spark: SparkSession, path: str) -> None:
+        """Remove what was written at a path from :meth:`new_path`. Any other path is refused with a ``KeyError``."""
+        self._handed_out.remove(path)
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import salted_join
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, release
 
 _SALTS = 8
 
@@ -19,11 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one orderable type, without nulls or loops.
     """
     one_end, other_end = edges.columns
-    pointers = materialize(
-        edges.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("target"))
-    )
+    downward = edges.select(F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("target"))
+    pointers = materialize(downward.distinct())
     while not _forms_stars(pointers):
-        pointers = materialize(_join_smaller_neighbours(_redirect_larger_neighbours(pointers)))
+        redirected = materialize(_redirect_larger_neighbours(pointers))
+        release(pointers)
+        pointers = materialize(_join_smaller_neighbours(redirected))
+        release(redirected)
     members = pointers.select(F.explode(F.array("node", "target")).alias("node"), "target")
     return members.distinct().withColumnRenamed("target", "component")
 

@@ -5,22 +5,22 @@ can be read column by column and tells the planner its true size, which keeps th
 iterative job from compounding.
 """
 
-import posixpath
 import tempfile
-import uuid
 import weakref
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quotemill import files
-from quotemill.session import runs_in_one_process
+from quotemill.session import runs_in_one_process, setting
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_scratch_roots: weakref.WeakKeyDictionary[SparkContext, str] = weakref.WeakKeyDictionary()
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch_folders: weakref.WeakKeyDictionary[SparkContext, files.TransientFolder] = weakref.WeakKeyDictionary()
+_scratch_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, valid until the application exits."""
     context = spark.sparkContext
-    if context not in _scratch_roots:
-        _scratch_roots[context] = files.make_transient_folder(spark, shared_folder(spark), "quotemill")
-    return posixpath.join(_scratch_roots[context], f"{purpose}-{uuid.uuid4().hex}")
+    if context not in _scratch_folders:
+        _scratch_folders.setdefault(context, files.TransientFolder(spark, shared_folder(spark), "quotemill"))
+    return _scratch_folders[context].new_path(purpose)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -47,9 +47,12 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     Without ``path`` the table is scratch. An existing ``path`` is an error, never overwritten.
     """
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    target = path or scratch_path(spark, "table")
+    rows.write.parquet(target)
+    table = spark.read.schema(rows.schema).parquet(target)
+    if not path:
+        _scratch_tables[table] = target
+    return table
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,6 +62,22 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return table, observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables from :func:`materialize` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if table in _scratch_tables:
+            spark = table.sparkSession
+            _scratch_folders[spark.sparkContext].discard(spark, _scratch_tables.pop(table))
+
+
+def prompt_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark drops each query's shuffle files when it ends, instead of at some garbage collection.
+
+    Nothing needs them afterwards where every step of a job is written as a table.
+    """
+    return setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from the lineage."""
