@@ -1,8 +1,8 @@
 """A convolutional text classifier in NumPy, after Kim, "Convolutional Neural Networks for Sentence Classification".
 
 A text is an array of tokens, each a row of hashed ids whose embeddings are added. Filters of several
-widths slide over the embeddings, each keeps its highest rectified response, and a linear layer
-turns those into log-odds.
+widths slide over the embeddings, each keeps its few highest responses (k-max pooling), and a linear
+layer turns those, rectified, into log-odds. With k above 1, one ambiguous word counts for less than several.
 """
 
 from collections.abc import Sequence
@@ -27,6 +27,7 @@ class Architecture:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    pooled: int = 3
     epochs: int = 4
     min_steps: int = 200
     batch_size: int = 32
@@ -36,7 +37,7 @@ class Architecture:
 
 @dataclass
 class ConvNet:
-    """``filters[filter, place, dimension]`` are as wide as the widest, and zero where ``reach`` is."""
+    """``filters[filter, place, dimension]`` are all equally wide, but zero where ``reach`` is. ``output[k, filter]``."""
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -64,8 +65,8 @@ class ConvNet:
 
     def logits(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The log-odds of label 1 for each text."""
-        pooled = np.array([self._pool(text)[0] for text in texts], np.float64).reshape(len(texts), len(self.output))
-        return (np.maximum(pooled + self.filter_biases, 0) * self.output).sum(axis=1) + self.output_bias
+        pooled = np.array([self._pool(text)[0] for text in texts], np.float64).reshape(len(texts), *self.output.shape)
+        return self._read_out(np.maximum(pooled + self.filter_biases, 0))
 
     def gradients(
         self, texts: Sequence[np.ndarray], labels: np.ndarray
@@ -73,31 +74,41 @@ class ConvNet:
         """The gradient of the mean loss for the four dense parameters; and ids, with that for their embeddings."""
         pooled, places = zip(*map(self._pool, texts))
         spans = np.arange(self.filters.shape[1])
-        ids = np.stack([self._padded(text)[start[:, None] + spans] for text, start in zip(texts, places)])
+        ids = np.stack([self._padded(text)[starts[..., None] + spans] for text, starts in zip(texts, places)])
         hidden = np.maximum(np.stack(pooled) + self.filter_biases, 0)
-        errors = ((sigmoid(hidden @ self.output + self.output_bias) - labels) / len(texts)).astype(hidden.dtype)
-        hidden_errors = errors[:, None] * self.output * (hidden > 0)
-        filter_gradients = np.einsum("tf,tfpd->fpd", hidden_errors, self.embeddings[ids].sum(axis=3)) * self.reach
-        dense = [filter_gradients, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
-        return dense, ids, (hidden_errors[:, :, None, None] * self.filters)[:, :, :, None, :]
+        errors = ((sigmoid(self._read_out(hidden)) - labels) / len(texts)).astype(hidden.dtype)
+        hidden_errors = errors[:, None, None] * self.output * (hidden > 0)
+        dense = [
+            np.einsum("tkf,tkfpd->fpd", hidden_errors, self.embeddings[ids].sum(axis=4)) * self.reach,
+            hidden_errors.sum(axis=(0, 1)),
+            np.einsum("t,tkf->kf", errors, hidden),
+            errors.sum(keepdims=True),
+        ]
+        return dense, ids, (hidden_errors[..., None, None] * self.filters)[..., None, :]
+
+    def _read_out(self, hidden: np.ndarray) -> np.ndarray:
+        return (hidden * self.output).sum(axis=(1, 2)) + self.output_bias
 
     def _padded(self, text: np.ndarray) -> np.ndarray:
-        return np.concatenate([text, np.full((self.filters.shape[1], text.shape[1]), PADDING, text.dtype)])
+        """The text, with enough padding that even an empty one has k windows."""
+        padding = self.filters.shape[1] + len(self.output) - 1
+        return np.concatenate([text, np.full((padding, text.shape[1]), PADDING, text.dtype)])
 
     def _pool(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest response over the whole text, and where. A long text is read block by block."""
-        count, width, _ = self.filters.shape
-        padded = self._padded(text)
-        best, places = np.full(count, -np.inf, self.filters.dtype), np.zeros(count, np.int64)
-        for start in range(0, len(text) + 1, _BLOCK_TOKENS):
+        """Each filter's k highest responses over the whole text, and where. A long text is read block by block."""
+        padded, width, count = self._padded(text), self.filters.shape[1], len(self.output)
+        best, places = [], []
+        for start in range(0, len(text) + count, _BLOCK_TOKENS):
             vectors = self.embeddings.take(padded[start : start + _BLOCK_TOKENS + width - 1].T, axis=0).sum(axis=0)
             length = len(vectors) - width + 1
             responses = sum(self.filters[:, place] @ vectors[place : place + length].T for place in range(width))
-            at = responses.argmax(axis=1)
-            highest = responses[np.arange(count), at]
-            places = np.where(highest > best, start + at, places)
-            best = np.maximum(best, highest)
-        return best, places
+            highest, at = _take_highest(responses, count)
+            best.append(highest)
+            places.append(start + at)
+        if len(best) == 1:
+            return best[0], places[0]
+        highest, at = _take_highest(np.concatenate(best).T, count)
+        return highest, np.take_along_axis(np.concatenate(places), at, axis=0)
 
     @classmethod
     def _initial(
@@ -115,16 +126,31 @@ class ConvNet:
         embeddings[PADDING] = 0
         filters = random.normal(0, 0.2, (len(widths), widths.max(), shape.dimensions))
         filters[:, :, 0] += 1 / widths[:, None]
-        biases, output = -random.uniform(0, 1, len(widths)), random.uniform(0, 0.2, len(widths))
+        biases, output = -random.uniform(0, 1, len(widths)), random.uniform(0, 0.1, (shape.pooled, len(widths)))
         weights = (filters * reach, reach, biases, output, np.array([-1.0]))
         return cls(embeddings, *(values.astype(np.float32) for values in weights))
 
 
+def _take_highest(responses: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Remove the ``count`` highest values from each row, and return them and their columns as ``[rank, row]``."""
+    rows = np.arange(len(responses))
+    values, columns = np.empty((count, len(rows)), responses.dtype), np.empty((count, len(rows)), np.int64)
+    for rank in range(count):
+        columns[rank] = at = responses.argmax(axis=1)
+        values[rank] = responses[rows, at]
+        responses[rows, at] = -np.inf
+    return values, columns
+
+
 def _log_count_ratios(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
-    """How much the presence of each id shifts the log-odds of label 1, shrunk to 0 for rare ids."""
+    """How much the presence of each id shifts the log-odds of label 1, shrunk to 0 for rare ids.
+
+    The first text with an id is not counted, or every training text would give its label away by its rare words.
+    """
     prior = _PRIOR_TEXTS * (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
     seen = np.zeros((2, buckets))
     for text, label in zip(texts, labels):
         # An id that occurs twice in the index is still added to only once.
         seen[label, text.ravel()] += 1
-    return np.log1p(seen[1] / prior[1]) - np.log1p(seen[0] / prior[0])
+    against, in_favour = np.log1p(np.maximum(seen - 1, 0) / prior[:, None])
+    return in_favour - against

@@ -32,10 +32,10 @@ def letter_table() -> np.ndarray:
     return table
 
 
-def normalised(column: pa.Array) -> Texts:
-    """Lower-case texts without accents, whose words of letters and digits are one space apart. Line breaks stay."""
+def normalised(column: pa.Array, keep_accents: bool = False) -> Texts:
+    """Lower-case texts whose words of letters and digits are one space apart. Line breaks stay."""
     texts = Texts.of(column)
-    folded = _folding_table().take(code_points(texts)[0]).tobytes().decode("utf-32-le")
+    folded = _folding_table(keep_accents).take(code_points(texts)[0]).tobytes().decode("utf-32-le")
     data = np.frombuffer(folded.encode(), np.uint8)
     follows_word = np.concatenate([[False], data > SPACE])[:-1]
     data = data[(data != SPACE) | follows_word]
@@ -50,12 +50,12 @@ def _offsets_by_lines(recoded: np.ndarray, texts: Texts) -> np.ndarray:
 
 
 @cache
-def _folding_table() -> np.ndarray:
+def _folding_table(keep_accents: bool) -> np.ndarray:
     table = letter_table().copy()
     for point in range(_BASIC_PLANE):
         if unicodedata.category(chr(point))[0] in "MN":
             table[point] = point
     for point in [*range(_LAST_ACCENTED + 1), *_FULL_WIDTH]:
-        table[point] = ord(unicodedata.normalize("NFKD", chr(table[point]))[0])
+        table[point] = ord(unicodedata.normalize("NFKC" if keep_accents else "NFKD", chr(table[point]))[0])
     table[NEWLINE] = NEWLINE
     return table

@@ -17,7 +17,7 @@ from quotemill.llm.normalise import normalised
 
 DEFAULT_THRESHOLD = 0.5
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6)
 _CALIBRATION_EVERY = 5
 _MIN_EXAMPLES = 10
 
@@ -94,7 +94,7 @@ def _has_both_labels(labels: np.ndarray) -> bool:
 
 
 def _tokens(column: pa.Array, buckets: int) -> list[np.ndarray]:
-    """For each text, the ids of each word and of its stem, so that an unseen form of a known word still tells."""
-    words = normalised(column).words()
-    hashes = np.column_stack([words.hashes(), mix(words.cut(_STEM_BYTES).hashes())])
+    """For each text, the ids of each word and of its stems, so that an unseen form of a known word still tells."""
+    words = normalised(column, keep_accents=True).words()
+    hashes = np.column_stack([words.hashes(), *(mix(words.cut(size).hashes() + size) for size in _STEM_BYTES)])
     return np.split((1 + (hashes >> 32) * (buckets - 1) // (1 << 32)).astype(np.int32), words.offsets[1:-1])
