@@ -67,10 +67,14 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 def _may_be_content(lines: list[Line]) -> list[bool]:
     """Which lines count as text at all: not furniture, not a list of links, and inside a landmark if any is."""
-    linked = [False, *(not line.furniture and line.link_chars > _MAX_LINK_SHARE * len(line.text) for line in lines), False]
+    # Suspicion that falls on a heading and on every other line alike comes from a wrapper.
+    least = min((line.suspicion for line in lines), default=0)
+    excused = least if any(line.heading and line.suspicion == least for line in lines) else 0
+    shown = [not line.furniture and line.suspicion <= excused for line in lines]
+    linked = [ok and line.link_chars > _MAX_LINK_SHARE * len(line.text) for line, ok in zip(lines, shown)]
     plain = [
-        not line.furniture and (not is_link or line.heading or bool(line.landmark and not (before or after)))
-        for line, before, is_link, after in zip(lines, linked, linked[1:], linked[2:])
+        ok and (not is_link or line.heading or bool(line.landmark and not (before or after)))
+        for line, ok, before, is_link, after in zip(lines, shown, [False, *linked], linked, [*linked[1:], False])
     ]
     in_landmark = [ok and line.landmark is not None for line, ok in zip(lines, plain)]
     return in_landmark if any(in_landmark) else plain
@@ -83,9 +87,14 @@ def _dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def _content_regions(dense: list[Line]) -> list[Container]:
-    """The element that holds the most dense text, and those of its like beside it that hold some too."""
+    """The element that holds the most dense text, and those of its like beside it that hold some too.
+
+    Several that hold one line each are the paragraphs of their parent.
+    """
     weights: Counter[Container] = Counter()
     for line in dense:
         weights[line.landmark or line.container] += len(line.text)
     main = max(weights, key=weights.get)
-    return [part for part in weights if (part.parent, part.tag, part.classes) == (main.parent, main.tag, main.classes)]
+    alike = [part for part in weights if (part.parent, part.tag, part.classes) == (main.parent, main.tag, main.classes)]
+    are_paragraphs = len(alike) > 1 and main.tag == "div" and all(part.end == part.start + 1 for part in alike)
+    return [main.parent] if are_paragraphs else alike

@@ -10,12 +10,12 @@ from typing import NamedTuple
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article body center div main section td".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _TEXT_BLOCKS = frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup hr li ol p pre summary "
+    "address blockquote caption dd details dl dt fieldset figcaption figure form hgroup hr li ol p pre summary "
     "table tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = _HEADINGS | _CONTAINERS | _FURNITURE | _TEXT_BLOCKS
@@ -49,13 +49,16 @@ class Container:
 class Line(NamedTuple):
     """The text of one block, the number of tags since the line before, and how much of the text is in links.
 
-    ``landmark`` is the ``article`` or else the ``main`` element around the line, if there is one.
+    ``landmark`` is the ``article`` or else the ``main`` element around the line, if there is one. ``furniture`` is
+    certain not to be part of an article. ``suspicion`` counts the forms and the elements named like furniture that are
+    around the line; one of those may also be a wrapper of the whole page.
     """
 
     text: str
     tags: int
     link_chars: int
     furniture: bool
+    suspicion: int
     heading: bool
     container: Container
     landmark: Container | None
@@ -66,6 +69,7 @@ class _Element(NamedTuple):
     container: Container
     landmark: Container | None = None
     furniture: bool = False
+    suspicion: int = 0
     unseen: bool = False
     in_article_header: bool = False
 
@@ -121,16 +125,21 @@ class _LineReader(HTMLParser):
         self._close_through("")
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        _, container, landmark, furniture, unseen, in_article_header = self._stack[-1]
+        _, container, landmark, furniture, suspicion, unseen, in_article_header = self._stack[-1]
+        is_suspect = tag == "form" or bool(attributes) and _is_named_like_furniture(tag, attributes)
         if tag == "header" and landmark:
             in_article_header = True
-        elif tag in _FURNITURE or tag in _UNSEEN or (attributes and _is_marked_as_furniture(tag, attributes)):
-            furniture, unseen = True, unseen or tag not in _BLOCKS
+        elif tag in _FURNITURE:
+            furniture = True
+        elif tag in _UNSEEN or (is_suspect and tag not in _BLOCKS) or (attributes and _is_hidden(tag, attributes)):
+            unseen = True
         if tag in _CONTAINERS:
             container = Container(tag, attributes.get("class"), container, len(self.lines))
-            if tag == "article" or (not landmark and "main" in (tag, attributes.get("role"))):
+            if tag == "article":
                 landmark = container
-        return _Element(tag, container, landmark, furniture, unseen, in_article_header)
+            elif not landmark and "main" in (tag, attributes.get("role")):
+                landmark, suspicion = container, 0
+        return _Element(tag, container, landmark, furniture, suspicion + is_suspect, unseen, in_article_header)
 
     def _close_through(self, tag: str) -> None:
         while True:
@@ -146,20 +155,24 @@ class _LineReader(HTMLParser):
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            element = self._stack[-1]
-            heading = element.tag in _HEADINGS
-            furniture = element.furniture or (element.in_article_header and not heading)
-            line = Line(text, self._tags, self._link_chars, furniture, heading, element.container, element.landmark)
+            tag, container, landmark, furniture, suspicion, _, in_article_header = self._stack[-1]
+            heading = tag in _HEADINGS
+            furniture = furniture or (in_article_header and not heading)
+            line = Line(text, self._tags, self._link_chars, furniture, suspicion, heading, container, landmark)
             self.lines.append(line)
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 
 
-def _is_marked_as_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
+    """A page that hides all of itself does so only until its scripts have run."""
+    hides = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+    return bool(hides) and tag not in ("html", "body")
+
+
+def _is_named_like_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in ("html", "body", "main", "h1"):
         return False
-    if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-        return True
     names = " ".join(attributes.get(attribute) or "" for attribute in ("class", "id", "role")).split()
     for name in names:
         words = [word.lower() for word in _NAME_WORD.findall(name)]
