@@ -1,25 +1,17 @@
 """Running NumPy code in Spark tasks, on slices of the input that are small enough to stay in the CPU's cache."""
 
-import io
-import posixpath
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotemill import files
 from quotemill.llm.arrays import merge_counts, run_offsets
-from quotemill.workspace import scratch_path
+from quotemill.workers import supply_package
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -27,15 +19,13 @@ SLICE_BYTES = 1 << 19
 # Each row counts as so many bytes more, which keeps a slice below 2**16 rows.
 _ROW_BYTES = 16
 _PENDING_COUNTS = 1 << 20
-_PACKAGE = __name__.partition(".")[0]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Turn the Arrow batches of each partition into batches of columns, given in the order of ``schema``."""
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
@@ -82,26 +72,3 @@ def combined_counts(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[
                 size = 0
     if pending:
         yield merge_counts(pending)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers, once, so that it need not be installed on the executors."""
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    path = f"{scratch_path(spark, _PACKAGE)}.zip"
-    files.publish_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        name = posixpath.join(prefix, entry.name)
-        if entry.is_dir():
-            yield from _sources(entry, name)
-        elif name.endswith(".py"):
-            yield name, entry.read_bytes()

@@ -37,7 +37,7 @@ class Architecture:
 
 @dataclass
 class ConvNet:
-    """``filters[filter, place, dimension]`` are all equally wide, but zero where ``reach`` is. ``output[k, filter]``."""
+    """The weights. ``filters[filter, place, dimension]`` are all equally wide, but zero where ``reach`` is."""
 
     embeddings: np.ndarray
     filters: np.ndarray

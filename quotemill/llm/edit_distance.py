@@ -39,8 +39,8 @@ def edit_distance(one: str, other: str) -> int:
 def _without_common_ends(one: str, other: str) -> tuple[str, str]:
     for _ in range(2):
         length = min(len(one), len(other))
-        difference = int.from_bytes(one[:length].encode("utf-32-be")) ^ int.from_bytes(other[:length].encode("utf-32-be"))
-        common = (length * _CHAR_BITS - difference.bit_length()) // _CHAR_BITS
+        own, others = (int.from_bytes(text[:length].encode("utf-32-be")) for text in (one, other))
+        common = (length * _CHAR_BITS - (own ^ others).bit_length()) // _CHAR_BITS
         one, other = one[common:][::-1], other[common:][::-1]
     return one, other
 

@@ -78,6 +78,10 @@ def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new[:-1]], offsets_of(reduce_each(is_new[:-1], offsets))
 
 
+def _whole_sets(column: pa.Array, width: int) -> Columns:
+    return [to_lists(*_shingles(column, width))]
+
+
 def _outline(column: pa.Array, width: int, screened: float) -> Columns:
     """The size and digest of each set, and those of its shingles whose hash is in the lowest ``screened`` share."""
     shingles, offsets = _shingles(column, width)
@@ -87,7 +91,7 @@ def _outline(column: pa.Array, width: int, screened: float) -> Columns:
 
 
 def _distinct_sets(docs: DataFrame, width: int, limit: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The ``digest`` of each row's set; and for each set its first document and a lower bound of its ``private`` shingles."""
+    """The ``digest`` of each row's set; and each set's first document and how many ``private`` shingles were found."""
     outline = partial(_outline, width=width, screened=float(_SCREEN_MARGIN * (1 - limit)))
     schema = "n_shingles long, digest long, sample array<long>"
     outlines = materialize(map_texts(docs.select("doc_id", row_key(), "text"), outline, schema, ["doc_id", "row_key"]))
@@ -106,7 +110,7 @@ def _distinct_sets(docs: DataFrame, width: int, limit: Fraction) -> tuple[DataFr
 def _ordered_sets(docs: DataFrame, candidates: Lookup, width: int, limit: Fraction) -> DataFrame:
     """The items to join: each candidate's shingles that another has too, rarest first, and its cells."""
     texts = candidates.join(without_repeats(docs.select("doc_id", "text")).select(row_key(), "text"))
-    sets = materialize(map_texts(texts, lambda column: [to_lists(*_shingles(column, width))], "shingles array<long>", ["digest", "node"]))
+    sets = materialize(map_texts(texts, partial(_whole_sets, width=width), "shingles array<long>", ["digest", "node"]))
     held = sets.select("digest", "node", F.explode("shingles").alias("shingle"))
     counted = held.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("node").alias("cell"))
     shared = materialize(counted.where(F.col("frequency") > 1))

@@ -56,7 +56,8 @@ class LanguageProfiles:
 
         The score falls from 1 for an equal profile to 0 for one with nothing in common, and ``margin`` is its
         lead over the next language. Equal distances go to the first name. A text that is null or has no letter is
-        ``und`` with score 0, and so is every text if no language was learned. Each row is judged alone, whatever its id.
+        ``und`` with score 0, and so is every text if no language was learned. Each row is judged alone,
+        whatever its id.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double, margin double"

@@ -108,17 +108,19 @@ class LanguageModel:
         return cls(markov, shared, tail)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row its ``doc_id``, and of its whole ``text``: ``n_tokens``, ``n_known`` and two log10 probabilities.
+        """For each row its ``doc_id``, and ``n_tokens``, ``n_known`` and two log10 probabilities of its ``text``.
 
         ``score`` is that of the Markov model, with ``perplexity`` to match, and ``base_score`` that of the smoothed
         token counts alone. A null or empty text is the end token only. Repeated rows and null ids get a row each.
         """
         vocabulary, markov = self.vocabulary, docs.sparkSession.sparkContext.broadcast(self.markov)
         schema = "n_tokens long, n_known long, base_score double, score double, unlisted array<long>"
+
+        def score_listed(column: pa.Array) -> Columns:
+            return _score(column, vocabulary.value, markov.value)
+
         keyed = docs.select("doc_id", row_key(), "text")
-        scored = materialize(
-            map_texts(keyed, lambda column: _score(column, vocabulary.value, markov.value), schema, ["doc_id", "row_key"])
-        )
+        scored = materialize(map_texts(keyed, score_listed, schema, keep=["doc_id", "row_key"]))
         # So far the unlisted tokens count as never seen. Copies of a row all add to its sums, so these are divided.
         unlisted = scored.select("row_key", F.posexplode("unlisted").alias("place", "token"))
         copies = F.count_if(F.col("place") == 0)

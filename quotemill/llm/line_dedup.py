@@ -60,7 +60,7 @@ def deduplicate_lines(
 
 
 def _blocks(texts: Texts, line_starts: np.ndarray, block_bytes: int) -> pa.ListArray:
-    words = texts.words()
+    words = texts.terms()
     offsets = np.searchsorted(words.starts, np.append(line_starts, len(texts.data)))
     return to_lists(*simhash_blocks(words.hashes(), words.lengths(), offsets, block_bytes))
 
@@ -88,9 +88,10 @@ def _lines_sharing_a_block(docs: DataFrame, occurrences: DataFrame, block_bytes:
     holders = held.groupBy("block").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
     shared = Lookup.of(holders.where(F.col("cell") != F.col("last")).drop("last"), ["block"])
     lines = shared.join(held).groupBy("node").agg(F.collect_set("cell").alias("cells"), F.min("place").alias("place"))
-    wanted = lines.groupBy("place.row_key").agg(F.collect_list(F.struct("place.number", "node", "cells")).alias("wanted"))
+    wanted = F.collect_list(F.struct("place.number", "node", "cells")).alias("wanted")
+    holding = Lookup.of(lines.groupBy("place.row_key").agg(wanted), ["row_key"]).join(docs)
     fetched = F.transform("wanted", lambda line: line.withField("text", F.get("lines", line["number"])))
-    texts = Lookup.of(wanted, ["row_key"]).join(docs).withColumn("lines", F.split("text", "\n")).select(F.inline(fetched))
+    texts = holding.withColumn("lines", F.split("text", "\n")).select(F.inline(fetched))
 
     def describe(column: pa.Array) -> Columns:
         normal = normalised(column)

@@ -101,7 +101,8 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     """Put each member in one of the ``tiles`` of its cell, and a few in a second."""
     draw, tiles = F.col("draw"), F.coalesce("tiles", F.lit(1))
     second_draw = F.when(F.pmod(F.hash(draw), _BRIDGE_EVERY) == 0, F.xxhash64(draw)).otherwise(draw)
-    placed = members.withColumn("tile", F.explode(F.array_distinct(F.array(F.pmod(draw, tiles), F.pmod(second_draw, tiles)))))
+    both = F.array(F.pmod(draw, tiles), F.pmod(second_draw, tiles))
+    placed = members.withColumn("tile", F.explode(F.array_distinct(both)))
     return placed.withColumns({"tile": F.xxhash64("cell", "tile"), "probing": F.lit(True)}).drop("tiles")
 
 
@@ -131,7 +132,8 @@ def _grid_tiles(crowd: DataFrame) -> DataFrame:
     is_major = F.col("node") == grid["major"]
 
     def own_strip(side: str) -> Column:
-        return F.when(is_major, -1 - F.pmod("draw", grid[f"major_{side}"])).otherwise(F.pmod("draw", grid[f"minor_{side}"]))
+        major, minor = (F.pmod("draw", grid[f"{part}_{side}"]) for part in ("major", "minor"))
+        return F.when(is_major, -1 - major).otherwise(minor)
 
     def strips_met(side: str) -> Column:
         first, last = F.when(is_major, 0).otherwise(-grid[f"major_{side}"]), grid[f"minor_{side}"] - 1

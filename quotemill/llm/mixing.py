@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     exceed the budget; ``budgeted_tokens`` is the part of each that lies within it. ``tokens`` measures a document.
 
     Null is a language or source like any other. Texts without tokens are left out, and rows with the same
-    ``doc_id`` and ``text`` are one document. If the corpus cannot fill the budget, all of it is used ``max_epochs`` times.
+    ``doc_id`` and ``text`` are one document. A corpus too small for the budget is used ``max_epochs`` times.
     """
     docs = without_repeats(docs)
     size = F.coalesce((word_count() if tokens is None else tokens).cast("long"), F.lit(0))

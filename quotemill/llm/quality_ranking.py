@@ -19,7 +19,9 @@ from quotemill.llm.signals import share, text_signals
 from quotemill.workspace import materialize
 
 _SHARES = {
-    "n_words": "n_symbols n_repeat_words n_letter_words n_short_words n_marked_words n_echoes n_distinct_words n_top_word",
+    "n_words": (
+        "n_symbols n_repeat_words n_letter_words n_short_words n_marked_words n_echoes n_distinct_words n_top_word"
+    ),
     "word_chars": "n_letters n_capitals n_words",
     "n_lines": "n_dup_lines n_closed_lines",
 }

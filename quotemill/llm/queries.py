@@ -84,7 +84,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is taken from the benchmark, in how many spans, and a digest of the items."""
+    """How much of every document is taken from the benchmark, with a digest of the items."""
     findings = find_contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
     return findings.select(
         "doc_id",
@@ -93,7 +93,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.size("spans").cast("long").alias("n_spans"),
     )
 
 

@@ -23,7 +23,7 @@ _BYTE_COUNTER_LIMIT = 255
 def simhash_blocks(
     words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, block_bytes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The blocks of each line, tagged with their numbers, and their offsets; from the hashes and lengths of its words."""
+    """From the hashes and lengths of each line's words: its blocks, tagged with their numbers, and their offsets."""
     distinct = np.flatnonzero(~is_repeat(words, owners_of(offsets)))
     words, lengths, offsets = words[distinct], lengths[distinct], np.searchsorted(distinct, offsets)
     # Each 16 bits of a word's hash choose one block among three.

@@ -11,6 +11,7 @@ from quotemill.llm.arrays import mix, offsets_of, owners_of, places_of, reduce_e
 NEWLINE = ord("\n")
 SPACE = ord(" ")
 
+_THREE_BYTE_LEAD = 0xE0
 _PIECE = 8
 _PIECE_MASKS = np.array([(1 << 8 * length) - 1 for length in range(_PIECE + 1)], np.uint64)
 
@@ -100,6 +101,13 @@ class Texts:
         edges = np.flatnonzero(np.diff(is_space(self.data), prepend=True))
         return self.spans(edges[0::2].copy(), edges[1::2].copy())
 
+    def terms(self) -> Spans:
+        """The words, cut again before each character from U+0800 on, as most such scripts do without spaces."""
+        spaces = is_space(self.data)
+        edges = np.flatnonzero(np.diff(spaces, prepend=True) | (self.data >= _THREE_BYTE_LEAD))
+        opening = np.flatnonzero(~spaces[edges])
+        return self.spans(edges[opening], edges[opening + 1])
+
     def lines(self) -> Spans:
         """The parts between line feeds, empty ones included."""
         ends = np.flatnonzero(self.data == NEWLINE)
@@ -107,7 +115,7 @@ class Texts:
 
 
 def window_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, a hash of it and of up to ``width - 1`` words after it in its text; and whether there are so many."""
+    """A hash of the ``width`` words from each word on, and whether its text has so many left or only fewer."""
     words_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(hashes))
     windows = hashes.copy()
     for step in range(1, width):

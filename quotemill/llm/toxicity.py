@@ -67,15 +67,16 @@ class ToxicityModel:
         return cls(net, slope, intercept, thresholds)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row its ``doc_id``, a ``score`` from 0 to 1, its language's ``threshold`` and whether it is ``flagged``.
+        """For each row its ``doc_id``, a ``score`` from 0 to 1, the ``threshold`` of its ``lang``, and ``flagged``.
 
         The score depends on the whole ``text`` and nothing else; null scores as empty. A score on the threshold is
-        flagged. A ``lang`` that is null or missing has the default threshold. Each row is judged alone, whatever its id.
+        flagged. A language that is null or missing has the default threshold. Each row is judged alone, whatever
+        its id, and no rows give no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        scored = map_texts(as_documents(docs), lambda column: [shared.value._scores(column)], "score double", ["doc_id", "lang"])
-        threshold = translated("lang", self.thresholds, DEFAULT_THRESHOLD)
-        return scored.select("doc_id", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged"))
+        shared, docs = docs.sparkSession.sparkContext.broadcast(self), as_documents(docs)
+        scored = map_texts(docs, lambda column: [shared.value._scores(column)], "score double", ["doc_id", "lang"])
+        judged = scored.withColumn("threshold", translated("lang", self.thresholds, DEFAULT_THRESHOLD))
+        return judged.withColumn("flagged", F.col("score") >= F.col("threshold")).drop("lang")
 
     def _scores(self, column: pa.Array) -> np.ndarray:
         return sigmoid(self.slope * self.net.logits(_tokens(column, len(self.net.embeddings))) + self.intercept)
@@ -95,6 +96,6 @@ def _has_both_labels(labels: np.ndarray) -> bool:
 
 def _tokens(column: pa.Array, buckets: int) -> list[np.ndarray]:
     """For each text, the ids of each word and of its stems, so that an unseen form of a known word still tells."""
-    words = normalised(column, keep_accents=True).words()
+    words = normalised(column, keep_accents=True).terms()
     hashes = np.column_stack([words.hashes(), *(mix(words.cut(size).hashes() + size) for size in _STEM_BYTES)])
     return np.split((1 + (hashes >> 32) * (buckets - 1) // (1 << 32)).astype(np.int32), words.offsets[1:-1])
