@@ -7,11 +7,9 @@ It never adds to the number of edges, and a chain of n nodes takes about log n p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import split_join
 from quotemill.workspace import materialize, release
 
-_SALTS = 8
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of an undirected graph with its ``component``, the smallest node it reaches.
@@ -44,12 +42,12 @@ def _smallest_targets(pointers: DataFrame) -> DataFrame:
 def _redirect_larger_neighbours(pointers: DataFrame) -> DataFrame:
     """Move each pointer on to the smallest node that its target points at."""
     onward = _smallest_targets(pointers).withColumnRenamed("node", "target")
-    joined = salted_join(pointers, onward, ["target"], "left", _SALTS)
+    joined = split_join(pointers, onward, ["target"], "left")
     return joined.select("node", F.coalesce("smallest", "target").alias("target"))
 
 
 def _join_smaller_neighbours(pointers: DataFrame) -> DataFrame:
     """Point each node, and all its other targets, at its smallest target."""
-    joined = salted_join(pointers, _smallest_targets(pointers), ["node"], "left", _SALTS)
+    joined = split_join(pointers, _smallest_targets(pointers), ["node"], "left")
     moved = F.when(F.col("target") == F.col("smallest"), F.col("node")).otherwise(F.col("target"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("target")).distinct()

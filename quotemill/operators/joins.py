@@ -13,17 +13,30 @@ from quotemill.workspace import materialize_and_measure
 BROADCAST_LIMIT_SETTING = "spark.quotemill.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
-# The most bytes that the repeats of a salted lookup should add to a shuffle.
-_REPLICATION_BUDGET = 4 << 30
-_MIN_SALTS = 4
+_SPLITTING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _BYTES_PER_FIELD = 16
 
 
+def split_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle join that splits a hot key of ``rows`` over many tasks, and repeats only its part of ``lookup``.
+
+    Adaptive execution measures the shuffle and does the splitting, even of identical rows. It will not if
+    either side's partitioning also serves an aggregation, so an added key gives the join shuffles of its own.
+    A session that has turned splitting off gets a :func:`salted_join`, which describes ``how``.
+    """
+    if any(rows.sparkSession.conf.get(name).lower() != "true" for name in _SPLITTING_SETTINGS):
+        return salted_join(rows, lookup, on, how)
+    key = F.hash(*(F.col(name).try_cast(lookup.schema[name].dataType) for name in on))
+    keyed = lookup.withColumn("_key", key).hint("merge")
+    return rows.withColumn("_key", key).join(keyed, [*on, "_key"], how).drop("_key")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salts: int = 16
 ) -> DataFrame:
     """Shuffle join that spreads each key of ``rows`` over ``salts`` tasks by repeating ``lookup``.
 
+    It is for joins that multiply rows, whose cost cannot be told from the size of their input.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The salt is a hash of the row, so
     a retried task sends every row to the same place. Both sides get a shuffle of their own, which
     lets adaptive execution split whatever is still too large, such as a flood of identical rows.
@@ -48,7 +61,7 @@ class Lookup:
     """A table of known size, which is joined in the way that this size allows.
 
     Up to ``spark.quotemill.broadcastLimitBytes`` (64 MiB unless set) it is broadcast, and the other
-    side is not shuffled at all. Beyond that the join is salted.
+    side is not shuffled at all. Beyond that it takes a :func:`split_join`.
     """
 
     table: DataFrame
@@ -80,8 +93,13 @@ class Lookup:
         """``rows`` joined to the table; ``how`` is as for :func:`salted_join`."""
         if self.is_broadcast():
             return rows.join(F.broadcast(self.table), self.on, how)
-        salts = min(fixed_partitions(rows.sparkSession), _REPLICATION_BUDGET // max(self.byte_count, 1))
-        return salted_join(rows, self.table, self.on, how, max(salts, _MIN_SALTS))
+        return split_join(rows, self.table, self.on, how)
+
+    def multiply(self, rows: DataFrame, *key: str) -> DataFrame:
+        """An inner join that gives each of ``rows`` many partners. They are first spread by ``key``, or else salted."""
+        if self.is_broadcast():
+            return self.join(spread(rows, *key))
+        return salted_join(rows, self.table, self.on)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import split_join
 
 _TIE_BUCKETS = 256
 
@@ -41,5 +41,5 @@ def numbered(rows: DataFrame, count: str, key: str) -> DataFrame:
     bucketed = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(_TIE_BUCKETS)))
     scores = [count, "_bucket"]
     offset = F.row_number().over(Window.partitionBy(*scores).orderBy(key)) - 1
-    placed = salted_join(bucketed, rank_table(bucketed, scores, "_first"), scores)
+    placed = split_join(bucketed, rank_table(bucketed, scores, "_first"), scores)
     return placed.select(*rows.columns, (F.col("_first") + offset).alias("position"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import Lookup
-from quotemill.workspace import materialize, materialize_and_measure
+from quotemill.workspace import materialize, materialize_and_measure, release
 
 # A set moves only if another centre is nearer by more than floating-point noise.
 _MIN_GAIN = 1e-12
@@ -34,10 +34,12 @@ def cluster_sets(
     own, nearest = F.get("distances", F.col("cluster")), F.array_min("distances")
     misplaced = nearest < own - _MIN_GAIN
 
-    scored, cluster = owners.table, F.pmod(F.xxhash64(*owner), F.lit(k))
+    scored, cluster, superseded = owners.table, F.pmod(F.xxhash64(*owner), F.lit(k)), []
     for _ in range(max_passes):
         assigned = scored.select(*owner, "size", cluster.cast("int").alias("cluster"))
-        scored, members = _with_distances(_with_dot_products(assigned, memberships, owners, items, k), k)
+        dotted, distances, members = _distances(_with_dot_products(assigned, memberships, owners, items, k), k)
+        release(*superseded)
+        scored, superseded = dotted.withColumn("distances", distances), [dotted]
         if 0 in members and max(members) > 1:
             cluster = _refilled(scored, owner, members)
         elif scored.where(misplaced).count() > tolerance * owners.row_count:
@@ -58,8 +60,8 @@ def _with_dot_products(assigned: DataFrame, memberships: DataFrame, owners: Look
     return assigned.join(per_owner, owners.on).select(*assigned.columns, dots.alias("dots"))
 
 
-def _with_distances(dotted: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
-    """Add the squared ``distances`` to all centres, and count the members of each cluster.
+def _distances(dotted: DataFrame, k: int) -> tuple[DataFrame, Column, list[int]]:
+    """``dotted`` as a table, a row's squared distances to all centres, and the number of members of each cluster.
 
     With ``S`` the sum of a cluster's n vectors, the squared distance of a unit vector ``x`` to its centre
     is ``1 - 2 x.S / n + S.S / n**2``, and ``S.S`` is the sum of ``x.S`` over the cluster's own members.
@@ -76,7 +78,7 @@ def _with_distances(dotted: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
         (1 + totals[f"square_{index}"] / count**2) - (2 / count) * dots[index] if count else F.lit(math.inf)
         for index, count in enumerate(members)
     ]
-    return scored.withColumn("distances", F.array(*distances)), members
+    return scored, F.array(*distances), members
 
 
 def _refilled(scored: DataFrame, owner: Sequence[str], members: list[int]) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import Lookup
-from quotemill.workspace import materialize, materialize_and_measure
+from quotemill.workspace import materialize, materialize_and_measure, release
 
 
 def row_effects(
@@ -28,7 +28,7 @@ def row_effects(
     cells = materialize(cells)
     columns = Lookup.of(cells.groupBy(column).agg(F.avg("value").alias("mean"), F.count("*").alias("size")), [column])
     rows = Lookup.of(_first_state(columns.join(cells), row), row)
-    state, previous_norm, step_size = rows.table, None, None
+    state, previous_norm, step_size, superseded = rows.table, None, None, []
     for _ in range(max_steps):
         state, sums = materialize_and_measure(
             _with_matrix_product(state, cells, rows, columns),
@@ -36,6 +36,8 @@ def row_effects(
             norm=F.sum(F.col("residual") * F.col("guess")),
             curvature=F.sum(F.col("guess_image") * F.col("guess")),
         )
+        release(*superseded)
+        superseded = [state]
         if (sums["worst"] or 0.0) <= tolerance:
             return state.select(*row, "cell_count", "effect")
         momentum = sums["norm"] / previous_norm if previous_norm else 0.0

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import split_join
 from quotemill.operators.ranking import rank_table
 from quotemill.sources.selections import LISTING, MARKET, having, listings
 from quotemill.sources.tables import PRICE_QUOTES
@@ -44,7 +44,7 @@ def build_directory(quotes: DataFrame) -> DataFrame:
     ranges = offered.groupBy(*MARKET).agg(
         F.count("*").alias("product_count"), F.sort_array(F.collect_list("product")).alias("products")
     )
-    return salted_join(ranges, ranks, ["province", "product_count"]).select(
+    return split_join(ranges, ranks, ["province", "product_count"]).select(
         *MARKET, "product_count", "province_rank", "national_rank", "products"
     )
 
@@ -54,7 +54,7 @@ def measure_coverage(quotes: DataFrame) -> DataFrame:
     offered = listings(quotes)
     sellers = offered.groupBy("province", "product").agg(F.count("*").alias("market_count"))
     totals = offered.groupBy("province").agg(F.count_distinct("market").alias("markets"), F.count("*").alias("pairs"))
-    return salted_join(sellers, totals, ["province"]).select(
+    return split_join(sellers, totals, ["province"]).select(
         *sellers.columns,
         (F.col("market_count") / F.col("markets")).alias("market_share"),
         (F.col("market_count") / F.col("pairs")).alias("listing_share"),

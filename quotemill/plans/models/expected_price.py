@@ -49,7 +49,8 @@ class PriceModel:
 
     def predict(self, quotes: DataFrame) -> DataFrame:
         """Add ``expected_price``. Quotes for a product that training never priced are left out."""
-        estimated = self._with_log_estimate(_with_month(quotes))
+        cell, dated = [*LISTING, "month"], _with_month(quotes)
+        estimated = Lookup.of(self._with_log_estimate(dated.select(*cell).distinct()), cell).join(dated)
         return estimated.select(*quotes.columns, price_from_log(F.col("log_estimate")).alias("expected_price"))
 
     def _with_log_estimate(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import plain_form, plain_province
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import split_join
 from quotemill.operators.ranking import most_frequent
 from quotemill.sources.selections import MARKET, having
 from quotemill.sources.tables import PRICE_QUOTES
@@ -44,7 +44,7 @@ def find_spelling_variants(quotes: DataFrame) -> DataFrame:
         .agg(most_frequent("spelling", "quote_count").alias("preferred"), F.count("*").alias("variants"))
         .where(F.col("variants") > 1)
     )
-    return salted_join(spellings, contested, ["name"], salts=4).select("field", "spelling", "preferred", "quote_count")
+    return split_join(spellings, contested, ["name"]).select("field", "spelling", "preferred", "quote_count")
 
 
 def market_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

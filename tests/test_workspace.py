@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from quotemill.workspace import materialize, shared_folder
+from quotemill import files
+from quotemill.workspace import materialize, release, shared_folder
 
 
 def session_without_folder(master):
@@ -22,3 +23,11 @@ def test_only_a_local_session_may_fall_back_on_its_own_disk():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             shared_folder(session_without_folder(master))
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, kept = materialize(spark.range(3)), materialize(spark.range(3), str(tmp_path / "kept"))
+    scratch_file = scratch.inputFiles()[0]
+    release(scratch, kept, spark.range(3))
+    assert not files.exists(spark, scratch_file)
+    assert kept.count() == 3
