@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The wording of the reports: "Province X has N markets" and "Product Y in province X averages Z yuan".
 MARKET_COUNT_SENTENCE = "{province}省市场数量有{market_count}个"
 MEAN_PRICE_SENTENCE = "{province}省的 {product} 产品的价格均值是 {avg_price} 元"
-ROUNDED_MEAN_PRICE_SENTENCE = "{province}省的 {product} 产品的价格均值是 {avg_price:.2f} 元"
+ROUNDED_MEAN_PRICE_SENTENCE = "{province}省的 {product} 产品的价格均值是 {price_text} 元"
 
 
 def sentence(template: str) -> Column:

@@ -6,8 +6,8 @@ A watchlist's provinces and products are sets: nulls and repeats are ignored, an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.means import exact_sum
 from quotemill.operators.joins import Lookup
+from quotemill.operators.means import exact_sums, price_totals
 from quotemill.operators.ranking import top_per_group
 from quotemill.plans.pricing.current import latest_quotes
 from quotemill.sources.selections import MARKET, listings
@@ -30,12 +30,9 @@ def count_matching_markets(quotes: DataFrame, watchlists: DataFrame) -> DataFram
 def find_cheapest_markets(quotes: DataFrame, watchlists: DataFrame, n: int = 3) -> DataFrame:
     """Per watchlist, the ``n`` markets with the lowest sum of current prices among those that have it all."""
     wanted = _wanted(watchlists)
-    baskets = (
-        wanted.join(latest_quotes(_narrowed(quotes, wanted)))
-        .groupBy("watch_id", "list_size", *MARKET)
-        .agg(F.count("*").alias("count"), exact_sum(F.col("price")).alias("basket_price"))
-        .where(F.col("count") == F.col("list_size"))
-    )
+    basket = ["watch_id", "list_size", *MARKET]
+    sums = exact_sums(price_totals(wanted.join(latest_quotes(_narrowed(quotes, wanted))), basket), basket)
+    baskets = sums.where(F.col("quote_count") == F.col("list_size")).withColumnRenamed("total", "basket_price")
     cheapest = top_per_group(baskets, ["watch_id"], ["basket_price", *MARKET], n)
     return cheapest.select("watch_id", "place", *MARKET, "basket_price")
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.means import legacy_mean, price_totals, published_trimmed_mean
 from quotemill.functions.sentences import MEAN_PRICE_SENTENCE
+from quotemill.operators.means import legacy_means, price_totals, published_trimmed_means
 from quotemill.plans.census.defaults import NORTH_EAST, SHANXI
 from quotemill.plans.census.delivery import RETURN_ONLY, Delivery
 from quotemill.sources.lines import read_quote_lines
-from quotemill.sources.parsing import lines_mentioning, parse_tab_quotes, read_quotes
+from quotemill.sources.parsing import lines_mentioning, parse_tab_quotes, read_quotes, require_prices
 from quotemill.sources.selections import with_finite_price
 
 
@@ -20,14 +20,15 @@ def legacy_mean_prices(quotes: DataFrame, province: str = SHANXI) -> DataFrame:
     This understates prices (10, 10 and 10 give 3.33). It is kept so that existing result tables stay
     comparable; new work should use :func:`trimmed_mean_prices`.
     """
-    totals = _priced_in(quotes, [province]).groupBy("product").agg(*price_totals(F.col("price")))
-    return totals.select("product", legacy_mean().alias("avg_price"))
+    totals = price_totals(_priced_in(quotes, [province]), ["product"])
+    return legacy_means(totals, ["product"]).select("product", "avg_price")
 
 
 def trimmed_mean_prices(quotes: DataFrame, province: str = SHANXI) -> DataFrame:
     """Each product's mean price in ``province`` without one highest and one lowest quote."""
-    totals = _priced_in(quotes, [province]).groupBy("province", "product").agg(*price_totals(F.col("price")))
-    return totals.select("province", "product", published_trimmed_mean().alias("avg_price"))
+    group = ["province", "product"]
+    totals = price_totals(_priced_in(quotes, [province]), group)
+    return published_trimmed_means(totals, group).select(*group, "avg_price")
 
 
 def find_dearest_quotes(quotes: DataFrame, provinces: Sequence[str] = NORTH_EAST, k: int = 10) -> DataFrame:
@@ -55,10 +56,13 @@ def mean_price_by_product(
 
 
 def trimmed_mean_price(
-    spark: SparkSession, source: str, *, province: str = SHANXI, delivery: Delivery = RETURN_ONLY
+    spark: SparkSession, source: str, *, province: str = SHANXI, strict: bool = False, delivery: Delivery = RETURN_ONLY
 ) -> DataFrame:
     """Average one province's prices without their extremes, counting each tab-separated line once."""
-    quotes = parse_tab_quotes(lines_mentioning(read_quote_lines(spark, source), [province]))
+    lines = read_quote_lines(spark, source)
+    if strict:
+        require_prices(parse_tab_quotes(lines))
+    quotes = parse_tab_quotes(lines_mentioning(lines, [province]))
     return delivery.send(trimmed_mean_prices(quotes, province), "trimmed_mean_price", MEAN_PRICE_SENTENCE)
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.means import price_totals, published_trimmed_mean
 from quotemill.functions.times import month_start
 from quotemill.operators.clipping import sigma_clip
 from quotemill.operators.joins import Lookup
+from quotemill.operators.means import price_totals, published_trimmed_means
 from quotemill.operators.medians import histogram, lower_median
 from quotemill.operators.ranking import top_per_group
 from quotemill.sources.selections import LISTING, once_per_quote, with_finite_price, with_usable_price
@@ -17,14 +17,9 @@ def summarise_prices(quotes: DataFrame) -> DataFrame:
     """Per province and product: count, minimum, lower median, maximum and trimmed mean of the finite prices."""
     group = ["province", "product"]
     prices = histogram(once_per_quote(with_finite_price(quotes, *group), *group, "price"), group, "price")
-    totals = prices.groupBy(*group).agg(*price_totals(F.col("price"), F.col("weight")))
-    return totals.join(lower_median(prices, group, "price"), group).select(
-        *group,
-        "quote_count",
-        "min_price",
-        F.col("median").alias("median_price"),
-        "max_price",
-        published_trimmed_mean().alias("avg_price"),
+    means = published_trimmed_means(price_totals(prices, group, "weight"), group)
+    return means.join(lower_median(prices, group, "price"), group).select(
+        *group, "quote_count", "min_price", F.col("median").alias("median_price"), "max_price", "avg_price"
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.means import price_totals, unrounded_trimmed_mean
+from quotemill.operators.means import price_totals, unrounded_trimmed_means
 from quotemill.plans.pricing.current import with_recency
 from quotemill.sources.selections import LISTING, once_per_quote, price_observations, with_usable_price
 from quotemill.sources.tables import PRICE_QUOTES
@@ -13,18 +13,13 @@ def track_daily_prices(quotes: DataFrame) -> DataFrame:
     """Per product and date: the trimmed mean, its mean over seven calendar days, and its ratio to the day before."""
     by_day = Window.partitionBy("product").orderBy(F.unix_date("quote_date"))
     dated = with_usable_price(quotes, "product", "quoted_at").withColumn("quote_date", F.col("quoted_at").cast("date"))
-    return (
-        once_per_quote(dated, "product", "quote_date", "price")
-        .groupBy("product", "quote_date")
-        .agg(*price_totals(F.col("price")))
-        .select("product", "quote_date", "quote_count", unrounded_trimmed_mean().alias("day_price"))
-        .withColumns(
-            {
-                "week_price": F.avg("day_price").over(by_day.rangeBetween(-6, 0)),
-                "day_ratio": F.try_divide("day_price", F.max("day_price").over(by_day.rangeBetween(-1, -1))),
-            }
-        )
-    )
+    day = ["product", "quote_date"]
+    means = unrounded_trimmed_means(price_totals(once_per_quote(dated, *day, "price"), day), day)
+    # Seven of the largest doubles would overflow their sum, but their eighths do not.
+    week_price = F.avg(F.col("day_price") / 8).over(by_day.rangeBetween(-6, 0)) * 8
+    day_ratio = F.try_divide("day_price", F.max("day_price").over(by_day.rangeBetween(-1, -1)))
+    prices = means.select(*day, "quote_count", F.col("avg_price").alias("day_price"))
+    return prices.withColumns({"week_price": week_price, "day_ratio": day_ratio})
 
 
 def measure_volatility(quotes: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Reports in sentences. Each is written to the new folder ``folder`` as UTF-8 text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotemill.functions.means import price_totals, rounded_trimmed_mean
 from quotemill.functions.sentences import MARKET_COUNT_SENTENCE, ROUNDED_MEAN_PRICE_SENTENCE, sentence
+from quotemill.operators.means import price_totals, rounded_trimmed_means
 from quotemill.plans.census.markets import count_markets
 from quotemill.sinks.text import write_report
 from quotemill.sources.parsing import read_quotes
@@ -18,18 +17,14 @@ def describe_market_counts(quotes: DataFrame, template: str = MARKET_COUNT_SENTE
 
 
 def describe_mean_prices(quotes: DataFrame, template: str = ROUNDED_MEAN_PRICE_SENTENCE) -> DataFrame:
-    """One ``line`` per province and product. The template may use those two and ``{avg_price}``.
+    """One ``line`` per province and product. The template may use those two, ``{avg_price}`` and ``{price_text}``.
 
-    The price is the trimmed mean of the finite prices, to the cent, with redeliveries counted once.
+    The price is the trimmed mean of the finite prices, to the cent, with redeliveries counted once. Its
+    text has every digit, also of a price that is too large for a double to hold its cents.
     """
     group = ["province", "product"]
-    return (
-        once_per_quote(with_finite_price(quotes, *group), *group, "price")
-        .groupBy(*group)
-        .agg(*price_totals(F.col("price")))
-        .withColumn("avg_price", rounded_trimmed_mean())
-        .select(*group, sentence(template).alias("line"))
-    )
+    totals = price_totals(once_per_quote(with_finite_price(quotes, *group), *group, "price"), group)
+    return rounded_trimmed_means(totals, group).select(*group, sentence(template).alias("line"))
 
 
 def report_lines(

@@ -9,14 +9,14 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.means import merged_totals, price_totals, published_trimmed_mean
+from quotemill.operators.means import price_totals, published_trimmed_means
 from quotemill.sinks.stored_table import StoredTable
 from quotemill.sources.parsing import QUOTE_FIELDS
 from quotemill.sources.selections import once_per_quote, with_finite_price
 from quotemill.sources.tables import PRICE_QUOTES, QUOTE_CHANGES
 from quotemill.workspace import materialize, materialize_and_measure, scratch_path
 
-_CONTENT = [*QUOTE_FIELDS, "quoted_at"]
+CONTENT = [*QUOTE_FIELDS, "quoted_at"]
 _MEAN_KEY = ["province", "product"]
 
 
@@ -27,15 +27,15 @@ def is_known_kind() -> Column:
 
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Per quote, the counting change with the latest ``changed_at``, then the greatest ``change_id``."""
-    winner = F.max_by(F.struct("kind", *_CONTENT), F.struct("changed_at", "change_id"))
+    winner = F.max_by(F.struct("kind", *CONTENT), F.struct("changed_at", "change_id"))
     return changes.where(is_known_kind()).groupBy("quote_id").agg(winner.alias("winner")).select("quote_id", "winner.*")
 
 
 def apply_changes(quotes: DataFrame, changes: DataFrame) -> DataFrame:
     """``quotes``, which are unique in ``quote_id``, after ``changes``. An upsert replaces every field."""
-    winners = winning_changes(changes)
-    untouched = quotes.select("quote_id", *_CONTENT).join(winners, "quote_id", "left_anti")
-    return untouched.unionByName(winners.where(F.col("kind") == "upsert").drop("kind"))
+    changed = changes.where(is_known_kind()).select("quote_id").distinct()
+    untouched = quotes.select("quote_id", *CONTENT).join(changed, "quote_id", "left_anti")
+    return untouched.unionByName(winning_changes(changes).where(F.col("kind") == "upsert").drop("kind"))
 
 
 def means_before_and_after(quotes: DataFrame, changes: DataFrame) -> DataFrame:
@@ -54,18 +54,9 @@ def means_before_and_after(quotes: DataFrame, changes: DataFrame) -> DataFrame:
         *_MEAN_KEY, "price", F.lit(False).alias("in_old"), F.lit(True).alias("in_new")
     )
     states = F.array_compact(F.array(F.when(F.col("in_old"), "old_price"), F.when(F.col("in_new"), "new_price")))
-    return (
-        stored.union(upserted)
-        .groupBy(*_MEAN_KEY, "in_old", "in_new")
-        .agg(*price_totals(F.col("price")))
-        .withColumn("state", F.explode(states))
-        .groupBy(*_MEAN_KEY, "state")
-        .agg(*merged_totals())
-        .withColumn("mean", published_trimmed_mean())
-        .groupBy(*_MEAN_KEY)
-        .pivot("state", ["old_price", "new_price"])
-        .agg(F.first("mean"))
-    )
+    totals = price_totals(stored.union(upserted), [*_MEAN_KEY, "in_old", "in_new"])
+    means = published_trimmed_means(totals.withColumn("state", F.explode(states)), [*_MEAN_KEY, "state"])
+    return means.groupBy(*_MEAN_KEY).pivot("state", ["old_price", "new_price"]).agg(F.first("avg_price"))
 
 
 def merge_quote_changes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -79,7 +70,7 @@ def merge_quote_changes(spark: SparkSession, data_dir: str, *, store: str | None
     StoredTable(spark, posixpath.join(store, "unknown_changes")).replace(changes.where(~is_known_kind()).distinct())
 
     table = StoredTable(spark, posixpath.join(store, "quotes"))
-    current = table.read() if table.exists() else once_per_quote(PRICE_QUOTES.read(spark, data_dir), *_CONTENT)
+    current = table.read() if table.exists() else once_per_quote(PRICE_QUOTES.read(spark, data_dir), *CONTENT)
     table.replace(apply_changes(current, changes))
     return table.read()
 

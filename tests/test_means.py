@@ -4,26 +4,30 @@ import math
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from quotemill.functions.means import legacy_mean, price_totals, published_trimmed_mean
+from quotemill.operators.means import legacy_means, price_totals, published_trimmed_means, rounded_trimmed_means
 from tests.support import frame, quote
 
 
+def prices_of(spark, groups):
+    return frame(spark, [quote(number, price=price) for number, prices in enumerate(groups) for price in prices])
+
+
 def means_of(spark, groups):
-    rows = [quote(number, price=price) for number, prices in enumerate(groups) for price in prices]
-    totals = frame(spark, rows).groupBy("quote_id").agg(*price_totals(F.col("price"))).orderBy("quote_id")
-    return [tuple(row) for row in totals.select(legacy_mean(), published_trimmed_mean()).collect()]
+    """Each group's legacy and published mean, from totals that were taken in two parts."""
+    totals = price_totals(prices_of(spark, groups).selectExpr("*", "hash(price) & 1 AS part"), ["quote_id", "part"])
+    means = (sorted(kind(totals, ["quote_id"]).collect()) for kind in (legacy_means, published_trimmed_means))
+    return [(legacy.avg_price, published.avg_price) for legacy, published in zip(*means)]
 
 
 def to_cents(value):
-    return math.copysign(math.floor(abs(value) * 100 + Fraction(1, 2)), value) / 100
+    return math.floor(abs(value) * 100 + Fraction(1, 2)) * (-1 if value < 0 else 1) / 100
 
 
 def exact_means(prices):
-    values = sorted(Fraction(repr(price)) for price in prices)
+    values = sorted(Fraction(str(price)) for price in prices)
     if len(values) <= 2:
         return to_cents(sum(values) / len(values)), float(sum(values) / len(values))
     return to_cents(sum(values[1:-1]) / len(values)), to_cents(sum(values[1:-1]) / (len(values) - 2))
@@ -39,6 +43,10 @@ def exact_means(prices):
         ([-1e20, 1.0, 1.01, 1e300], 0.5, 1.01),
         ([1e300], 1e300, 1e300),
         ([1e-15], 0.0, 1e-15),
+        ([1.0, 1e12, 1e30], 333333333333.33, 1e12),
+        ([1.0, 123456789012.34, 1e17], 41152263004.11, 123456789012.34),
+        ([1e308] * 3, 1e308 / 3, 1e308),
+        ([-1e300, -1e200, -5e-324, 0.02, 1e200, 1e300], 0.0, 0.0),
         ([0.0, 0.004999999999, 1.0], 0.0, 0.0),
     ],
 )
@@ -51,3 +59,16 @@ def test_halves_and_wild_prices(spark, prices, legacy, trimmed):
 def test_means_are_exact_for_any_prices_in_half_cents(spark, half_cents):
     groups = [[count / 200 for count in counts] for counts in half_cents]
     assert means_of(spark, groups) == [exact_means(prices) for prices in groups]
+
+
+@settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=7), min_size=60))
+def test_means_are_exact_for_all_finite_doubles(spark, groups):
+    printed = dict(prices_of(spark, groups).selectExpr("price", "string(price)").collect())
+    assert means_of(spark, groups) == [exact_means(printed[price] for price in prices) for prices in groups]
+
+
+def test_the_text_of_a_mean_has_every_digit_and_no_negative_zero(spark):
+    totals = price_totals(prices_of(spark, [[1e20, 1.0], [-0.004], [-0.005], [0.5]]), ["quote_id"])
+    texts = [row.price_text for row in rounded_trimmed_means(totals, ["quote_id"]).orderBy("quote_id").collect()]
+    assert texts == ["50000000000000000000.50", "0.00", "-0.01", "0.50"]
