@@ -23,6 +23,7 @@ _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
@@ -39,6 +40,8 @@ _HELP = {
     "folder": "the folder to write to",
     "store": "the folder that keeps the job's tables between runs",
     "every": "keep running and look for files at this interval, such as '1 minute'",
+    "batch_bytes": "about the most bytes of files to take in one batch (default: all that wait)",
+    "run_id": "names this run; repeat it to finish a run that stopped",
     "strict": "fail on an unreadable price before anything is written",
     "text_files": "the inbox holds text files and not Parquet files",
 }
@@ -63,7 +66,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = arguments.job(spark, getattr(arguments, path.name), **values)
     if arguments.save:
         result.write.parquet(arguments.save)
-    elif not arguments.quiet and "delivery" not in values:
+    elif not arguments.quiet and not getattr(arguments, "print_all", False):
         result.show(_PREVIEW_ROWS, truncate=60)
 
 
@@ -88,6 +91,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         if option.annotation is Delivery:
             _add_database_arguments(command)
             command.add_argument("--table", help="the result table to append to (default: the job's name)")
+            command.add_argument("--print-all", action="store_true", help="print every row, and not just a preview")
         elif option.annotation == Database | None:
             _add_database_arguments(command)
         else:
@@ -100,7 +104,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
                 **_OPTION_STYLES[option.annotation],
             )
     command.add_argument("--save", metavar="PATH", help="write the returned rows to a new Parquet table")
-    command.add_argument("--quiet", action="store_true", help="print no rows")
+    command.add_argument("--quiet", action="store_true", help="print no preview")
 
 
 def _add_database_arguments(command: argparse.ArgumentParser) -> None:
@@ -125,7 +129,7 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 def _value(option: inspect.Parameter, arguments: argparse.Namespace) -> Any:
     if option.annotation is Delivery:
-        return Delivery(echo=not arguments.quiet, database=_database(arguments), table=arguments.table)
+        return Delivery(echo=arguments.print_all, database=_database(arguments), table=arguments.table)
     if option.annotation == Database | None:
         return _database(arguments)
     return getattr(arguments, option.name)

@@ -60,15 +60,15 @@ def find_unlisted_provinces(lines: DataFrame, provinces: DataFrame) -> DataFrame
 
 def quarantine_bad_lines(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Copy every unusable line to a quarantine table, with its file and what is wrong with it."""
-    return materialize(find_faulty_lines(read_quote_lines(spark, source)), target)
+    return materialize(find_faulty_lines(read_quote_lines(spark, source, numbered=True)), target)
 
 
 def reader_disagreements(spark: SparkSession, source: str) -> DataFrame:
     """Preview what a switch between splitting on white space and splitting on tabs would change."""
-    return compare_readers(read_quote_lines(spark, source))
+    return compare_readers(read_quote_lines(spark, source, numbered=True))
 
 
 def unlisted_provinces(spark: SparkSession, source: str, *, province_list: str | None = None) -> DataFrame:
     """Size up the province names that are not on the list, such as headers and shifted fields produce."""
     provinces = read_provinces(spark, province_source(spark, source, province_list))
-    return find_unlisted_provinces(read_quote_lines(spark, source), provinces)
+    return find_unlisted_provinces(read_quote_lines(spark, source, numbered=True), provinces)

@@ -43,6 +43,7 @@ class _Commit:
     rules: dict[str, MergeRule] = field(default_factory=dict)
     layers: list[tuple[str, int]] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    newest_by: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -70,15 +71,15 @@ class StoredTable:
         """Whether ``step`` has been written."""
         return self._head.steps.get(step.writer, -1) >= step.number
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays valid, and unchanged, through later writes."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that have one of ``keys``. The result stays as it is through later writes."""
         if not self._head.schema:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
-        return self._read_layers(self._head, self._head.layers)
+        return self._read_layers(self._head, self._head.layers, keys)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, dataclasses.replace(self._head, key=[], rules={}, layers=[]), step)
+        self._write(rows, dataclasses.replace(self._head, key=[], rules={}, newest_by=[], layers=[]), step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add ``rows``."""
@@ -90,13 +91,16 @@ class StoredTable:
         key: Sequence[str],
         rules: Mapping[str, MergeRule] | None = None,
         step: Step | None = None,
+        newest_by: Sequence[str] = (),
     ) -> None:
         """Insert ``rows``, which are unique in ``key``, or update the stored rows that have their key.
 
-        A column takes the new value unless ``rules`` combines it with the old one. Only ``rows`` are
-        written; they meet the stored rows when the table is read or compacted.
+        A column takes the newer value unless ``rules`` combines the two. The newer row is the one with the greater
+        ``newest_by``, or else the one written later. Only ``rows`` are written; they meet the stored rows when
+        the table is read or compacted.
         """
-        self._write(rows, dataclasses.replace(self._head, key=list(key), rules=dict(rules or {})), step)
+        base = dataclasses.replace(self._head, key=list(key), rules=dict(rules or {}), newest_by=list(newest_by))
+        self._write(rows, base, step)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current state does not need, for the owner's retention policy."""
@@ -117,8 +121,8 @@ class StoredTable:
             raise ValueError(f"{rows.schema.simpleString()} does not fit the table in {self._path}")
         steps = {**base.steps, step.writer: step.number} if step else base.steps
         layers = [*base.layers, (self._save(rows), 1)]
-        commit = _Commit(base.version + 1, rows.schema.jsonValue(), base.key, base.rules, layers, steps)
-        commit = self._compacted(commit)
+        changes = {"version": base.version + 1, "schema": rows.schema.jsonValue(), "layers": layers, "steps": steps}
+        commit = self._compacted(dataclasses.replace(base, **changes))
         commit_file = posixpath.join(self._commit_folder, f"{commit.version:012d}.json")
         files.publish_text(self._spark, commit_file, json.dumps(asdict(commit)))
         self._head = commit
@@ -139,21 +143,25 @@ class StoredTable:
         rows.write.parquet(posixpath.join(self._path, folder))
         return folder
 
-    def _read_layers(self, commit: _Commit, layers: list[tuple[str, int]]) -> DataFrame:
+    def _read_layers(self, commit: _Commit, layers: list[tuple[str, int]], keys: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
         schema = StructType.fromJson(commit.schema)
         if not layers:
             return self._spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
         reader = self._spark.read.schema(schema)
         paths = [posixpath.join(self._path, folder) for folder, _ in layers]
         if not commit.key or len(paths) == 1:
-            return reader.parquet(*paths)
+            return wanted(reader.parquet(*paths))
         numbered = (reader.parquet(path).withColumn("_layer", F.lit(age)) for age, path in enumerate(paths))
-        merged = [_merged(column, commit.rules) for column in schema if column.name not in commit.key]
-        return reduce(DataFrame.union, numbered).groupBy(*commit.key).agg(*merged).select(*schema.names)
+        merged = [_merged(column, commit) for column in schema if column.name not in commit.key]
+        return wanted(reduce(DataFrame.union, numbered)).groupBy(*commit.key).agg(*merged).select(*schema.names)
 
 
-def _merged(column: StructField, rules: Mapping[str, MergeRule]) -> Column:
+def _merged(column: StructField, commit: _Commit) -> Column:
     """Aggregate: one key's value of ``column`` over all layers."""
-    rule = rules.get(column.name)
-    value = _MERGE_RULES[rule](column.name) if rule else F.max_by(column.name, "_layer")
+    rule = commit.rules.get(column.name)
+    newness = F.struct(*commit.newest_by, "_layer") if commit.newest_by else F.col("_layer")
+    value = _MERGE_RULES[rule](column.name) if rule else F.max_by(column.name, newness)
     return value.cast(column.dataType).alias(column.name)

@@ -4,27 +4,33 @@ A *source* is either a data folder that holds the archive table, or a file, fold
 files. Text files may start with a byte order mark and may end their lines with CRLF.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import Lookup
 from quotemill.sources.tables import PROVINCE_LINES, QUOTE_LINES, inbox_reader
+from quotemill.workspace import materialize
 
 
-def read_quote_lines(spark: SparkSession, source: str) -> DataFrame:
+def read_quote_lines(spark: SparkSession, source: str, numbered: bool = False) -> DataFrame:
     """The quote lines of a source, with the columns of the ``quote_lines`` table.
 
-    Lines of text files get a ``line_id`` that is unique within this read.
+    Lines of text files have a null ``line_id`` unless they are ``numbered``, which takes a pass over them. They
+    then count from 1 in the order of landing time, file name and position, however Spark splits the files.
     """
     if QUOTE_LINES.is_in(spark, source):
         return QUOTE_LINES.read(spark, source)
-    return _with_origin(spark.read.text(source), F.monotonically_increasing_id())
+    text = spark.read.text(source)
+    return _numbered(text) if numbered else text.select(*_as_table())
 
 
-def stream_quote_lines(spark: SparkSession, inbox: str, text_files: bool = False) -> DataFrame:
+def stream_quote_lines(
+    spark: SparkSession, inbox: str, text_files: bool = False, batch_bytes: int | None = None
+) -> DataFrame:
     """The quote lines that land in ``inbox``, as Parquet files or, with a null ``line_id``, as text."""
     if text_files:
-        return _with_origin(inbox_reader(spark).text(inbox), F.lit(None).cast("bigint"))
-    return QUOTE_LINES.stream(spark, inbox)
+        return inbox_reader(spark, batch_bytes).text(inbox).select(*_as_table())
+    return QUOTE_LINES.stream(spark, inbox, batch_bytes)
 
 
 def read_province_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -43,10 +49,21 @@ def province_source(spark: SparkSession, source: str, province_list: str | None)
     return source
 
 
-def _with_origin(text: DataFrame, line_id: Column) -> DataFrame:
-    return text.select(
-        line_id.alias("line_id"),
+def _as_table() -> list[Column]:
+    return [
+        F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("value").alias("line"),
-    )
+    ]
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Spark's own row numbers are consecutive within a block of a file, so each block needs one offset."""
+    block, row = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+    lines = materialize(text.select(*_as_table(), block, row))
+    order = ["landed_at", "file_name", "block"]
+    blocks = lines.groupBy(*order).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    offset = F.sum("lines").over(Window.orderBy(*order)) - F.col("last_row")
+    placed = Lookup.of(blocks.select(*order, offset.alias("offset")), order).join(lines)
+    return placed.select((F.col("row") + F.col("offset")).alias("line_id"), "file_name", "landed_at", "line")

@@ -9,9 +9,13 @@ from pyspark.sql.streaming import DataStreamReader
 from quotemill import files
 
 
-def inbox_reader(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes every new file below a folder. By default Spark skips those dated a week back."""
-    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+def inbox_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file below a folder, oldest first and about ``batch_bytes`` at a time.
+
+    By default Spark would skip files dated a week back. Without ``batch_bytes`` all that wait make one batch.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True, **limit)
 
 
 @dataclass(frozen=True)
@@ -33,9 +37,9 @@ class InputTable:
         """The table in a data folder."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
+    def stream(self, spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
         """The rows of the Parquet files that land in ``inbox``, as a stream."""
-        return inbox_reader(spark).schema(self.schema).parquet(inbox)
+        return inbox_reader(spark, batch_bytes).schema(self.schema).parquet(inbox)
 
 
 _QUOTE = "product string, price double, extra string, market string, province string, city string"

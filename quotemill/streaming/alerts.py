@@ -12,8 +12,8 @@ from quotemill.operators.sequences import with_earlier_record
 from quotemill.sinks.stored_table import Step
 from quotemill.sources.selections import LISTING, price_observations
 from quotemill.sources.tables import PRICE_QUOTES
-from quotemill.streaming.boards import QUOTE_PER_LISTING
-from quotemill.streaming.replay import replay
+from quotemill.streaming.boards import LISTED_QUOTE, QUOTE_PER_LISTING
+from quotemill.streaming.replay import DELIVERY_BYTES, MIN_DELIVERIES, Replay
 from quotemill.streaming.store import StreamStore, each_batch
 from quotemill.workspace import cached
 
@@ -21,7 +21,6 @@ _ALERTS = (
     "quote_id bigint, province string, market string, product string, quoted_at timestamp_ntz, "
     "previous_price double, price double, direction string"
 )
-_QUOTE = [*LISTING, "quote_id", "price", "quoted_at"]
 _BEFORE_ANY_ARRIVAL = "0001-01-01"
 
 
@@ -53,14 +52,23 @@ def find_jumps(arrivals: DataFrame, factor: float = 2.0) -> DataFrame:
 
 
 def follow_price_jumps(
-    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, factor: float = 2.0
+    spark: SparkSession,
+    inbox: str,
+    *,
+    store: str,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+    factor: float = 2.0,
 ) -> DataFrame:
-    """Append to the table ``alerts`` whenever a listing's price changes by ``factor`` or more."""
+    """Append to the table ``alerts`` whenever a listing's price changes by ``factor`` or more.
+
+    Quotes are put in order of arrival within a batch. Set ``batch_bytes`` only if the files themselves land in order.
+    """
     kept = StreamStore(spark, store)
     alerts, current = kept.table("alerts", _ALERTS), kept.table("current_quotes", QUOTE_PER_LISTING)
 
     def check(batch: DataFrame, step: Step) -> None:
-        standing = current.read().join(batch.select(*LISTING).distinct(), LISTING, "left_semi")
+        standing = current.read(keys=batch.select(*LISTING).distinct())
         standing = standing.withColumn("received_at", local_time(_BEFORE_ANY_ARRIVAL))
         with cached(first_arrivals(batch.unionByName(standing))) as arrivals:
             # Alerts go first: if the job dies in between, the repeated batch still meets the old prices.
@@ -68,11 +76,19 @@ def follow_price_jumps(
             newest = [F.max_by(column, "quoted_at").alias(column) for column in ("quote_id", "price", "quoted_at")]
             current.upsert(arrivals.groupBy(*LISTING).agg(*newest), LISTING, step=step)
 
-    quotes = price_observations(PRICE_QUOTES.stream(spark, inbox)).select(*_QUOTE, "received_at")
+    quotes = price_observations(PRICE_QUOTES.stream(spark, inbox, batch_bytes)).select(*LISTED_QUOTE, "received_at")
     kept.run(every, alerts=each_batch(quotes, check, alerts, current))
     return alerts.read()
 
 
-def stream_price_jumps(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def stream_price_jumps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> DataFrame:
     """Replay the quotes and raise an alert each time a market doubles or halves a price."""
-    return replay(PRICE_QUOTES.read(spark, data_dir), "received_at", follow_price_jumps, store)
+    replay = Replay(follow_price_jumps, PRICE_QUOTES, "received_at", [*LISTED_QUOTE, "received_at"])
+    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)

@@ -8,10 +8,11 @@ from quotemill.plans.pricing.current import latest_quotes
 from quotemill.sinks.stored_table import Step
 from quotemill.sources.selections import LISTING, MARKET, having
 from quotemill.sources.tables import PRICE_QUOTES
-from quotemill.streaming.replay import replay
+from quotemill.streaming.replay import DELIVERY_BYTES, MIN_DELIVERIES, Replay
 from quotemill.streaming.sightings import sightings
 from quotemill.streaming.store import StreamStore, each_batch
 
+LISTED_QUOTE = [*LISTING, "quote_id", "price", "quoted_at"]
 QUOTE_PER_LISTING = (
     "province string, market string, product string, quote_id bigint, price double, quoted_at timestamp_ntz"
 )
@@ -20,7 +21,7 @@ _BOARD = "province string, place int, market string, product_count bigint"
 
 
 def follow_top_markets(
-    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, n: int = 3
+    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, batch_bytes: int | None = None, n: int = 3
 ) -> DataFrame:
     """Keep each province's ``n`` best-stocked markets in the table ``board``.
 
@@ -35,28 +36,47 @@ def follow_top_markets(
         leaders = top_per_group(variety.read(), ["province"], [F.desc("product_count"), "market"], n)
         board.replace(leaders.select("province", "place", "market", "product_count"), step)
 
-    listings = having(PRICE_QUOTES.stream(spark, inbox), *LISTING).select(*LISTING)
+    listings = having(PRICE_QUOTES.stream(spark, inbox, batch_bytes), *LISTING).select(*LISTING)
     kept.run(every, board=each_batch(sightings(listings), redraw, variety, board))
     return board.read()
 
 
-def follow_latest_prices(spark: SparkSession, inbox: str, *, store: str, every: str | None = None) -> DataFrame:
+def follow_latest_prices(
+    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Keep each listing's newest quote in the table ``latest_prices``, going by when it was quoted."""
     kept = StreamStore(spark, store)
     prices = kept.table("latest_prices", QUOTE_PER_LISTING)
 
-    def update(latest: DataFrame, step: Step) -> None:
-        prices.upsert(latest, LISTING, step=step)
+    def update(batch: DataFrame, step: Step) -> None:
+        prices.upsert(latest_quotes(batch), LISTING, step=step, newest_by=["quoted_at", "quote_id"])
 
-    kept.run(every, latest_prices=each_batch(latest_quotes(PRICE_QUOTES.stream(spark, inbox)), update, prices))
+    quotes = PRICE_QUOTES.stream(spark, inbox, batch_bytes).select(*LISTED_QUOTE)
+    kept.run(every, latest_prices=each_batch(quotes, update, prices))
     return prices.read()
 
 
-def stream_top_markets(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def stream_top_markets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> DataFrame:
     """Replay the quotes into a live leader board of the markets with the widest choice."""
-    return replay(PRICE_QUOTES.read(spark, data_dir), "received_at", follow_top_markets, store)
+    replay = Replay(follow_top_markets, PRICE_QUOTES, "received_at", LISTING)
+    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def stream_latest_prices(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> DataFrame:
     """Replay the quotes into a table of current prices that a straggler cannot turn back."""
-    return replay(PRICE_QUOTES.read(spark, data_dir), "received_at", follow_latest_prices, store)
+    replay = Replay(follow_latest_prices, PRICE_QUOTES, "received_at", LISTED_QUOTE)
+    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)

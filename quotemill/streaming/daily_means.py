@@ -1,63 +1,72 @@
-"""Daily trimmed mean prices from the stream of ``price_quotes``."""
+"""Daily trimmed mean prices from the stream of ``price_quotes``.
+
+All state is in tables, so no quote is ever too old to be counted or to be known again. The ids are
+stored in order of their dates, and a batch reads only those of the dates that it has itself.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.means import TOTALS_SCHEMA, merged_totals, price_totals, published_trimmed_mean
-from quotemill.functions.times import epoch_micros
+from quotemill.operators.means import TOTALS_RULES, TOTALS_SCHEMA, price_totals, published_trimmed_means
 from quotemill.plans.quality.punctuality import is_on_time
-from quotemill.sinks.stored_table import Step, StoredTable
-from quotemill.sources.selections import with_finite_price
+from quotemill.sinks.stored_table import Step
+from quotemill.sources.parsing import QUOTE_FIELDS
+from quotemill.sources.selections import once_per_quote, with_finite_price
 from quotemill.sources.tables import PRICE_QUOTES
-from quotemill.streaming.replay import replay
-from quotemill.streaming.sightings import sightings
+from quotemill.streaming.replay import DELIVERY_BYTES, MIN_DELIVERIES, Replay
 from quotemill.streaming.store import StreamStore, each_batch
-from quotemill.workspace import cached
+from quotemill.workspace import materialize, release
 
 _DAY = ["province", "product", "quote_date"]
-_DAILY_MEANS = f"province string, product string, quote_date date, {TOTALS_SCHEMA}, avg_price double"
+_DAY_SCHEMA = "province string, product string, quote_date date"
 
 
 def follow_daily_means(
-    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, max_disorder: str = "3 days"
+    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Keep the table ``daily_means`` current, and put quotes that miss their 72 hours in ``late_quotes``.
 
-    A day's row is published at once and revised as more of its quotes come in. A redelivery carries the
-    ``received_at`` of its original, so ids are remembered only until ``received_at`` has moved on by
-    ``max_disorder``. Anything older is taken for a redelivery: files must not land further out of order.
+    A day's row is published at once and revised as more of its quotes come in. Files may land in any
+    order, and a quote counts once however often and however much later it is delivered again.
     """
     kept = StreamStore(spark, store)
-    means = kept.table("daily_means", _DAILY_MEANS)
-    quotes = PRICE_QUOTES.stream(spark, inbox)
-    on_time = (
-        with_finite_price(quotes.where(is_on_time()), "province", "product")
-        .withColumn("quote_date", F.col("quoted_at").cast("date"))
-        .select("quote_id", *_DAY, "price", F.timestamp_micros(epoch_micros(F.col("received_at"))).alias("arrival"))
-        .withWatermark("arrival", max_disorder)
-    )
-    fresh = sightings(on_time).where("is_new").select(*_DAY, "price")
+    counted = kept.table("counted_quotes", "quote_date date, quote_id bigint")
+    totals = kept.table("daily_totals", f"{_DAY_SCHEMA}, {TOTALS_SCHEMA}")
+    means = kept.table("daily_means", f"{_DAY_SCHEMA}, quote_count bigint, avg_price double")
+
+    def revise(batch: DataFrame, step: Step) -> None:
+        on_these_dates = F.col("quote_date").isin(batch.agg(F.collect_set("quote_date")).first()[0])
+        known = counted.read().where(on_these_dates)
+        fresh = materialize(once_per_quote(batch, *_DAY, "price").join(known, "quote_id", "left_anti"))
+        totals.upsert(price_totals(fresh, _DAY), [*_DAY, "exponent"], TOTALS_RULES, step)
+        touched = totals.read().where(on_these_dates).join(fresh.select(*_DAY).distinct(), _DAY, "left_semi")
+        revised = published_trimmed_means(touched, _DAY).select(*_DAY, "quote_count", "avg_price")
+        means.upsert(revised, _DAY, step=step)
+        # The ids go last: if the job dies before, the repeated batch finds the same quotes fresh.
+        counted.append(fresh.select("quote_date", "quote_id").sortWithinPartitions("quote_date"), step)
+        release(fresh)
+
+    quotes = PRICE_QUOTES.stream(spark, inbox, batch_bytes)
+    on_time = with_finite_price(quotes.where(is_on_time()), "province", "product")
+    dated = on_time.withColumn("quote_date", F.col("quoted_at").cast("date")).select("quote_id", *_DAY, "price")
     kept.run(
         every,
-        daily_means=each_batch(fresh, lambda batch, step: _revise(means, batch, step), means),
+        daily_means=each_batch(dated, revise, totals, means, counted),
         late_quotes=quotes.where(~is_on_time()).writeStream.format("parquet").option("path", kept.path("late_quotes")),
     )
-    return means.read().select(*_DAY, "quote_count", "avg_price")
+    return means.read()
 
 
-def _revise(means: StoredTable, quotes: DataFrame, step: Step) -> None:
-    """Add ``quotes`` to the totals that are stored with each mean, and rewrite the rows that they touch."""
-    with cached(quotes.groupBy(*_DAY).agg(*price_totals(F.col("price")))) as totals:
-        if means.exists():
-            first_day = totals.agg(F.min("quote_date")).first()[0]
-            if first_day is None:
-                return
-            recent = means.read().where(F.col("quote_date") >= first_day)
-            touched = recent.join(totals, _DAY, "left_semi").select(*totals.columns)
-            totals = totals.union(touched).groupBy(*_DAY).agg(*merged_totals())
-        means.upsert(totals.withColumn("avg_price", published_trimmed_mean()), _DAY, step=step)
-
-
-def stream_daily_trimmed_mean(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def stream_daily_trimmed_mean(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> DataFrame:
     """Replay the quotes into daily mean prices that count each punctual quote once."""
-    return replay(PRICE_QUOTES.read(spark, data_dir), "received_at", follow_daily_means, store)
+    # Late quotes are set aside whole, so this job needs every column.
+    columns = ["quote_id", *QUOTE_FIELDS, "quoted_at", "received_at"]
+    replay = Replay(follow_daily_means, PRICE_QUOTES, "received_at", columns)
+    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)

@@ -8,7 +8,7 @@ from quotemill.sources.lines import stream_quote_lines
 from quotemill.sources.parsing import parse_quotes
 from quotemill.sources.selections import LISTING
 from quotemill.sources.tables import QUOTE_LINES
-from quotemill.streaming.replay import replay
+from quotemill.streaming.replay import DELIVERY_BYTES, MIN_DELIVERIES, Replay
 from quotemill.streaming.sightings import sightings
 from quotemill.streaming.store import StreamStore, each_batch
 
@@ -20,17 +20,29 @@ _PROVINCE_COUNTS = "province string, market_count bigint, product_count bigint,
 
 
 def follow_quotes(
-    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, text_files: bool = False
+    spark: SparkSession,
+    inbox: str,
+    *,
+    store: str,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+    text_files: bool = False,
 ) -> DataFrame:
     """Parse the lines that land in an inbox and append each quote once to the table ``quotes``."""
     kept = StreamStore(spark, store)
-    quotes = parse_quotes(stream_quote_lines(spark, inbox, text_files), keep=["line_id"])
+    quotes = parse_quotes(stream_quote_lines(spark, inbox, text_files, batch_bytes), keep=["line_id"])
     kept.run(every, quotes=quotes.writeStream.format("parquet").option("path", kept.path("quotes")))
     return spark.read.schema(quotes.schema).parquet(kept.path("quotes"))
 
 
 def follow_listings(
-    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, text_files: bool = False
+    spark: SparkSession,
+    inbox: str,
+    *,
+    store: str,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+    text_files: bool = False,
 ) -> DataFrame:
     """Add the files that are new in an inbox to the table ``listings``; the checkpoint lists those loaded."""
     kept = StreamStore(spark, store)
@@ -44,13 +56,19 @@ def follow_listings(
         )
         listings.upsert(seen, LISTING, {"quote_count": "sum", "first_landed_at": "min", "last_landed_at": "max"}, step)
 
-    quotes = parse_quotes(stream_quote_lines(spark, inbox, text_files), keep=["landed_at"])
+    quotes = parse_quotes(stream_quote_lines(spark, inbox, text_files, batch_bytes), keep=["landed_at"])
     kept.run(every, listings=each_batch(quotes.select(*LISTING, "landed_at"), add, listings))
     return listings.read()
 
 
 def follow_province_counts(
-    spark: SparkSession, inbox: str, *, store: str, every: str | None = None, text_files: bool = False
+    spark: SparkSession,
+    inbox: str,
+    *,
+    store: str,
+    every: str | None = None,
+    batch_bytes: int | None = None,
+    text_files: bool = False,
 ) -> DataFrame:
     """Keep exact counts of markets, products and quotes in the table ``province_counts``.
 
@@ -68,22 +86,46 @@ def follow_province_counts(
         )
         counts.upsert(changes, ["province"], {"market_count": "sum", "product_count": "sum"}, step)
 
-    quotes = parse_quotes(stream_quote_lines(spark, inbox, text_files)).withColumn("quote", F.lit("any"))
+    quotes = parse_quotes(stream_quote_lines(spark, inbox, text_files, batch_bytes)).withColumn("quote", F.lit("any"))
     names = quotes.unpivot("province", ["market", "product", "quote"], "field", "name")
     kept.run(every, province_counts=each_batch(sightings(names), add, counts))
     return counts.read()
 
 
-def stream_ingest_quotes(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def stream_ingest_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> DataFrame:
     """Replay the archived lines into a typed quote table that gets every quote exactly once."""
-    return replay(QUOTE_LINES.read(spark, data_dir), "landed_at", follow_quotes, store)
+    replay = Replay(follow_quotes, QUOTE_LINES, "landed_at", ["line_id", "line"])
+    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)
 
 
-def incremental_listing_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def incremental_listing_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> DataFrame:
     """Build the table of who sells what in successive loads, each of which reads only the new files."""
-    return replay(QUOTE_LINES.read(spark, data_dir), "landed_at", follow_listings, store)
+    replay = Replay(follow_listings, QUOTE_LINES, "landed_at", ["landed_at", "line"])
+    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)
 
 
-def stream_province_counts(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def stream_province_counts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    delivery_bytes: int = DELIVERY_BYTES,
+) -> DataFrame:
     """Replay the archived lines into running counts of each province's markets, products and quotes."""
-    return replay(QUOTE_LINES.read(spark, data_dir), "landed_at", follow_province_counts, store)
+    replay = Replay(follow_province_counts, QUOTE_LINES, "landed_at", ["line"])
+    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)

@@ -1,48 +1,87 @@
-"""Feeding a stored table to a streaming job, in the order in which its rows arrived."""
+"""Feeding a stored table to a streaming job, in the order in which its rows arrived.
 
+A replay first commits its plan to the store, then stages all deliveries under one final name, and then
+moves them into the inbox one by one. Each step is atomic, so it can stop anywhere and be called again.
+"""
+
+import json
 import math
 import posixpath
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import files
-from quotemill.functions.times import local_time
+from quotemill.sources.tables import InputTable
 from quotemill.workspace import scratch_path
 
-_MIN_DELIVERIES = 3
-_ROWS_PER_DELIVERY = 2_000_000_000
+MIN_DELIVERIES = 3
+DELIVERY_BYTES = 64 << 30
+
 _CUT_ACCURACY_PER_DELIVERY = 20
 
 
-def delivery_number(table: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Number the rows of ``table`` from 0 by consecutive, about equally full spans of the timestamp ``arrival``."""
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    quantiles = F.percentile_approx(arrival, shares, _CUT_ACCURACY_PER_DELIVERY * deliveries)
-    ends = table.agg(quantiles.cast("array<string>")).first()[0] or []
-    return F.array_position(F.array(*(F.col(arrival) <= local_time(end) for end in ends[:-1]), F.lit(True)), True) - 1
-
-
-def replay(table: DataFrame, arrival: str, follow: Callable[..., DataFrame], store: str | None = None) -> DataFrame:
-    """Land ``table`` in ``<store>/inbox`` in several deliveries, run ``follow`` after each, and return its result.
-
-    The rows are passed on unchanged, and every run resumes from the progress that the one before has
-    saved. Afterwards ``follow`` can carry on with live files in the same inbox.
-    """
-    spark = table.sparkSession
-    store = store or scratch_path(spark, "stream")
-    if files.list_names(spark, store):
-        raise FileExistsError(f"a replay would add its rows to those already in {store}")
-    waiting, inbox = posixpath.join(store, "_waiting"), posixpath.join(store, "inbox")
-    deliveries = max(_MIN_DELIVERIES, math.ceil(table.count() / _ROWS_PER_DELIVERY))
-    numbered = table.withColumn("delivery", delivery_number(table, arrival, deliveries))
-    numbered.write.partitionBy("delivery").parquet(waiting)
-
-    files.make_folder(spark, inbox)
-    for number in range(deliveries):
-        delivery = posixpath.join(waiting, f"delivery={number}")
-        if files.exists(spark, delivery):
+def delivery_number(arrival: str, ends: Sequence[str]) -> Column:
+    """Number rows from 0 by how many of the timestamps ``ends`` lie before their ``arrival``."""
+    return F.size(F.filter(F.lit(list(ends)).cast("array<timestamp_ntz>"), lambda end: end < F.col(arrival)))
+
+
+@dataclass(frozen=True)
+class Replay:
+    """How the job ``follow`` is fed: the ``columns`` of the ``table`` that it reads, and the ``arrival`` column."""
+
+    follow: Callable[..., DataFrame]
+    table: InputTable
+    arrival: str
+    columns: Sequence[str]
+
+    def run(
+        self, spark: SparkSession, data_dir: str, store: str | None, deliveries: int, delivery_bytes: int
+    ) -> DataFrame:
+        """Land the table in ``<store>/inbox``, run the job after each delivery, and return its result.
+
+        There are at least ``deliveries``, and more if one would exceed about ``delivery_bytes`` of the table's files.
+        A replay that stopped goes on where it was, and a finished one changes nothing. A store that was filled in
+        any other way is refused. Afterwards the job can carry on with live files in the same inbox.
+        """
+        store = store or scratch_path(spark, "stream")
+        waiting, inbox = posixpath.join(store, "_waiting"), posixpath.join(store, "inbox")
+        rows = self.table.read(spark, data_dir)
+        deliveries = max(deliveries, math.ceil(files.size(spark, self.table.path(data_dir)) / delivery_bytes))
+        ends = self._committed_cuts(rows, store, deliveries)
+        if not files.exists(spark, waiting):
+            draft = f"{waiting}-{uuid.uuid4().hex}"
+            numbered = rows.select(*self.columns, delivery_number(self.arrival, ends).alias("delivery"))
+            numbered.write.partitionBy("delivery").parquet(draft)
+            files.rename(spark, draft, waiting)
+
+        undelivered = sorted(int(name.partition("=")[2]) for name in files.list_names(spark, waiting) if "=" in name)
+        was_started = files.exists(spark, inbox)
+        files.make_folder(spark, inbox)
+        if was_started or not undelivered:
+            result = self.follow(spark, inbox, store=store)
+        for number in undelivered:
+            delivery = posixpath.join(waiting, f"delivery={number}")
             files.rename(spark, delivery, posixpath.join(inbox, f"replayed-{number}"))
-        result = follow(spark, inbox, store=store)
-    return result
+            result = self.follow(spark, inbox, store=store)
+        return result
+
+    def _committed_cuts(self, rows: DataFrame, store: str, deliveries: int) -> list[str]:
+        """The last arrival in each delivery but the final one: those in the store's plan, which is made if need be."""
+        spark, path = rows.sparkSession, posixpath.join(store, "_replay.json")
+        shares = [number / deliveries for number in range(1, deliveries + 1)]
+        count, digest, ends = rows.agg(
+            F.count("*"),
+            F.sum(F.xxhash64(self.arrival, *self.columns).cast("decimal(19,0)")).cast("string"),
+            F.percentile_approx(self.arrival, shares, _CUT_ACCURACY_PER_DELIVERY * deliveries).cast("array<string>"),
+        ).first()
+        source = {"job": self.follow.__name__, "rows": count, "digest": digest}
+        if not files.list_names(spark, store):
+            files.publish_text(spark, path, json.dumps({"source": source, "ends": (ends or [])[:-1]}))
+        plan = json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
+        if plan.get("source") != source:
+            raise FileExistsError(f"a replay would add its rows to those from another source in {store}")
+        return plan["ends"]

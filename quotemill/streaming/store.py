@@ -10,6 +10,8 @@ from quotemill.session import SHUFFLE_PARTITIONS, fixed_partitions, setting
 from quotemill.sinks.stored_table import Step, StoredTable
 
 _POLL_SECONDS = 1
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamStore:
@@ -31,7 +33,8 @@ class StreamStore:
         """Run the writers, each resuming from the checkpoint of its name.
 
         Without ``every`` they stop when they have caught up with the inbox. With an interval such as
-        ``"1 minute"`` they run until one of them is stopped or fails.
+        ``"1 minute"`` they run until one of them is stopped or fails. Spark keeps their state in RocksDB,
+        unless the session names another state store.
         """
         queries = []
         try:
@@ -48,7 +51,10 @@ class StreamStore:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = posixpath.join(self._folder, "_checkpoints", name)
         # A stream keeps one state store per shuffle partition, and writes files for each in every batch.
-        with setting(self._spark, SHUFFLE_PARTITIONS, str(fixed_partitions(self._spark))):
+        with (
+            setting(self._spark, SHUFFLE_PARTITIONS, str(fixed_partitions(self._spark))),
+            setting(self._spark, _STATE_STORE, self._spark.conf.get(_STATE_STORE, _OFF_HEAP_STATE_STORE)),
+        ):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 

@@ -32,7 +32,7 @@ def test_options_take_the_type_of_their_parameter():
 
 
 def test_a_census_job_prints_and_appends(spark, quote_file, database, capsys):
-    saving = "--jdbc-url", database.url, "--jdbc-option", "batchsize=2", "--table", "ginger"
+    saving = "--jdbc-url", database.url, "--jdbc-option", "batchsize=2", "--table", "ginger", "--print-all"
     cli.run(spark, parse("count_markets_selling", quote_file, "--product", "生姜", "--provinces", "山东", *saving))
     assert capsys.readouterr().out == "山东\t2\n"
     assert_rows(database.read(spark, "ginger"), [("山东", 2)])
@@ -44,6 +44,6 @@ def test_any_result_can_be_saved(spark, awkward_dir, tmp_path):
 
 
 def test_the_package_runs_as_a_program(quote_file):
-    command = [sys.executable, "-m", "quotemill", "product_listing_share", quote_file]
+    command = [sys.executable, "-m", "quotemill", "product_listing_share", quote_file, "--print-all"]
     done = subprocess.run(command, cwd=Path(quotemill.__file__).parent.parent, capture_output=True, timeout=300)
     assert (done.returncode, done.stdout.decode()) == (0, "7\t1\t0.14285715\n")

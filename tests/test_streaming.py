@@ -3,18 +3,20 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from quotemill import files
+from quotemill.catalog import JOBS
 from quotemill.definitions import sql_definition
 from quotemill.session import SHUFFLE_PARTITIONS, setting
 from quotemill.sinks.stored_table import StoredTable
 from quotemill.sources.tables import PRICE_QUOTES, QUOTE_LINES
 from quotemill.streaming import alerts, boards, daily_means, line_feeds
-from quotemill.streaming.replay import delivery_number
 from tests.awkward_feed import awkward_tables
 from tests.support import assert_rows, day, land, query, quote
 
@@ -25,7 +27,7 @@ STREAMS = {
     "stream_province_counts": (line_feeds.follow_province_counts, QUOTE_LINES, ["line_id"]),
     "stream_top_markets": (boards.follow_top_markets, PRICE_QUOTES, ["quote_id"]),
     "stream_latest_prices": (boards.follow_latest_prices, PRICE_QUOTES, ["quote_id"]),
-    "stream_daily_trimmed_mean": (daily_means.follow_daily_means, PRICE_QUOTES, ["received_at"]),
+    "stream_daily_trimmed_mean": (daily_means.follow_daily_means, PRICE_QUOTES, ["quote_id"]),
     "stream_price_jumps": (alerts.follow_price_jumps, PRICE_QUOTES, ["received_at", "quote_id"]),
 }
 
@@ -95,10 +97,18 @@ def test_a_file_that_lands_with_an_old_date_is_still_loaded(spark, tmp_path, inb
 def test_one_process_keeps_no_more_state_stores_than_it_has_cores(spark, tmp_path, inbox, store):
     land(inbox, [quote(1)])
     with setting(spark, SHUFFLE_PARTITIONS, "200"):
-        boards.follow_latest_prices(spark, inbox, store=store)
+        boards.follow_top_markets(spark, inbox, store=store)
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "200"
-    state_stores = list(tmp_path.glob("store/_checkpoints/latest_prices/state/0/[0-9]*"))
+    state_stores = list(tmp_path.glob("store/_checkpoints/board/state/0/[0-9]*"))
     assert len(state_stores) == spark.sparkContext.defaultParallelism
+    assert "RocksDB" in (tmp_path / "store/_checkpoints/board/offsets/0").read_text()
+
+
+def test_a_backlog_is_taken_in_batches_of_the_size_asked_for(spark, inbox, store):
+    for number in range(3):
+        land(inbox, [quote(number)])
+    assert boards.follow_latest_prices(spark, inbox, store=store, batch_bytes=1).first().quote_id == 2
+    assert StoredTable(spark, f"{store}/latest_prices").version == 3
 
 
 def test_an_overtaken_market_leaves_the_board(spark, inbox, store):
@@ -116,9 +126,10 @@ def test_late_quotes_go_to_the_side_table_and_redeliveries_count_once(spark, inb
     daily_means.follow_daily_means(spark, inbox, store=store)
     land(inbox, [quote(6, quoted_at=day(30))])
     daily_means.follow_daily_means(spark, inbox, store=store)
-    land(inbox, [punctual])
+    # A month out of order: one redelivery, and one punctual quote that is new.
+    land(inbox, [punctual, quote(7, price=9.0)])
     means = daily_means.follow_daily_means(spark, inbox, store=store)
-    assert_rows(means, [("p", "pear", day(0).date(), 2, 2.5), ("p", "pear", day(30).date(), 1, 1.0)])
+    assert_rows(means, [("p", "pear", day(0).date(), 3, 3.0), ("p", "pear", day(30).date(), 1, 1.0)])
     assert_rows(spark.read.parquet(f"{store}/late_quotes").select("quote_id"), [(2,), (3,), (5,)])
 
 
@@ -142,13 +153,42 @@ def test_a_job_with_an_interval_picks_up_files_until_it_is_stopped(spark, inbox,
         assert running.result().first().price == 3.0
 
 
-def test_a_replay_cuts_the_table_in_order_of_arrival(spark, sample_dir):
-    table = PRICE_QUOTES.read(spark, sample_dir)
-    deliveries = table.groupBy(delivery_number(table, "received_at", 3).alias("number"))
-    spans = deliveries.agg(F.min("received_at").alias("start"), F.max("received_at").alias("end"))
-    first, second, third = spans.orderBy("number").collect()
-    assert (first.number, second.number, third.number) == (0, 1, 2)
-    assert first.end < second.start and second.end < third.start
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_replay_goes_on_wherever_it_was_stopped(spark, awkward_dir, store, monkeypatch, name):
+    rename = files.rename
+    # While staging, between two deliveries, and at a commit inside the second batch.
+    stops = ["/_waiting", "/replayed-1", "000002.json"][: 2 if name == "stream_ingest_quotes" else None]
+    for stop in stops:
+
+        def die_or_rename(session, path, new_path, stop=stop):
+            if new_path.endswith(stop):
+                raise OSError("power cut")
+            rename(session, path, new_path)
+
+        with monkeypatch.context() as patch, pytest.raises((OSError, StreamingQueryException), match="power cut"):
+            patch.setattr(files, "rename", die_or_rename)
+            JOBS[name](spark, awkward_dir, store=store)
+
+    expected = query(awkward_dir, sql_definition(name)).fetchall()
+    assert_rows(JOBS[name](spark, awkward_dir, store=store), expected)
+    written = set(Path(store).rglob("*.parquet"))
+    assert_rows(JOBS[name](spark, awkward_dir, store=store), expected)
+    assert set(Path(store).rglob("*.parquet")) == written
+
+
+def test_twenty_deliveries_give_the_same_alerts_and_carry_only_what_is_needed(spark, awkward_dir, store):
+    found = alerts.stream_price_jumps(spark, awkward_dir, store=store, deliveries=20)
+    assert_rows(found, query(awkward_dir, sql_definition("stream_price_jumps")).fetchall())
+    folders = sorted(Path(store, "inbox").iterdir(), key=lambda folder: int(folder.name.partition("-")[2]))
+    deliveries = [pd.read_parquet(folder) for folder in folders]
+    assert len(deliveries) > 10 and "extra" not in deliveries[0]
+    assert all(one.received_at.max() < next_one.received_at.min() for one, next_one in pairwise(deliveries))
+
+
+def test_a_replay_refuses_a_store_made_from_another_table(spark, empty_dir, awkward_dir, store):
+    boards.stream_latest_prices(spark, empty_dir, store=store)
+    with pytest.raises(FileExistsError):
+        boards.stream_latest_prices(spark, awkward_dir, store=store)
 
 
 def test_a_replay_refuses_a_store_that_is_in_use(spark, empty_dir, inbox, store):
