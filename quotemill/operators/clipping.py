@@ -1,114 +1,106 @@
 """Iterated sigma clipping: drop the values far from their group's mean until none is left to drop.
 
-The values that remain always form an interval, so the state of a group is just that interval with
-the count and mean of what lay in the one before. A group with few distinct values runs all its
-passes inside one row. Larger groups take one distributed aggregation per pass.
-"""
+The values that remain always form an interval. A round cuts each group's interval into a few thousand
+*parts* and aggregates the moments of each, so that a group of any size fits in one row. Passes then run
+inside that row for as long as the limits fall between parts. A limit that falls inside a part ends the
+round, and the next one starts from the narrower interval.
 
-import math
+Moments are kept relative to a power of two near the values, so that no square overflows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import Lookup, salted_join
+from quotemill.operators.joins import Lookup
 from quotemill.operators.medians import histogram
-from quotemill.workspace import materialize, materialize_and_measure
+from quotemill.workspace import materialize, release
 
 # Keeps floating-point error from removing a value that lies exactly on the limit.
 _LIMIT_SLACK = 1 + 1e-11
+_LARGEST_EXPONENT = 1023
 
 
-def sigma_clip(
-    rows: DataFrame, group: str, value: str, sigmas: float, max_values_per_row: int = 20_000
-) -> DataFrame:
-    """Per group, the ``kept_count``, ``removed_count`` and ``mean`` after clipping to a fixed point.
+def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: float, parts: int = 4096) -> DataFrame:
+    """Per group of positive finite values, the ``kept_count``, ``removed_count`` and ``mean`` at the fixed point.
 
     A pass removes what lies strictly more than ``sigmas`` sample standard deviations from the mean.
-    ``max_values_per_row`` chooses between the two ways of computing and has no effect on the result.
+    More ``parts`` make fewer rounds, and have no effect on the result.
     """
     if sigmas < 1:
         raise ValueError("a limit below one standard deviation could remove every value")
     points = materialize(histogram(rows, [group], value).withColumnRenamed(value, "value"))
-    sizes = points.groupBy(group).agg(F.count("*").alias("values"), F.sum("weight").alias("total"))
-    large = Lookup.of(sizes.where(F.col("values") > max_values_per_row).drop("values"), [group])
-    clipped = _clip_in_rows(large.join(points, "left_anti"), group, sigmas)
-    if not large.is_empty():
-        large_points = materialize(large.join(points, "left_semi"))
-        clipped = clipped.unionByName(_clip_in_passes(large_points, large.table, group, sigmas))
-    return clipped.select(
-        group,
-        F.col("state.count").cast("bigint").alias("kept_count"),
-        (F.col("total") - F.col("state.count").cast("bigint")).alias("removed_count"),
-        "state.mean",
+    whole_range = _state(F.min("value"), F.max("value"), F.lit(0.0), F.lit(0.0), F.lit(False), F.lit(False))
+    states = materialize(points.groupBy(group).agg(F.sum("weight").alias("total"), whole_range.alias("state")))
+    while not (unsettled := Lookup.of(states.where(~F.col("state.settled")), [group])).is_empty():
+        advanced = _after_round(unsettled.join(points), group, sigmas, parts)
+        states, superseded = materialize(states.where("state.settled").unionByName(advanced)), states
+        release(superseded, unsettled.table)
+    release(points)
+    kept = F.col("state.count").cast("bigint")
+    return states.select(group, kept.alias("kept_count"), (F.col("total") - kept).alias("removed_count"), "state.mean")
+
+
+def _after_round(points: DataFrame, group: str, sigmas: float, parts: int) -> DataFrame:
+    value, low, high, count = F.col("value"), F.col("low"), F.col("high"), F.sum("weight")
+    part = F.floor(F.try_divide(parts * (F.log(value) - F.log(low)), F.log(high) - F.log(low)))
+    scale = F.pow(2.0, F.least(F.floor(F.log2(value)), F.lit(_LARGEST_EXPONENT)))
+    scaled = value / F.col("scale")
+    key = [group, "total", "low", "high"]
+    # Values of equal weight need no weighting, and n values have fewer than sqrt(2n) different weights.
+    moments = _moments(F.min(value), F.max(value), F.col("scale"), count, F.avg(scaled), F.var_pop(scaled) * count)
+    first = _state(low, high, F.lit(0.0), F.lit(0.0), F.lit(False), F.lit(False))
+    return (
+        points.select("*", "state.low", "state.high")
+        .where(value.between(low, high))
+        .withColumns({"part": part, "scale": scale})
+        .groupBy(*key, "part", "scale", "weight")
+        .agg(moments.alias("moments"))
+        .groupBy(*key, "part")
+        .agg(_pooled(F.sort_array(F.collect_list("moments"))).alias("moments"))
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list("moments")).alias("parts"))
+        # A pass that does not end the round removes a part, so one pass per part is enough.
+        .select(group, "total", F.aggregate("parts", first, lambda state, _: _after_pass(state, sigmas)).alias("state"))
     )
 
 
-def _clip_in_rows(points: DataFrame, group: str, sigmas: float) -> DataFrame:
-    def next_state(state: Column, _: Column) -> Column:
-        inside = F.filter("parts", lambda part: part["mean"].between(state["low"], state["high"]))
-        return F.when(state["settled"], state).otherwise(_after_pass(state, inside, sigmas))
-
-    part = _moments(F.col("weight"), F.col("value"), F.lit(0.0))
-    gathered = points.groupBy(group).agg(F.collect_list(part).alias("parts"), F.sum("weight").alias("total"))
-    # A pass that does not settle the group removes a value, so one pass per value is enough.
-    return gathered.select(group, "total", F.aggregate("parts", _first_state(), next_state).alias("state"))
-
-
-def _clip_in_passes(points: DataFrame, totals: DataFrame, group: str, sigmas: float) -> DataFrame:
-    states, unsettled = totals.withColumn("state", _first_state()), True
-    while unsettled:
-        settled = F.col("state.settled")
-        count = F.sum("weight")
-        # Values of equal weight need no weighting, and there are few different weights.
-        advanced = (
-            salted_join(points, states.where(~settled), [group])
-            .where(F.col("value").between(F.col("state.low"), F.col("state.high")))
-            .groupBy(group, "total", "state", "weight")
-            .agg(_moments(count, F.avg("value"), F.var_pop("value") * count).alias("part"))
-            .groupBy(group, "total", "state")
-            .agg(F.collect_list("part").alias("parts"))
-            .select(group, "total", _after_pass(F.col("state"), F.col("parts"), sigmas).alias("state"))
-        )
-        states, measured = materialize_and_measure(
-            states.where(settled).unionByName(advanced), unsettled=F.count_if(~settled)
-        )
-        unsettled = measured["unsettled"] > 0
-    return states
-
-
-def _moments(count: Column, mean: Column, squares: Column) -> Column:
-    return F.struct(count.cast("double").alias("count"), mean.alias("mean"), squares.alias("squares"))
-
-
-def _pooled(left: Column, right: Column) -> Column:
-    """The moments of two samples together, in a form that stays accurate beside a wild value."""
-    share = right["count"] / (left["count"] + right["count"])
-    shift = right["mean"] - left["mean"]
-    squares = left["squares"] + right["squares"] + left["count"] * share * shift * shift
-    return _moments(left["count"] + right["count"], left["mean"] + shift * share, squares)
-
-
-def _state(low: Column, high: Column, count: Column, mean: Column, settled: Column) -> Column:
-    return F.struct(
-        low.alias("low"), high.alias("high"), count.alias("count"), mean.alias("mean"), settled.alias("settled")
-    )
+def _after_pass(state: Column, sigmas: float) -> Column:
+    def narrowed(whole: Column) -> Column:
+        count, scale = whole["count"], whole["scale"]
+        reach = sigmas * _LIMIT_SLACK * F.sqrt(whole["squares"] / F.greatest(count - 1, F.lit(1.0)))
+        mean = F.greatest(whole["lowest"] / scale, F.least(whole["highest"] / scale, whole["mean"]))
+        low = F.greatest(whole["lowest"], (mean - reach) * scale)
+        high = F.least(whole["highest"], (mean + reach) * scale)
+        settled = (low == whole["lowest"]) & (high == whole["highest"])
+        cuts_a_part = (whole["lowest"] < state["low"]) | (whole["highest"] > state["high"])
+        after = _state(low, high, count, mean * scale, settled, settled)
+        return F.when(cuts_a_part, state.withField("round_over", F.lit(True))).otherwise(after)
 
+    touched = F.filter("parts", lambda part: (part["highest"] >= state["low"]) & (part["lowest"] <= state["high"]))
+    return F.when(state["round_over"], state).otherwise(F.transform(F.array(_pooled(touched)), narrowed)[0])
 
-def _first_state() -> Column:
-    return _state(F.lit(-math.inf), F.lit(math.inf), F.lit(0.0), F.lit(0.0), F.lit(False))
 
+def _state(low: Column, high: Column, count: Column, mean: Column, settled: Column, round_over: Column) -> Column:
+    fields = {"low": low, "high": high, "count": count, "mean": mean, "settled": settled, "round_over": round_over}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-def _after_pass(state: Column, parts: Column, sigmas: float) -> Column:
-    """The state that follows ``state``, given the moments of the values inside its interval."""
 
-    def narrowed(whole: Column) -> Column:
-        reach = sigmas * _LIMIT_SLACK * F.sqrt(whole["squares"] / F.greatest(whole["count"] - 1, F.lit(1.0)))
-        return _state(
-            F.greatest(state["low"], whole["mean"] - reach),
-            F.least(state["high"], whole["mean"] + reach),
-            whole["count"],
-            whole["mean"],
-            whole["count"] == state["count"],
-        )
-
-    return F.aggregate(parts, _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), _pooled, narrowed)
+def _moments(lowest: Column, highest: Column, scale: Column, count: Column, mean: Column, squares: Column) -> Column:
+    """``mean`` is in units of ``scale``, and the sum of squared deviations in the square of those."""
+    fields = {"lowest": lowest, "highest": highest, "scale": scale, "count": count, "mean": mean, "squares": squares}
+    return F.struct(*(field.cast("double").alias(name) for name, field in fields.items()))
+
+
+def _pooled(parts: Column) -> Column:
+    """The moments of an array of samples together, in a form that stays accurate beside a wild value."""
+
+    def add(left: Column, right: Column) -> Column:
+        scale, count = F.greatest(left["scale"], right["scale"]), left["count"] + right["count"]
+        to_left, to_right, share = left["scale"] / scale, right["scale"] / scale, right["count"] / count
+        shift = right["mean"] * to_right - left["mean"] * to_left
+        within = left["squares"] * to_left * to_left + right["squares"] * to_right * to_right
+        lowest, highest = F.least(left["lowest"], right["lowest"]), F.greatest(left["highest"], right["highest"])
+        mean, between = left["mean"] * to_left + shift * share, left["count"] * share * shift * shift
+        return _moments(lowest, highest, scale, count, mean, within + between)
+
+    return F.aggregate(parts, _moments(F.lit(None), F.lit(None), *[F.lit(0)] * 4), add)
