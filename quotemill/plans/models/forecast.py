@@ -25,8 +25,10 @@ _RIDGE = 1.0
 _LEVEL_DECAY = 0.7
 # A week's median earns half the full weight at this many quotes.
 _HALF_WEIGHT_QUOTES = 2
-# A week that is this many times off the product's typical week is taken for a unit error.
-_MAX_WEEK_FACTOR = 3
+# A week is compared with the median of itself and so many on either side.
+_NEIGHBOURS = 2
+# A price that moves by this factor at once is as likely to have jumped as to have drifted.
+_JUMP_FACTOR = 2
 
 
 def forecast_prices(quotes: DataFrame, origin: date, weeks: int = 4) -> DataFrame:
@@ -57,20 +59,33 @@ def _wave(day: Column) -> tuple[Column, Column]:
 
 
 def _weighted_history(weekly: DataFrame) -> DataFrame:
-    """The plausible weeks of the products that have enough history, with their two kinds of weight."""
+    """Every week of the products that have enough history, with two kinds of weight.
+
+    A week that jumps away from its neighbours, as a unit error does, weighs little. Where the neighbours jump
+    too, the price has shifted for good: earlier weeks are moved to the new level, lest the wave take it for a season.
+    """
     product = Window.partitionBy("product")
+    newest_first = product.orderBy(F.desc("week_start"))
     sine, cosine = _wave(F.col("week_start"))
-    typical = F.percentile_approx("log_price", 0.5).over(product)
-    weight = F.col("count") / (F.col("count") + _HALF_WEIGHT_QUOTES)
-    fading = F.pow(_LEVEL_DECAY, F.row_number().over(product.orderBy(F.desc("week_start"))))
+    usual = F.percentile_approx("log_price", 0.5).over(newest_first.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS))
+    step = F.coalesce(F.lag("usual").over(newest_first) - F.col("usual"), F.lit(0.0))
+    later_shifts = F.sum(F.col("step") * (1 - _drift_share(F.col("step")))).over(newest_first)
+    weight = F.col("count") / (F.col("count") + _HALF_WEIGHT_QUOTES) * _drift_share(F.col("log_price") - F.col("usual"))
+    fading = F.pow(_LEVEL_DECAY, F.row_number().over(newest_first))
     return (
         weekly.withColumn("log_price", F.log("median"))
-        .withColumns({"weeks": F.count("*").over(product), "deviation": F.abs(F.col("log_price") - typical)})
-        .where((F.col("weeks") >= _MIN_HISTORY_WEEKS) & (F.col("deviation") < math.log(_MAX_WEEK_FACTOR)))
-        .withColumns({"sine": sine, "cosine": cosine, "weight": weight, "recent_weight": weight * fading})
+        .withColumns({"weeks": F.count("*").over(product), "usual": usual})
+        .where(F.col("weeks") >= _MIN_HISTORY_WEEKS)
+        .withColumns({"step": step, "sine": sine, "cosine": cosine, "weight": weight, "recent_weight": weight * fading})
+        .withColumn("log_price", F.col("log_price") + later_shifts)
     )
 
 
+def _drift_share(log_change: Column) -> Column:
+    """Nearly 1 for a change well below the jump factor, and nearly but never quite 0 for one well above it."""
+    return 1 / (1 + F.pow(log_change / math.log(_JUMP_FACTOR), 6))
+
+
 def _fit(history: DataFrame) -> DataFrame:
     """Each product's ``sine_size``, ``cosine_size`` and ``level``."""
 

@@ -2,7 +2,7 @@
 
 Markets are put into cohorts by min-hashing their ranges, many times over, as in Das et al., "Google
 News Personalization" (WWW 2007). The more alike two markets are, the more cohorts they share. Each
-cohort votes for the products that are common in it, so markets are never compared in pairs.
+cohort votes for every product by how common that is in it, so markets are never compared in pairs.
 """
 
 from datetime import date
@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import local_time
-from quotemill.operators.joins import Lookup, salted_join, spread
+from quotemill.operators.joins import Lookup, split_join, spread
 from quotemill.operators.ranking import numbered, top_per_group
 from quotemill.sources.selections import LISTING, MARKET, listings
 from quotemill.sources.tables import PRICE_QUOTES
 from quotemill.workspace import materialize
 
-_COHORTS_PER_MARKET = 12
+_COHORTS_PER_MARKET = 24
 _HASHES_PER_COHORT = 2
-# A cohort votes for what this share of its members sell, so for at most four times their mean range.
-_MIN_COHORT_SHARE = 0.25
 # Imagined members that sell nothing, which weaken the vote of a small cohort.
 _COHORT_SHRINKAGE = 2
 
@@ -57,19 +55,19 @@ def _cohort_votes(markets: DataFrame, offered: DataFrame) -> DataFrame:
         .select("product", F.inline("cohorts"))
         .groupBy("cohort", "members", "product")
         .count()
-        .where((F.col("count") >= _MIN_COHORT_SHARE * F.col("members")) & (F.col("count") < F.col("members")))
-        .groupBy("cohort")
-        .agg(F.collect_list(F.struct("product", vote.alias("vote"))).alias("ballot"))
+        # What all members sell is new to none of them.
+        .where(F.col("count") < F.col("members"))
+        .select("cohort", "product", vote.alias("vote"))
     )
-    members = spread(memberships.table, *MARKET).select(*MARKET, F.explode("cohorts.cohort").alias("cohort"))
-    return Lookup.of(ballots, ["cohort"]).join(members).select(*MARKET, F.inline("ballot"))
+    members = memberships.table.select(*MARKET, F.explode("cohorts.cohort").alias("cohort"))
+    return Lookup.of(ballots, ["cohort"]).multiply(members, *MARKET)
 
 
 def _shared_cohorts(markets: DataFrame) -> Lookup:
     """Each market's ``cohorts`` that have other members too, with their numbers of members."""
     members = markets.select(*MARKET, F.explode("cohorts").alias("cohort"))
     sizes = members.groupBy("cohort").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    shared = salted_join(members, sizes, ["cohort"], salts=4).groupBy(*MARKET)
+    shared = split_join(members, sizes, ["cohort"]).groupBy(*MARKET)
     return Lookup.of(shared.agg(F.collect_list(F.struct("cohort", "members")).alias("cohorts")), MARKET)
 
 
