@@ -6,7 +6,7 @@ be quadratic in the very case of interest, a large group of copies, so links are
 
 1. Each member is compared with the smallest member of each claim only. That is linear, and it
    already connects members that copy one source.
-2. What is left to compare are members that share a claim but are not yet in one group.
+2. What is left to compare are members that share two of their rarer claims but are not yet in one group.
 
 The groups are exactly those that comparing all pairs would give.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import Lookup, salted_join
+from quotemill.operators.joins import Lookup, salted_join, split_join
 from quotemill.operators.ranking import top_per_group
 from quotemill.workspace import materialize
 
@@ -58,7 +58,7 @@ def _links(matches: DataFrame, min_topics: int) -> DataFrame:
 def _groups(links: DataFrame) -> DataFrame:
     labelled = connected_components(links).toDF("member", "group")
     sizes = labelled.groupBy("group").agg(F.count("*").alias("group_size"))
-    return salted_join(labelled, sizes, ["group"]).select("member", "group", "group_size")
+    return split_join(labelled, sizes, ["group"]).select("member", "group", "group_size")
 
 
 def _matches_across_groups(shared: DataFrame, groups: DataFrame, min_topics: int) -> DataFrame:
@@ -66,22 +66,19 @@ def _matches_across_groups(shared: DataFrame, groups: DataFrame, min_topics: int
     # Members only look for partners in larger groups, so a large group is never paired with itself.
     standing = F.struct(F.coalesce("group_size", F.lit(1)), F.coalesce("group", "member"))
     ranked = materialize(
-        salted_join(shared, groups, ["member"], "left").select(*_CLAIM, "member", standing.alias("standing"))
+        split_join(shared, groups, ["member"], "left").select(*_CLAIM, "member", standing.alias("standing"))
     )
     crowds = ranked.groupBy(*_CLAIM).agg(F.max("standing").alias("top_standing"), F.count("*").alias("crowd"))
-    open_claims = materialize(salted_join(ranked, crowds, _CLAIM).where(F.col("standing") < F.col("top_standing")))
+    open_claims = materialize(split_join(ranked, crowds, _CLAIM).where(F.col("standing") < F.col("top_standing")))
 
-    # A link needs min_topics topics, so it still shows if a member leaves out its most crowded others.
+    # A link needs min_topics topics, so two of them still show if a member leaves out its most crowded others.
+    required = min(2, min_topics)
     costs = open_claims.groupBy("member", "topic").agg(F.sum("crowd").alias("cost"))
-    most_crowded = top_per_group(costs, ["member"], [F.desc("cost"), "topic"], min_topics - 1)
-    probes = salted_join(open_claims, most_crowded.select("member", "topic"), ["member", "topic"], "left_anti")
+    most_crowded = top_per_group(costs, ["member"], [F.desc("cost"), "topic"], min_topics - required)
+    probes = split_join(open_claims, most_crowded.select("member", "topic"), ["member", "topic"], "left_anti")
 
     partners = ranked.select(*_CLAIM, F.col("member").alias("partner"), F.col("standing").alias("partner_standing"))
-    candidates = (
-        salted_join(partners, probes, _CLAIM)
-        .where(F.col("standing") < F.col("partner_standing"))
-        .select("member", "partner")
-        .distinct()
-    )
-    to_check = salted_join(open_claims.select(*_CLAIM, "member"), candidates, ["member"])
+    matches = salted_join(partners, probes, _CLAIM).where(F.col("standing") < F.col("partner_standing"))
+    candidates = Lookup.of(_links(matches, required), ["member"])
+    to_check = candidates.multiply(open_claims.select(*_CLAIM, "member"), *_CLAIM, "member")
     return to_check.join(partners, [*_CLAIM, "partner"], "left_semi")

@@ -1,8 +1,10 @@
 """An exact self-join of sets on their Jaccard similarity.
 
-It uses the prefix, length and position filters of Xiao et al., "Efficient Similarity Joins for Near
+It uses the prefix and length filters of Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (WWW 2008). With every set sorted rarest item first, two similar sets must share
-one of their first few items, so the items that nearly everyone has pair up nobody. Most pairs
+some of their first few items, so the items that nearly everyone has pair up nobody. Sets meet only
+if they are of a like size and share *two* such items, which is the k-wise filter of Wang et al., "Local
+Similarity Search for Unstructured Text" (SIGMOD 2016), and seldom happens by chance. Most pairs
 that still meet are dismissed on the spot by the bitmap filter of Sandes et al. (Information Systems, 2020).
 
 A set is held as one array of its distinct items, which suits sets of up to a few million.
@@ -13,10 +15,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import Lookup, salted_join, spread
+from quotemill.operators.joins import Lookup, split_join
 from quotemill.workspace import materialize
 
-_SALTS = 4
+_ITEMS_PER_CLASS = 4
 
 
 def similar_sets(memberships: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
@@ -72,18 +74,51 @@ def _bitmap(items: Column) -> Column:
     return F.aggregate(items, zero, lambda bits, item: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(item))))
 
 
-def _leading_items(sets: DataFrame, overlap: Fraction, side: str) -> DataFrame:
-    """The items that could be the first to be shared if ``overlap`` of the set is to be shared."""
-    described = sets.withColumns({"size": F.size("items"), "bitmap": _bitmap(F.col("items"))})
-    items = described.select("set_id", "size", "bitmap", F.posexplode("items").alias("skipped", "item"))
-    remaining = F.col("size") - F.col("skipped")
-    return items.where(_at_least(remaining, overlap, F.col("size"))).select(
-        "item",
-        F.col("set_id").alias(f"set_{side}"),
-        F.col("size").alias(f"size_{side}"),
-        F.col("bitmap").alias(f"bitmap_{side}"),
-        remaining.alias(f"remaining_{side}"),
+def _signatures(
+    sets: DataFrame, threshold: Fraction, overlap: Fraction, smallest_partner: Fraction, side: str
+) -> DataFrame:
+    """The pairs of leading items of which one must be shared, if ``overlap`` of the set is to be shared.
+
+    Pairing all leading items would be quadratic in the size of a set. So items are hashed into c classes and paired
+    within those, and the lead is made so long that c + 1 of its items are shared: two in some class. Both sets must
+    use the same c, so it follows from the ``band`` of the smaller one's size, the power of two below it.
+    """
+    size, band, classes = F.size("items"), F.col("band"), F.col("classes")
+    smallest = F.greatest(F.floor(size * float(smallest_partner)), F.lit(1))
+    least_size = F.pow(2, band)
+    wanted_classes = F.greatest(F.floor(least_size * float(1 - threshold) / _ITEMS_PER_CLASS), F.lit(1))
+    least_shared = F.ceil(least_size * threshold.numerator / threshold.denominator)
+    banded = (
+        sets.withColumns({"size": size, "bitmap": _bitmap(F.col("items"))})
+        .withColumn("band", F.explode(F.sequence(F.length(F.bin(smallest)) - 1, F.length(F.bin(size)) - 1)))
+        .withColumn("classes", F.least(wanted_classes, least_shared - 1))
+    )
+    described = ["set_id", "size", "bitmap", "band", "classes"]
+    leading = banded.select(*described, F.posexplode("items").alias("skipped", "item"))
+    in_classes = (
+        leading.where(_at_least(F.col("size") - F.col("skipped") + classes, overlap, F.col("size")))
+        .groupBy(*described, F.pmod(F.xxhash64("item"), F.greatest(classes, F.lit(1))))
+        .agg(F.collect_list(F.xxhash64("item")).alias("mates"))
     )
+    # Sets so small that one shared item is enough have no classes, and pair each item with itself.
+    first, second = F.col("first"), F.col("second")
+    return (
+        in_classes.withColumn("first", F.explode("mates"))
+        .withColumn("second", F.explode("mates"))
+        .where(F.when(classes > 0, first < second).otherwise(first == second))
+        .select(
+            F.xxhash64(band, first, second).alias("signature"),
+            F.col("set_id").alias(f"set_{side}"),
+            F.col("size").alias(f"size_{side}"),
+            F.col("bitmap").alias(f"bitmap_{side}"),
+        )
+    )
+
+
+def meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each signature that a ``set_a`` shares with a ``set_b``. Their number is the join's cost."""
+    smaller = _signatures(sets, threshold, 2 * threshold / (1 + threshold), Fraction(1), "a")
+    return Lookup.of(smaller, ["signature"]).multiply(_signatures(sets, threshold, threshold, threshold, "b"), "set_b")
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -92,15 +127,13 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Two sets reach the threshold exactly if they share ``share_of_both`` of their two sizes added up.
     """
     share_of_both = threshold / (1 + threshold)
-    smaller = Lookup.of(_leading_items(sets, 2 * share_of_both, "a"), ["item"])
-    larger = _leading_items(spread(sets, "set_id"), threshold, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     least_difference = F.bit_count(F.col("bitmap_a").bitwiseXOR(F.col("bitmap_b")))
     return (
-        smaller.join(larger)
+        meetings(sets, threshold)
         .where(_at_least(size_a + size_b - least_difference, 2 * share_of_both, size_a + size_b))
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
-        .where(_at_least(F.least("remaining_a", "remaining_b"), share_of_both, size_a + size_b))
+        .where(_at_least(size_a, threshold, size_b))
         .select("set_a", "set_b")
         .distinct()
     )
@@ -121,5 +154,5 @@ def _with_both_sides(pairs: DataFrame, by_set: DataFrame, column: str) -> DataFr
     """Join ``column`` of ``by_set`` to either set of each pair, with the suffixes ``_a`` and ``_b``."""
     for side in ("a", "b"):
         renamed = by_set.select(F.col("set_id").alias(f"set_{side}"), F.col(column).alias(f"{column}_{side}"))
-        pairs = salted_join(pairs, renamed, [f"set_{side}"], salts=_SALTS)
+        pairs = split_join(pairs, renamed, [f"set_{side}"])
     return pairs

@@ -1,6 +1,6 @@
 """Markets that resemble or copy each other, and products that go together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.coincidence_groups import coincidence_groups
@@ -9,6 +9,8 @@ from quotemill.operators.set_similarity import similar_sets
 from quotemill.sources.selections import MARKET, listings, price_observations
 from quotemill.sources.tables import PRICE_QUOTES
 
+MIRRORED_PRODUCTS = 5
+
 
 def find_similar_markets(quotes: DataFrame, min_similarity: float = 0.8, min_products: int = 10) -> DataFrame:
     """Every pair of markets whose product ranges reach the Jaccard similarity ``min_similarity``."""
@@ -17,17 +19,19 @@ def find_similar_markets(quotes: DataFrame, min_similarity: float = 0.8, min_pro
     return similar_sets(ranges, min_similarity, min_products).select(*names, "shared_count", "similarity")
 
 
-def find_mirror_groups(quotes: DataFrame, min_products: int = 5) -> DataFrame:
+def price_claims(quotes: DataFrame, market: Column) -> DataFrame:
+    """The price observations as claims of a ``market``: that a product had a price at a moment."""
+    claim = F.struct("price", "quoted_at").alias("claim")
+    return price_observations(quotes).select(market.alias("member"), F.col("product").alias("topic"), claim)
+
+
+def find_mirror_groups(quotes: DataFrame, min_products: int = MIRRORED_PRODUCTS) -> DataFrame:
     """Each market that mirrors another, with the smallest member and the size of its group.
 
     Two markets mirror each other if, for ``min_products`` different products, they have given the same
     price for the same moment. Groups follow such links through any number of markets.
     """
-    claims = price_observations(quotes).select(
-        F.struct(*MARKET).alias("member"),
-        F.col("product").alias("topic"),
-        F.struct("price", "quoted_at").alias("claim"),
-    )
+    claims = price_claims(quotes, F.struct(*MARKET))
     group_name = [F.col(f"group.{part}").alias(f"group_{part}") for part in MARKET]
     return coincidence_groups(claims, min_products).select("member.*", *group_name, "group_size")
 
@@ -46,7 +50,7 @@ def similar_markets(
     return find_similar_markets(PRICE_QUOTES.read(spark, data_dir), min_similarity, min_products)
 
 
-def mirror_market_groups(spark: SparkSession, data_dir: str, *, min_products: int = 5) -> DataFrame:
+def mirror_market_groups(spark: SparkSession, data_dir: str, *, min_products: int = MIRRORED_PRODUCTS) -> DataFrame:
     """Uncover markets that pass on each other's prices, and are really one source."""
     return find_mirror_groups(PRICE_QUOTES.read(spark, data_dir), min_products)
 

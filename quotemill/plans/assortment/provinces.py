@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import spread
 from quotemill.sources.parsing import parse_provinces
 from quotemill.sources.selections import having
 from quotemill.sources.tables import PRICE_QUOTES, PROVINCE_LINES
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, materialize_and_measure
 
-_MATRIX_STRIPES = 32
+# More names than this cannot all be provinces, and would make over a billion pairs.
+MAX_PROVINCES = 50_000
 
 
 def find_assortment_gaps(quotes: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -32,10 +34,15 @@ def find_assortment_gaps(quotes: DataFrame, provinces: DataFrame) -> DataFrame:
 def measure_overlap(quotes: DataFrame) -> DataFrame:
     """For every two provinces, the products in both ranges and in just one, and the Jaccard overlap.
 
-    The result is a full matrix by its nature. The work is not done per product: products with the same
-    sellers are counted together first, and those with a single seller add nothing.
+    The result is a full matrix by its nature: a cross join of the provinces. They are counted first, and more
+    than ``MAX_PROVINCES`` are an error. The work is not done per product: products with the same sellers are
+    counted together, and those with a single seller add nothing.
     """
     ranges = materialize(_ranges(quotes))
+    sizes, measured = materialize_and_measure(ranges.groupBy("province").count(), provinces=F.count("*"))
+    if measured["provinces"] > MAX_PROVINCES:
+        raise ValueError(f"{measured['provinces']} province names are too many to pair; clean them first")
+    matrix = spread(sizes, "province").toDF("province_a", "size_a").crossJoin(sizes.toDF("province_b", "size_b"))
     later_sellers = F.slice("sellers", F.col("position") + 2, F.size("sellers"))
     shared = (
         _sellers(ranges)
@@ -47,7 +54,7 @@ def measure_overlap(quotes: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("shared_count"))
     )
     both = F.coalesce("shared_count", F.lit(0))
-    cells = _matrix_cells(ranges).join(shared, ["province_a", "province_b"], "left")
+    cells = matrix.where(F.col("province_a") < F.col("province_b")).join(shared, ["province_a", "province_b"], "left")
     return cells.select(
         "province_a",
         "province_b",
@@ -66,16 +73,6 @@ def _sellers(ranges: DataFrame) -> DataFrame:
     return ranges.groupBy("product").agg(F.sort_array(F.collect_list("province")).alias("sellers"))
 
 
-def _matrix_cells(ranges: DataFrame) -> DataFrame:
-    """The rows of the result with the size of either range, built in stripes that separate tasks fill."""
-    sizes = ranges.groupBy("province").count()
-    own_stripe = F.pmod(F.hash("province_a"), F.lit(_MATRIX_STRIPES))
-    every_stripe = F.explode(F.sequence(F.lit(0), F.lit(_MATRIX_STRIPES - 1)))
-    rows = sizes.toDF("province_a", "size_a").withColumn("stripe", own_stripe)
-    columns = sizes.toDF("province_b", "size_b").withColumn("stripe", every_stripe)
-    return rows.join(columns.hint("merge"), "stripe").where(F.col("province_a") < F.col("province_b"))
-
-
 def province_assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point out openings: common products that nobody in a province offers yet."""
     provinces = parse_provinces(PROVINCE_LINES.read(spark, data_dir))

@@ -14,11 +14,11 @@ from quotemill.operators.clipping import sigma_clip
 from quotemill.operators.coincidence_groups import coincidence_groups
 from quotemill.operators.components import connected_components
 from quotemill.operators.itemsets import frequent_itemsets
-from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join
+from quotemill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join, split_join
 from quotemill.operators.medians import histogram, lower_median
 from quotemill.operators.ranking import numbered
 from quotemill.operators.set_clustering import cluster_sets
-from quotemill.operators.set_similarity import similar_sets
+from quotemill.operators.set_similarity import meetings, similar_sets
 from quotemill.operators.two_way_effects import row_effects
 from quotemill.session import setting
 from tests.support import assert_rows
@@ -47,10 +47,11 @@ def smallest_reachable(edges):
 
 class TestJoins:
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-    def test_salting_changes_no_row(self, spark, how):
+    @pytest.mark.parametrize("join", [salted_join, split_join])
+    def test_salting_and_splitting_change_no_row(self, spark, join, how):
         rows = spark.range(300).selectExpr("id % 200 AS id", "if(id % 3 = 0, 0, nullif(id % 7, 6)) AS key")
         lookup = table(spark, [(0, "a"), (0, "b"), (2, "c"), (99, "d")], "key", "name")
-        assert_rows(salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
+        assert_rows(join(rows, lookup, ["key"], how), rows.join(lookup, "key", how).collect())
 
     def test_a_lookup_is_broadcast_only_below_the_limit(self, spark):
         lookup = Lookup.of(spark.range(100), ["id"])
@@ -114,7 +115,7 @@ class TestCoincidenceGroups:
         assert len(self.check(spark, everyone + copies + chance, 5)) > 3
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+@pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8, 1.0])
 def test_similar_sets_miss_no_pair(spark, rng, threshold):
     bases = [set(rng.sample(range(40), size)) for size in (3, 4, 5, 8, 9, 10, 16, 20)]
     sets = [rng.choice(bases) ^ set(rng.sample(range(40), rng.randrange(4))) for _ in range(150)]
@@ -127,6 +128,14 @@ def test_similar_sets_miss_no_pair(spark, rng, threshold):
     assert_rows(similar_sets(memberships(spark, sets), threshold, min_size=4), expected)
 
 
+def test_ten_times_the_sets_over_the_same_items_make_about_ten_times_the_meetings(spark, rng):
+    def cost(count):
+        sets = [(number, sorted(rng.sample(range(20_000), 40))) for number in range(count)]
+        return meetings(spark.createDataFrame(sets, "set_id long, items array<long>"), Fraction(4, 5)).count()
+
+    assert cost(10_000) < 12 * cost(1000)
+
+
 def test_itemsets_on_the_very_threshold_are_kept(spark, rng):
     baskets = [sorted(rng.sample(range(14), rng.randrange(1, 9))) for _ in range(93)] + [list(range(20, 26))] * 7
     counts = Counter(items for basket in baskets for size in (2, 3) for items in itertools.combinations(basket, size))
@@ -134,13 +143,16 @@ def test_itemsets_on_the_very_threshold_are_kept(spark, rng):
     assert_rows(found, [(list(items), count) for items, count in counts.items() if count >= 7])
 
 
-@pytest.mark.parametrize("max_values_per_row", [20_000, 3, 0])
-def test_clipping_in_rows_and_in_passes(spark, rng, max_values_per_row):
+@pytest.mark.parametrize("parts", [4096, 3, 1])
+def test_clipping_in_few_and_in_many_rounds(spark, rng, parts):
     groups = {
         "single": [3.3],
         "equal": [0.1] * 30,
         "on the limit": [2.0] * 17 + [1.9, 2.1],
         "peeled": [2.0, 2.1] * 15 + [5.0, 1e3, 1e15],
+        "square overflows": [2.0, 3.0] * 15 + [1e200],
+        "sum overflows": [1.7e308, 1.6e308] * 15 + [1.0],
+        "square underflows": [2e-200, 3e-200] * 15 + [1e-190, 1.0],
         "long tail": [round(rng.lognormvariate(0, 0.4), 2) for _ in range(400)],
     }
 
@@ -155,7 +167,7 @@ def test_clipping_in_rows_and_in_passes(spark, rng, max_values_per_row):
         return len(kept), len(values) - len(kept), float(statistics.mean(kept))
 
     rows = table(spark, [(name, value) for name, values in groups.items() for value in values], "name", "amount")
-    clipped = sigma_clip(rows, "name", "amount", 3.0, max_values_per_row)
+    clipped = sigma_clip(rows, "name", "amount", 3.0, parts)
     assert_rows(clipped, [(name, *clip(values)) for name, values in groups.items()])
 
 
