@@ -10,6 +10,8 @@ from quotemill.functions.tokens import WHITE_SPACE
 # "Province", which some senders write after the province's short name.
 PROVINCE_SUFFIX = "省"
 
+# A digit of any script, or a Chinese numeral in its everyday or its banker's form.
+_NUMERAL = r"[\p{N}零一二两三四五六七八九十百千万壹贰叁肆伍陆柒捌玖拾]"
 _FULL_WIDTH_OFFSET = 0xFEE0
 _VISIBLE_ASCII = "".join(map(chr, range(0x21, 0x7F)))
 _FULL_WIDTH_ASCII = "".join(chr(ord(character) + _FULL_WIDTH_OFFSET) for character in _VISIBLE_ASCII)
@@ -33,3 +35,13 @@ def plain_province(name: Column) -> Column:
 def bare_form(name: Column) -> Column:
     """The plain form without punctuation."""
     return F.regexp_replace(plain_form(name), r"\p{P}", "")
+
+
+def numbered_form(name: Column) -> Column:
+    """The bare form, but with a tilde wherever punctuation or space kept two numerals apart."""
+    return bare_form(F.regexp_replace(name, rf"(?<={_NUMERAL})[\p{{P}}\p{{Z}}\s]+(?={_NUMERAL})", "~"))
+
+
+def numbers_in(name: Column) -> Column:
+    """The runs of numerals in a name, in order."""
+    return F.regexp_extract_all(name, F.lit(f"{_NUMERAL}+"), 0)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import plain_province
+from quotemill.operators.coincidence_groups import coincidence_groups
 from quotemill.operators.joins import Lookup
-from quotemill.plans.assortment.likeness import find_mirror_groups
+from quotemill.plans.assortment.likeness import MIRRORED_PRODUCTS, price_claims
 from quotemill.plans.quality.market_matching import match_names
 from quotemill.sources.selections import LISTING, MARKET
 from quotemill.sources.tables import PRICE_QUOTES
+from quotemill.workspace import materialize
 
 
 def count_independent_markets(quotes: DataFrame) -> DataFrame:
@@ -16,20 +18,19 @@ def count_independent_markets(quotes: DataFrame) -> DataFrame:
 
     Markets that mirror each other are one source, which counts in every province where it has a market.
     """
-    names = Lookup.of(match_names(quotes).select(*MARKET, "matched_province", "matched_market"), MARKET)
-    matched = {"province": F.col("matched_province"), "market": F.col("matched_market")}
-    mirrors = find_mirror_groups(names.join(quotes.select(*LISTING, "price", "quoted_at")).withColumns(matched))
-    source = [F.coalesce(f"group_{part}", part) for part in MARKET]
+    market_id = F.xxhash64("matched_province", "matched_market").alias("member")
+    area = plain_province(F.col("matched_province")).alias("area")
+    names = Lookup.of(match_names(quotes).select(*MARKET, market_id, area), MARKET)
+    claims = materialize(price_claims(names.join(quotes.select(*LISTING, "price", "quoted_at")), F.col("member")))
     return (
-        names.table.withColumns(matched)
-        .groupBy(*MARKET)
+        names.table.groupBy("area", "member")
         .count()
-        .join(mirrors, MARKET, "left")
-        .groupBy(plain_province(F.col("province")).alias("province"))
+        .join(coincidence_groups(claims, MIRRORED_PRODUCTS), "member", "left")
+        .groupBy(F.col("area").alias("province"))
         .agg(
             F.sum("count").alias("name_count"),
             F.count("*").alias("market_count"),
-            F.count_distinct(*source).alias("source_count"),
+            F.count_distinct(F.coalesce("group", "member")).alias("source_count"),
         )
     )
 

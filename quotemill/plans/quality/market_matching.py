@@ -1,24 +1,25 @@
 """Deciding which market names of a province stand for one market.
 
-Names that differ only in width, case, spacing or punctuation always do. A name that is another one
-with words added (a branch office, a legal form) does if the quotes agree: same city, and largely the
-same products. A changed character or an added number is never enough, because neighbouring markets
-and the halls of one site are told apart in just that way.
+Names that differ only in width, case, spacing or punctuation always do, unless that separates two
+numerals. A name that is another one with words added (a branch office, a legal form) does if the
+quotes agree: same city, and largely the same products. A changed character or an added number, in
+digits or in Chinese, is never enough, because neighbouring markets and the halls of one site are told
+apart in just that way.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.names import bare_form, plain_form, plain_province
+from quotemill.functions.names import numbered_form, numbers_in, plain_form, plain_province
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import salted_join
-from quotemill.operators.ranking import most_frequent
+from quotemill.operators.joins import Lookup, split_join
+from quotemill.operators.ranking import most_frequent, top_per_group
 from quotemill.sources.selections import MARKET, having
 from quotemill.sources.tables import PRICE_QUOTES
 from quotemill.workspace import materialize
 
-# Words put at either end of a name may double its length; one put inside is at most this long.
-_MAX_INNER_WORD = 4
+# Words put at the ends of a name break none of its pairs of characters, and words put inside break one.
+_PROBED_PAIRS = 2
 
 
 def match_names(quotes: DataFrame, min_overlap: float = 0.6) -> DataFrame:
@@ -31,7 +32,7 @@ def match_names(quotes: DataFrame, min_overlap: float = 0.6) -> DataFrame:
         having(quotes, *MARKET)
         .groupBy(*MARKET, "city", "product")
         .count()
-        .withColumns({"area": plain_province(F.col("province")), "form": bare_form(F.col("market"))})
+        .withColumns({"area": plain_province(F.col("province")), "form": numbered_form(F.col("market"))})
         .withColumn("name_id", F.xxhash64("area", "form"))
     )
     same_market = connected_components(_rewordings(counts, min_overlap)).toDF("name_id", "market_id")
@@ -48,7 +49,7 @@ def match_names(quotes: DataFrame, min_overlap: float = 0.6) -> DataFrame:
         .when(F.col("name_id") == F.col("best.name_id"), "spelling")
         .otherwise("wording")
     )
-    return salted_join(spellings, preferred, ["market_id"], salts=4).select(
+    return split_join(spellings, preferred, ["market_id"]).select(
         *MARKET,
         F.col("best.province").alias("matched_province"),
         F.col("best.market").alias("matched_market"),
@@ -58,48 +59,91 @@ def match_names(quotes: DataFrame, min_overlap: float = 0.6) -> DataFrame:
 
 
 def _rewordings(counts: DataFrame, min_overlap: float) -> DataFrame:
-    """Each name that rewords a shorter one, with the one that it fits best."""
+    """Each name that rewords a more quoted one, with the one that it fits best."""
     ranges = having(counts, "product").select("name_id", "product").distinct()
-    city_counts = counts.where(F.col("city") != "").groupBy("name_id", "city").agg(F.sum("count").alias("count"))
-    cities = city_counts.groupBy("name_id").agg(plain_form(most_frequent("city", "count")).alias("city"))
-    profiles = materialize(ranges.groupBy("name_id").agg(F.count("*").alias("size")).join(cities, "name_id", "left"))
-    candidates = (
-        _shortened(counts.select("name_id", "area", "form").distinct())
-        .join(profiles.toDF("shorter_id", "shorter_size", "shorter_city"), "shorter_id")
-        .join(profiles, "name_id")
-        .where(F.coalesce(F.col("city") == F.col("shorter_city"), F.lit(True)))
-        .select("name_id", "shorter_id", "cut", F.least("size", "shorter_size").alias("size"))
-        .distinct()
-    )
-    return (
-        salted_join(ranges, candidates, ["name_id"])
-        .join(ranges.toDF("shorter_id", "product"), ["shorter_id", "product"], "left_semi")
-        .groupBy("name_id", "shorter_id", "cut")
+    candidates = Lookup.of(_candidates(materialize(_profiles(counts, ranges))), ["long_id"])
+    fitting = materialize(
+        candidates.multiply(ranges.toDF("long_id", "product"), "long_id", "product")
+        .join(ranges.toDF("short_id", "product"), ["short_id", "product"], "left_semi")
+        .groupBy("short_id", "long_id", "long_leads", "added")
         .agg((F.count("*") / F.min("size")).alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
-        .groupBy("name_id")
-        .agg(F.max_by("shorter_id", F.struct("overlap", -F.col("cut"), "shorter_id")).alias("shorter_id"))
     )
+    ends = F.when(F.col("long_leads"), F.array("short_id", "long_id")).otherwise(F.array("long_id", "short_id"))
+    links = fitting.join(_vague_names(fitting), "short_id", "left_anti")
+    return links.groupBy(ends[0].alias("name_id")).agg(_best_fit(ends[1]).alias("other_id"))
+
+
+def _best_fit(name_id: Column) -> Column:
+    return F.max_by(name_id, F.struct("overlap", -F.col("added"), name_id))
+
+
+def _vague_names(fitting: DataFrame) -> DataFrame:
+    """Names such as a bare "Market", which shorten a more quoted name but also one that is unrelated to it."""
+    meant = fitting.where("long_leads").groupBy("short_id").agg(_best_fit(F.col("long_id")).alias("meant_id"))
+    rivals = split_join(fitting, meant, ["short_id"]).where("long_id <> meant_id")
+    related = fitting.select(F.sort_array(F.array("short_id", "long_id")).alias("pair"))
+    paired = rivals.select("short_id", F.sort_array(F.array("long_id", "meant_id")).alias("pair"))
+    return paired.join(related, "pair", "left_anti").select("short_id")
+
+
+def _profiles(counts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each name that has products, with the ``size`` of its range, its number of ``quotes`` and its usual ``city``."""
+    city = F.nullif("city", F.lit("")).alias("city")
+    by_city = counts.groupBy("name_id", "area", "form", city).agg(F.sum("count").alias("count"))
+    usual_city = most_frequent("city", "votes")
+    names = (
+        by_city.withColumn("votes", F.when(F.isnotnull("city"), F.col("count")).otherwise(0))
+        .groupBy("name_id", "area", "form")
+        .agg(F.sum("count").alias("quotes"), plain_form(usual_city).alias("city"))
+    )
+    return names.join(ranges.groupBy("name_id").agg(F.count("*").alias("size")), "name_id")
 
 
-def _shortened(names: DataFrame) -> DataFrame:
-    """One row per way to take a word of ``cut`` characters out of a name, with the id that the rest would have.
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Names in one city of which one is the other with text but no number ``added``.
 
-    What remains equals at most one other name, so the candidates are found without pairing names up.
+    A name looks for longer ones among those in its province that have one of its rarest pairs of characters.
     """
-    form, cut, start = F.col("form"), F.col("cut"), F.col("start")
-    kept = F.length(form) - cut
-    starts = F.when(cut <= _MAX_INNER_WORD, F.sequence(F.lit(0), kept)).otherwise(F.array(F.lit(0), kept))
-    remainder = F.overlay(form, F.lit(""), start + 1, cut)
-    return (
-        names.where(F.length(form) > 1)
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.shiftright(F.length(form), 1))))
-        .withColumn("start", F.explode(starts))
-        .where(~F.substr(form, start + 1, cut).rlike(r"\d"))
-        .select("name_id", "cut", F.xxhash64("area", remainder).alias("shorter_id"))
+    pairs = F.array_distinct(F.regexp_extract_all("form", F.lit("(?s)(?=(..))"), 1))
+    held = profiles.select("name_id", "area", F.explode(pairs).alias("pair"))
+    held = held.select("name_id", F.xxhash64("area", "pair").alias("pair"))
+    counted = split_join(held, held.groupBy("pair").count(), ["pair"])
+    rarest = top_per_group(counted, ["name_id"], ["count", "pair"], _PROBED_PAIRS).where(F.col("count") > 1)
+    probes = Lookup.of(rarest.select("pair", F.col("name_id").alias("short_id")), ["pair"])
+    met = probes.multiply(held.toDF("long_id", "pair"), "long_id").where("short_id <> long_id").drop("pair").distinct()
+    for side in ("short", "long"):
+        described = profiles.select(F.col("name_id").alias(f"{side}_id"), F.struct("*").alias(side))
+        met = split_join(met, described, [f"{side}_id"])
+
+    short, long = F.col("short"), F.col("long")
+    fitting = met.where(
+        F.coalesce(short["city"] == long["city"], F.lit(True))
+        & (numbers_in(short["form"]) == numbers_in(long["form"]))
+        & _occur_in_order(F.split(short["form"], ""), long["form"])
+    )
+    return fitting.select(
+        "short_id",
+        "long_id",
+        (long["quotes"] > short["quotes"]).alias("long_leads"),
+        (F.length(long["form"]) - F.length(short["form"])).alias("added"),
+        F.least(short["size"], long["size"]).alias("size"),
     )
 
 
+def _occur_in_order(characters: Column, text: Column) -> Column:
+    """Whether an array of characters is a subsequence of ``text``, in one pass over that."""
+
+    def all_found(wanted: Column) -> Column:
+        def advance(found: Column, character: Column) -> Column:
+            return found + character.eqNullSafe(F.get(wanted, found)).cast("int")
+
+        return F.aggregate(F.split(text, ""), F.lit(0), advance) == F.size(wanted)
+
+    # As the argument of a function the array is built once, and not again for every character.
+    return F.exists(F.array(characters), all_found)
+
+
 def match_market_names(spark: SparkSession, data_dir: str, *, min_overlap: float = 0.6) -> DataFrame:
     """Map every market name to one name per real market, so that no market is counted twice."""
     return match_names(PRICE_QUOTES.read(spark, data_dir), min_overlap)

@@ -43,6 +43,27 @@ def test_match(matches, market):
     assert matches[market] == (("North", "Riverside Market", kind) if kind else (*market, "self"))
 
 
+def test_chinese_names(spark):
+    is_same = {
+        ("白山批发市场", "白山农副产品综合批发市场"): True,
+        ("金桥市场", "金桥市场股份有限公司"): True,
+        ("东1-2号市场", "东１－２号市场"): True,
+        ("青河批发市场", "青河第二批发市场"): False,
+        ("青河批发市场", "青河第2批发市场"): False,
+        ("青河第二市场", "青河第十二市场"): False,
+        ("东1-2号市场", "东12号市场"): False,
+        ("长" * 50_000 + "市场", "长" * 50_000 + "批发市场"): True,
+    }
+    rows = [quote(0, province=str(number), market=name) for number, pair in enumerate(is_same) for name in pair]
+    merged = {int(row.province) for row in match_names(frame(spark, rows)).where("match <> 'self'").collect()}
+    assert [number in merged for number in range(len(is_same))] == list(is_same.values())
+
+
+def test_a_vague_name_does_not_tie_two_markets_together(spark):
+    rows = [quote(0, market=name) for name in ["Riverside Market", "Hilltop Market"] * 3 + ["Market"]]
+    assert_rows(match_names(frame(spark, rows)).select("match"), [("self",)] * 3)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_every_market_maps_once_to_a_market_that_maps_to_itself(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
