@@ -1,31 +1,33 @@
 """Recovering quotes from damaged lines, with the sound lines as the dictionary.
 
-A damaged line is cut into records, and each record is read in every *layout*: so many words for the
-product, so many for price and extra, the rest for the place, and perhaps a remark at the end. A
-reading stands if its product and its place are known, and the one that explains the most text wins.
-Names are compared by their bare *forms*, so that it does not matter where a name was split.
+A damaged line is cut into records, in each way that its separators allow. A record is anchored at both
+ends: on a known product at its front, and on a run of words that is a known place. What lies between
+is the price and the extra field, and what follows is a remark, however many words each has. The
+reading that explains the most text wins. Names are compared by their bare *forms*, so that it does not
+matter where a name was split.
 
 A missing province or city is filled in from the market. A missing product or market is never guessed,
 and a missing price stays null.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import PROVINCE_SUFFIX, bare_form, plain_form, plain_province
 from quotemill.functions.prices import parse_price
-from quotemill.operators.joins import Lookup, spread
+from quotemill.operators.joins import Lookup, split_join, spread
 from quotemill.operators.ranking import most_frequent, top_per_group
 from quotemill.sources.lines import province_source, read_province_lines, read_quote_lines
 from quotemill.sources.parsing import QUOTE_FIELDS, has_all_fields, token, with_tokens
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, materialize_and_measure
 
 _PLACE = ("market", "province", "city")
-# The numbers of words that each part of a layout may take.
-_WIDTHS = {"product_width": [1, 2, 3], "middle_width": [0, 1, 2], "remark_width": [0, 1]}
+_RECORD = ["line_key", "cutting", "part"]
+# The words of a price and an extra field that are whole.
+_USUAL_MIDDLE = 2
 # An incomplete place stands for a market only if this share of the lines that it fits are that market's.
 _MIN_PLACE_SHARE = 0.95
-_FOREIGN_SEPARATORS = "[,;|\N{IDEOGRAPHIC SPACE}\\s]+"
+_FOREIGN_SEPARATORS = ",;|\N{IDEOGRAPHIC SPACE}"
 
 
 def repair_lines(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
@@ -36,14 +38,20 @@ def repair_lines(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
     checked = _checked(lines, province_lines)
     names = [token(field).alias(field) for field in ("product", "market", "province")]
     city = F.when(has_all_fields(), token("city")).alias("city")
-    evidence = materialize(checked.where("starts_well").groupBy(*names, city).count())
-    products, places = _known_products(evidence), _known_places(evidence)
+    evidence, longest = materialize_and_measure(
+        checked.where("starts_well").groupBy(*names, city).count(),
+        product=F.coalesce(F.max(F.length("product")), F.lit(1)),
+        place=F.coalesce(F.max(F.length(F.concat_ws("", *_PLACE))), F.lit(1)),
+    )
+    unsound = checked.where(~(F.col("starts_well") & has_all_fields()))
+    damaged = materialize(unsound.select("line_id", F.xxhash64("line").alias("line_key"), "line"))
+    records = materialize(_records(spread(damaged.drop("line_id").distinct(), "line_key")))
 
-    damaged = materialize(checked.where(~(F.col("starts_well") & has_all_fields())).select("line_id", "line"))
-    readings = _readings(_records(spread(damaged.select("line").distinct(), "line")))
-    best = _best_readings(products.join(_place_texts(places.table).join(readings), "left"))
-    mended = Lookup.of(_as_quotes(places.join(best)), ["line"])
-    return mended.join(damaged).select("line_id", "part", *QUOTE_FIELDS, "faults")
+    fronts = materialize(_product_readings(records, _known_products(evidence), longest["product"]))
+    promising = spread(records.join(fronts, _RECORD, "left_semi"), *_RECORD)
+    backs = _place_readings(promising, _known_places(evidence), longest["place"])
+    mended = Lookup.of(_as_quotes(_best_readings(fronts, backs).join(records, _RECORD)), ["line_key"])
+    return mended.join(damaged.drop("line")).select("line_id", "part", *QUOTE_FIELDS, "faults")
 
 
 def _checked(lines: DataFrame, province_lines: DataFrame) -> DataFrame:
@@ -66,28 +74,23 @@ def _known_products(evidence: DataFrame) -> Lookup:
 
 
 def _known_places(evidence: DataFrame) -> Lookup:
+    """Each place under the starts of its text, market and province and city, and under market and city alone.
+
+    Only the starts whose length is a power of two are listed, which keeps the work linear in the length of a name.
+    """
+    market, _, city = _known_forms()
+    whole = F.concat_ws("", "known_forms")
+    powers = F.sequence(F.lit(0), F.length(F.bin(F.length(whole))) - 1)
+    starts = F.transform(powers, lambda power: _start_key(F.left(whole, F.pow(2, power).cast("int"))))
+    keys = F.array_distinct(F.array_append(starts, _start_key(F.concat_ws("", market, city))))
     places = evidence.groupBy(F.array(*_PLACE).alias("known_place")).agg(F.sum("count").alias("count"))
-    described = {"place_id": F.xxhash64("known_place"), "known_forms": F.transform("known_place", bare_form)}
-    return Lookup.of(places.withColumns(described), ["place_id"])
+    described = places.withColumn("known_forms", F.transform("known_place", bare_form))
+    return Lookup.of(described.withColumn("start_key", F.explode(keys)), ["start_key"])
 
 
-def _place_texts(places: DataFrame) -> Lookup:
-    """The place that a text stands for: all or the start of market, province and city, or market and city."""
-    market, province, city = _known_forms()
-    whole = F.concat_ws("", "known_forms")
-    starts = F.transform(F.sequence(F.lit(1), F.length(whole)), lambda length: F.xxhash64(F.left(whole, length)))
-    hashes = F.array_distinct(F.array_append(starts, F.xxhash64(F.concat_ws("", market, city))))
-    usual_place = F.max_by("place_id", F.struct("has_city", "count", "place_id"))
-    unambiguous = (
-        places.withColumns({"market_id": F.xxhash64(market, plain_province(province)), "has_city": city.isNotNull()})
-        .select("place_id", "market_id", "has_city", "count", F.explode(hashes).alias("text_hash"))
-        .groupBy("text_hash", "market_id")
-        .agg(F.sum("count").alias("count"), usual_place.alias("place_id"))
-        .groupBy("text_hash")
-        .agg(F.max_by("place_id", "count").alias("place_id"), (F.max("count") / F.sum("count")).alias("share"))
-        .where(F.col("share") >= _MIN_PLACE_SHARE)
-    )
-    return Lookup.of(unambiguous.drop("share"), ["text_hash"])
+def _start_key(text: Column) -> Column:
+    """A hash of the longest start of ``text`` whose length is a power of two."""
+    return F.xxhash64(F.left(text, F.pow(2, F.length(F.bin(F.length(text))) - 1).cast("int")))
 
 
 def _known_forms() -> list[Column]:
@@ -95,74 +98,120 @@ def _known_forms() -> list[Column]:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Cut each line into the ``words`` of its records. A later record starts one word before a price."""
+    """Cut each line into the ``words`` of its records, in every ``cutting`` that could be right.
+
+    Words are separated by white space alone, or by foreign separators too. A later record starts one word before a
+    price. The first price of a line may also end a very long product, so it is tried both ways.
+    """
+
+    def price_index(word: Column, index: Column) -> Column:
+        return F.when((index < F.size("words") - 2) & parse_price(word).isNotNull(), index)
 
-    def seam(word: Column, index: Column) -> Column:
-        leaves_room = index.between(len(QUOTE_FIELDS) - 1, F.size("words") - 3)
-        return F.when(leaves_room & parse_price(word).isNotNull(), index)
+    def both_ways_if(condition: Column) -> Column:
+        return F.explode(F.array_distinct(F.array(F.lit(False), F.coalesce(condition, F.lit(False)))))
 
-    foreign = F.size("tokens") < 3
-    words = F.when(foreign, F.split("line", _FOREIGN_SEPARATORS)).otherwise(F.col("tokens"))
-    end = F.coalesce(F.get("starts", F.col("index") + 1), F.size("words") + 1)
-    after_product = F.slice("words", 2, max(_WIDTHS["product_width"]))
-    line_faults = _names_of(separators=foreign, indent=token("product") == "", run_together=F.size("starts") > 1)
+    foreign, long_product, first_seam = F.col("foreign"), F.col("long_product"), len(QUOTE_FIELDS) - 1
+    words = F.when(foreign, F.split("line", rf"[{_FOREIGN_SEPARATORS}\s]+")).otherwise(F.col("tokens"))
+    seams = F.filter("prices", lambda index, order: (index >= first_seam) & ~(long_product & (order == 0)))
+    ends = F.array_append(seams, F.size("words") + 1)
+    parts = F.zip_with(F.array_prepend(seams, 1), ends, lambda start, end: F.slice("words", start, end - start))
+    line_faults = _names_of(separators=foreign, indent=token("product") == "", run_together=F.size("parts") > 1)
+    cutting = (2 * foreign.cast("int") + long_product.cast("int")).alias("cutting")
     return (
         with_tokens(lines)
+        .withColumn("foreign", both_ways_if(F.col("line").rlike(f"[{_FOREIGN_SEPARATORS}]")))
         .withColumn("words", F.array_remove(words, ""))
-        .withColumn("starts", F.array_prepend(F.array_compact(F.transform("words", seam)), 1))
-        .select("*", F.posexplode_outer("starts").alias("index", "start"))
-        .select(
-            "line",
-            (F.col("index") + 1).alias("part"),
-            F.slice("words", F.col("start"), end - F.col("start")).alias("words"),
-            line_faults.alias("line_faults"),
-            (end <= F.size("words")).alias("runs_on"),
-        )
-        .withColumns({"forms": F.transform("words", bare_form), "amounts": F.transform(after_product, _lenient_price)})
+        .withColumn("prices", F.array_compact(F.transform("words", price_index)))
+        .withColumn("long_product", both_ways_if(F.get("prices", 0) >= first_seam))
+        .withColumn("parts", parts)
+        .select("line_key", cutting, line_faults.alias("line_faults"), F.size("parts").alias("last_part"), "parts")
+        .select("line_key", "cutting", "line_faults", "last_part", F.posexplode_outer("parts").alias("part", "words"))
+        .withColumns({"part": F.col("part") + 1, "forms": F.transform("words", bare_form)})
     )
 
 
-def _readings(records: DataFrame) -> DataFrame:
-    """Every record in every layout, with ``explained``, the length of its product and place together."""
-    product_width, middle_width, remark_width = map(F.col, _WIDTHS)
+def _product_readings(records: DataFrame, products: Lookup, longest: int) -> DataFrame:
+    """Each ``product_width`` at which a record begins with a product, and the ``price`` if one follows that."""
+    width, first_length = F.col("product_width"), F.length(F.get("forms", 0))
     # Where two lines ran together, the city of the first is glued to the front of the second's product.
-    glued_lengths = F.sequence(F.lit(0), F.when(F.col("part") > 1, F.length(F.get("forms", 0))).otherwise(0))
-    product = F.substr(F.concat_ws("", F.slice("forms", 1, product_width)), F.col("glued_length") + 1)
-    place_width = F.size("words") - product_width - middle_width - remark_width
-    place = F.concat_ws("", "place_forms")
-    for name, widths in _WIDTHS.items():
-        records = records.withColumn(name, F.explode(F.lit(widths)))
-    return (
-        records.where(place_width > 0)
-        .withColumn("glued_length", F.explode(glued_lengths))
-        .withColumn("place_forms", F.slice("forms", product_width + middle_width + 1, place_width))
-        .withColumns({"product_form": product, "text_hash": F.xxhash64(place)})
-        .withColumn("explained", F.length("product_form") + F.length(place))
+    own_lengths = F.when(F.col("part") > 1, F.sequence(F.lit(0), F.least(first_length, F.lit(longest))))
+    form = F.concat_ws("", F.right(F.get("forms", 0), "own_length"), F.slice("forms", 2, width - 1))
+    tried = (
+        records.where(F.size("words") > 1)
+        .withColumn("product_width", F.explode(F.sequence(F.lit(1), F.least(F.size("words") - 1, F.lit(longest)))))
+        .withColumn("price", _lenient_price(F.get("words", width)))
+        .withColumn("own_length", F.explode(F.coalesce(own_lengths, F.array(first_length))))
     )
+    # One word before a price is a product even if no sound line has it.
+    stands_alone = (F.col("part") == 1) & (width == 1) & F.col("price").isNotNull()
+    own = F.when(stands_alone, F.get("words", 0)).alias("own_product")
+    named = products.join(tried.select(*_RECORD, width, "price", own, form.alias("product_form")), "left")
+    product = F.coalesce("own_product", "known_product")
+    reading = F.struct(F.length("product_form").alias("product_length"), product.alias("product"), "price")
+    fullest = named.where(product.isNotNull()).groupBy(*_RECORD, width).agg(F.max(reading).alias("reading"))
+    return fullest.select(*_RECORD, width, "reading.*")
 
 
-def _best_readings(readings: DataFrame) -> DataFrame:
-    """For each record, the best of its readings that have a product."""
-    product_width, middle_width, price = F.col("product_width"), F.col("middle_width"), F.col("price")
-    # One word before a price is a product even if no sound line has it.
-    stands_alone = (F.col("part") == 1) & (product_width == 1) & price.isNotNull()
-    possible = (
-        readings.withColumn("price", F.when(middle_width > 0, F.get("amounts", product_width - 1)))
-        .where(F.col("known_product").isNotNull() | stands_alone)
-        .withColumn("product", F.when(stands_alone, F.get("words", 0)).otherwise(F.col("known_product")))
+def _place_readings(records: DataFrame, places: Lookup, longest: int) -> DataFrame:
+    """Each run of ``place_width`` words after ``place_start`` others that stands for one known place.
+
+    A text stands for a place if it is all or the start of market, province and city, or is market and city.
+    """
+    market, province, city = _known_forms()
+    start, text = F.col("place_start"), F.col("place_text")
+    remark_width = F.size("forms") - start - F.col("place_width")
+    runs = (
+        records.withColumn("place_start", F.explode(F.sequence(F.lit(1), F.size("forms") - 1)))
+        .withColumn("place_width", F.explode(F.sequence(F.lit(1), F.least(F.size("forms") - start, F.lit(longest)))))
+        .withColumn("place_text", F.concat_ws("", F.slice("forms", start + 1, F.col("place_width"))))
+        .select(*_RECORD, start, "place_width", remark_width.alias("remark_width"), text)
+        .withColumn("start_key", F.when(F.length(text).between(1, longest), _start_key(text)))
+    )
+    runs = materialize(places.join(runs, "left_semi"))
+    fits = F.concat_ws("", "known_forms").startswith(text) | (F.concat_ws("", market, city) == text)
+    place = F.struct(city.isNotNull(), "count", "known_place", "known_forms")
+    unambiguous = (
+        places.multiply(runs.select("start_key", text).distinct(), "place_text")
+        .where(fits)
+        .groupBy(text, market, plain_province(province))
+        .agg(F.sum("count").alias("count"), F.max(place).alias("place"))
+        .groupBy(text)
+        .agg(F.max_by("place", "count").alias("place"), (F.max("count") / F.sum("count")).alias("share"))
+        .where(F.col("share") >= _MIN_PLACE_SHARE)
+    )
+    return split_join(runs, unambiguous.select(text, "place.known_place", "place.known_forms"), ["place_text"])
+
+
+def _best_readings(fronts: DataFrame, backs: DataFrame) -> DataFrame:
+    """The best reading of each record, in the cutting of its line that explains the most text and finds most prices."""
+    middle_width = F.col("middle_width")
+    # Part of a market's name is believed only where a cut line would have it.
+    has_whole_market = F.length("place_text") >= F.length(_known_forms()[0])
+    is_cut_short = (middle_width <= _USUAL_MIDDLE) & (F.col("remark_width") == 0)
+    readings = (
+        fronts.join(backs, _RECORD)
+        .withColumn("middle_width", F.col("place_start") - F.col("product_width"))
+        .where((middle_width >= 0) & (has_whole_market | is_cut_short))
+        .withColumn("price", F.when(middle_width > 0, F.col("price")))
+        .withColumn("explained", F.col("product_length") + F.length("place_text"))
     )
-    best_first = [F.desc("explained"), "remark_width", "product_width", "middle_width", "glued_length"]
-    return top_per_group(possible, ["line", "part"], best_first, 1)
+    best = top_per_group(readings, _RECORD, [F.desc("explained"), "remark_width", "product_width", "middle_width"], 1)
+    in_cutting = Window.partitionBy("line_key", "cutting")
+    merit = F.struct(F.sum("explained").over(in_cutting), F.count("price").over(in_cutting), -F.col("cutting"))
+    top_merit = F.max("merit").over(Window.partitionBy("line_key"))
+    return best.withColumn("merit", merit).withColumn("top_merit", top_merit).where("merit = top_merit")
 
 
 def _as_quotes(readings: DataFrame) -> DataFrame:
     """The fields and the faults of the readings that found something to mend."""
     middle_width = F.col("middle_width")
-    has_extra = (middle_width == 2) | ((middle_width == 1) & F.col("price").isNull())
+    price_width = (F.col("price").isNotNull() | (middle_width >= _USUAL_MIDDLE)).cast("int")
+    extra = F.slice("words", F.col("product_width") + price_width + 1, middle_width - price_width)
     return (
-        readings.withColumn("extra", F.when(has_extra, F.get("words", F.col("product_width") + middle_width - 1)))
+        readings.withColumn("extra", F.nullif(F.array_join(extra, " "), F.lit("")))
+        .withColumn("place_forms", F.slice("forms", F.col("place_start") + 1, F.col("place_width")))
         .withColumns({field: _place_field(index) for index, field in enumerate(_PLACE)})
-        .select("line", "part", *QUOTE_FIELDS, _faults().alias("faults"))
+        .select("line_key", "part", *QUOTE_FIELDS, _faults().alias("faults"))
         .where(F.size("faults") > 0)
     )
 
@@ -176,20 +225,21 @@ def _lenient_price(word: Column) -> Column:
 def _place_field(index: int) -> Column:
     """A field as the line has it, if it stands there in one piece; otherwise as the sound lines have it."""
     position = F.array_position("place_forms", F.col("known_forms")[index]).cast("int")
-    own = F.get("words", F.col("product_width") + F.col("middle_width") + position - 1)
+    own = F.get("words", F.col("place_start") + position - 1)
     return F.when(position > 0, own).otherwise(F.col("known_place")[index])
 
 
 def _faults() -> Column:
     """What was wrong with the record, judging by the reading that won."""
     market, province, city = _known_forms()
-    place, place_words = F.concat_ws("", "place_forms"), F.size("place_forms")
+    place, place_words = F.col("place_text"), F.col("place_width")
     market_is_split = (place_words > 1) & (F.length(F.get("place_forms", 0)) < F.length(market))
     place_is_whole = place.eqNullSafe(F.concat(market, province, city))
-    city_is_in_seam = F.col("runs_on") & (place == F.concat(market, province))
+    city_is_in_seam = (F.col("part") < F.col("last_part")) & (place == F.concat(market, province))
+    front_is_split = (F.col("product_width") > 1) | (F.col("middle_width") > _USUAL_MIDDLE)
     record_faults = _names_of(
-        split_field=(F.col("product_width") > 1) | market_is_split | (place_words > len(_PLACE)),
-        missing_field=(F.col("middle_width") < 2) | ~(place_is_whole | city_is_in_seam),
+        split_field=front_is_split | market_is_split | (place_words > len(_PLACE)),
+        missing_field=(F.col("middle_width") < _USUAL_MIDDLE) | ~(place_is_whole | city_is_in_seam),
         joined_fields=place_is_whole & (place_words < len(_PLACE)),
         surplus_field=F.col("remark_width") > 0,
         price_format=F.col("price").isNotNull() & parse_price(F.get("words", F.col("product_width"))).isNull(),
@@ -204,4 +254,4 @@ def _names_of(**conditions: Column) -> Column:
 def repair_broken_lines(spark: SparkSession, source: str, *, province_list: str | None = None) -> DataFrame:
     """Win back the quotes in damaged lines, and say what was wrong with each."""
     province_lines = read_province_lines(spark, province_source(spark, source, province_list))
-    return repair_lines(read_quote_lines(spark, source), province_lines)
+    return repair_lines(read_quote_lines(spark, source, numbered=True), province_lines)

@@ -37,6 +37,12 @@ CASES = {
         ("pear", 2.5, "k2", *HILLSIDE, ["run_together"]),
         ("redplum", 4.0, "k3", *HARBOUR, ["run_together"]),
     ],
+    "pear\t2.5\tk2\tHillside\tNorth\tBury\tsent very late": [("pear", 2.5, "k2", *HILLSIDE, ["surplus_field"])],
+    "re d pl um\t2.5\tk2\tHillside\tNorth\tBury": [("redplum", 2.5, "k2", *HILLSIDE, ["split_field"])],
+    "r e d p l u m\t2.5\tk2\tHillside\tNorth\tBury": [("redplum", 2.5, "k2", *HILLSIDE, ["split_field"])],
+    "pear\t2.5\tlot k 2\tHillside\tNorth\tBury": [("pear", 2.5, "lot k 2", *HILLSIDE, ["split_field"])],
+    "pear, 2.5, k2, Hillside, North, Bury": [("pear", 2.5, "k2", *HILLSIDE, ["separators"])],
+    "pear\t2.5\tk2\tUnheard\tOf\tHill": [],
     "pear\t2.5\tk2\tCentral": [],
     "\t2.5\tk2\tHillside\tNorth\tBury": [],
     "pear\tn/a\tk2\tHillside\tNorth\tBury": [],
