@@ -1,10 +1,10 @@
 """Checks on whole files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import parse_price
-from quotemill.operators.joins import salted_join
+from quotemill.operators.joins import split_join
 from quotemill.sources.lines import read_quote_lines
 from quotemill.sources.parsing import has_all_fields, token, with_tokens
 
@@ -14,31 +14,37 @@ _DIGESTS = ("digest_1", "digest_2")
 def summarise_files(lines: DataFrame) -> DataFrame:
     """Per file, the counts of its lines, quotes, rejected lines, bad prices and repeats.
 
-    A repeat is a line whose text has come before, in any file. Repeats are counted as the lines less
-    the first appearances, so that the copies of a line are merged before the shuffle.
+    A repeat is a line whose text, going by two 64-bit hashes, has come before in any file. Repeats are counted
+    as the lines less the first appearances. One pass aggregates by file and by text, and no text is shuffled.
     """
-    counts = (
-        with_tokens(lines)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(has_all_fields()).alias("quote_count"),
-            F.count_if(has_all_fields() & parse_price(token("price")).isNull()).alias("bad_price_count"),
-        )
+    facts = with_tokens(lines).select(
+        "line_id",
+        "file_name",
+        F.xxhash64("file_name").alias("file_key"),
+        *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGESTS),
+        has_all_fields().alias("is_quote"),
+        (has_all_fields() & parse_price(token("price")).isNull()).alias("is_unpriced"),
     )
-    first_appearances = (
-        lines.groupBy("line")
-        .agg(F.min_by("file_name", "line_id").alias("file_name"))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("new_count"))
+    files_and_texts = facts.groupingSets([["file_name"], list(_DIGESTS)], "file_name", *_DIGESTS).agg(
+        F.min_by("file_key", "line_id").alias("first_file"),
+        F.count("*").alias("line_count"),
+        F.count_if("is_quote").alias("quote_count"),
+        F.count_if("is_unpriced").alias("bad_price_count"),
     )
-    return counts.join(first_appearances, "file_name", "left").select(
-        "file_name",
-        "line_count",
-        "quote_count",
-        (F.col("line_count") - F.col("quote_count")).alias("rejected_count"),
-        "bad_price_count",
-        (F.col("line_count") - F.coalesce("new_count", F.lit(0))).alias("repeat_count"),
+    # Each file ends up with two rows: its own, and one without a name that counts the texts first seen in it.
+    counts = [F.sum(name).alias(name) for name in ("line_count", "quote_count", "bad_price_count")]
+    paired = files_and_texts.groupBy("first_file", "file_name").agg(*counts, F.count(_DIGESTS[0]).alias("new_count"))
+    return (
+        paired.withColumn("new_count", F.sum("new_count").over(Window.partitionBy("first_file")))
+        .where(F.col("file_name").isNotNull())
+        .select(
+            "file_name",
+            "line_count",
+            "quote_count",
+            (F.col("line_count") - F.col("quote_count")).alias("rejected_count"),
+            "bad_price_count",
+            (F.col("line_count") - F.col("new_count")).alias("repeat_count"),
+        )
     )
 
 
@@ -52,18 +58,15 @@ def find_resent_files(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"), F.struct(F.count("*").alias("line_count"), *digests).alias("content")
     )
-    first_landed = F.min_by("file_name", F.struct("landed_at", "file_name"))
-    originals = files.groupBy("content").agg(first_landed.alias("original_file"))
-    return (
-        salted_join(files, originals, ["content"])
-        .where(~F.col("file_name").eqNullSafe(F.col("original_file")))
-        .select("file_name", "original_file", "content.line_count")
-    )
+    landing = F.struct("landed_at", "file_name")
+    originals = files.groupBy("content").agg(F.min(landing).alias("original"))
+    resent = split_join(files, originals, ["content"]).where(~landing.eqNullSafe(F.col("original")))
+    return resent.select("file_name", F.col("original.file_name").alias("original_file"), "content.line_count")
 
 
 def file_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Grade every delivered file, so that its sender can be told what to fix."""
-    return summarise_files(read_quote_lines(spark, source))
+    return summarise_files(read_quote_lines(spark, source, numbered=True))
 
 
 def resent_files(spark: SparkSession, source: str) -> DataFrame:

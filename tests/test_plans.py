@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.catalog import JOBS
-from quotemill.operators.joins import salted_join, spread
+from quotemill.operators.joins import salted_join, split_join, spread
 from quotemill.plans.upkeep.history import build_spells
 from quotemill.session import setting
 from quotemill.sources.tables import PRICE_QUOTES
@@ -15,6 +15,7 @@ from quotemill.sources.tables import PRICE_QUOTES
 BRANCHING = [
     "common_products_of_top_provinces",
     "resent_files",
+    "file_quality_report",
     "name_spelling_variants",
     "region_rollup",
     "market_directory",
@@ -76,6 +77,19 @@ def test_salting_spreads_a_single_key_over_all_tasks(spark):
     assert max(load["count"] for load in loads) < 10_000
 
 
+def test_a_flood_of_identical_rows_is_split_and_nothing_else_is_repeated(spark):
+    session = spark.newSession()
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    rows = session.range(400_000).selectExpr("if(id % 1000 = 0, id, 0) AS key")
+    plan = executed_plan(split_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").max("count"))
+    assert "SortMergeJoin(skew=true)" in plan and "Generate" not in plan
+
+
+def test_files_are_graded_without_sorting_their_lines(spark, sample_dir):
+    assert "SortAggregate" not in executed_plan(JOBS["file_quality_report"](spark, sample_dir))
+
+
 def test_a_small_aggregate_can_be_spread_over_all_tasks(spark):
     keys = spark.range(1000).selectExpr("id div 2 AS key").distinct()
     tasks = spread(keys, "key").select(F.spark_partition_id()).collect()
