@@ -59,18 +59,22 @@ def run_all_analyses(
     tables: Sequence[str] = (),
     database: Database | None = None,
     folder: str | None = None,
-    run_id: str = "first",
+    run_id: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Run the census from the raw files to one result table per analysis, and return those tables stacked.
 
     The tables are in ``database`` or in ``folder``, and are named after the ``analyses`` unless ``tables``
     gives one name for each. An analysis is saved whole or not at all, under ``run_id``. Repeat an id to
-    finish a run that stopped; give a new one to append a new set of results.
+    finish a run that stopped; give a new one to append a new set of results. Only a run whose results
+    are not kept may go without an id.
     """
     table_of = _table_names(analyses, tables)
     if database and folder:
         raise ValueError("give a database or a folder for the results, not both")
+    if (database or folder) and not run_id:
+        raise ValueError("results that are kept need a run_id, to tell a restart from a new run")
+    run_id = run_id or "only"
     results = database or ResultFolder(folder or scratch_path(spark, "results"))
 
     pending = {name: ANALYSES[name] for name, table in table_of.items() if not results.holds_run(spark, table, run_id)}

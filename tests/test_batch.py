@@ -19,9 +19,9 @@ def test_a_restarted_run_equals_an_unbroken_one(spark, quote_file, province_file
     with monkeypatch.context() as patch:
         patch.setitem(batch.ANALYSES, "products_per_province", dies_while_writing)
         with pytest.raises(Exception, match="executor lost"):
-            batch.run_all_analyses(spark, quote_file, province_list=province_file, **target)
+            batch.run_all_analyses(spark, quote_file, province_list=province_file, run_id="monday", **target)
 
-    restarted = batch.run_all_analyses(spark, quote_file, province_list=province_file, **target)
+    restarted = batch.run_all_analyses(spark, quote_file, province_list=province_file, run_id="monday", **target)
     unbroken = batch.run_all_analyses(spark, quote_file, province_list=province_file).collect()
     assert {row.analysis for row in unbroken} == set(batch.ANALYSES)
     assert_rows(restarted, unbroken)
@@ -36,17 +36,22 @@ def test_a_finished_run_reads_no_input_and_a_new_run_appends(spark, quote_file,
 
 
 def test_each_analysis_has_a_table_of_its_own(spark, quote_file, tmp_path):
-    batch.run_all_analyses(spark, quote_file, analyses=["mean_price_by_product"], folder=str(tmp_path))
+    batch.run_all_analyses(spark, quote_file, analyses=["mean_price_by_product"], folder=str(tmp_path), run_id="1")
     assert ResultFolder(str(tmp_path)).read(spark, "mean_price_by_product").columns == ["species", "average"]
 
 
 def test_results_can_go_to_existing_tables(spark, quote_file, database):
     database.execute(spark, "CREATE TABLE old_means (species VARCHAR(20), average DOUBLE)")
-    options = {"analyses": ["mean_price_by_product"], "tables": ["old_means"], "database": database}
+    options = {"analyses": ["mean_price_by_product"], "tables": ["old_means"], "database": database, "run_id": "1"}
     overview = batch.run_all_analyses(spark, quote_file, **options)
     assert_rows(overview.select("product", "avg_price"), [("香菜", 1.8), ("土豆", 1.13), ("生姜", 7.0)])
 
 
+def test_results_that_are_kept_need_a_run_id(spark, quote_file, target):
+    with pytest.raises(ValueError, match="run_id"):
+        batch.run_all_analyses(spark, quote_file, **target)
+
+
 def test_an_unknown_analysis_is_refused(spark, quote_file):
     with pytest.raises(ValueError, match="choose"):
         batch.run_all_analyses(spark, quote_file, analyses=["markets"])
