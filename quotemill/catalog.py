@@ -9,10 +9,19 @@ from quotemill.plans.assortment import activity, coverage, likeness, provinces,
 from quotemill.plans.census import batch, markets, prices, products
 from quotemill.plans.ingest import loaders
 from quotemill.plans.models import expected_price, forecast, segments, suggestions, suspects
-from quotemill.plans.pricing import current, regional, summaries, trends
-from quotemill.plans.quality import deliveries, independent_markets, lines, market_matching, names, punctuality, repair
+from quotemill.plans.pricing import comovement, current, regional, summaries, trends
+from quotemill.plans.quality import (
+    deliveries,
+    independent_markets,
+    lines,
+    market_matching,
+    names,
+    punctuality,
+    reconciliation,
+    repair,
+)
 from quotemill.plans.reports import database_export, text_reports
-from quotemill.plans.upkeep import changes, history
+from quotemill.plans.upkeep import changes, history, publishing
 from quotemill.streaming import alerts, boards, daily_means, line_feeds
 
 Job = Callable[..., DataFrame]
@@ -55,9 +64,11 @@ JOBS = _by_name(
     market_matching.match_market_names,
     independent_markets.independent_markets_per_province,
     punctuality.market_punctuality,
+    reconciliation.reconcile_feeds,
     changes.merge_quote_changes,
     changes.refresh_trimmed_means,
     history.price_history_spells,
+    publishing.publish_clean_quotes,
     coverage.region_rollup,
     coverage.market_directory,
     coverage.product_coverage_by_province,
@@ -83,6 +94,7 @@ JOBS = _by_name(
     trends.price_volatility,
     trends.seasonal_price_profile,
     current.weekly_price_board,
+    comovement.comoving_products,
     estimates.approx_variety_counts,
     estimates.approx_price_percentiles,
     estimates.approx_most_quoted_products,

@@ -13,6 +13,7 @@ from quotemill.plans.models.forecast import forecast_prices, weekly_price_foreca
 from quotemill.plans.models.segments import market_segments
 from quotemill.plans.models.suggestions import product_suggestions
 from quotemill.plans.models.suspects import score_new_quotes, suspect_quote_scores
+from quotemill.plans.pricing.comovement import find_comoving_products
 from quotemill.plans.pricing.regional import market_price_levels
 from quotemill.plans.pricing.summaries import clipped_mean_price
 from quotemill.sources.selections import LISTING, MARKET
@@ -110,6 +111,11 @@ class TestForecast:
         assert [row.actual_price for row in rows] == [999.0] * 4
         assert [row.forecast_price for row in rows] == pytest.approx(wave[52:], rel=0.05)
 
+    def test_it_follows_a_lasting_shift(self, spark):
+        rows = [quote(week, quoted_at=day(7 * week), price=1.0 if week < 30 else 4.0) for week in range(42)] * 20
+        forecasts = forecast_prices(frame(spark, rows), day(7 * 42).date()).collect()
+        assert [row.forecast_price for row in forecasts] == pytest.approx([4.0] * 4, rel=0.02)
+
     def test_the_origin_must_be_a_monday(self, spark):
         with pytest.raises(ValueError, match="Monday"):
             forecast_prices(frame(spark, []), date(2024, 11, 5))
@@ -176,3 +182,18 @@ class TestSuspectScores:
         blind = score_new_quotes(quotes, earlier_changes, cut_off).drop("changed").collect()
         assert all(0 <= row.score <= 1 for row in blind)
         assert_rows(score_new_quotes(quotes, changes, cut_off).drop("changed"), blind)
+
+
+def test_comoving_products_are_the_best_of_all_pairs(spark):
+    random = np.random.default_rng(6)
+    prices = pd.DataFrame(random.lognormal(size=(40, 30)), columns=[f"p{number:02}" for number in range(30)])
+    prices = prices.assign(p00=0.1).mask(random.random(prices.shape) < 0.2)
+    cells = prices.stack().items()
+    rows = [quote(0, quoted_at=day(7 * week), product=name, price=price) for (week, name), price in cells]
+    correlations, weeks = np.log(prices.drop(columns="p00")).corr(min_periods=26), prices.notna().astype(int)
+    expected = [
+        (product, partner, int(weeks[product] @ weeks[partner]), correlation)
+        for product in correlations
+        for partner, correlation in correlations[product].drop(product).dropna().nlargest(5).items()
+    ]
+    assert_rows(find_comoving_products(frame(spark, rows * 2), block_size=8), expected)
