@@ -36,6 +36,8 @@ def spark_without_broadcasts(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables with some 60,000 quotes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
