@@ -51,6 +51,12 @@ def is_repeat(hashes: np.ndarray, owners: np.ndarray, first_too: bool = False) -
     return pd.Index(hashes ^ mix(owners)).duplicated(keep=False if first_too else "first")
 
 
+def first_occurrences(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash first occurs in its sequence, and how often it occurs there."""
+    numbers = pd.factorize(hashes ^ mix(owners))[0]
+    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1)), np.bincount(numbers)
+
+
 def run_offsets(values: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal neighbours in ``values``."""
     edges = np.ones(len(values) + 1, bool)

@@ -1,6 +1,10 @@
 """Deciding exactly whether two strings are within a Levenshtein distance."""
 
+import math
+from collections import defaultdict
+
 _ANCHOR_CHARS = 12
+_CHECK_EVERY = 16
 _CHAR_BITS = 32
 _GRAM = 4
 
@@ -15,18 +19,27 @@ def within_distance(one: str, other: str, allowed: int) -> bool:
     one, other = _without_common_ends(one, other)
     if max(len(one), len(other)) <= allowed or _upper_bound(one, other) <= allowed:
         return True
-    return _lower_bound(one, other) <= allowed and edit_distance(one, other) <= allowed
+    return _lower_bound(one, other) <= allowed and edit_distance(one, other, allowed) <= allowed
+
 
+def edit_distance(one: str, other: str, limit: float = math.inf) -> int:
+    """The Levenshtein distance, or else some number above ``limit`` once it is certain to exceed that.
 
-def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, by the bit-vector algorithm of Myers (1999) in the form given by Hyyrö (2001)."""
+    This is the bit-vector algorithm of Myers (1999), in the form given by Hyyrö (2001).
+    """
     shorter, longer = sorted((one, other), key=len)
-    places: dict[str, int] = {}
+    bitmaps: defaultdict[str, bytearray] = defaultdict(lambda: bytearray(len(longer) // 8 + 1))
     for place, char in enumerate(longer):
-        places[char] = places.get(char, 0) | 1 << place
+        bitmaps[char][place >> 3] |= 1 << (place & 7)
+    places = {char: int.from_bytes(bitmap, "little") for char, bitmap in bitmaps.items()}
     rows = (1 << len(longer)) - 1
     rising, falling = rows, 0
-    for char in shorter:
+    for column, char in enumerate(shorter):
+        # The values along the diagonal that ends in the result never fall.
+        if column % _CHECK_EVERY == 0:
+            above = (1 << column + len(longer) - len(shorter)) - 1
+            if (so_far := column + (rising & above).bit_count() - (falling & above).bit_count()) > limit:
+                return so_far
         matches = places.get(char, 0)
         free = (((matches & rising) + rising) ^ rising) | matches | falling
         rising_across = (falling | (free | rising) ^ rows) << 1 | 1

@@ -9,7 +9,7 @@ replacing a word leaves at least four blocks as they were.
 
 import numpy as np
 
-from quotemill.llm.arrays import is_repeat, mix, offsets_of, owners_of, reduce_each
+from quotemill.llm.arrays import first_occurrences, mix, offsets_of, owners_of, reduce_each
 
 BLOCKS = 12
 # A block that fewer bytes of words have voted on would match many unrelated lines, and is left out.
@@ -24,8 +24,10 @@ def simhash_blocks(
     words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, block_bytes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """From the hashes and lengths of each line's words: its blocks, tagged with their numbers, and their offsets."""
-    distinct = np.flatnonzero(~is_repeat(words, owners_of(offsets)))
+    distinct, counts = first_occurrences(words, owners_of(offsets))
     words, lengths, offsets = words[distinct], lengths[distinct], np.searchsorted(distinct, offsets)
+    # Votes depend on a word's count too, or all long lines over one small vocabulary would look alike.
+    ballots = words ^ mix(counts)
     # Each 16 bits of a word's hash choose one block among three.
     choices = (words.view(np.uint16).reshape(-1, BLOCKS // _CHOICES) % _CHOICES).T.copy()
     blocks = np.empty((len(offsets) - 1, BLOCKS), np.uint64)
@@ -33,7 +35,7 @@ def simhash_blocks(
     for number in range(BLOCKS):
         voters = np.flatnonzero(choices[number // _CHOICES] == number % _CHOICES)
         voter_offsets = np.searchsorted(voters, offsets)
-        blocks[:, number] = _majority(mix(words[voters] + number), voter_offsets, block_bytes) * BLOCKS + number
+        blocks[:, number] = _majority(mix(ballots[voters] + number), voter_offsets, block_bytes) * BLOCKS + number
         telling[:, number] = reduce_each(lengths[voters], voter_offsets) >= MIN_EVIDENCE
     return blocks[telling], offsets_of(telling.sum(axis=1))
 

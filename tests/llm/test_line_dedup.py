@@ -46,7 +46,9 @@ def test_lightly_edited_lines_share_a_block(rng, length, changes, recall):
 
 
 def test_unrelated_lines_share_none(rng):
-    blocks = blocks_of([prose(rng, 60) for _ in range(2000)])
+    vocabulary = prose(rng, 100).split()
+    same_words = [" ".join(rng.choices(vocabulary, k=5000)) for _ in range(20)]
+    blocks = blocks_of([prose(rng, 60) for _ in range(2000)] + same_words)
     assert len(set().union(*blocks)) == len(blocks) * BLOCKS
 
 
