@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.documents import as_documents, row_key, with_text
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, split_join
+from quotemill.workspace import materialize
 
 _GAP_CHARACTERS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_GAP_CHARACTERS}]+"
@@ -30,18 +31,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     A null text has no words, on either side. An item without an id makes hits but is not listed, and a repeated
     item is listed once. Repeated documents and null ids get a row each. An empty benchmark hits nothing.
     """
-    scanned = _scan(docs, benchmark, width)
-    is_hit = F.col("item_ids").isNotNull()
-    per_text = scanned.groupBy("doc_id", "row_key", "n_words").agg(
-        F.count_if("is_roll_call").alias("copies"),
-        F.collect_set(F.when(is_hit, F.struct("position", "length"))).alias("hits"),
-        F.collect_set("item_ids").alias("item_lists"),
-    )
-    covered = F.transform("hits", lambda hit: F.sequence(hit["position"], hit["position"] + hit["length"] - 1))
-    merged = per_text.withColumns({"covered": _union(covered), "item_ids": _union(F.col("item_lists"))})
-    findings = merged.withColumns({"n_hit": F.size("covered").cast("long"), "spans": _runs(F.col("covered"))})
-    per_row = findings.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return per_row.select("doc_id", "row_key", "n_words", "n_hit", "spans", "item_ids")
+    scanned = materialize(_scan(docs, benchmark, width))
+    rows = scanned.where("is_roll_call").select("doc_id", "row_key", "n_words")
+    found = split_join(rows, _findings(scanned), ["row_key"], "left").fillna(0, "n_hit")
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
+    return found.select("doc_id", "n_words", "n_hit", *lists)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -54,8 +48,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) ->
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """All documents, with each span that :func:`find_contamination` finds cut out, from its first word to its last."""
     docs = as_documents(docs)
-    found = find_contamination(docs, benchmark, width).where(F.col("n_hit") > 0).select("row_key", "spans").distinct()
-    marked = Lookup.of(found, ["row_key"]).join(docs.select("*", row_key()), "left")
+    found = Lookup.of(_findings(_scan(docs, benchmark, width)).select("row_key", "spans"), ["row_key"])
+    marked = found.join(docs.select("*", row_key()), "left")
     # A leading space makes the pieces alternate from a gap, so that word n is piece 2n + 2, counting from 1.
     pieces = F.regexp_extract_all(F.concat(F.lit(" "), "text"), F.lit(f"[{_GAP_CHARACTERS}]+|{_WORD}"), 0)
     starts = F.array_prepend(F.transform("spans", lambda span: 2 * span["last"] + 3), 1)
@@ -125,6 +119,16 @@ def _scan(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
     return windows.join(suspects, "left")
 
 
+def _findings(scanned: DataFrame) -> DataFrame:
+    """The ``n_hit``, ``spans`` and ``item_ids`` of each ``row_key`` that has a hit."""
+    lists = F.collect_set(F.struct("position", "length")).alias("hits"), F.collect_set("item_ids").alias("item_ids")
+    per_text = scanned.where(F.isnotnull("item_ids")).groupBy("row_key").agg(*lists)
+    covered = F.transform("hits", lambda hit: F.sequence(hit["position"], hit["position"] + hit["length"] - 1))
+    merged = per_text.withColumns({"covered": _union(covered), "item_ids": _union(F.col("item_ids"))})
+    spans = _runs(F.col("covered")).alias("spans")
+    return merged.select("row_key", F.size("covered").cast("long").alias("n_hit"), spans, "item_ids")
+
+
 def _union(lists: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(lists)))
 

@@ -23,6 +23,7 @@ from quotemill.llm.batches import Columns, combined_counts, map_batches, map_tex
 from quotemill.llm.documents import row_key
 from quotemill.llm.hidden_markov import END, HiddenMarkov
 from quotemill.llm.texts import Texts
+from quotemill.operators.joins import split_join
 from quotemill.workspace import materialize, prompt_cleanup, release
 
 RARE = 1
@@ -125,14 +126,14 @@ class LanguageModel:
         unlisted = scored.select("row_key", F.posexplode("unlisted").alias("place", "token"))
         copies = F.count_if(F.col("place") == 0)
         corrections = (
-            unlisted.join(self.tail.hint("merge"), "token", "left")
+            split_join(unlisted, self.tail, ["token"], "left")
             .groupBy("row_key")
             .agg(
                 (F.count("n") / copies).cast("long").alias("found"),
                 (F.sum(F.log10((F.col("n") + SMOOTHING) / SMOOTHING)) / copies).alias("gain"),
             )
         )
-        joined = scored.drop("unlisted").join(corrections, "row_key", "left").fillna(0, ["found", "gain"])
+        joined = split_join(scored.drop("unlisted"), corrections, ["row_key"], "left").fillna(0, ["found", "gain"])
         corrected = joined.select(
             "doc_id",
             "n_tokens",

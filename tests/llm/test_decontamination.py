@@ -49,6 +49,10 @@ def test_spans_or_documents_are_removed(spark):
 def test_the_job_matches_its_definition_even_if_the_hash_set_lets_all_through(spark, sample_dir, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr(decontamination, "_SET_SLOTS", 1)
-    result = benchmark_overlap(spark, sample_dir)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", result._jdf.queryExecution().toString())
-    assert_rows(result, query(sample_dir, sql_definition("benchmark_overlap")))
+    assert_rows(benchmark_overlap(spark, sample_dir), query(sample_dir, sql_definition("benchmark_overlap")))
+
+
+def test_the_scan_runs_without_python_and_joins_on_keys(spark):
+    plan = decontamination._scan(*inputs(spark), width=3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SortMergeJoin", plan)
