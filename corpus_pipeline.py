@@ -22,12 +22,12 @@ from quotemill.workspace import materialize, release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules reject, null and empty ones among them. Each row is judged by its text alone."""
+    """Drop the documents that the rules reject, null and empty ones among them. Only the text matters."""
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that this leaves blank. Repeated rows become one; the smallest id wins."""
+    """Remove repeated lines, and the documents that this leaves blank. Repeated rows become one."""
     shortened = deduplicate_lines(docs)
     return shortened.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).drop("n_removed_lines")
 
