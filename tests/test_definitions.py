@@ -13,6 +13,8 @@ WITH_LOOKUPS = [
     "watchlist_market_counts",
     "watchlist_cheapest_markets",
     "price_outliers",
+    "clipped_mean_price",
+    "publish_clean_quotes",
     "similar_markets",
     "mirror_market_groups",
     "frequent_product_sets",
