@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.arrays import run_offsets
 from quotemill.llm.batches import Columns, map_batches
 from quotemill.operators.components import connected_components
-from quotemill.operators.joins import Lookup, spread
+from quotemill.operators.joins import Lookup, split_join, spread
 from quotemill.workspace import materialize, release
 
 TILE_ITEMS = 256
@@ -91,8 +91,8 @@ def connected_groups(
     if not unsettled.is_empty():
         merges = materialize(connected_components(_search(_grid_tiles(unsettled.join(crowd)), matcher)))
         onward = merges.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        moved = groups.join(onward, "component", "left").select("node", F.coalesce("merged", "component"))
-        groups = materialize(merges.union(moved))
+        moved = split_join(groups, onward, ["component"], "left").select("node", F.coalesce("merged", "component"))
+        groups = materialize(merges.union(moved).distinct())
     release(crowd)
     return groups
 
