@@ -24,7 +24,7 @@ from quotemill.llm.documents import row_key, without_repeats
 from quotemill.llm.linking import TILE_ITEMS, connected_groups
 from quotemill.llm.set_trie import link_similar_sets
 from quotemill.llm.texts import Texts, window_hashes
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, split_join
 from quotemill.workspace import materialize, prompt_cleanup, release
 
 # The share of all shingles that is examined for private ones, as a multiple of the share that a set can spare.
@@ -50,10 +50,11 @@ def near_duplicate_groups(
         rows, sets = _distinct_sets(docs, width, limit)
         candidates = sets.where(F.col("private") <= _spare(limit)).select("row_key", "digest", "node", "size")
         items = _ordered_sets(docs, Lookup.of(candidates, ["row_key"]), width, limit)
-        copies = rows.join(sets, "digest").where(F.col("doc_id") != F.col("node")).select("doc_id", "node")
+        with_first = split_join(rows, sets, ["digest"])
+        copies = materialize(with_first.where(F.col("doc_id") != F.col("node")).select("doc_id", "node"))
         groups = connected_groups(items, partial(link_similar_sets, threshold=limit), tile_items, known_links=copies)
-        release(items, sets)
-    grouped = rows.join(groups, F.col("doc_id") == F.col("node"), "left")
+        release(items, sets, copies)
+    grouped = split_join(rows, groups.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
