@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.arrays import mix, offsets_of, reduce_each, to_lists
 from quotemill.llm.batches import Columns, map_texts
 from quotemill.llm.documents import row_key, without_repeats
-from quotemill.llm.linking import TILE_ITEMS, connected_groups
+from quotemill.llm.linking import TILE_ITEMS, all_links, connected_groups
 from quotemill.llm.set_trie import link_similar_sets
 from quotemill.llm.texts import Texts, window_hashes
 from quotemill.operators.joins import Lookup, split_join
@@ -43,21 +43,31 @@ def near_duplicate_groups(
     A null or wordless text has an empty set and no links. A null id has no links and a null component. Rows that share
     an id are one node, with the links of all their texts, and get a row each. No rows give no rows.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    limit = Fraction(threshold).limit_denominator(10_000)
+    limit = _exact(threshold)
     with prompt_cleanup(docs.sparkSession):
-        rows, sets = _distinct_sets(docs, width, limit)
-        candidates = sets.where(F.col("private") <= _spare(limit)).select("row_key", "digest", "node", "size")
-        items = _ordered_sets(docs, Lookup.of(candidates, ["row_key"]), width, limit)
-        with_first = split_join(rows, sets, ["digest"])
-        copies = materialize(with_first.where(F.col("doc_id") != F.col("node")).select("doc_id", "node"))
+        rows, copies, items = _prepare(docs, width, limit)
         groups = connected_groups(items, partial(link_similar_sets, threshold=limit), tile_items, known_links=copies)
-        release(items, sets, copies)
+        release(items, copies)
     grouped = split_join(rows, groups.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def near_duplicate_links(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_items: int = TILE_ITEMS
+) -> DataFrame:
+    """The links behind :func:`near_duplicate_groups`, from a ``doc_id`` to a smaller ``other_id``.
+
+    A document whose set ``is_copy`` of an earlier one's has only the link to the first such. Between those first
+    documents no link is left out, so n different near copies can have n * n / 2; the groups cost far less.
+    """
+    limit = _exact(threshold)
+    with prompt_cleanup(docs.sparkSession):
+        _, copies, items = _prepare(docs, width, limit)
+        links = all_links(items, partial(link_similar_sets, threshold=limit), tile_items)
+    both = copies.distinct().select("*", F.lit(True)).union(links.select("*", F.lit(False)))
+    return both.toDF("doc_id", "other_id", "is_copy")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each of the :func:`near_duplicate_groups`. Repeated rows stay once."""
     docs = without_repeats(docs)
@@ -65,6 +75,25 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return Lookup.of(surplus.select("doc_id"), ["doc_id"]).join(docs, "left_anti")
 
 
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _prepare(docs: DataFrame, width: int, limit: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size of each row's set, the links from copies to the first document with their set, and the items to join."""
+    if width < 1:
+        raise ValueError("a shingle needs at least one word")
+    rows, sets = _distinct_sets(docs, width, limit)
+    candidates = sets.where(F.col("private") <= _spare(limit)).select("row_key", "digest", "node", "size")
+    items = _ordered_sets(docs, Lookup.of(candidates, ["row_key"]), width, limit)
+    with_first = split_join(rows, sets, ["digest"])
+    copies = materialize(with_first.where(F.col("doc_id") != F.col("node")).select("doc_id", "node"))
+    release(sets)
+    return rows, copies, items
+
+
 def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed shingles of each text, and their offsets."""
     words = Texts.of(column).ascii_lower().words()

@@ -27,8 +27,29 @@ TILE_SIZE = 1 << 20
 _BRIDGE_EVERY = 8
 
 
+class Links:
+    """All links among the members of a tile, which are numbered by row and stand for the given ``nodes``."""
+
+    def __init__(self, nodes: list[int]):
+        self._nodes = nodes
+        self._pairs: set[tuple[int, int]] = set()
+
+    def connected(self, one: int, other: int) -> bool:
+        """Whether a link between two members would tell nothing new."""
+        return self._nodes[one] == self._nodes[other]
+
+    def link(self, one: int, other: int) -> None:
+        """Record that two members are similar."""
+        ends = self._nodes[one], self._nodes[other]
+        self._pairs.add((max(ends), min(ends)))
+
+    def edges(self) -> list[tuple[int, int]]:
+        """The links, each from its larger node to its smaller."""
+        return list(self._pairs)
+
+
 class Forest:
-    """Union-find over the members of a tile, numbered by row. Members with equal ``nodes`` start out connected."""
+    """Like :class:`Links`, but by union-find, which keeps only what is connected with what."""
 
     def __init__(self, nodes: list[int]):
         self._nodes = nodes
@@ -58,7 +79,7 @@ class Forest:
 
 
 # Links each member of a tile that is ``probing`` with each similar one that is ``stored``.
-Matcher = Callable[[pa.RecordBatch, Forest], None]
+Matcher = Callable[[pa.RecordBatch, Forest | Links], None]
 
 
 def connected_groups(
@@ -70,14 +91,7 @@ def connected_groups(
     probes all its cells, and is stored for others to find in the first ``stored_in`` of them. ``known_links`` are
     further pairs of different nodes.
     """
-    members = items.select("*", F.posexplode("cells").alias("place", "cell")).withColumns(
-        {
-            "stored": F.col("place") < F.col("stored_in"),
-            "load": F.greatest(F.ceil(F.col("size") * tile_items / TILE_SIZE), F.lit(1)),
-            "draw": F.xxhash64("node", "size", "cell"),
-        }
-    )
-    members = members.drop("cells", "place", "stored_in")
+    members = _members(items, tile_items)
     cells = members.groupBy("cell").agg(F.ceil(F.sum("load") / tile_items).alias("tiles"))
     crowded = Lookup.of(cells.where(F.col("tiles") > 1), ["cell"])
     links = _search(_own_tiles(crowded.join(members, "left")), matcher)
@@ -97,6 +111,25 @@ def connected_groups(
     return groups
 
 
+def all_links(items: DataFrame, matcher: Matcher, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """Every link of a ``node`` with a ``smaller`` one, among items as for :func:`connected_groups`."""
+    members = _members(items, tile_items)
+    tiled = _grid_tiles(Lookup.of(_grids(members, tile_items), ["cell"]).join(members))
+    return _search(tiled, matcher, Links).distinct()
+
+
+def _members(items: DataFrame, tile_items: int) -> DataFrame:
+    """Each item in each ``cell``, with its ``load``. A large item counts as several."""
+    members = items.select("*", F.posexplode("cells").alias("place", "cell")).withColumns(
+        {
+            "stored": F.col("place") < F.col("stored_in"),
+            "load": F.greatest(F.ceil(F.col("size") * tile_items / TILE_SIZE), F.lit(1)),
+            "draw": F.xxhash64("node", "size", "cell"),
+        }
+    )
+    return members.drop("cells", "place", "stored_in")
+
+
 def _own_tiles(members: DataFrame) -> DataFrame:
     """Put each member in one of the ``tiles`` of its cell, and a few in a second."""
     draw, tiles = F.col("draw"), F.coalesce("tiles", F.lit(1))
@@ -149,20 +182,20 @@ def _grid_tiles(crowd: DataFrame) -> DataFrame:
     return stored.unionByName(probing).drop("grid", "strip")
 
 
-def _search(members: DataFrame, matcher: Matcher) -> DataFrame:
+def _search(members: DataFrame, matcher: Matcher, record: type[Forest | Links] = Forest) -> DataFrame:
     in_order = spread(members.drop("cell", "load", "draw"), "tile").sortWithinPartitions("tile")
-    return map_batches(in_order, partial(_match_tiles, matcher=matcher), "node long, root long")
+    return map_batches(in_order, partial(_match_tiles, matcher=matcher, record=record), "node long, smaller long")
 
 
-def _match_tiles(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[Columns]:
+def _match_tiles(batches: Iterator[pa.RecordBatch], matcher: Matcher, record: type) -> Iterator[Columns]:
     for tiles in _whole_tiles(batches):
         edges = set()
         for tile in tiles:
             if len(tile) > 1:
-                forest = Forest(tile["node"].to_pylist())
-                matcher(tile, forest)
-                edges.update(forest.edges())
-        yield [[node for node, _ in edges], [root for _, root in edges]]
+                links = record(tile["node"].to_pylist())
+                matcher(tile, links)
+                edges.update(links.edges())
+        yield [[node for node, _ in edges], [smaller for _, smaller in edges]]
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:

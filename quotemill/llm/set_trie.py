@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from quotemill.llm.arrays import from_lists
-from quotemill.llm.linking import Forest
+from quotemill.llm.linking import Forest, Links
 
 
 @dataclass(slots=True)
@@ -39,25 +39,25 @@ class SetTrie:
         self._numerator, self._denominator = threshold.as_integer_ratio()
         self._root = self._build(sorted(stored, key=sets.__getitem__), (1 << max(sets).bit_length()) - 1)
 
-    def link(self, probe: int, forest: Forest) -> None:
+    def link(self, probe: int, links: Forest | Links) -> None:
         """Link a set with the stored sets that are no larger and reach the threshold of Jaccard similarity."""
-        self._descend(self._root, 0, probe, forest)
+        self._descend(self._root, 0, probe, links)
 
-    def _descend(self, node: _Node, overlap: int, probe: int, forest: Forest) -> None:
+    def _descend(self, node: _Node, overlap: int, probe: int, links: Forest | Links) -> None:
         elements, size = self._sets[probe], self._sizes[probe]
-        if node.smallest_size > size or (node.member is not None and forest.connected(node.member, probe)):
+        if node.smallest_size > size or (node.member is not None and links.connected(node.member, probe)):
             return
         overlap += (elements & node.edge).bit_count()
         reachable = overlap + min((elements & node.later).bit_count(), node.longest_rest)
         if reachable * self._denominator < self._numerator * (size + node.smallest_size - reachable):
             return
         if not node.children:
-            forest.link(node.member, probe)
+            links.link(node.member, probe)
             return
         for child in node.children:
-            self._descend(child, overlap, probe, forest)
+            self._descend(child, overlap, probe, links)
         one, other = node.children
-        if one.member is not None and other.member is not None and forest.connected(one.member, other.member):
+        if one.member is not None and other.member is not None and links.connected(one.member, other.member):
             node.member = one.member
 
     def _build(self, members: list[int], undecided: int) -> _Node:
@@ -75,13 +75,13 @@ class SetTrie:
         return _Node(lowest & undecided & ~later, later, longest_rest, smallest_size, children, None)
 
 
-def link_similar_sets(tile: pa.RecordBatch, forest: Forest, threshold: Fraction) -> None:
+def link_similar_sets(tile: pa.RecordBatch, links: Forest | Links, threshold: Fraction) -> None:
     """A matcher for members with a ``size``, and with ``shingles`` and their corpus-wide ``frequencies``."""
     stored, probing = (np.flatnonzero(tile[role].to_numpy(False)).tolist() for role in ("stored", "probing"))
     if stored and probing:
         trie = SetTrie(_as_integers(tile), tile["size"].to_pylist(), stored, threshold)
         for probe in probing:
-            trie.link(probe, forest)
+            trie.link(probe, links)
 
 
 def _as_integers(tile: pa.RecordBatch) -> list[int]:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.definitions import sql_definition
-from quotemill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from quotemill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from quotemill.llm.linking import Forest, connected_groups
 from quotemill.llm.queries import jaccard_groups
 from quotemill.llm.set_trie import SetTrie
@@ -16,10 +16,13 @@ from tests.llm.support import ascii_lower, document, edited, frame, numbered, pr
 from tests.support import assert_rows
 
 
-def groups_of(sets, threshold):
+def links_of(sets, threshold):
     pairs = itertools.combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
-    return smallest_reachable(range(len(sets)), links)
+    return [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+
+
+def groups_of(sets, threshold):
+    return smallest_reachable(range(len(sets)), links_of(sets, threshold))
 
 
 def shingles_of(text, width):
@@ -57,6 +60,17 @@ def test_groups_are_exact_with_chains_crowds_and_boilerplate(request, rng, sessi
     assert_rows(near_duplicate_groups(docs, width, float(threshold), tile_items), expected)
 
 
+def test_no_link_between_different_texts_is_lost(spark, rng):
+    texts = [prose(rng, length) for length in (20, 60, 150)]
+    for _ in range(60):
+        texts.append(edited(rng, rng.choice(texts), rng.randrange(3)))
+    sets = [shingles_of(text, 5) for text in texts]
+    first = [sets.index(own) for own in sets]
+    expected = [(b, a, False) for a, b in links_of(sets, Fraction(4, 5)) if (first[a], first[b]) == (a, b)]
+    expected += [(doc_id, original, True) for doc_id, original in enumerate(first) if original != doc_id]
+    assert_rows(near_duplicate_links(frame(spark, numbered(texts)), tile_items=4), expected)
+
+
 def test_a_crowd_of_near_copies_costs_linear_work(spark):
     seen = spark.sparkContext.accumulator(0)
 
