@@ -25,6 +25,8 @@ MIN_WORDS = 50
 _PRIOR_VOTES = np.array([[0.5, 0.4, 0.1], [0.01, 0.49, 0.5]])
 _PRIOR_CLASSES = np.array([0.2, 0.8])
 _PRIOR_WEIGHT = 4.0
+# Every rule is taken to vote at random this often. Otherwise one that has never erred would get a veto.
+_RANDOM_VOTES = 0.015
 _MAX_STEPS = 200
 _TOLERANCE = 1e-9
 
@@ -122,7 +124,7 @@ def _expectation_maximisation(patterns: np.ndarray, counts: np.ndarray) -> tuple
         sizes = members.sum(axis=0)
         classes = (sizes + _PRIOR_WEIGHT * _PRIOR_CLASSES) / (sizes.sum() + _PRIOR_WEIGHT)
         seen = np.einsum("prv,pc->rcv", patterns, members) + _PRIOR_WEIGHT * _PRIOR_VOTES
-        previous, votes = votes, seen / seen.sum(axis=2, keepdims=True)
+        previous, votes = votes, (1 - _RANDOM_VOTES) * seen / seen.sum(axis=2, keepdims=True) + _RANDOM_VOTES / 3
         if np.abs(votes - previous).max() < _TOLERANCE:
             break
     return classes, votes

@@ -44,7 +44,8 @@ def test_one_failed_rule_is_outvoted_but_junk_and_the_base_test_are_not(spark, r
     verdicts = {prose(rng, 80): True for _ in range(200)}
     verdicts |= {prose(rng, 80).replace(" ", gap)[:-1]: False for gap in (" | ", "### ") for _ in range(10)}
     verdicts |= {prose(rng, 80)[:-1]: True, prose(rng, 50): True, prose(rng, 49): False}
-    verdicts[f"{prose(rng, 30)} " * 2] = False
+    without_short_words = prose(rng, 80).replace(" ", "en ")
+    verdicts |= {without_short_words: True, f"{prose(rng, 30)} " * 2: False}
     rows = assess_quality(frame(spark, numbered(verdicts))).orderBy("doc_id").collect()
     assert [row.kept for row in rows] == list(verdicts.values())
 
