@@ -27,11 +27,12 @@ from quotemill.streaming import alerts, boards, daily_means, line_feeds
 Job = Callable[..., DataFrame]
 
 
-def _by_name(*jobs: Job) -> dict[str, Job]:
+def by_name(*jobs: Job) -> dict[str, Job]:
+    """The jobs under the names of their functions."""
     return {job.__name__: job for job in jobs}
 
 
-JOBS = _by_name(
+JOBS = by_name(
     markets.markets_per_province,
     markets.provinces_without_markets,
     markets.top_markets_per_province,
@@ -112,7 +113,7 @@ JOBS = _by_name(
     alerts.stream_price_jumps,
 )
 
-INBOX_JOBS = _by_name(
+INBOX_JOBS = by_name(
     line_feeds.follow_listings,
     line_feeds.follow_quotes,
     line_feeds.follow_province_counts,

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -18,6 +18,8 @@ from quotemill.sinks.database import Database
 # Read from the environment, because command lines show up in process lists and logs.
 PASSWORD_VARIABLE = "QUOTEMILL_JDBC_PASSWORD"
 
+_PURPOSE = "Analyse wholesale market price quotes."
+_QUOTE_JOBS = JOBS | INBOX_JOBS
 _PREVIEW_ROWS = 20
 _OPTION_STYLES: dict[Any, dict[str, Any]] = {
     str: {},
@@ -47,11 +49,11 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = _QUOTE_JOBS, purpose: str = _PURPOSE) -> argparse.ArgumentParser:
     """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="quotemill", description="Analyse wholesale market price quotes.")
+    parser = argparse.ArgumentParser(prog="quotemill", description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in (JOBS | INBOX_JOBS).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -70,9 +72,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(_PREVIEW_ROWS, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = _QUOTE_JOBS, purpose: str = _PURPOSE) -> None:
     """Parse the command line and run one job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs, purpose).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
     with command_session() as spark:
