@@ -6,6 +6,7 @@ The jobs that learn hold one fold of the documents out, and mark it ``held_out``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.catalog import by_name
 from quotemill.llm.decontamination import find_contamination
 from quotemill.llm.documents import BENCHMARK, DOCUMENTS, LABELS, PAGES, in_fold
 from quotemill.llm.html_extraction import extract_main_text
@@ -106,3 +107,17 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     return LABELS.read(spark, data_dir).where(~in_fold(CLASSIFIER_FOLD)).select("doc_id", F.col(label).alias("label"))
+
+
+JOBS = by_name(
+    page_texts,
+    language_id,
+    quality_verdicts,
+    quality_scores,
+    toxicity_scores,
+    likelihood_scores,
+    fuzzy_line_dedup,
+    jaccard_groups,
+    benchmark_overlap,
+    source_mixture,
+)
