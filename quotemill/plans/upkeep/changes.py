@@ -9,6 +9,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.joins import Lookup
 from quotemill.operators.means import price_totals, published_trimmed_means
 from quotemill.sinks.stored_table import StoredTable
 from quotemill.sources.parsing import QUOTE_FIELDS
@@ -79,14 +80,19 @@ def refresh_trimmed_means(spark: SparkSession, data_dir: str, *, store: str | No
     """Correct the published mean prices for the markets' changes, and return those that moved.
 
     ``store`` is the table of means. If it is empty, it is first filled with the means before any
-    change. A refresh that finds nothing to move writes nothing.
+    change. Otherwise only the means that a change touches are worked out again. A refresh that finds
+    nothing to move writes nothing.
     """
     table = StoredTable(spark, store or scratch_path(spark, "trimmed-means"))
-    means = materialize(means_before_and_after(PRICE_QUOTES.read(spark, data_dir), QUOTE_CHANGES.read(spark, data_dir)))
+    quotes, changes, touched = PRICE_QUOTES.read(spark, data_dir), QUOTE_CHANGES.read(spark, data_dir), None
+    if table.exists():
+        pairs = _touched_pairs(quotes, changes)
+        quotes, touched = pairs.join(quotes, "left_semi"), pairs.table
+    means = materialize(means_before_and_after(quotes, changes))
     if not table.exists():
         table.replace(_as_stored(means, "old_price"))
     moved, measured = materialize_and_measure(
-        table.read()
+        table.read(keys=touched)
         .withColumnRenamed("avg_price", "old_price")
         .join(means.drop("old_price"), _MEAN_KEY, "full")
         .where(~F.col("old_price").eqNullSafe(F.col("new_price"))),
@@ -97,5 +103,11 @@ def refresh_trimmed_means(spark: SparkSession, data_dir: str, *, store: str | No
     return moved
 
 
+def _touched_pairs(quotes: DataFrame, changes: DataFrame) -> Lookup:
+    """Every province and product that a changed quote has had, also by a change that has since been overtaken."""
+    changed = Lookup.of(changes.select("quote_id").distinct(), ["quote_id"]).join(quotes, "left_semi")
+    return Lookup.of(changed.select(*_MEAN_KEY).union(changes.select(*_MEAN_KEY)).distinct(), _MEAN_KEY)
+
+
 def _as_stored(means: DataFrame, price: str) -> DataFrame:
     return means.where(F.col(price).isNotNull()).select(*_MEAN_KEY, F.col(price).alias("avg_price"))
