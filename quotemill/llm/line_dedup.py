@@ -28,26 +28,23 @@ from quotemill.workspace import materialize, prompt_cleanup, release
 _LAST_ID = (1 << 63) - 1
 
 
-def deduplicate_lines(
-    docs: DataFrame, similarity: float = 0.85, block_bytes: int = 5, tile_items: int = TILE_ITEMS
-) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Every document without its surplus lines, with ``n_chars`` to match and the count ``n_removed_lines``.
 
     The occurrence that stays is the first line in the document with the smallest id. ``similarity`` is the least
-    1 - distance / longer length. ``block_bytes`` is the width of a fingerprint block: narrower ones tolerate more
-    changes in long lines, and 6 or 7 keep chance matches rare beyond some ten billion lines. Lines of only a
-    few words seldom have a block, so that they mostly match only where they are equal after normalising.
+    1 - distance / longer length. Lines that are equal after normalising are always linked. Similar ones nearly always
+    share a block if up to a twelfth of their words differ, and less often beyond that.
 
     Lines without a letter or digit always stay, and a null text stays null. A document may be left empty. Rows with
     the same ``doc_id`` and ``text`` are one document, and null ids come last. No rows give no rows.
     """
-    if not 0 < similarity <= 1 or not 1 <= block_bytes <= 7:
-        raise ValueError("similarity must be above 0 and at most 1, and block_bytes from 1 to 7")
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
     docs = without_repeats(docs)
     keyed = docs.select("*", row_key())
     with prompt_cleanup(docs.sparkSession):
-        occurrences = materialize(_occurrences(keyed, block_bytes))
-        items = _lines_sharing_a_block(keyed, occurrences, block_bytes)
+        occurrences = materialize(_occurrences(keyed))
+        items = _lines_sharing_a_block(keyed, occurrences)
         matcher = partial(_link_similar_lines, changed=1 - Fraction(similarity).limit_denominator(10_000))
         surplus = Lookup.of(_surplus_lines(occurrences, connected_groups(items, matcher, tile_items)), ["row_key"])
         release(occurrences, items)
@@ -59,13 +56,13 @@ def deduplicate_lines(
     return with_text(marked, F.coalesce(shortened, "text")).select(*docs.columns, removed.alias("n_removed_lines"))
 
 
-def _blocks(texts: Texts, line_starts: np.ndarray, block_bytes: int) -> pa.ListArray:
+def _blocks(texts: Texts, line_starts: np.ndarray) -> pa.ListArray:
     words = texts.terms()
     offsets = np.searchsorted(words.starts, np.append(line_starts, len(texts.data)))
-    return to_lists(*simhash_blocks(words.hashes(), words.lengths(), offsets, block_bytes))
+    return to_lists(*simhash_blocks(words.hashes(), words.lengths(), offsets))
 
 
-def _occurrences(docs: DataFrame, block_bytes: int) -> DataFrame:
+def _occurrences(docs: DataFrame) -> DataFrame:
     """For each line with a letter or digit: its ``place``, the hash ``node`` of its normal form, and its ``blocks``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -74,7 +71,7 @@ def _occurrences(docs: DataFrame, block_bytes: int) -> DataFrame:
             lines = texts.lines()
             filled = np.flatnonzero(lines.lengths())
             rows, numbers = owners_of(lines.offsets)[filled], places_of(lines.offsets)[filled].astype(np.int32)
-            nodes, blocks = lines.hashes()[filled].view(np.int64), _blocks(texts, lines.starts[filled], block_bytes)
+            nodes, blocks = lines.hashes()[filled].view(np.int64), _blocks(texts, lines.starts[filled])
             yield [batch["doc_id"].take(rows), batch["row_key"].take(rows), numbers, nodes, blocks]
 
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "row_key", "text")
@@ -82,7 +79,7 @@ def _occurrences(docs: DataFrame, block_bytes: int) -> DataFrame:
     return lines.select(F.struct("doc_id", "row_key", "number").alias("place"), "node", "blocks")
 
 
-def _lines_sharing_a_block(docs: DataFrame, occurrences: DataFrame, block_bytes: int) -> DataFrame:
+def _lines_sharing_a_block(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The items to compare. A cell is named after the first line with the block, so that two lines mostly meet once."""
     held = occurrences.select("node", "place", F.explode("blocks").alias("block"))
     holders = held.groupBy("block").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
@@ -95,7 +92,7 @@ def _lines_sharing_a_block(docs: DataFrame, occurrences: DataFrame, block_bytes:
 
     def describe(column: pa.Array) -> Columns:
         normal = normalised(column)
-        return [normal.data.tobytes().decode().split("\n")[:-1], _blocks(normal, normal.offsets[:-1], block_bytes)]
+        return [normal.data.tobytes().decode().split("\n")[:-1], _blocks(normal, normal.offsets[:-1])]
 
     items = map_texts(texts, describe, "line string, blocks array<long>", keep=["node", "cells"])
     return materialize(items.withColumns({"size": F.length("line").cast("long"), "stored_in": F.size("cells")}))

@@ -3,8 +3,12 @@
 Each bit of a fingerprint is the majority of the pseudo-random votes of a line's distinct words. By
 the pigeonhole principle, two fingerprints that differ in fewer bits than there are blocks agree in a whole
 block. If every word voted on every bit, one typo in a line of a dozen words would flip an eighth of the bits
-and spoil nearly every block. So the votes are sparse: each word votes in four of the twelve blocks, and
-replacing a word leaves at least four blocks as they were.
+and spoil nearly every block. So the votes are sparse, as in Li, Hastie and Church, "Very Sparse Random
+Projections" (2006): a word abstains in two blocks out of three, and leaves those as they were if it changes.
+
+The sparseness follows the length of the line. In a long one more words abstain, by their hashes, so that
+the same share of changed words is tolerated at any length. In a short one, where a third of the words say
+too little, the other two thirds vote in their place.
 """
 
 import numpy as np
@@ -15,14 +19,13 @@ BLOCKS = 12
 # A block that fewer bytes of words have voted on would match many unrelated lines, and is left out.
 MIN_EVIDENCE = 16
 
+_BLOCK_BYTES = 7
 _CHOICES = 3
+_QUORUM = 9
 _LOW_BITS = np.uint64(0x0101010101010101)
-_BYTE_COUNTER_LIMIT = 255
 
 
-def simhash_blocks(
-    words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray, block_bytes: int
-) -> tuple[np.ndarray, np.ndarray]:
+def simhash_blocks(words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From the hashes and lengths of each line's words: its blocks, tagged with their numbers, and their offsets."""
     distinct, counts = first_occurrences(words, owners_of(offsets))
     words, lengths, offsets = words[distinct], lengths[distinct], np.searchsorted(distinct, offsets)
@@ -33,23 +36,30 @@ def simhash_blocks(
     blocks = np.empty((len(offsets) - 1, BLOCKS), np.uint64)
     telling = np.empty(blocks.shape, bool)
     for number in range(BLOCKS):
-        voters = np.flatnonzero(choices[number // _CHOICES] == number % _CHOICES)
+        chosen = choices[number // _CHOICES] == number % _CHOICES
+        too_few = reduce_each(lengths * chosen, offsets) < MIN_EVIDENCE
+        voters = np.flatnonzero(chosen ^ np.repeat(too_few, np.diff(offsets)))
+        voters = voters[_in_quorum(mix(words[voters] + number), np.searchsorted(voters, offsets))]
         voter_offsets = np.searchsorted(voters, offsets)
-        blocks[:, number] = _majority(mix(ballots[voters] + number), voter_offsets, block_bytes) * BLOCKS + number
+        blocks[:, number] = _majority(mix(ballots[voters] + number), voter_offsets) * BLOCKS + number
         telling[:, number] = reduce_each(lengths[voters], voter_offsets) >= MIN_EVIDENCE
     return blocks[telling], offsets_of(telling.sum(axis=1))
 
 
-def _majority(votes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """``width`` bytes for each sequence, whose bits tell whether most of its ``votes`` have a certain bit set.
+def _in_quorum(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which hashes are among the few smallest of their sequence."""
+    owners = owners_of(offsets)
+    keys = owners.view(np.uint64) << 32 | hashes >> 32
+    last_places = np.minimum(offsets[:-1] + _QUORUM, offsets[1:]) - 1
+    return keys <= np.sort(keys)[last_places[owners]]
+
+
+def _majority(votes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A block for each sequence, whose bits tell whether most of its ``votes`` have a certain bit set.
 
-    Eight bits are counted at once in the bytes of one integer, over pieces too short to overflow them.
+    Eight bits are counted at once, in the bytes of one integer.
     """
-    pieces = np.sort(np.concatenate([offsets, np.arange(0, len(votes), _BYTE_COUNTER_LIMIT)]))
-    counters = np.column_stack([reduce_each(votes >> bit & _LOW_BITS, pieces) for bit in range(width)])
-    running = np.zeros((len(pieces), 8 * width), np.int32)
-    np.cumsum(counters.view(np.uint8), axis=0, dtype=np.int32, out=running[1:])
-    ayes = np.diff(running[np.searchsorted(pieces, offsets)], axis=0)
+    ayes = np.column_stack([reduce_each(votes >> bit & _LOW_BITS, offsets) for bit in range(_BLOCK_BYTES)])
     packed = np.zeros((len(ayes), 8), np.uint8)
-    packed[:, :width] = np.packbits(ayes > (np.diff(offsets) // 2)[:, None], axis=1)
+    packed[:, :_BLOCK_BYTES] = np.packbits(ayes.view(np.uint8) > (np.diff(offsets) // 2)[:, None], axis=1)
     return packed.view("<u8").ravel()

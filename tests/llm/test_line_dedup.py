@@ -20,7 +20,7 @@ NOTICE = "Subscribe to our weekly newsletter for the latest market prices and ha
 
 def blocks_of(lines):
     words = normalised(pa.array(lines)).words()
-    blocks, offsets = simhash_blocks(words.hashes(), words.lengths(), words.offsets, block_bytes=5)
+    blocks, offsets = simhash_blocks(words.hashes(), words.lengths(), words.offsets)
     return [set(own.tolist()) for own in np.split(blocks, offsets[1:-1])]
 
 
@@ -38,7 +38,10 @@ def test_the_shortcuts_never_change_the_answer(rng):
         assert [within_distance(one, other, distance + slack) for slack in (-5, -1, 0, 9)] == [False, False, True, True]
 
 
-@pytest.mark.parametrize(("length", "changes", "recall"), [(12, 1, 0.9), (25, 1, 0.99), (25, 2, 0.9), (1000, 1, 1.0)])
+@pytest.mark.parametrize(
+    ("length", "changes", "recall"),
+    [(6, 1, 0.6), (12, 1, 0.9), (25, 1, 0.99), (25, 2, 0.9), (150, 10, 0.95), (1000, 1, 1.0)],
+)
 def test_lightly_edited_lines_share_a_block(rng, length, changes, recall):
     lines = [prose(rng, length) for _ in range(300)]
     pairs = zip(blocks_of(lines), blocks_of([edited(rng, line, changes) for line in lines]))
