@@ -13,7 +13,7 @@ UNITS_TYPE = "decimal(38,0)"
 USUAL_EXPONENT = -20
 
 _BAND_DIGITS = 6
-_DIVISION_DIGITS = 5
+_DIVISION_DIGITS = 18
 
 
 def exponent_of(number: Column) -> Column:
@@ -69,13 +69,13 @@ def digits_of(terms: Column) -> Column:
 
 
 def divided(digits: Column, divisor: Column) -> Column:
-    """The whole part of a string of digits over a positive integer below 9e13, by long division."""
+    """The whole part of a string of digits over a positive integer, by long division."""
 
     def state(remainder: Column, quotient: Column) -> Column:
         return F.struct(remainder.cast("bigint").alias("remainder"), quotient.alias("quotient"))
 
     def bring_down(so_far: Column, chunk: Column) -> Column:
-        dividend = F.concat(so_far["remainder"].cast("string"), chunk).cast("bigint")
+        dividend = F.concat(so_far["remainder"].cast("string"), chunk).cast(UNITS_TYPE)
         times = F.lpad(F.call_function("div", dividend, divisor).cast("string"), F.length(chunk), "0")
         return state(dividend % divisor, F.concat(so_far["quotient"], times))
 

@@ -97,7 +97,7 @@ def _quotients(totals: DataFrame, group: Sequence[str], trimmed: Column, divisor
     sign = F.when(digits.rlike("[1-9]"), F.col("_sign")).otherwise("")
     return (
         merged.withColumn("_terms", F.when(trimmed, F.concat(terms, extremes)).otherwise(terms))
-        .withColumn("_sign", F.when(digits_of(terms).isNull(), "-").otherwise(""))
+        .withColumn("_sign", F.when((F.col("min_price") < 0) & digits_of(terms).isNull(), "-").otherwise(""))
         .withColumn("_terms", size)
         .withColumn("_digits", digits_of(terms))
         .withColumn("_digits", divided(F.rpad(digits, F.length(digits) + lowest - exponent, "0"), divisor))
