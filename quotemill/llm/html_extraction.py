@@ -17,13 +17,16 @@ from quotemill.llm.batches import Columns, map_texts
 from quotemill.llm.html_lines import Container, Line, read_lines
 
 _MAX_LINK_SHARE = 0.7
+# Dense text below the title of a page counts so many times as much as dense text elsewhere.
+_TITLE_BONUS = 4
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """For each row its ``page_id`` and ``url``, the main ``text`` of its whole ``html``, and that text's ``n_chars``.
 
-    ``sigma`` is the width of the smoothing, in lines. A page that is null, empty or all furniture has an
-    empty text. Each row is read alone, whatever its id, and nothing is shuffled.
+    ``sigma`` is the width of the smoothing, in lines. A page that is null, empty or all furniture has an empty
+    text. Each row is read alone, whatever its id, and nothing is shuffled. Pages of any length are read whole,
+    other columns are ignored, and no rows give no rows.
     """
 
     def extract(column: pa.Array) -> Columns:
@@ -41,8 +44,15 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not any(eligible):
         return ""
     ratios = np.array([len(line.text) / max(line.tags, 1) if ok else 0.0 for line, ok in zip(lines, eligible)])
-    regions = _content_regions([lines[number] for number in _dense_lines(ratios, sigma)])
-    chosen = {number for region in regions for number in range(region.start, region.end)}
+    titled = {line.landmark or line.container for line in lines if line.heading == "h1"}
+    regions = _content_regions([lines[number] for number in _dense_lines(ratios, sigma)], titled)
+    # An article that lies directly in the body does not include the other parts of the page.
+    chosen = {
+        number
+        for region in regions
+        for number in range(region.start, region.end)
+        if region.tag != "body" or lines[number].container is region
+    }
     first = min(chosen)
     if first and lines[first - 1].heading and not lines[first].heading:
         chosen.add(first - 1)
@@ -86,7 +96,7 @@ def _dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.flatnonzero((density >= cluster_threshold(density)) & (ratios > 0))
 
 
-def _content_regions(dense: list[Line]) -> list[Container]:
+def _content_regions(dense: list[Line], titled: set[Container]) -> list[Container]:
     """The element that holds the most dense text, and those of its like beside it that hold some too.
 
     Several that hold one line each are the paragraphs of their parent.
@@ -94,7 +104,7 @@ def _content_regions(dense: list[Line]) -> list[Container]:
     weights: Counter[Container] = Counter()
     for line in dense:
         weights[line.landmark or line.container] += len(line.text)
-    main = max(weights, key=weights.get)
+    main = max(weights, key=lambda part: weights[part] * (_TITLE_BONUS if part in titled else 1))
     alike = [part for part in weights if (part.parent, part.tag, part.classes) == (main.parent, main.tag, main.classes)]
     are_paragraphs = len(alike) > 1 and main.tag == "div" and all(part.end == part.start + 1 for part in alike)
-    return [main.parent] if are_paragraphs else alike
+    return [main.parent] if are_paragraphs and main.parent.tag != "body" else alike

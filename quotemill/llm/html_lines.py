@@ -59,7 +59,7 @@ class Line(NamedTuple):
     link_chars: int
     furniture: bool
     suspicion: int
-    heading: bool
+    heading: str | None
     container: Container
     landmark: Container | None
 
@@ -156,7 +156,7 @@ class _LineReader(HTMLParser):
             return
         if text := " ".join("".join(self._pieces).split()):
             tag, container, landmark, furniture, suspicion, _, in_article_header = self._stack[-1]
-            heading = tag in _HEADINGS
+            heading = tag if tag in _HEADINGS else None
             furniture = furniture or (in_article_header and not heading)
             line = Line(text, self._tags, self._link_chars, furniture, suspicion, heading, container, landmark)
             self.lines.append(line)

@@ -24,6 +24,8 @@ LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{RANT}</aside><footer>Us",
     "named": f'<div id="topMenu">Home</div><div class="post has-sidebar">{BODY}</div><div id="comments">{RANT}</div>',
     "anonymous": f"<div>{LINKS}</div><div>Buy now</div><div>{BODY}</div><div>{LINKS}<p>About</p></div><div>2024</div>",
+    "flat": f"<div>Site</div>{BODY}<div>2024</div>",
+    "outshouted": f'<div class="a">{BODY}</div><div class="b"><p>{RANT}</p></div>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Weather: fine</table>",
     "inside": f'<article>{BODY}<div class="ad">Buy</div>{LINKS}<form>Mail <input></form><ol class="comments">{RANT}',
     "split": f"<h1>Pears</h1><div><p>{ONE}</p><p>Oh.</p></div><div>{LINKS}</div><div><p>{TWO}</p><p>End.</p></div>",
