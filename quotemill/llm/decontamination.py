@@ -29,7 +29,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     runs from ``first`` to ``last``, counted from 0; and ``item_ids``, the sorted ids of the items that occur.
 
     A null text has no words, on either side. An item without an id makes hits but is not listed, and a repeated
-    item is listed once. Repeated documents and null ids get a row each. An empty benchmark hits nothing.
+    item is listed once. Repeated documents and null ids get a row each. An empty benchmark hits nothing. Texts of
+    any length are read whole, other columns are ignored, and no rows give no rows.
     """
     scanned = materialize(_scan(docs, benchmark, width))
     rows = scanned.where("is_roll_call").select("doc_id", "row_key", "n_words")

@@ -40,8 +40,9 @@ def near_duplicate_groups(
     Two documents are linked if their similarity is ``threshold`` or more, and ``component_id`` is the smallest id that
     can be reached by links. ``tile_items`` bounds the sets in one tree, and does not affect the result.
 
-    A null or wordless text has an empty set and no links. A null id has no links and a null component. Rows that share
-    an id are one node, with the links of all their texts, and get a row each. No rows give no rows.
+    A null or wordless text has an empty set and no links. A null id has no links and a null component. Rows that
+    share an id are one node, with the links of all their texts, and get a row each. Texts of any length are read
+    whole, other columns are ignored, and no rows give no rows.
     """
     limit = _exact(threshold)
     with prompt_cleanup(docs.sparkSession):

@@ -54,10 +54,10 @@ class LanguageProfiles:
     def identify(self, docs: DataFrame, size: int = 300) -> DataFrame:
         """For each row its ``doc_id``, and ``lang_pred`` and ``score`` from the ``size`` top n-grams of its ``text``.
 
-        The score falls from 1 for an equal profile to 0 for one with nothing in common, and ``margin`` is its
-        lead over the next language. Equal distances go to the first name. A text that is null or has no letter is
-        ``und`` with score 0, and so is every text if no language was learned. Each row is judged alone,
-        whatever its id.
+        The score falls from 1 for an equal profile to 0 for one with nothing in common, and ``margin`` is its lead
+        over the next language. Equal distances go to the first name. A text that is null or has no letter is
+        ``und`` with score 0, and so is every text if no language was learned. Each row is judged alone, whatever
+        its id. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         schema = "lang_pred string, score double, margin double"

@@ -113,6 +113,7 @@ class LanguageModel:
 
         ``score`` is that of the Markov model, with ``perplexity`` to match, and ``base_score`` that of the smoothed
         token counts alone. A null or empty text is the end token only. Repeated rows and null ids get a row each.
+        Texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         vocabulary, markov = self.vocabulary, docs.sparkSession.sparkContext.broadcast(self.markov)
         schema = "n_tokens long, n_known long, base_score double, score double, unlisted array<long>"

@@ -36,7 +36,8 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int
     share a block if up to a twelfth of their words differ, and less often beyond that.
 
     Lines without a letter or digit always stay, and a null text stays null. A document may be left empty. Rows with
-    the same ``doc_id`` and ``text`` are one document, and null ids come last. No rows give no rows.
+    the same ``doc_id`` and ``text`` are one document, and null ids come last. Texts of any length are read whole,
+    other columns are ignored, and no rows give no rows.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")

@@ -1,9 +1,9 @@
 """Connected groups of similar items, where two items can only be similar if they share a *cell*.
 
 A cell may hold much of the corpus, so a crowded one is cut into *tiles* of bounded size, and a task
-reports only links enough to connect what it found. The first round searches within each tile. A few
+reports only links enough to connect what it found. The first pass searches within each tile. A few
 items sit in two tiles, so a crowd of near copies comes out of it as one component, for linear work.
-The second round compares across the tiles of a cell, but leaves out the pairs within its largest
+The second pass compares across the tiles of a cell, but leaves out the pairs within its largest
 component, which could add nothing. The groups are therefore those of comparing every pair in every cell.
 """
 

@@ -66,10 +66,12 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     """A row for each use of a document: its columns, ``domain``, ``epoch`` (from 0), ``draw`` and ``n_tokens``.
 
     A leaf's stream is in the order of ``epoch`` and ``draw``. Texts stay whole, so the last document of a leaf may
-    exceed the budget; ``budgeted_tokens`` is the part of each that lies within it. ``tokens`` measures a document.
+    exceed the budget; ``budgeted_tokens`` is the part of each that lies within it. ``tokens`` is an expression
+    that measures a document, such as a tokenizer applied to its ``text``.
 
     Null is a language or source like any other. Texts without tokens are left out, and rows with the same
-    ``doc_id`` and ``text`` are one document. A corpus too small for the budget is used ``max_epochs`` times.
+    ``doc_id`` and ``text`` are one document. A corpus too small for the budget is used ``max_epochs`` times. Texts
+    of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     docs = without_repeats(docs)
     size = F.coalesce((word_count() if tokens is None else tokens).cast("long"), F.lit(0))

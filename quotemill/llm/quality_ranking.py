@@ -93,7 +93,8 @@ def rank_quality(
     score rises with the strength from 0 to 1, and is ``pass_score`` at the cut (see :meth:`QualityRanker.cut`).
 
     A null text scores as an empty one. Equal texts score equally, whatever their ids, and so are kept or dropped
-    together. Without both labels there are no pairs, and all texts tie. No rows give no rows.
+    together. Without both labels there are no pairs, and all texts tie. Texts of any length are read whole, other
+    columns are ignored, and no rows give no rows.
     """
     signals = materialize(text_signals(docs.select("doc_id", "text", row_key()), keep=["doc_id", "row_key"]))
     ranker = QualityRanker.fit(signals, labels, max_rows)

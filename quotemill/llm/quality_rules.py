@@ -99,8 +99,9 @@ def assess_quality(
 ) -> DataFrame:
     """For each row's ``doc_id`` and ``text``: the signals and the verdict of a model fitted to ``docs``.
 
-    A null or empty text fails the base test. Repeated rows and null ids are judged like any other row.
-    A probability that equals ``min_probability`` is enough. No rows give no rows.
+    A null or empty text fails the base test. Repeated rows and null ids are judged like any other row. A
+    probability that equals ``min_probability`` is enough. Texts of any length are read whole, other columns are
+    ignored, and no rows give no rows.
     """
     signals = materialize(text_signals(docs))
     return LabelModel.fit(signals, rules).judge(signals, min_probability)

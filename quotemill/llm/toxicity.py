@@ -71,7 +71,7 @@ class ToxicityModel:
 
         The score depends on the whole ``text`` and nothing else; null scores as empty. A score on the threshold is
         flagged. A language that is null or missing has the default threshold. Each row is judged alone, whatever
-        its id, and no rows give no rows.
+        its id. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         shared, docs = docs.sparkSession.sparkContext.broadcast(self), as_documents(docs)
         scored = map_texts(docs, lambda column: [shared.value._scores(column)], "score double", ["doc_id", "lang"])

@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from quotemill.llm import queries
 from quotemill.llm.documents import DOCUMENTS
+from quotemill.llm.html_extraction import extract_main_text
+from quotemill.llm.language_id import LanguageProfiles
+from quotemill.llm.language_model import LanguageModel
+from quotemill.llm.quality_ranking import rank_quality
+from quotemill.llm.toxicity import ToxicityModel
 from quotemill.workspace import materialize
-from tests.llm.support import document, edited, numbered, prose, write_corpus
+from tests.llm.support import document, edited, frame, numbered, prose, write_corpus
+from tests.support import assert_rows
 
 ROW_BY_ROW = [
     queries.language_id,
@@ -25,7 +31,7 @@ ROW_BY_ROW = [
 ]
 STAGES = [stage for _, stage in corpus_pipeline.STAGES]
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-CLASHING = "row_key id_key _key n_words kept words node size count domain epoch n_tokens component_id surplus".split()
+CLASHING = "row_key id_key _key n_words kept words node size count domain epoch n_tokens component_id score".split()
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, rng, tmp_path):
@@ -53,6 +59,28 @@ def test_each_stage_removes_what_was_planted_for_it(spark, rng, tmp_path):
     assert {row.doc_id: row.text for row in corpus_pipeline.run(spark, folder).collect()} == expected
 
 
+def with_clashing_columns(rows):
+    """Extra columns, of a type that cannot be compared, under names that the operators use."""
+    return rows.withColumns({name: F.create_map(F.lit(1), F.lit(2)) for name in CLASHING})
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        extract_main_text,
+        lambda rows: LanguageProfiles.fit(rows).identify(rows),
+        lambda rows: rank_quality(rows, rows),
+        lambda rows: ToxicityModel.fit(rows, rows).score(rows),
+        lambda rows: LanguageModel.fit(rows, iterations=1).score(rows),
+    ],
+    ids=["extraction", "language", "quality", "toxicity", "likelihood"],
+)
+def test_extra_columns_change_nothing(spark, rng, operator):
+    docs = frame(spark, numbered(prose(rng, 20) for _ in range(6)))
+    rows = docs.selectExpr("*", "doc_id % 2 AS label", "doc_id AS page_id", "source AS url", "text AS html")
+    assert_rows(operator(with_clashing_columns(rows)), operator(rows).collect())
+
+
 def odd_tables():
     rng = random.Random(8)
     text = prose(rng, 60)
@@ -75,9 +103,9 @@ def tables(request):
 
 @pytest.fixture(scope="module")
 def results(spark, tables, tmp_path_factory):
-    """Futures of the rows of every job and stage. The stages get extra columns under names that the operators use."""
+    """Futures of the rows of every job and stage."""
     folder = write_corpus(tmp_path_factory.mktemp("corpus"), **tables)
-    docs = DOCUMENTS.read(spark, folder).withColumns({name: F.create_map(F.lit(1), F.lit(2)) for name in CLASHING})
+    docs = with_clashing_columns(DOCUMENTS.read(spark, folder))
 
     def rows_of(job):
         return (job(spark, docs, folder) if job in STAGES else job(spark, folder)).collect()
