@@ -2,7 +2,9 @@
 
 Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the data folder. It works on all that the
 stage before has kept, and all but the last return the columns of the documents table; other columns are ignored.
-No rows give no rows. Run the whole with ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
+Texts of any length are read whole, a null language or source is a value like any other, and no rows give no rows.
+
+Run the whole with ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
 import argparse
