@@ -159,10 +159,11 @@ def _place_readings(records: DataFrame, places: Lookup, longest: int) -> DataFra
     """
     market, province, city = _known_forms()
     start, text = F.col("place_start"), F.col("place_text")
+    onward = F.slice("forms", start + 1, longest)
     remark_width = F.size("forms") - start - F.col("place_width")
     runs = (
         records.withColumn("place_start", F.explode(F.sequence(F.lit(1), F.size("forms") - 1)))
-        .withColumn("place_width", F.explode(F.sequence(F.lit(1), F.least(F.size("forms") - start, F.lit(longest)))))
+        .withColumn("place_width", F.explode(F.sequence(F.lit(1), _words_within(onward, longest))))
         .withColumn("place_text", F.concat_ws("", F.slice("forms", start + 1, F.col("place_width"))))
         .select(*_RECORD, start, "place_width", remark_width.alias("remark_width"), text)
         .withColumn("start_key", F.when(F.length(text).between(1, longest), _start_key(text)))
@@ -182,6 +183,15 @@ def _place_readings(records: DataFrame, places: Lookup, longest: int) -> DataFra
     return split_join(runs, unambiguous.select(text, "place.known_place", "place.known_forms"), ["place_text"])
 
 
+def _words_within(words: Column, length: int) -> Column:
+    """How many of ``words`` begin within the first ``length`` characters of them all."""
+
+    def add(so_far: Column, word: Column) -> Column:
+        return F.array(so_far[0] + (so_far[1] < length).cast("int"), so_far[1] + F.length(word))
+
+    return F.aggregate(words, F.lit([0, 0]), add)[0]
+
+
 def _best_readings(fronts: DataFrame, backs: DataFrame) -> DataFrame:
     """The best reading of each record, in the cutting of its line that explains the most text and finds most prices."""
     middle_width = F.col("middle_width")
