@@ -4,7 +4,7 @@ All state is in tables, so no quote is ever too old to be counted or to be known
 stored in order of their dates, and a batch reads only those of the dates that it has itself.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.means import TOTALS_RULES, TOTALS_SCHEMA, price_totals, published_trimmed_means
@@ -35,7 +35,7 @@ def follow_daily_means(
     means = kept.table("daily_means", f"{_DAY_SCHEMA}, quote_count bigint, avg_price double")
 
     def revise(batch: DataFrame, step: Step) -> None:
-        on_these_dates = F.col("quote_date").isin(batch.agg(F.collect_set("quote_date")).first()[0])
+        on_these_dates = _on_dates_of(batch)
         known = counted.read().where(on_these_dates)
         fresh = materialize(once_per_quote(batch, *_DAY, "price").join(known, "quote_id", "left_anti"))
         totals.upsert(price_totals(fresh, _DAY), [*_DAY, "exponent"], TOTALS_RULES, step)
@@ -57,6 +57,12 @@ def follow_daily_means(
     return means.read()
 
 
+def _on_dates_of(batch: DataFrame) -> Column:
+    """A filter on literal dates, which lets a Parquet scan skip all others. The calendar bounds their number."""
+    days = batch.agg(F.collect_set(F.unix_date("quote_date"))).first()[0]
+    return F.col("quote_date").isin([F.expr(f"date_from_unix_date({day})") for day in days])
+
+
 def stream_daily_trimmed_mean(
     spark: SparkSession,
     data_dir: str,
