@@ -1,83 +1,78 @@
-"""Exact decimal arithmetic over the whole range of doubles, in column expressions.
+"""Exact decimal arithmetic over the whole range of doubles.
 
 A double stands for the decimal number that it prints as. Spark's decimals have 38 digits and doubles
 span over 600, so a number is held as an array of *terms*, ``units`` times ten to the ``exponent``. The
 exponents are six apart, and terms with the same one can be added, some 10**13 at a time, by ``sum``.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return Spark SQL expressions. As column objects they would take longer to build
+than a small query takes to run.
+"""
 
 UNITS_TYPE = "decimal(38,0)"
 # The exponent of the numbers from 0.01 to 9,999, which leaves room for all digits that a double prints.
 USUAL_EXPONENT = -20
 
 _BAND_DIGITS = 6
+_BAND = 10**_BAND_DIGITS
 _DIVISION_DIGITS = 18
 
 
-def exponent_of(number: Column) -> Column:
+def exponent_of(number: str) -> str:
     """The exponent of the term for a finite double."""
-    band = F.floor((F.coalesce(F.log10(F.abs(number)), F.lit(0.0)) + 2) / _BAND_DIGITS)
-    return (band * _BAND_DIGITS + USUAL_EXPONENT).cast("int")
+    band = f"floor((coalesce(log10(abs({number})), 0) + 2) / {_BAND_DIGITS})"
+    return f"int({band} * {_BAND_DIGITS} + {USUAL_EXPONENT})"
 
 
-def units_of(number: Column) -> Column:
+def units_of(number: str) -> str:
     """The units of the term for a finite double. They are read from its text, as multiplying would round."""
-    text = number.cast("string")
-    printed_exponent = F.when(text.contains("E"), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
-    shift = (printed_exponent - exponent_of(number)).cast("string")
-    return F.concat_ws("E", F.substring_index(text, "E", 1), shift).cast(UNITS_TYPE)
+    text = f"string({number})"
+    shift = f"if(contains({text}, 'E'), int(substring_index({text}, 'E', -1)), 0) - {exponent_of(number)}"
+    return _as_units(f"concat(substring_index({text}, 'E', 1), 'E', string({shift}))")
 
 
-def term(exponent: Column, units: Column) -> Column:
+def term(exponent: str, units: str) -> str:
     """One element of an array of terms."""
-    return F.struct(exponent.alias("exponent"), units.cast(UNITS_TYPE).alias("units"))
+    return f"named_struct('exponent', {exponent}, 'units', {_as_units(units)})"
 
 
-def negated(terms: Column) -> Column:
+def negated(terms: str) -> str:
     """The terms with the opposite sign."""
-    return F.transform(terms, lambda each: term(each["exponent"], 0 - each["units"]))
+    return f"transform({terms}, part -> {term('part.exponent', '0 - part.units')})"
 
 
-def digits_of(terms: Column) -> Column:
+def digits_of(terms: str) -> str:
     """The sum of the terms as a string of digits, in units of their lowest exponent; null if it is negative.
 
     Leading zeros make it reach at least to the place before the decimal point.
     """
-    base = 10**_BAND_DIGITS
-
-    def state(carry: Column, digits: Column) -> Column:
-        return F.struct(carry.cast(UNITS_TYPE).alias("carry"), digits.alias("digits"))
-
-    def add_band(so_far: Column, exponent: Column) -> Column:
-        def split_off(total: Column) -> Column:
-            low = F.pmod(total, base)
-            digits = F.lpad(low.cast("string"), _BAND_DIGITS, "0")
-            return state((total - low) / base, F.concat(digits, so_far["digits"]))
-
-        in_band = F.filter(terms, lambda each: each["exponent"] == exponent)
-        return F.aggregate(in_band["units"], so_far["carry"], lambda total, units: total + units, split_off)
-
-    def finish(end: Column) -> Column:
-        zeros = F.repeat(F.lit("0"), -highest - _BAND_DIGITS)
-        return F.when(end["carry"] >= 0, F.concat(zeros, end["carry"].cast("string"), end["digits"]))
-
-    highest = F.array_max(terms["exponent"])
-    bands = F.sequence(F.array_min(terms["exponent"]), highest, F.lit(_BAND_DIGITS))
-    return F.aggregate(bands, state(F.lit(0), F.lit("")), add_band, finish)
-
-
-def divided(digits: Column, divisor: Column) -> Column:
+    lowest, highest = f"array_min({terms}.exponent)", f"array_max({terms}.exponent)"
+    return f"""aggregate(
+        sequence({lowest}, {highest}, {_BAND_DIGITS}),
+        named_struct('carry', {_as_units("0")}, 'digits', ''),
+        (below, band) -> aggregate(
+            filter({terms}, part -> part.exponent = band),
+            below.carry,
+            (total, part) -> total + part.units,
+            total -> named_struct(
+                'carry', {_as_units(f"(total - pmod(total, {_BAND})) / {_BAND}")},
+                'digits', concat(lpad(string(pmod(total, {_BAND})), {_BAND_DIGITS}, '0'), below.digits))),
+        added -> if(
+            added.carry < 0,
+            NULL,
+            concat(repeat('0', -{highest} - {_BAND_DIGITS}), string(added.carry), added.digits)))"""
+
+
+def divided(digits: str, divisor: str) -> str:
     """The whole part of a string of digits over a positive integer, by long division."""
-
-    def state(remainder: Column, quotient: Column) -> Column:
-        return F.struct(remainder.cast("bigint").alias("remainder"), quotient.alias("quotient"))
-
-    def bring_down(so_far: Column, chunk: Column) -> Column:
-        dividend = F.concat(so_far["remainder"].cast("string"), chunk).cast(UNITS_TYPE)
-        times = F.lpad(F.call_function("div", dividend, divisor).cast("string"), F.length(chunk), "0")
-        return state(dividend % divisor, F.concat(so_far["quotient"], times))
-
-    chunks = F.regexp_extract_all(digits, F.lit(f".{{1,{_DIVISION_DIGITS}}}"), 0)
-    return F.aggregate(chunks, state(F.lit(0), F.lit("")), bring_down)["quotient"]
+    dividend = _as_units("concat(string(above.remainder), chunk)")
+    return f"""aggregate(
+        regexp_extract_all({digits}, '.{{1,{_DIVISION_DIGITS}}}', 0),
+        named_struct('remainder', 0L, 'quotient', ''),
+        (above, chunk) -> named_struct(
+            'remainder', bigint({dividend} % ({divisor})),
+            'quotient', concat(above.quotient, lpad(string({dividend} div ({divisor})), length(chunk), '0')))
+    ).quotient"""
+
+
+def _as_units(value: str) -> str:
+    return f"CAST({value} AS {UNITS_TYPE})"

@@ -11,7 +11,7 @@ Aggregate with :func:`price_totals`, then pass the totals to one of the means. E
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.long_decimals import (
@@ -28,6 +28,8 @@ from quotemill.functions.long_decimals import (
 TOTALS_SCHEMA = f"exponent int, quote_count bigint, units {UNITS_TYPE}, min_price double, max_price double"
 TOTALS_RULES = {"quote_count": "sum", "units": "sum", "min_price": "min", "max_price": "max"}
 
+_HAS_EXTREMES = "quote_count > 2"
+_KEPT_COUNT = f"quote_count - if({_HAS_EXTREMES}, 2, 0)"
 _HALF_CENT_UNITS = 5 * 10 ** (-USUAL_EXPONENT - 3)
 # So many more decimals give an unrounded quotient all the digits of a double, however small the sum.
 _EXTRA_DECIMALS = 35
@@ -35,75 +37,65 @@ _EXTRA_DECIMALS = 35
 
 def price_totals(prices: DataFrame, group: Sequence[str], weight: str | None = None) -> DataFrame:
     """The totals of the finite ``price`` per ``group`` and ``exponent``, counting each ``weight`` times if given."""
-    times, price = F.col(weight) if weight else F.lit(1), F.col("price")
-    return prices.groupBy(*group, exponent_of(price).alias("exponent")).agg(
-        F.sum(times).alias("quote_count"),
-        F.sum(units_of(price) * times if weight else units_of(price)).alias("units"),
-        F.min(price).alias("min_price"),
-        F.max(price).alias("max_price"),
+    units = F.expr(units_of("price"))
+    return prices.groupBy(*group, F.expr(exponent_of("price")).alias("exponent")).agg(
+        F.sum(weight or F.lit(1)).alias("quote_count"),
+        F.sum(units * F.col(weight) if weight else units).alias("units"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
     )
 
 
 def unrounded_trimmed_means(totals: DataFrame, group: Sequence[str]) -> DataFrame:
     """The mean without one highest and one lowest price; the plain mean of one or two prices."""
-    return _quotients(totals, group, _has_extremes(), _kept_count(), rounded=F.lit(False))
+    return _quotients(totals, group, _HAS_EXTREMES, _KEPT_COUNT, rounded="false")
 
 
 def rounded_trimmed_means(totals: DataFrame, group: Sequence[str]) -> DataFrame:
     """:func:`unrounded_trimmed_means` to the cent, halves away from zero."""
-    return _quotients(totals, group, _has_extremes(), _kept_count(), rounded=F.lit(True))
+    return _quotients(totals, group, _HAS_EXTREMES, _KEPT_COUNT, rounded="true")
 
 
 def published_trimmed_means(totals: DataFrame, group: Sequence[str]) -> DataFrame:
     """The trimmed mean as the result tables hold it: to the cent, unless nothing was trimmed."""
-    return _quotients(totals, group, _has_extremes(), _kept_count(), rounded=_has_extremes())
+    return _quotients(totals, group, _HAS_EXTREMES, _KEPT_COUNT, rounded=_HAS_EXTREMES)
 
 
 def legacy_means(totals: DataFrame, group: Sequence[str]) -> DataFrame:
     """The trimmed sum over the *untrimmed* count, to the cent: 10, 10 and 10 give 3.33."""
-    return _quotients(totals, group, _has_extremes(), F.col("quote_count"), rounded=F.lit(True))
+    return _quotients(totals, group, _HAS_EXTREMES, "quote_count", rounded="true")
 
 
 def exact_sums(totals: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group's ``quote_count``, and the decimal sum of its prices as the nearest double, ``total``."""
-    sums = _quotients(totals, group, F.lit(False), F.lit(1), rounded=F.lit(False))
+    sums = _quotients(totals, group, trimmed="false", divisor="1", rounded="false")
     return sums.select(*group, "quote_count", F.col("avg_price").alias("total"))
 
 
-def _has_extremes() -> Column:
-    return F.col("quote_count") > 2
-
-
-def _kept_count() -> Column:
-    return F.col("quote_count") - F.when(_has_extremes(), 2).otherwise(0)
-
-
-def _quotients(totals: DataFrame, group: Sequence[str], trimmed: Column, divisor: Column, rounded: Column) -> DataFrame:
-    """Merge all rows of ``totals`` that have the same ``group``, and divide their sum."""
-    terms, digits = F.col("_terms"), F.col("_digits")
+def _quotients(totals: DataFrame, group: Sequence[str], trimmed: str, divisor: str, rounded: str) -> DataFrame:
+    """Merge all rows of ``totals`` that have the same ``group``, and divide their sum as three SQL expressions say."""
     merged = totals.groupBy(*group).agg(
         F.sum("quote_count").alias("quote_count"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
-        F.collect_list(F.struct("exponent", "units")).alias("_terms"),
+        F.collect_list(F.struct("exponent", "units")).alias("_sum"),
     )
-    taken_out = F.array(-F.col("min_price"), -F.col("max_price"))
-    extremes = F.transform(taken_out, lambda price: term(exponent_of(price), units_of(price)))
+    extremes = ", ".join(term(exponent_of(price), units_of(price)) for price in ("-min_price", "-max_price"))
     # Half a cent for each price, added to the size of the sum, makes cutting off the quotient round it.
-    half_cents = term(F.lit(USUAL_EXPONENT), F.when(rounded, divisor).otherwise(0).cast(UNITS_TYPE) * _HALF_CENT_UNITS)
-    size = F.array_append(F.when(F.col("_sign") == "-", negated(terms)).otherwise(terms), half_cents)
-    lowest = F.array_min(terms["exponent"])
-    exponent = F.when(rounded, -2).otherwise(lowest - _EXTRA_DECIMALS)
-    sign = F.when(digits.rlike("[1-9]"), F.col("_sign")).otherwise("")
+    half_cents = term(str(USUAL_EXPONENT), f"if({rounded}, {divisor}, 0) * {_HALF_CENT_UNITS}BD")
+    lowest = "array_min(_size.exponent)"
+    exponent = f"if({rounded}, -2, {lowest} - {_EXTRA_DECIMALS})"
+    dividend = f"rpad(_digits, length(_digits) + {lowest} - {exponent}, '0')"
+    sign = "if(_quotient RLIKE '[1-9]', _sign, '')"
     return (
-        merged.withColumn("_terms", F.when(trimmed, F.concat(terms, extremes)).otherwise(terms))
-        .withColumn("_sign", F.when((F.col("min_price") < 0) & digits_of(terms).isNull(), "-").otherwise(""))
-        .withColumn("_terms", size)
-        .withColumn("_digits", digits_of(terms))
-        .withColumn("_digits", divided(F.rpad(digits, F.length(digits) + lowest - exponent, "0"), divisor))
-        .select(
+        merged.selectExpr("*", f"if({trimmed}, concat(_sum, array({extremes})), _sum) AS _kept")
+        .selectExpr("*", f"if(min_price < 0 AND {digits_of('_kept')} IS NULL, '-', '') AS _sign")
+        .selectExpr("*", f"concat(if(_sign = '-', {negated('_kept')}, _kept), array({half_cents})) AS _size")
+        .selectExpr("*", f"{digits_of('_size')} AS _digits")
+        .selectExpr("*", f"{divided(dividend, divisor)} AS _quotient")
+        .selectExpr(
             *merged.columns[:-1],
-            F.concat(sign, digits, F.lit("E"), exponent.cast("string")).cast("double").alias("avg_price"),
-            F.when(rounded, F.concat(sign, F.regexp_replace(digits, r"^0*(\d+)(\d\d)$", "$1.$2"))).alias("price_text"),
+            f"double(concat({sign}, _quotient, 'E', string({exponent}))) AS avg_price",
+            f"if({rounded}, concat({sign}, regexp_replace(_quotient, '^0*(.+)(..)$', '$1.$2')), NULL) AS price_text",
         )
     )
