@@ -19,13 +19,20 @@ SLICE_BYTES = 1 << 19
 # Each row counts as so many bytes more, which keeps a slice below 2**16 rows.
 _ROW_BYTES = 16
 _PENDING_COUNTS = 1 << 20
+_BATCH_LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """Turn the Arrow batches of each partition into batches of columns, given in the order of ``schema``."""
-    supply_package(rows.sparkSession)
+    """Turn the Arrow batches of each partition into batches of columns, given in the order of ``schema``.
+
+    Spark's own batches suit short rows, so a session that does not limit their bytes is given a limit.
+    """
+    spark = rows.sparkSession
+    supply_package(spark)
+    spark.conf.set(_BATCH_LIMIT_SETTING, spark.conf.get(_BATCH_LIMIT_SETTING, str(_BATCH_BYTES)))
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(fields)
 
