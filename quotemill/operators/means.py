@@ -73,28 +73,39 @@ def exact_sums(totals: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _quotients(totals: DataFrame, group: Sequence[str], trimmed: str, divisor: str, rounded: str) -> DataFrame:
-    """Merge all rows of ``totals`` that have the same ``group``, and divide their sum as three SQL expressions say."""
+    """Merge all rows of ``totals`` that have the same ``group``, and divide their sum as three SQL expressions say.
+
+    Nearly always the sum fits one decimal, ``_units``, and one integer division is exact. Only the other groups
+    keep their array of terms, ``_kept``, and pay for adding and dividing it digit by digit.
+    """
     merged = totals.groupBy(*group).agg(
         F.sum("quote_count").alias("quote_count"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
+        F.when(F.every(F.col("exponent") == USUAL_EXPONENT), F.sum("units")).alias("_usual_sum"),
         F.collect_list(F.struct("exponent", "units")).alias("_sum"),
     )
+    extreme_units = f"if({trimmed}, {units_of('min_price')} + {units_of('max_price')}, 0)"
     extremes = ", ".join(term(exponent_of(price), units_of(price)) for price in ("-min_price", "-max_price"))
     # Half a cent for each price, added to the size of the sum, makes cutting off the quotient round it.
-    half_cents = term(str(USUAL_EXPONENT), f"if({rounded}, {divisor}, 0) * {_HALF_CENT_UNITS}BD")
+    half_cents = f"if({rounded}, {divisor}, 0) * {_HALF_CENT_UNITS}BD"
+    size = f"concat(if(_sign = '-', {negated('_kept')}, _kept), array({term(str(USUAL_EXPONENT), half_cents)}))"
+    magnitude = "greatest(_units, 0 - _units)"
+    cents, tenths = f"({magnitude} + {half_cents}) div (2 * {half_cents})", f"{magnitude} * (10 div ({divisor}))"
     lowest = "array_min(_size.exponent)"
-    exponent = f"if({rounded}, -2, {lowest} - {_EXTRA_DECIMALS})"
+    exponent = f"if({rounded}, -2, coalesce({lowest} - {_EXTRA_DECIMALS}, {USUAL_EXPONENT - 1}))"
     dividend = f"rpad(_digits, length(_digits) + {lowest} - {exponent}, '0')"
-    sign = "if(_quotient RLIKE '[1-9]', _sign, '')"
+    quotient = f"coalesce(concat('00', string(if({rounded}, {cents}, {tenths}))), {divided(dividend, divisor)})"
+    sign = "if(_sign = '-' AND _quotient RLIKE '[1-9]', '-', '')"
     return (
-        merged.selectExpr("*", f"if({trimmed}, concat(_sum, array({extremes})), _sum) AS _kept")
-        .selectExpr("*", f"if(min_price < 0 AND {digits_of('_kept')} IS NULL, '-', '') AS _sign")
-        .selectExpr("*", f"concat(if(_sign = '-', {negated('_kept')}, _kept), array({half_cents})) AS _size")
+        merged.selectExpr("*", f"if({rounded} OR {divisor} <= 2, _usual_sum - {extreme_units}, NULL) AS _units")
+        .selectExpr("*", f"if(_units IS NULL, if({trimmed}, concat(_sum, array({extremes})), _sum), NULL) AS _kept")
+        .selectExpr("*", f"if(min_price < 0 AND coalesce(_units < 0, {digits_of('_kept')} IS NULL), '-', '') AS _sign")
+        .selectExpr("*", f"{size} AS _size")
         .selectExpr("*", f"{digits_of('_size')} AS _digits")
-        .selectExpr("*", f"{divided(dividend, divisor)} AS _quotient")
+        .selectExpr("*", f"{quotient} AS _quotient")
         .selectExpr(
-            *merged.columns[:-1],
+            *merged.columns[:-2],
             f"double(concat({sign}, _quotient, 'E', string({exponent}))) AS avg_price",
             f"if({rounded}, concat({sign}, regexp_replace(_quotient, '^0*(.+)(..)$', '$1.$2')), NULL) AS price_text",
         )

@@ -1,13 +1,20 @@
 """Trimmed means against exact fractions."""
 
 import math
+import random
 from fractions import Fraction
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from quotemill.operators.means import legacy_means, price_totals, published_trimmed_means, rounded_trimmed_means
+from quotemill.operators.means import (
+    legacy_means,
+    price_totals,
+    published_trimmed_means,
+    rounded_trimmed_means,
+    unrounded_trimmed_means,
+)
 from tests.support import frame, quote
 
 
@@ -68,6 +75,16 @@ def test_means_are_exact_for_all_finite_doubles(spark, groups):
     assert means_of(spark, groups) == [exact_means(printed[price] for price in prices) for prices in groups]
 
 
+def test_everyday_prices_give_the_same_mean_whether_the_trimmed_extremes_are_tame_or_wild(spark):
+    rng = random.Random(5)
+    groups = [[round(rng.uniform(-40, 90), rng.choice([2, 3, 17])) for _ in range(1 + n % 5)] for n in range(300)]
+    exact = [sum(Fraction(str(price)) for price in prices) / len(prices) for prices in groups]
+    framed = [[-extreme, *prices, extreme] for extreme in (9999.0, 1e200) for prices in groups]
+    totals = price_totals(prices_of(spark, framed), ["quote_id"])
+    for means, convert in ((rounded_trimmed_means, to_cents), (unrounded_trimmed_means, float)):
+        assert [row.avg_price for row in sorted(means(totals, ["quote_id"]).collect())] == [*map(convert, exact)] * 2
+
+
 def test_the_text_of_a_mean_has_every_digit_and_no_negative_zero(spark):
     totals = price_totals(prices_of(spark, [[1e20, 1.0], [-0.004], [-0.005], [0.5]]), ["quote_id"])
     texts = [row.price_text for row in rounded_trimmed_means(totals, ["quote_id"]).orderBy("quote_id").collect()]
