@@ -16,6 +16,11 @@ def epoch_micros(moment: Column) -> Column:
     return F.call_function("div", moment - local_time("1970-01-01"), F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def minute_number(moment: Column) -> Column:
+    """Whole minutes on the local clock since the year 1."""
+    return F.call_function("div", moment - local_time("0001-01-01"), F.expr("INTERVAL '1' MINUTE"))
+
+
 def month_start(moment: Column) -> Column:
     """The first day of the calendar month."""
     return F.trunc(moment.cast("date"), "month")

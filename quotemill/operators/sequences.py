@@ -1,7 +1,8 @@
 """Operators on the time series of each key.
 
-A plain window would hand a key's entire history to one task. These work on one week of a key at a
-time, and connect the weeks through one or two summary rows each.
+A plain window would hand a key's entire history to one task. These work on one minute of a key at a
+time, and connect the minutes through one or two summary rows each. The calendar bounds those at about a
+million a year, however many rows the key has.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import week_start
+from quotemill.functions.times import minute_number
 
 
 def equal_value_runs(points: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
@@ -18,10 +19,10 @@ def equal_value_runs(points: DataFrame, key: Sequence[str], time: str, value: st
     Returns ``key``, ``valid_from``, ``valid_to`` (the start of the next run, or null), ``value`` and
     ``length``, the run's number of points.
     """
-    pieces = _runs_within_weeks(points, key, time, value)
-    at_edge = F.col("_opens_week") | F.col("valid_to").isNull()
+    pieces = _runs_within_minutes(points, key, time, value)
+    at_edge = F.col("_opens_minute") | F.col("valid_to").isNull()
     in_order = Window.partitionBy(*key).orderBy("valid_from")
-    continues = F.col("_opens_week") & F.lag(value).over(in_order).eqNullSafe(F.col(value))
+    continues = F.col("_opens_minute") & F.lag(value).over(in_order).eqNullSafe(F.col(value))
     next_start = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
     stitched = (
         pieces.where(at_edge)
@@ -38,24 +39,24 @@ def equal_value_runs(points: DataFrame, key: Sequence[str], time: str, value: st
     return pieces.where(~at_edge).select(*columns).union(stitched.select(*columns))
 
 
-def _runs_within_weeks(points: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
-    """The runs of each week taken alone. The last one of a week has a null ``valid_to``."""
-    in_week = Window.partitionBy(*key, "_week").orderBy(time)
-    whole_week = in_week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = points.withColumn("_week", week_start(F.col(time))).withColumns(
+def _runs_within_minutes(points: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+    """The runs of each minute taken alone. The last one of a minute has a null ``valid_to``."""
+    in_minute = Window.partitionBy(*key, "_minute").orderBy(time)
+    whole_minute = in_minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = points.withColumn("_minute", minute_number(F.col(time))).withColumns(
         {
-            "_position": F.row_number().over(in_week),
-            "_end": F.count("*").over(whole_week) + 1,
-            "_starts_run": ~F.lag(value).over(in_week).eqNullSafe(F.col(value)),
+            "_position": F.row_number().over(in_minute),
+            "_end": F.count("*").over(whole_minute) + 1,
+            "_starts_run": ~F.lag(value).over(in_minute).eqNullSafe(F.col(value)),
         }
     )
     return marked.where("_starts_run").select(
         *key,
         value,
         F.col(time).alias("valid_from"),
-        F.lead(time).over(in_week).alias("valid_to"),
-        (F.coalesce(F.lead("_position").over(in_week), "_end") - F.col("_position")).alias("length"),
-        (F.col("_position") == 1).alias("_opens_week"),
+        F.lead(time).over(in_minute).alias("valid_to"),
+        (F.coalesce(F.lead("_position").over(in_minute), "_end") - F.col("_position")).alias("length"),
+        (F.col("_position") == 1).alias("_opens_minute"),
     )
 
 
@@ -68,22 +69,22 @@ def with_earlier_record(
     differ. Its first row has no record.
     """
     entry = F.struct(score, payload)
-    weekly = rows.withColumns({"_week": week_start(F.col(time)), "record": entry})
-    earlier_weeks = Window.partitionBy(*key).orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    by_minute = rows.withColumns({"_minute": minute_number(F.col(time)), "record": entry})
+    earlier_minutes = Window.partitionBy(*key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        weekly.groupBy(*key, "_week")
+        by_minute.groupBy(*key, "_minute")
         .agg(F.max(score).alias(score), F.max_by(payload, score).alias(payload))
-        .select(*key, "_week", F.max(entry).over(earlier_weeks).alias("record"))
+        .select(*key, "_minute", F.max(entry).over(earlier_minutes).alias("record"))
     )
-    # The rows carried in have no time, so each sorts ahead of the week that it belongs to.
+    # The rows carried in have no time, so each sorts ahead of the minute that it belongs to.
     earlier_rows = (
-        Window.partitionBy(*key, "_week")
+        Window.partitionBy(*key, "_minute")
         .orderBy(F.asc_nulls_first(time), tie_break)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        weekly.unionByName(carried_in, allowMissingColumns=True)
+        by_minute.unionByName(carried_in, allowMissingColumns=True)
         .withColumn("record", F.max("record").over(earlier_rows))
         .where(F.col(time).isNotNull())
-        .drop("_week")
+        .drop("_minute")
     )
