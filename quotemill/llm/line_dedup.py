@@ -33,7 +33,8 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int
 
     The occurrence that stays is the first line in the document with the smallest id. ``similarity`` is the least
     1 - distance / longer length. Lines that are equal after normalising are always linked. Similar ones nearly always
-    share a block if up to a twelfth of their words differ, and less often beyond that.
+    share a block if up to a twelfth of their words differ, and less often beyond that. Lines of under twelve words
+    always do if one word differs and the others fill fifteen bytes.
 
     Lines without a letter or digit always stay, and a null text stays null. A document may be left empty. Rows with
     the same ``doc_id`` and ``text`` are one document, and null ids come last. Texts of any length are read whole,

@@ -8,16 +8,18 @@ Projections" (2006): a word abstains in two blocks out of three, and leaves thos
 
 The sparseness follows the length of the line. In a long one more words abstain, by their hashes, so that
 the same share of changed words is tolerated at any length. In a short one, where a third of the words say
-too little, the other two thirds vote in their place.
+too little, the other two thirds vote in their place. One word can then spoil them all, so a short line has
+a further block for each word, on which all the others vote. Whichever word changes, one of those survives.
 """
 
 import numpy as np
 
-from quotemill.llm.arrays import first_occurrences, mix, offsets_of, owners_of, reduce_each
+from quotemill.llm.arrays import first_occurrences, mix, offsets_of, owners_of, places_of, reduce_each
 
 BLOCKS = 12
 # A block that fewer bytes of words have voted on would match many unrelated lines, and is left out.
 MIN_EVIDENCE = 16
+SHORT_LINE_WORDS = 11
 
 _BLOCK_BYTES = 7
 _CHOICES = 3
@@ -26,7 +28,7 @@ _LOW_BITS = np.uint64(0x0101010101010101)
 
 
 def simhash_blocks(words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the hashes and lengths of each line's words: its blocks, tagged with their numbers, and their offsets."""
+    """From the hashes and lengths of each line's words: its blocks, and their offsets."""
     distinct, counts = first_occurrences(words, owners_of(offsets))
     words, lengths, offsets = words[distinct], lengths[distinct], np.searchsorted(distinct, offsets)
     # Votes depend on a word's count too, or all long lines over one small vocabulary would look alike.
@@ -41,9 +43,26 @@ def simhash_blocks(words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray)
         voters = np.flatnonzero(chosen ^ np.repeat(too_few, np.diff(offsets)))
         voters = voters[_in_quorum(mix(words[voters] + number), np.searchsorted(voters, offsets))]
         voter_offsets = np.searchsorted(voters, offsets)
-        blocks[:, number] = _majority(mix(ballots[voters] + number), voter_offsets) * BLOCKS + number
+        blocks[:, number] = _majority(mix(ballots[voters] + number), voter_offsets) * (BLOCKS + 1) + number
         telling[:, number] = reduce_each(lengths[voters], voter_offsets) >= MIN_EVIDENCE
-    return blocks[telling], offsets_of(telling.sum(axis=1))
+    further, further_lines = _blocks_of_short_lines(mix(ballots + BLOCKS), lengths, offsets)
+    lines = np.concatenate([np.nonzero(telling)[0], further_lines])
+    merged = np.concatenate([blocks[telling], further * (BLOCKS + 1) + BLOCKS])
+    return merged[np.argsort(lines, kind="stable")], offsets_of(np.bincount(lines, minlength=len(blocks)))
+
+
+def _blocks_of_short_lines(votes: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The blocks in which at most one word abstains, and their lines. That of all words finds lines with one more."""
+    sizes = np.diff(offsets)
+    block_offsets = offsets_of(np.where(sizes <= SHORT_LINE_WORDS, sizes + 1, 0))
+    lines, abstaining = owners_of(block_offsets), places_of(block_offsets)
+    seats = offsets_of(sizes[lines])
+    block, place = owners_of(seats), places_of(seats)
+    is_voter = place != abstaining[block]
+    voters, voter_offsets = (offsets[lines[block]] + place)[is_voter], offsets_of(reduce_each(is_voter, seats))
+    # Such a block also tells that the line has no other words, so the spaces count as evidence.
+    telling = reduce_each(lengths[voters] + 1, voter_offsets) >= MIN_EVIDENCE
+    return _majority(votes[voters], voter_offsets)[telling], lines[telling]
 
 
 def _in_quorum(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

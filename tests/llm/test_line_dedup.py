@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from quotemill.llm.edit_distance import edit_distance, within_distance
 from quotemill.llm.line_dedup import deduplicate_lines
 from quotemill.llm.normalise import normalised
-from quotemill.llm.simhash import BLOCKS, simhash_blocks
+from quotemill.llm.simhash import BLOCKS, MIN_EVIDENCE, SHORT_LINE_WORDS, simhash_blocks
 from tests.llm.support import document, edited, frame, levenshtein, numbered, prose, smallest_reachable
 from tests.support import assert_rows
 
@@ -40,7 +40,7 @@ def test_the_shortcuts_never_change_the_answer(rng):
 
 @pytest.mark.parametrize(
     ("length", "changes", "recall"),
-    [(6, 1, 0.6), (12, 1, 0.9), (25, 1, 0.99), (25, 2, 0.9), (150, 10, 0.95), (1000, 1, 1.0)],
+    [(4, 1, 0.8), (6, 1, 0.99), (12, 1, 0.9), (25, 1, 0.99), (25, 2, 0.9), (150, 10, 0.95), (1000, 1, 1.0)],
 )
 def test_lightly_edited_lines_share_a_block(rng, length, changes, recall):
     lines = [prose(rng, length) for _ in range(300)]
@@ -48,6 +48,29 @@ def test_lightly_edited_lines_share_a_block(rng, length, changes, recall):
     assert np.mean([bool(one & other) for one, other in pairs]) >= recall
 
 
+@pytest.mark.parametrize("length", range(3, SHORT_LINE_WORDS + 1))
+def test_a_short_line_always_shares_a_block_if_one_word_is_changed_added_or_lost(rng, length):
+    rests = [prose(rng, length - 1)[:-1].split() for _ in range(200)]
+    rests = [words for words in rests if sum(len(word) + 1 for word in set(words)) >= MIN_EVIDENCE]
+    forms = [
+        blocks_of([" ".join([*words[: n % length], word, *words[n % length :]]) for n, words in enumerate(rests)])
+        for word in ("", "newsletter", "newsleter")
+    ]
+    assert rests and all(without & right & misspelt for without, right, misspelt in zip(*forms))
+
+
+def test_unrelated_short_lines_share_none(rng):
+    blocks = blocks_of([prose(rng, rng.randrange(3, SHORT_LINE_WORDS + 1)) for _ in range(2000)])
+    assert len(set().union(*blocks)) == sum(map(len, blocks))
+
+
+def test_a_short_notice_with_a_typo_in_any_word_is_removed(spark):
+    typos = ["Subscibe to our newsletter", "Subscribe too our newsletter", "Subscribe to our newsleter"]
+    kept = ["Subscribe to our newsletter", "Subscribe to our podcast"]
+    docs = frame(spark, numbered([*kept, *typos]))
+    assert_rows(deduplicate_lines(docs).select("doc_id", "text"), enumerate([*kept, "", "", ""]))
+
+
 def test_unrelated_lines_share_none(rng):
     vocabulary = prose(rng, 100).split()
     same_words = [" ".join(rng.choices(vocabulary, k=5000)) for _ in range(20)]
