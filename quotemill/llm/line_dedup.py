@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import owners_of, places_of, to_lists
+from quotemill.llm.arrays import offsets_of, owners_of, places_of, to_lists
 from quotemill.llm.batches import Columns, map_batches, map_texts, slices
 from quotemill.llm.documents import row_key, with_text, without_repeats
 from quotemill.llm.edit_distance import within_distance
@@ -26,6 +26,7 @@ from quotemill.operators.joins import Lookup
 from quotemill.workspace import materialize, prompt_cleanup, release
 
 _LAST_ID = (1 << 63) - 1
+_REMEMBERED_LINES = 1 << 18
 
 
 def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -58,22 +59,43 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int
     return with_text(marked, F.coalesce(shortened, "text")).select(*docs.columns, removed.alias("n_removed_lines"))
 
 
-def _blocks(texts: Texts, line_starts: np.ndarray) -> pa.ListArray:
+def _blocks(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """The SimHash blocks of each stretch of ``texts``. An empty stretch has none."""
     words = texts.terms()
-    offsets = np.searchsorted(words.starts, np.append(line_starts, len(texts.data)))
+    firsts = np.searchsorted(words.starts, starts)
+    counts = np.searchsorted(words.starts, ends) - firsts
+    offsets = offsets_of(counts)
+    inside = np.repeat(firsts - offsets[:-1], counts) + np.arange(offsets[-1])
+    words = texts.spans(words.starts.take(inside), words.ends.take(inside))
     return to_lists(*simhash_blocks(words.hashes(), words.lengths(), offsets))
 
 
+def _are_new(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
+    """Which nodes are not yet in ``seen``, to which they are added. A full set starts again from nothing."""
+    if len(seen) > _REMEMBERED_LINES:
+        seen.clear()
+    are_new = []
+    for node in nodes.tolist():
+        are_new.append(node not in seen)
+        seen.add(node)
+    return np.array(are_new, bool)
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """For each line with a letter or digit: its ``place``, the hash ``node`` of its normal form, and its ``blocks``."""
+    """For each line with a letter or digit: its ``place``, the hash ``node`` of its normal form, and its ``blocks``.
+
+    The blocks of a node are needed once, so they are empty where the task remembers having given them.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        seen: set[int] = set()
         for batch in slices(batches):
             texts = normalised(batch["text"])
             lines = texts.lines()
             filled = np.flatnonzero(lines.lengths())
             rows, numbers = owners_of(lines.offsets)[filled], places_of(lines.offsets)[filled].astype(np.int32)
-            nodes, blocks = lines.hashes()[filled].view(np.int64), _blocks(texts, lines.starts[filled])
+            nodes, starts = lines.hashes()[filled].view(np.int64), lines.starts[filled]
+            blocks = _blocks(texts, starts, np.where(_are_new(nodes, seen), lines.ends[filled], starts))
             yield [batch["doc_id"].take(rows), batch["row_key"].take(rows), numbers, nodes, blocks]
 
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "row_key", "text")
@@ -94,7 +116,8 @@ def _lines_sharing_a_block(docs: DataFrame, occurrences: DataFrame) -> DataFrame
 
     def describe(column: pa.Array) -> Columns:
         normal = normalised(column)
-        return [normal.data.tobytes().decode().split("\n")[:-1], _blocks(normal, normal.offsets[:-1])]
+        blocks = _blocks(normal, normal.offsets[:-1], normal.offsets[1:])
+        return [normal.data.tobytes().decode().split("\n")[:-1], blocks]
 
     items = map_texts(texts, describe, "line string, blocks array<long>", keep=["node", "cells"])
     return materialize(items.withColumns({"size": F.length("line").cast("long"), "stored_in": F.size("cells")}))

@@ -21,10 +21,11 @@ BLOCKS = 12
 MIN_EVIDENCE = 16
 SHORT_LINE_WORDS = 11
 
-_BLOCK_BYTES = 7
+_BLOCK_BITS = 56
 _CHOICES = 3
 _QUORUM = 9
-_LOW_BITS = np.uint64(0x0101010101010101)
+_LOW_BITS = np.uint64(0x1111111111111111)
+_LOW_HALVES = np.uint64(0x0F0F0F0F0F0F0F0F)
 
 
 def simhash_blocks(words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,10 +42,10 @@ def simhash_blocks(words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray)
         chosen = choices[number // _CHOICES] == number % _CHOICES
         too_few = reduce_each(lengths * chosen, offsets) < MIN_EVIDENCE
         voters = np.flatnonzero(chosen ^ np.repeat(too_few, np.diff(offsets)))
-        voters = voters[_in_quorum(mix(words[voters] + number), np.searchsorted(voters, offsets))]
+        voters = voters.compress(_in_quorum(mix(words.take(voters) + number), np.searchsorted(voters, offsets)))
         voter_offsets = np.searchsorted(voters, offsets)
-        blocks[:, number] = _majority(mix(ballots[voters] + number), voter_offsets) * (BLOCKS + 1) + number
-        telling[:, number] = reduce_each(lengths[voters], voter_offsets) >= MIN_EVIDENCE
+        blocks[:, number] = _majority(mix(ballots.take(voters) + number), voter_offsets) * (BLOCKS + 1) + number
+        telling[:, number] = reduce_each(lengths.take(voters), voter_offsets) >= MIN_EVIDENCE
     further, further_lines = _blocks_of_short_lines(mix(ballots + BLOCKS), lengths, offsets)
     lines = np.concatenate([np.nonzero(telling)[0], further_lines])
     merged = np.concatenate([blocks[telling], further * (BLOCKS + 1) + BLOCKS])
@@ -70,15 +71,14 @@ def _in_quorum(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     owners = owners_of(offsets)
     keys = owners.view(np.uint64) << 32 | hashes >> 32
     last_places = np.minimum(offsets[:-1] + _QUORUM, offsets[1:]) - 1
-    return keys <= np.sort(keys)[last_places[owners]]
+    return keys <= np.sort(keys).take(last_places.take(owners))
 
 
 def _majority(votes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A block for each sequence, whose bits tell whether most of its ``votes`` have a certain bit set.
 
-    Eight bits are counted at once, in the bytes of one integer.
+    Sixteen bits are counted at once, in the half bytes of one integer. Those hold fifteen, more than any quorum.
     """
-    ayes = np.column_stack([reduce_each(votes >> bit & _LOW_BITS, offsets) for bit in range(_BLOCK_BYTES)])
-    packed = np.zeros((len(ayes), 8), np.uint8)
-    packed[:, :_BLOCK_BYTES] = np.packbits(ayes.view(np.uint8) > (np.diff(offsets) // 2)[:, None], axis=1)
-    return packed.view("<u8").ravel()
+    ayes = np.column_stack([reduce_each(votes >> bit & _LOW_BITS, offsets) for bit in range(4)])
+    counts = np.hstack([ayes & _LOW_HALVES, ayes >> 4 & _LOW_HALVES]).view(np.uint8)
+    return np.packbits(counts > (np.diff(offsets) // 2).astype(np.uint8)[:, None]).view("<u8") >> 64 - _BLOCK_BITS

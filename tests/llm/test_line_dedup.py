@@ -71,6 +71,11 @@ def test_a_short_notice_with_a_typo_in_any_word_is_removed(spark):
     assert_rows(deduplicate_lines(docs).select("doc_id", "text"), enumerate([*kept, "", "", ""]))
 
 
+def test_a_near_copy_is_found_after_many_exact_ones_in_the_same_task(spark):
+    docs = frame(spark, numbered([NOTICE] * 30 + [NOTICE.replace("latest", "lastest")] * 2)).coalesce(1)
+    assert_rows(deduplicate_lines(docs).where("text <> ''").select("doc_id", "text"), [(0, NOTICE)])
+
+
 def test_unrelated_lines_share_none(rng):
     vocabulary = prose(rng, 100).split()
     same_words = [" ".join(rng.choices(vocabulary, k=5000)) for _ in range(20)]
