@@ -1,8 +1,8 @@
 """Removing lines that are repeated, exactly or nearly, anywhere in a corpus.
 
-Lines are compared without case, accents, punctuation and spacing. Two different lines are linked if their
-SimHash fingerprints have a block in common and their edit similarity is high enough. Of each connected
-group of lines, one occurrence stays. Only hashes are shuffled, and the text of lines that share a block.
+Lines are compared without case, accents, punctuation and spacing. Two different lines are linked if their edit
+similarity is high enough, and one is short or their SimHash fingerprints have a block in common. Of each connected
+group of lines, one occurrence stays. Only hashes are shuffled, and the text of lines that are short or share a block.
 """
 
 from collections.abc import Iterator
@@ -20,12 +20,14 @@ from quotemill.llm.documents import row_key, with_text, without_repeats
 from quotemill.llm.edit_distance import within_distance
 from quotemill.llm.linking import TILE_ITEMS, Forest, connected_groups
 from quotemill.llm.normalise import normalised
+from quotemill.llm.segments import longest_keyed, segment_keys
 from quotemill.llm.simhash import simhash_blocks
 from quotemill.llm.texts import Texts
-from quotemill.operators.joins import Lookup
+from quotemill.operators.joins import Lookup, spread
 from quotemill.workspace import materialize, prompt_cleanup, release
 
 _LAST_ID = (1 << 63) - 1
+_MAX_CHAR_BYTES = 4
 _REMEMBERED_LINES = 1 << 18
 
 
@@ -33,9 +35,10 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int
     """Every document without its surplus lines, with ``n_chars`` to match and the count ``n_removed_lines``.
 
     The occurrence that stays is the first line in the document with the smallest id. ``similarity`` is the least
-    1 - distance / longer length. Lines that are equal after normalising are always linked. Similar ones nearly always
-    share a block if up to a twelfth of their words differ, and less often beyond that. Lines of under twelve words
-    always do if one word differs and the others fill fifteen bytes.
+    1 - distance / longer length. Lines that are equal after normalising are always linked, and so are similar ones of
+    which one has at most 40 characters. Longer ones must share a block.
+    They nearly always do if up to a twelfth of their words differ, and less often beyond that.
+    Lines of under twelve words always do if one word differs and the others fill fifteen bytes.
 
     Lines without a letter or digit always stay, and a null text stays null. A document may be left empty. Rows with
     the same ``doc_id`` and ``text`` are one document, and null ids come last. Texts of any length are read whole,
@@ -45,10 +48,12 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int
         raise ValueError("similarity must be above 0 and at most 1")
     docs = without_repeats(docs)
     keyed = docs.select("*", row_key())
+    changed = 1 - Fraction(similarity).limit_denominator(10_000)
     with prompt_cleanup(docs.sparkSession):
-        occurrences = materialize(_occurrences(keyed))
-        items = _lines_sharing_a_block(keyed, occurrences)
-        matcher = partial(_link_similar_lines, changed=1 - Fraction(similarity).limit_denominator(10_000))
+        occurrences = materialize(_occurrences(keyed, changed))
+        items = _lines_sharing_a_block(keyed, occurrences).unionByName(_short_lines(occurrences, changed))
+        items = materialize(items.withColumn("size", F.length("line").cast("long")))
+        matcher = partial(_link_similar_lines, changed=changed)
         surplus = Lookup.of(_surplus_lines(occurrences, connected_groups(items, matcher, tile_items)), ["row_key"])
         release(occurrences, items)
 
@@ -81,10 +86,20 @@ def _are_new(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
     return np.array(are_new, bool)
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
+def _short_texts(texts: Texts, starts: np.ndarray, ends: np.ndarray, longest: float) -> pa.Array:
+    """The text of each stretch of ``texts``, or null if it is empty or has more than ``longest`` characters."""
+    short: list[str | None] = [None] * len(starts)
+    for number in np.flatnonzero((starts < ends) & (ends - starts <= _MAX_CHAR_BYTES * longest)).tolist():
+        line = texts.data[starts[number] : ends[number]].tobytes().decode()
+        short[number] = line if len(line) <= longest else None
+    return pa.array(short, pa.string())
+
+
+def _occurrences(docs: DataFrame, changed: Fraction) -> DataFrame:
     """For each line with a letter or digit: its ``place``, the hash ``node`` of its normal form, and its ``blocks``.
 
-    The blocks of a node are needed once, so they are empty where the task remembers having given them.
+    The blocks of a node are needed once, so they are empty where the task remembers having given them. The same
+    goes for the normal form ``line``, which is given only if it could be similar to a short line.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -95,12 +110,27 @@ def _occurrences(docs: DataFrame) -> DataFrame:
             filled = np.flatnonzero(lines.lengths())
             rows, numbers = owners_of(lines.offsets)[filled], places_of(lines.offsets)[filled].astype(np.int32)
             nodes, starts = lines.hashes()[filled].view(np.int64), lines.starts[filled]
-            blocks = _blocks(texts, starts, np.where(_are_new(nodes, seen), lines.ends[filled], starts))
-            yield [batch["doc_id"].take(rows), batch["row_key"].take(rows), numbers, nodes, blocks]
+            ends = np.where(_are_new(nodes, seen), lines.ends[filled], starts)
+            blocks, short = _blocks(texts, starts, ends), _short_texts(texts, starts, ends, longest_keyed(changed))
+            yield [batch["doc_id"].take(rows), batch["row_key"].take(rows), numbers, nodes, blocks, short]
 
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "row_key", "text")
-    lines = map_batches(texts, describe, "doc_id long, row_key long, number int, node long, blocks array<long>")
-    return lines.select(F.struct("doc_id", "row_key", "number").alias("place"), "node", "blocks")
+    schema = "doc_id long, row_key long, number int, node long, blocks array<long>, line string"
+    lines = map_batches(texts, describe, schema)
+    return lines.select(F.struct("doc_id", "row_key", "number").alias("place"), "node", "blocks", "line")
+
+
+def _short_lines(occurrences: DataFrame, changed: Fraction) -> DataFrame:
+    """The items that meet by segments. They are all given the same block, so that sharing a cell is enough."""
+
+    def describe(column: pa.Array) -> Columns:
+        keyed = [segment_keys(line, changed) for line in column.to_pylist()]
+        return [[keys for keys, _ in keyed], [own for _, own in keyed]]
+
+    lines = spread(occurrences.where(F.isnotnull("line")).select("node", "line").distinct(), "node")
+    items = map_texts(lines, describe, "cells array<string>, stored_in int", keep=["node", "line"], text="line")
+    cells = F.transform("cells", lambda key: F.xxhash64(key))
+    return items.withColumns({"cells": cells, "blocks": F.array(F.lit(0).cast("long"))})
 
 
 def _lines_sharing_a_block(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -120,11 +150,11 @@ def _lines_sharing_a_block(docs: DataFrame, occurrences: DataFrame) -> DataFrame
         return [normal.data.tobytes().decode().split("\n")[:-1], blocks]
 
     items = map_texts(texts, describe, "line string, blocks array<long>", keep=["node", "cells"])
-    return materialize(items.withColumns({"size": F.length("line").cast("long"), "stored_in": F.size("cells")}))
+    return items.withColumn("stored_in", F.size("cells"))
 
 
 def _link_similar_lines(tile: pa.RecordBatch, forest: Forest, changed: Fraction) -> None:
-    """Every line is stored wherever it probes, so a pair is looked at only from the side of its longer line."""
+    """A line is stored where longer ones probe for it, so a pair is looked at only from the side of the longer."""
     lines, blocks = tile["line"].to_pylist(), [set(own) for own in tile["blocks"].to_pylist()]
     is_stored, is_probing = tile["stored"].to_pylist(), tile["probing"].to_pylist()
     stored: list[int] = []

@@ -18,6 +18,7 @@ from quotemill.llm.arrays import first_occurrences, mix, offsets_of, owners_of,
 
 BLOCKS = 12
 # A block that fewer bytes of words have voted on would match many unrelated lines, and is left out.
+# Short lines do not depend on their blocks: ``segments`` finds all that are similar to them.
 MIN_EVIDENCE = 16
 SHORT_LINE_WORDS = 11
 

@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against comparing all pairs of lines."""
 
 import itertools
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from quotemill.llm.edit_distance import edit_distance, within_distance
 from quotemill.llm.line_dedup import deduplicate_lines
 from quotemill.llm.normalise import normalised
+from quotemill.llm.segments import SHORT_LINE_CHARS, longest_keyed, segment_keys
 from quotemill.llm.simhash import BLOCKS, MIN_EVIDENCE, SHORT_LINE_WORDS, simhash_blocks
 from tests.llm.support import document, edited, frame, levenshtein, numbered, prose, smallest_reachable
 from tests.support import assert_rows
@@ -24,6 +26,14 @@ def blocks_of(lines):
     return [set(own.tolist()) for own in np.split(blocks, offsets[1:-1])]
 
 
+def mistyped(rng, line, edits, letters="abdefgiklmnoprstuvz"):
+    """``line`` with made-up typos: characters inserted, deleted or replaced at random places."""
+    chars = list(line)
+    for place in rng.sample(range(len(line)), edits):
+        chars[place] = rng.choice(["", rng.choice(letters), rng.choice(letters) + chars[place]])
+    return "".join(chars)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text("ab字😀", max_size=40), st.text("ab字😀", max_size=40))
 def test_edit_distance_is_that_of_the_textbook(one, other):
@@ -71,6 +81,33 @@ def test_a_short_notice_with_a_typo_in_any_word_is_removed(spark):
     assert_rows(deduplicate_lines(docs).select("doc_id", "text"), enumerate([*kept, "", "", ""]))
 
 
+@pytest.mark.parametrize("percent", [0, 5, 15, 30, 49, 50, 90])
+def test_a_short_line_meets_every_similar_line(rng, percent):
+    changed = Fraction(percent, 100)
+    for _ in range(1500):
+        line = "".join(rng.choices("abcdefg 字😀", k=rng.randint(1, SHORT_LINE_CHARS + 8)))
+        edits = min(int(len(line) * changed) + rng.randrange(2), len(line))
+        short, long = sorted((line, mistyped(rng, line, edits)), key=len)
+        if 0 < len(short) <= SHORT_LINE_CHARS and edit_distance(short, long) <= len(long) * changed:
+            keys, own = segment_keys(short, changed)
+            assert len(long) <= longest_keyed(changed) and set(keys[:own]) & set(segment_keys(long, changed)[0])
+
+
+def test_short_boilerplate_is_removed_however_few_words_are_unchanged(spark):
+    # The typos are made up for the test.
+    copies = {
+        "All rights reserved": "All rights reservd",
+        "Copyright 2023": "Copyright 2024",
+        "Page 1 of 10": "Page 2 of 10",
+        "Subscribe to our newsletter": "Subscribe to our news letter",
+        "Contact": "Contct",
+        "农产品批发价格": "农产品批发价钱",
+    }
+    kept = [*copies, "Page 1", "Page 2"]
+    docs = frame(spark, numbered([*kept, *copies.values()]))
+    assert_rows(deduplicate_lines(docs).where("text <> ''").select("doc_id", "text"), enumerate(kept))
+
+
 def test_a_near_copy_is_found_after_many_exact_ones_in_the_same_task(spark):
     docs = frame(spark, numbered([NOTICE] * 30 + [NOTICE.replace("latest", "lastest")] * 2)).coalesce(1)
     assert_rows(deduplicate_lines(docs).where("text <> ''").select("doc_id", "text"), [(0, NOTICE)])
