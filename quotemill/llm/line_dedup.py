@@ -2,32 +2,34 @@
 
 Lines are compared without case, accents, punctuation and spacing. Two different lines are linked if their edit
 similarity is high enough, and one is short or their SimHash fingerprints have a block in common. Of each connected
-group of lines, one occurrence stays. Only hashes are shuffled, and the text of lines that are short or share a block.
+group of lines, one occurrence stays.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import offsets_of, owners_of, places_of, to_lists
+from quotemill.llm.arrays import owners_of, places_of
 from quotemill.llm.batches import Columns, map_batches, map_texts, slices
 from quotemill.llm.documents import row_key, with_text, without_repeats
 from quotemill.llm.edit_distance import within_distance
+from quotemill.llm.gram_blocks import draws_needed, gram_blocks
 from quotemill.llm.linking import TILE_ITEMS, Forest, connected_groups
 from quotemill.llm.normalise import normalised
-from quotemill.llm.segments import longest_keyed, segment_keys
+from quotemill.llm.segments import SHORT_LINE_CHARS, longest_keyed, needs_all_pairs, segment_keys
+from quotemill.llm.shared_blocks import shared_blocks
 from quotemill.llm.simhash import simhash_blocks
 from quotemill.llm.texts import Texts
 from quotemill.operators.joins import Lookup, spread
-from quotemill.workspace import materialize, prompt_cleanup, release
+from quotemill.workspace import materialize, materialize_and_measure, prompt_cleanup, release
 
+_DRAWS_AT_ONCE = 12
 _LAST_ID = (1 << 63) - 1
-_MAX_CHAR_BYTES = 4
 _REMEMBERED_LINES = 1 << 18
 
 
@@ -36,9 +38,10 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int
 
     The occurrence that stays is the first line in the document with the smallest id. ``similarity`` is the least
     1 - distance / longer length. Lines that are equal after normalising are always linked, and so are similar ones of
-    which one has at most 40 characters. Longer ones must share a block.
-    They nearly always do if up to a twelfth of their words differ, and less often beyond that.
-    Lines of under twelve words always do if one word differs and the others fill fifteen bytes.
+    which one has at most 40 characters. Longer ones must share a block. The number of blocks follows ``similarity``,
+    so that about 95% of the pairs right on it do if the edits fall at random places, and nearly all that are more
+    alike. Fewer do if the edits are evenly spaced. Lines of under twelve words always do if one word differs and the
+    others fill fifteen bytes. At a similarity of a half or less, all pairs are compared.
 
     Lines without a letter or digit always stay, and a null text stays null. A document may be left empty. Rows with
     the same ``doc_id`` and ``text`` are one document, and null ids come last. Texts of any length are read whole,
@@ -50,9 +53,12 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int
     keyed = docs.select("*", row_key())
     changed = 1 - Fraction(similarity).limit_denominator(10_000)
     with prompt_cleanup(docs.sparkSession):
-        occurrences = materialize(_occurrences(keyed, changed))
-        items = _lines_sharing_a_block(keyed, occurrences).unionByName(_short_lines(occurrences, changed))
+        occurrences, seen = materialize_and_measure(_occurrences(keyed), lines=F.count("line"))
+        lines = occurrences.where(F.isnotnull("line")).select("node", "line")
+        shared = _shared_blocks(lines, seen["lines"], changed)
+        items = _lines_sharing_a_block(lines, shared).unionByName(_short_lines(lines, changed))
         items = materialize(items.withColumn("size", F.length("line").cast("long")))
+        release(*shared)
         matcher = partial(_link_similar_lines, changed=changed)
         surplus = Lookup.of(_surplus_lines(occurrences, connected_groups(items, matcher, tile_items)), ["row_key"])
         release(occurrences, items)
@@ -64,15 +70,15 @@ def deduplicate_lines(docs: DataFrame, similarity: float = 0.85, tile_items: int
     return with_text(marked, F.coalesce(shortened, "text")).select(*docs.columns, removed.alias("n_removed_lines"))
 
 
-def _blocks(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """The SimHash blocks of each stretch of ``texts``. An empty stretch has none."""
-    words = texts.terms()
-    firsts = np.searchsorted(words.starts, starts)
-    counts = np.searchsorted(words.starts, ends) - firsts
-    offsets = offsets_of(counts)
-    inside = np.repeat(firsts - offsets[:-1], counts) + np.arange(offsets[-1])
-    words = texts.spans(words.starts.take(inside), words.ends.take(inside))
-    return to_lists(*simhash_blocks(words.hashes(), words.lengths(), offsets))
+def _word_blocks(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks on which words vote, wherever in the line they stand."""
+    words = Texts.of(lines).terms()
+    return simhash_blocks(words.hashes(), words.lengths(), words.offsets)
+
+
+def _gram_blocks(lines: pa.Array, changed: Fraction, draws: range) -> tuple[np.ndarray, np.ndarray]:
+    blocks = gram_blocks(lines.to_pylist(), changed, draws)
+    return blocks.ravel(), np.arange(len(blocks) + 1) * blocks.shape[1]
 
 
 def _are_new(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
@@ -86,20 +92,10 @@ def _are_new(nodes: np.ndarray, seen: set[int]) -> np.ndarray:
     return np.array(are_new, bool)
 
 
-def _short_texts(texts: Texts, starts: np.ndarray, ends: np.ndarray, longest: float) -> pa.Array:
-    """The text of each stretch of ``texts``, or null if it is empty or has more than ``longest`` characters."""
-    short: list[str | None] = [None] * len(starts)
-    for number in np.flatnonzero((starts < ends) & (ends - starts <= _MAX_CHAR_BYTES * longest)).tolist():
-        line = texts.data[starts[number] : ends[number]].tobytes().decode()
-        short[number] = line if len(line) <= longest else None
-    return pa.array(short, pa.string())
-
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """For each line with a letter or digit: its ``place``, its normal form ``line``, and the hash ``node`` of that.
 
-def _occurrences(docs: DataFrame, changed: Fraction) -> DataFrame:
-    """For each line with a letter or digit: its ``place``, the hash ``node`` of its normal form, and its ``blocks``.
-
-    The blocks of a node are needed once, so they are empty where the task remembers having given them. The same
-    goes for the normal form ``line``, which is given only if it could be similar to a short line.
+    The normal form of a node is needed once, so it is null where the task remembers having given it.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -109,48 +105,45 @@ def _occurrences(docs: DataFrame, changed: Fraction) -> DataFrame:
             lines = texts.lines()
             filled = np.flatnonzero(lines.lengths())
             rows, numbers = owners_of(lines.offsets)[filled], places_of(lines.offsets)[filled].astype(np.int32)
-            nodes, starts = lines.hashes()[filled].view(np.int64), lines.starts[filled]
-            ends = np.where(_are_new(nodes, seen), lines.ends[filled], starts)
-            blocks, short = _blocks(texts, starts, ends), _short_texts(texts, starts, ends, longest_keyed(changed))
-            yield [batch["doc_id"].take(rows), batch["row_key"].take(rows), numbers, nodes, blocks, short]
+            nodes, data = lines.hashes()[filled].view(np.int64), texts.data.tobytes()
+            spans = zip(lines.starts[filled].tolist(), lines.ends[filled].tolist(), _are_new(nodes, seen))
+            forms = pa.array([data[start:end] if is_new else None for start, end, is_new in spans], pa.string())
+            yield [batch["doc_id"].take(rows), batch["row_key"].take(rows), numbers, nodes, forms]
 
     texts = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"), "row_key", "text")
-    schema = "doc_id long, row_key long, number int, node long, blocks array<long>, line string"
-    lines = map_batches(texts, describe, schema)
-    return lines.select(F.struct("doc_id", "row_key", "number").alias("place"), "node", "blocks", "line")
+    lines = map_batches(texts, describe, "doc_id long, row_key long, number int, node long, line string")
+    return lines.select(F.struct("doc_id", "row_key", "number").alias("place"), "node", "line")
 
 
-def _short_lines(occurrences: DataFrame, changed: Fraction) -> DataFrame:
+def _short_lines(lines: DataFrame, changed: Fraction) -> DataFrame:
     """The items that meet by segments. They are all given the same block, so that sharing a cell is enough."""
 
     def describe(column: pa.Array) -> Columns:
         keyed = [segment_keys(line, changed) for line in column.to_pylist()]
         return [[keys for keys, _ in keyed], [own for _, own in keyed]]
 
-    lines = spread(occurrences.where(F.isnotnull("line")).select("node", "line").distinct(), "node")
-    items = map_texts(lines, describe, "cells array<string>, stored_in int", keep=["node", "line"], text="line")
+    short = spread(lines.where(F.length("line") <= longest_keyed(changed)).distinct(), "node")
+    items = map_texts(short, describe, "cells array<string>, stored_in int", keep=["node", "line"], text="line")
     cells = F.transform("cells", lambda key: F.xxhash64(key))
     return items.withColumns({"cells": cells, "blocks": F.array(F.lit(0).cast("long"))})
 
 
-def _lines_sharing_a_block(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The items to compare. A cell is named after the first line with the block, so that two lines mostly meet once."""
-    held = occurrences.select("node", "place", F.explode("blocks").alias("block"))
-    holders = held.groupBy("block").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
-    shared = Lookup.of(holders.where(F.col("cell") != F.col("last")).drop("last"), ["block"])
-    lines = shared.join(held).groupBy("node").agg(F.collect_set("cell").alias("cells"), F.min("place").alias("place"))
-    wanted = F.collect_list(F.struct("place.number", "node", "cells")).alias("wanted")
-    holding = Lookup.of(lines.groupBy("place.row_key").agg(wanted), ["row_key"]).join(docs)
-    fetched = F.transform("wanted", lambda line: line.withField("text", F.get("lines", line["number"])))
-    texts = holding.withColumn("lines", F.split("text", "\n")).select(F.inline(fetched))
+def _shared_blocks(lines: DataFrame, line_count: int, changed: Fraction) -> list[DataFrame]:
+    """Tables of the shared blocks. The draws are taken a few at a time, so that few blocks are on disk at once."""
+    tables = [materialize(shared_blocks(lines, line_count, _word_blocks))]
+    if changed and not needs_all_pairs(changed):
+        long_lines, draws = lines.where(F.length("line") > SHORT_LINE_CHARS), draws_needed(changed)
+        for first in draws[::_DRAWS_AT_ONCE]:
+            fingerprint = partial(_gram_blocks, changed=changed, draws=draws[first : first + _DRAWS_AT_ONCE])
+            tables.append(materialize(shared_blocks(long_lines, line_count, fingerprint)))
+    return tables
 
-    def describe(column: pa.Array) -> Columns:
-        normal = normalised(column)
-        blocks = _blocks(normal, normal.offsets[:-1], normal.offsets[1:])
-        return [normal.data.tobytes().decode().split("\n")[:-1], blocks]
 
-    items = map_texts(texts, describe, "line string, blocks array<long>", keep=["node", "cells"])
-    return items.withColumn("stored_in", F.size("cells"))
+def _lines_sharing_a_block(lines: DataFrame, shared: list[DataFrame]) -> DataFrame:
+    """The items that meet by blocks."""
+    held = reduce(DataFrame.union, shared).groupBy("node")
+    sharing = held.agg(F.collect_set("cell").alias("cells"), F.collect_set("block").alias("blocks"))
+    return lines.join(sharing.hint("merge"), "node").dropDuplicates(["node"]).withColumn("stored_in", F.size("cells"))
 
 
 def _link_similar_lines(tile: pa.RecordBatch, forest: Forest, changed: Fraction) -> None:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm.edit_distance import edit_distance, within_distance
+from quotemill.llm.gram_blocks import draws_needed, gram_blocks
 from quotemill.llm.line_dedup import deduplicate_lines
 from quotemill.llm.normalise import normalised
 from quotemill.llm.segments import SHORT_LINE_CHARS, longest_keyed, segment_keys
@@ -108,6 +109,27 @@ def test_short_boilerplate_is_removed_however_few_words_are_unchanged(spark):
     assert_rows(deduplicate_lines(docs).where("text <> ''").select("doc_id", "text"), enumerate(kept))
 
 
+@pytest.mark.parametrize("percent", [5, 15, 30])
+@pytest.mark.parametrize("length", [12, 60, 150])
+def test_lines_right_on_the_threshold_share_a_block(rng, length, percent):
+    changed, lines = Fraction(percent, 100), [prose(rng, length) for _ in range(500)]
+    copies = [mistyped(rng, line, int(len(line) * changed)) for line in lines]
+    own, others = (gram_blocks(side, changed, draws_needed(changed)) for side in (lines, copies))
+    assert (own == others).any(axis=1).mean() >= 0.9
+
+
+def test_the_characters_of_unrelated_lines_elect_other_blocks(rng):
+    changed = Fraction(15, 100)
+    blocks = gram_blocks([prose(rng, length) for length in (12, 60, 150) * 200], changed, draws_needed(changed))
+    assert len(np.unique(blocks)) == blocks.size
+
+
+def test_long_lines_with_typos_in_many_words_are_removed(spark, rng):
+    lines = [prose(rng, length) for length in (15, 60, 150) * 10]
+    docs = frame(spark, numbered([*lines, *(mistyped(rng, line, len(line) // 12) for line in lines)]))
+    assert_rows(deduplicate_lines(docs).where("text <> ''").select("doc_id", "text"), enumerate(lines))
+
+
 def test_a_near_copy_is_found_after_many_exact_ones_in_the_same_task(spark):
     docs = frame(spark, numbered([NOTICE] * 30 + [NOTICE.replace("latest", "lastest")] * 2)).coalesce(1)
     assert_rows(deduplicate_lines(docs).where("text <> ''").select("doc_id", "text"), [(0, NOTICE)])
@@ -152,11 +174,9 @@ def test_one_line_stays_of_each_connected_group(request, rng, session, tile_item
     for _ in range(170):
         lines.append(edited(rng, rng.choice(lines), rng.randrange(4)))
     rng.shuffle(lines)
-    blocks = blocks_of(lines)
     links = [
         (a, b)
         for a, b in itertools.combinations(range(len(lines)), 2)
-        if blocks[a] & blocks[b] or lines[a] == lines[b]
         if 100 * edit_distance(lines[a], lines[b]) <= 15 * max(len(lines[a]), len(lines[b]))
     ]
     first = smallest_reachable(range(len(lines)), links)
