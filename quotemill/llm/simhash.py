@@ -33,7 +33,8 @@ def simhash_blocks(words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray)
     """From the hashes and lengths of each line's words: its blocks, and their offsets."""
     distinct, counts = first_occurrences(words, owners_of(offsets))
     words, lengths, offsets = words[distinct], lengths[distinct], np.searchsorted(distinct, offsets)
-    # Votes depend on a word's count too, or all long lines over one small vocabulary would look alike.
+    # Votes depend on a word's count too, or all long lines over one small vocabulary would look alike. Not so in
+    # the further blocks of short lines, where editing a repeated word must leave the vote of its other occurrences.
     ballots = words ^ mix(counts)
     # Each 16 bits of a word's hash choose one block among three.
     choices = (words.view(np.uint16).reshape(-1, BLOCKS // _CHOICES) % _CHOICES).T.copy()
@@ -47,13 +48,14 @@ def simhash_blocks(words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray)
         voter_offsets = np.searchsorted(voters, offsets)
         blocks[:, number] = _majority(mix(ballots.take(voters) + number), voter_offsets) * (BLOCKS + 1) + number
         telling[:, number] = reduce_each(lengths.take(voters), voter_offsets) >= MIN_EVIDENCE
-    further, further_lines = _blocks_of_short_lines(mix(ballots + BLOCKS), lengths, offsets)
+    # A further block also tells that the line has no other words, so the spaces count as evidence.
+    further, further_lines = _blocks_of_short_lines(mix(words + BLOCKS), (lengths + 1) * counts, offsets)
     lines = np.concatenate([np.nonzero(telling)[0], further_lines])
     merged = np.concatenate([blocks[telling], further * (BLOCKS + 1) + BLOCKS])
     return merged[np.argsort(lines, kind="stable")], offsets_of(np.bincount(lines, minlength=len(blocks)))
 
 
-def _blocks_of_short_lines(votes: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _blocks_of_short_lines(votes: np.ndarray, evidence: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The blocks in which at most one word abstains, and their lines. That of all words finds lines with one more."""
     sizes = np.diff(offsets)
     block_offsets = offsets_of(np.where(sizes <= SHORT_LINE_WORDS, sizes + 1, 0))
@@ -62,8 +64,7 @@ def _blocks_of_short_lines(votes: np.ndarray, lengths: np.ndarray, offsets: np.n
     block, place = owners_of(seats), places_of(seats)
     is_voter = place != abstaining[block]
     voters, voter_offsets = (offsets[lines[block]] + place)[is_voter], offsets_of(reduce_each(is_voter, seats))
-    # Such a block also tells that the line has no other words, so the spaces count as evidence.
-    telling = reduce_each(lengths[voters] + 1, voter_offsets) >= MIN_EVIDENCE
+    telling = reduce_each(evidence[voters], voter_offsets) >= MIN_EVIDENCE
     return _majority(votes[voters], voter_offsets)[telling], lines[telling]
 
 

@@ -70,6 +70,15 @@ def test_a_short_line_always_shares_a_block_if_one_word_is_changed_added_or_lost
     assert rests and all(without & right & misspelt for without, right, misspelt in zip(*forms))
 
 
+@pytest.mark.parametrize("line", ["Back to the top of the page", "no no no no no no no"])
+def test_a_typo_in_one_occurrence_of_a_repeated_word_leaves_a_block(line):
+    words = line.split()
+    # Made-up typos: one word at a time is written backwards.
+    typos = [" ".join([*words[:place], word[::-1], *words[place + 1 :]]) for place, word in enumerate(words)]
+    right, *misspelt = blocks_of([line, *typos])
+    assert all(right & blocks for blocks in misspelt)
+
+
 def test_unrelated_short_lines_share_none(rng):
     blocks = blocks_of([prose(rng, rng.randrange(3, SHORT_LINE_WORDS + 1)) for _ in range(2000)])
     assert len(set().union(*blocks)) == sum(map(len, blocks))
