@@ -18,9 +18,6 @@ from quotemill.sources.selections import MARKET, having
 from quotemill.sources.tables import PRICE_QUOTES
 from quotemill.workspace import materialize
 
-# Words put at the ends of a name break none of its pairs of characters, and words put inside break one.
-_PROBED_PAIRS = 2
-
 
 def match_names(quotes: DataFrame, min_overlap: float = 0.6) -> DataFrame:
     """One row per (province, market), with the most quoted spelling of the market that it stands for.
@@ -103,15 +100,15 @@ def _profiles(counts: DataFrame, ranges: DataFrame) -> DataFrame:
 def _candidates(profiles: DataFrame) -> DataFrame:
     """Names in one city of which one is the other with text but no number ``added``.
 
-    A name looks for longer ones among those in its province that have one of its rarest pairs of characters.
+    A name looks for longer ones among those in its province that have its rarest character, as each of them must.
     """
-    pairs = F.array_distinct(F.regexp_extract_all("form", F.lit("(?s)(?=(..))"), 1))
-    held = profiles.select("name_id", "area", F.explode(pairs).alias("pair"))
-    held = held.select("name_id", F.xxhash64("area", "pair").alias("pair"))
-    counted = split_join(held, held.groupBy("pair").count(), ["pair"])
-    rarest = top_per_group(counted, ["name_id"], ["count", "pair"], _PROBED_PAIRS).where(F.col("count") > 1)
-    probes = Lookup.of(rarest.select("pair", F.col("name_id").alias("short_id")), ["pair"])
-    met = probes.multiply(held.toDF("long_id", "pair"), "long_id").where("short_id <> long_id").drop("pair").distinct()
+    characters = F.array_distinct(F.regexp_extract_all("form", F.lit("(?s)."), 0))
+    held = profiles.select("name_id", "area", F.explode(characters).alias("char"))
+    held = held.select("name_id", F.xxhash64("area", "char").alias("char"))
+    counted = split_join(held, held.groupBy("char").count(), ["char"])
+    rarest = top_per_group(counted, ["name_id"], ["count", "char"], 1).where(F.col("count") > 1)
+    probes = Lookup.of(rarest.select("char", F.col("name_id").alias("short_id")), ["char"])
+    met = probes.multiply(held.toDF("long_id", "char"), "long_id").where("short_id <> long_id").drop("char")
     for side in ("short", "long"):
         described = profiles.select(F.col("name_id").alias(f"{side}_id"), F.struct("*").alias(side))
         met = split_join(met, described, [f"{side}_id"])

@@ -46,6 +46,8 @@ def test_match(matches, market):
 def test_chinese_names(spark):
     is_same = {
         ("白山批发市场", "白山农副产品综合批发市场"): True,
+        ("白山金桥市场", "白山市金桥农贸市场"): True,
+        ("白山金桥市场", "白云山市金石桥农贸市集场"): True,
         ("金桥市场", "金桥市场股份有限公司"): True,
         ("东1-2号市场", "东１－２号市场"): True,
         ("青河批发市场", "青河第二批发市场"): False,
