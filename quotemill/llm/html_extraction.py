@@ -6,6 +6,7 @@ clusters. The dense cluster marks the regions that hold the article, and those a
 that a short paragraph at the edge of an article is not lost.
 """
 
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -38,21 +39,22 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
-    """The blocks of a page's article, joined by spaces. Of regions that are equally dense, the first is taken."""
+    """The blocks of a page's article, joined by spaces. Of stories that are equally dense, the first is taken."""
     lines = read_lines(html)
     eligible = _may_be_content(lines)
     if not any(eligible):
         return ""
     ratios = np.array([len(line.text) / max(line.tags, 1) if ok else 0.0 for line, ok in zip(lines, eligible)])
-    titled = {line.landmark or line.container for line in lines if line.heading == "h1"}
-    regions = _content_regions([lines[number] for number in _dense_lines(ratios, sigma)], titled)
-    # An article that lies directly in the body does not include the other parts of the page.
-    chosen = {
-        number
-        for region in regions
-        for number in range(region.start, region.end)
-        if region.tag != "body" or lines[number].container is region
-    }
+    regions = _content_regions(lines, _dense_lines(ratios, sigma).tolist())
+    chosen: set[int] = set()
+    reached = 0
+    for region in sorted(regions, key=lambda region: region.start):
+        if region.tag != "body":
+            chosen.update(range(max(region.start, reached), region.end))
+            reached = max(reached, region.end)
+        else:
+            # An article that lies directly in the body does not include the other parts of the page.
+            chosen.update(number for number in range(region.start, region.end) if lines[number].container is region)
     first = min(chosen)
     if first and lines[first - 1].heading and not lines[first].heading:
         chosen.add(first - 1)
@@ -96,15 +98,39 @@ def _dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.flatnonzero((density >= cluster_threshold(density)) & (ratios > 0))
 
 
-def _content_regions(dense: list[Line], titled: set[Container]) -> list[Container]:
-    """The element that holds the most dense text, and those of its like beside it that hold some too.
+def _content_regions(lines: list[Line], dense: list[int]) -> list[Container]:
+    """The element that holds the most dense text, and the others of its story that hold some too.
 
-    Several that hold one line each are the paragraphs of their parent.
+    Those are its like, and all under the same title. Several that hold one line each are the paragraphs of
+    their parent.
     """
     weights: Counter[Container] = Counter()
-    for line in dense:
+    for line in (lines[number] for number in dense):
         weights[line.landmark or line.container] += len(line.text)
+    titles = [number for number, line in enumerate(lines) if line.heading == "h1"]
+    titled = {lines[number].landmark or lines[number].container for number in titles}
     main = max(weights, key=lambda part: weights[part] * (_TITLE_BONUS if part in titled else 1))
-    alike = [part for part in weights if (part.parent, part.tag, part.classes) == (main.parent, main.tag, main.classes)]
-    are_paragraphs = len(alike) > 1 and main.tag == "div" and all(part.end == part.start + 1 for part in alike)
-    return [main.parent] if are_paragraphs and main.parent.tag != "body" else alike
+    alike = [part for part in weights if _are_alike(part, main)]
+    beside = [part for part in alike if part.parent is main.parent]
+    are_paragraphs = len(beside) > 1 and main.tag == "div" and all(part.end == part.start + 1 for part in beside)
+    story = _story_around(main, titles, [number for number in dense if not lines[number].heading])
+    within = [part for part in weights if story.start <= part.start and part.end <= story.end]
+    return list({*within, *alike, main.parent if are_paragraphs and main.parent.tag != "body" else main})
+
+
+def _are_alike(one: Container | None, other: Container | None) -> bool:
+    """Whether two elements have the same tags and classes all the way up to where they meet."""
+    while one and other and one is not other and (one.tag, one.classes) == (other.tag, other.classes):
+        one, other = one.parent, other.parent
+    return one is other
+
+
+def _story_around(part: Container, titles: list[int], dense: list[int]) -> Container:
+    """The nearest element from ``part`` outwards with a title and more dense text than a lead, or else the page."""
+
+    def held(numbers: list[int]) -> int:
+        return bisect_left(numbers, part.end) - bisect_left(numbers, part.start)
+
+    while part.parent and not (held(titles) and held(dense) > 1):
+        part = part.parent
+    return part

@@ -16,6 +16,7 @@ from tests.support import assert_rows
 ONE = "Pears were dear this week, as late frost had thinned the crop in most of the northern orchards. " * 3 + "So."
 TWO = "Traders expect prices to ease once the southern harvest reaches the wholesale markets in May. " * 3 + "Yes."
 BODY = f"<h1>Pears</h1><p>{ONE}</p><p>Oh.</p><p>{TWO}</p><p>End.</p>"
+LEAD, REST = f"<p>{ONE}</p><p>Oh.</p>", f"<p>{TWO}</p><p>End.</p>"
 ARTICLE = f"Pears {ONE} Oh. {TWO} End."
 LINKS = "<ul>" + '<li><a href="/x">Another story</a></li>' * 6 + "</ul>"
 RANT = "I have never read such nonsense about fruit, and I will say so at some length. " * 12
@@ -29,6 +30,10 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Weather: fine</table>",
     "inside": f'<article>{BODY}<div class="ad">Buy</div>{LINKS}<form>Mail <input></form><ol class="comments">{RANT}',
     "split": f"<h1>Pears</h1><div><p>{ONE}</p><p>Oh.</p></div><div>{LINKS}</div><div><p>{TWO}</p><p>End.</p></div>",
+    "unlike": f'<div><h1>Pears</h1><div class="lead">{LEAD}</div><div class="body">{REST}</div></div>{LINKS}',
+    "nested": f"<h1>Pears</h1><section><div>{LEAD}</div></section><section><div>{REST}</div></section><div>2024</div>",
+    "bounded": f'<div><h1>Pears</h1><div class="a">{LEAD}</div><section>{REST}</section></div><div>{RANT[:250]}</div>',
+    "led": f'<div class="lead"><h1>Pears</h1>{LEAD}</div><div class="body">{REST}</div><div>2024</div>',
     "divs": f"<div>{LINKS}</div><div>{BODY.replace('p>', 'div>')}</div><div>{LINKS}</div><div>2024</div>",
     "titled": f"<main><article><header><h1>Pears</h1><p>By me</p></header>{BODY[14:]}</article><p>More</p></main>",
     "wrapped": f'<form id="page"><div class="sidebar-layout"><nav>{LINKS}</nav><main>{BODY}</main></div></form>',
@@ -42,6 +47,11 @@ def test_the_article_and_nothing_else_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("layout", ["unlike", "nested"])
+def test_a_split_article_needs_no_title(layout):
+    assert main_text(LAYOUTS[layout].replace("<h1>Pears</h1>", "")) == ARTICLE.removeprefix("Pears ")
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
