@@ -14,11 +14,21 @@ _DRAWS = 1 << 52
 
 @dataclass(frozen=True)
 class Sample:
-    """Rows in an order that only the seed decides, their 0 or 1 ``labels``, and how many rows each stands for."""
+    """Rows in an order that only the seed decides, their 0 or 1 ``labels``, and how many rows each stands for.
+
+    ``keys`` has the ``row_key`` of each.
+    """
 
     rows: pa.Table
     labels: np.ndarray
     weights: np.ndarray
+    keys: np.ndarray
+
+
+def agreed_labels(labels: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` that has the ``label`` 0 or 1, but not both."""
+    votes = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
+    return votes.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
 
 
 def labelled_sample(
@@ -29,8 +39,7 @@ def labelled_sample(
     ``rows`` has ``doc_id``, ``row_key`` and what is to be learned from; ``labels`` has ``doc_id`` and ``label``.
     Repeated rows count once. Null ids, labels other than 0 and 1, and ids with both labels are not learned from.
     """
-    votes = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
-    agreed = votes.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
+    agreed = agreed_labels(labels)
     size = F.coalesce(F.octet_length(text), F.lit(0)) if text else F.lit(0)
     keys = rows.select("doc_id", "row_key", size.alias("size")).where(F.col("size") <= max_bytes // 2).distinct()
     labelled, seen = materialize_and_measure(
@@ -47,7 +56,8 @@ def labelled_sample(
     sample = rows.drop("doc_id").join(wanted, "row_key").distinct().toArrow().sort_by("draw")
     classes = sample["label"].to_numpy()
     weights = totals / np.maximum(np.bincount(classes, minlength=2), 1)
-    return Sample(sample.drop_columns(["row_key", "label", "draw"]), classes, weights[classes])
+    values = sample.drop_columns(["row_key", "label", "draw"])
+    return Sample(values, classes, weights[classes], sample["row_key"].to_numpy())
 
 
 def _draw(keys: DataFrame, total: int, max_rows: int, max_bytes: int, seed: int) -> pa.Table:

@@ -1,6 +1,7 @@
 """Scoring texts for toxicity with a convolutional network, and deciding by a threshold for each language."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from quotemill.llm.arrays import mix
 from quotemill.llm.batches import map_texts, slices
 from quotemill.llm.convnet import Architecture, ConvNet
 from quotemill.llm.documents import as_documents, row_key, translated
-from quotemill.llm.labelled import labelled_sample
+from quotemill.llm.labelled import agreed_labels, labelled_sample
 from quotemill.llm.logistic import calibrate, sigmoid
 from quotemill.llm.normalise import normalised
 
@@ -20,6 +21,8 @@ DEFAULT_THRESHOLD = 0.5
 _STEM_BYTES = (4, 5, 6)
 _CALIBRATION_EVERY = 5
 _MIN_EXAMPLES = 10
+_BINS_PER_LOGIT = 100
+_TINY = 1e-15
 
 
 @dataclass(frozen=True)
@@ -44,27 +47,25 @@ class ToxicityModel:
         """Learn from a sample of at most ``max_rows`` labelled documents and ``max_bytes`` of their whole texts.
 
         ``labels`` has ``doc_id`` and ``label``, 1 for toxic. A fifth of the sample is kept from the network, to
-        calibrate on. A language with under ten of either label there keeps the default threshold.
+        calibrate on. The thresholds come from all labelled documents that the network has not learned from, in the
+        sample or not. A language with under ten of either label among those keeps the default threshold.
         """
         rows = as_documents(docs).select("doc_id", row_key(), "text", "lang")
         sample = labelled_sample(rows, labels, max_rows, max_bytes, seed, text="text")
         texts = [text for batch in slices(sample.rows.to_batches()) for text in _tokens(batch["text"], shape.buckets)]
         is_reserved = np.arange(1, len(texts) + 1) % _CALIBRATION_EVERY == 0
         learned, reserved = np.flatnonzero(~is_reserved), np.flatnonzero(is_reserved)
-        if not _has_both_labels(sample.labels[reserved]):
-            return cls(ConvNet.fit(texts, sample.labels, shape, seed), 1.0, 0.0, {})
-
-        net = ConvNet.fit([texts[i] for i in learned], sample.labels[learned], shape, seed)
-        logits = net.logits([texts[i] for i in reserved])
-        truth, weights = sample.labels[reserved], sample.weights[reserved]
-        slope, intercept = calibrate(logits, truth, weights)
-        scores, languages = sigmoid(slope * logits + intercept), sample.rows["lang"].to_numpy()[reserved]
-        thresholds = {}
-        for language in set(languages) - {None}:
-            own = languages == language
-            if _has_both_labels(truth[own]):
-                thresholds[language] = best_threshold(scores[own], truth[own], weights[own])
-        return cls(net, slope, intercept, thresholds)
+        if _has_both_labels(sample.labels[reserved]):
+            net = ConvNet.fit([texts[i] for i in learned], sample.labels[learned], shape, seed)
+            logits = net.logits([texts[i] for i in reserved])
+            model = cls(net, *calibrate(logits, sample.labels[reserved], sample.weights[reserved]), {})
+        else:
+            learned = np.arange(len(texts))
+            model = cls(ConvNet.fit(texts, sample.labels, shape, seed), 1.0, 0.0, {})
+
+        known = docs.sparkSession.createDataFrame(pa.table({"row_key": sample.keys[learned]}), "row_key long")
+        unseen = rows.join(F.broadcast(known), "row_key", "left_anti").join(agreed_labels(labels), "doc_id")
+        return replace(model, thresholds=model._thresholds(unseen.where(F.isnotnull("lang"))))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row its ``doc_id``, a ``score`` from 0 to 1, the ``threshold`` of its ``lang``, and ``flagged``.
@@ -78,6 +79,23 @@ class ToxicityModel:
         judged = scored.withColumn("threshold", translated("lang", self.thresholds, DEFAULT_THRESHOLD))
         return judged.withColumn("flagged", F.col("score") >= F.col("threshold")).drop("lang")
 
+    def _thresholds(self, labelled: DataFrame) -> dict[str, float]:
+        """The best threshold of each language, from a histogram of the scores of its rows. Repeated rows count once."""
+        shared, keep = labelled.sparkSession.sparkContext.broadcast(self), ["row_key", "lang", "label"]
+        scored = map_texts(labelled, lambda column: [shared.value._scores(column)], "score double", keep)
+        # Bins of equal width in log-odds still tell scores apart that are very near to 0 or 1.
+        log_odds = F.log(F.col("score") + _TINY) - F.log(1 - F.col("score") + _TINY)
+        bins = scored.dropDuplicates(keep).groupBy("lang", F.floor(log_odds * _BINS_PER_LOGIT))
+        bins = bins.agg(F.array(F.min("score"), F.max("score"), F.sum(1 - F.col("label")), F.sum("label")).alias("bin"))
+        thresholds = {}
+        for language, histogram in bins.groupBy("lang").agg(F.collect_list("bin")).collect():
+            lowest, highest, clean, toxic = np.array(sorted(histogram)).T
+            if min(clean.sum(), toxic.sum()) >= _MIN_EXAMPLES:
+                places, truth = np.tile(np.arange(len(clean)), 2), np.repeat([0, 1], len(clean))
+                first = math.ceil(best_threshold(places, truth, np.concatenate([clean, toxic])))
+                thresholds[language] = float((highest[first - 1] + lowest[first]) / 2 if first else lowest[0])
+        return thresholds
+
     def _scores(self, column: pa.Array) -> np.ndarray:
         return sigmoid(self.slope * self.net.logits(_tokens(column, len(self.net.embeddings))) + self.intercept)
 

@@ -76,6 +76,18 @@ def test_each_language_gets_the_threshold_that_its_labels_call_for(spark, rng):
     assert (touchy.flagged, tough.flagged, unknown.flagged, unknown.threshold) == (True, False, True, 0.5)
 
 
+def test_a_language_that_is_rare_in_the_sample_gets_its_threshold_too(spark, rng):
+    # Made-up insult: "grok".
+    sizes = {"common": 1000, "rare": 25, "scarce": 5}
+    cases = [(lang, word) for lang, size in sizes.items() for word in ("grok", "fine") * size]
+    rows = [document(i, f"{prose(rng, 1)} {word} {word} {word}", lang) for i, (lang, word) in enumerate(cases)]
+    labels = spark.createDataFrame(enumerate(int(word == "grok") for _, word in cases), "doc_id long, label int")
+    model = ToxicityModel.fit(frame(spark, rows * 3), labels, max_rows=300)
+    assert set(model.thresholds) == {"common", "rare"}
+    new = [document(0, "ba grok grok grok", "rare"), document(1, "ba fine fine fine", "rare")]
+    assert [row.flagged for row in model.score(frame(spark, new)).orderBy("doc_id").collect()] == [True, False]
+
+
 def test_bradley_terry_recovers_the_strengths_behind_noisy_preferences():
     random, truth = np.random.default_rng(3), np.array([2.0, -1.0, 0.0])
     one, other = random.normal(size=(2, 20_000, 3))
