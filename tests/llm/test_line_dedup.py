@@ -9,12 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotemill.llm.edit_distance import edit_distance, within_distance
+from quotemill.llm import line_dedup
+from quotemill.llm.edit_distance import edit_distance, may_be_within, within_distance
 from quotemill.llm.gram_blocks import draws_needed, gram_blocks
 from quotemill.llm.line_dedup import deduplicate_lines
 from quotemill.llm.normalise import normalised
 from quotemill.llm.segments import SHORT_LINE_CHARS, longest_keyed, segment_keys
+from quotemill.llm.shared_blocks import shared_blocks
 from quotemill.llm.simhash import BLOCKS, MIN_EVIDENCE, SHORT_LINE_WORDS, simhash_blocks
+from tests.costs import measured
 from tests.llm.support import document, edited, frame, levenshtein, numbered, prose, smallest_reachable
 from tests.support import assert_rows
 
@@ -193,3 +196,50 @@ def test_one_line_stays_of_each_connected_group(request, rng, session, tile_item
     docs = frame(request.getfixturevalue(session), numbered("\n".join(lines[i] for i in page) for page in pages))
     expected = enumerate("\n".join(lines[i] for i in page if first[i] == i) for page in pages)
     assert_rows(deduplicate_lines(docs, tile_items=tile_items).select("doc_id", "text"), expected)
+
+
+def test_a_block_takes_about_eight_bytes_in_the_shuffle(spark, rng):
+    changed, lines = Fraction(15, 100), [prose(rng, 30) for _ in range(3000)]
+
+    def fingerprint(column):
+        blocks = gram_blocks(column.to_pylist(), changed, range(12))
+        return blocks.ravel(), np.arange(len(blocks) + 1) * 48
+
+    rows = spark.createDataFrame([*enumerate(lines), (1 << 40, lines[7])], "line_id long, line string")
+    with measured(spark) as cost:
+        assert_rows(shared_blocks(rows, 3001, fingerprint, changed).select("line_id"), [(7,), (1 << 40,)])
+    assert cost.shuffled_bytes < 3001 * 48 * 9
+
+
+def test_a_block_is_shared_only_between_lengths_that_edits_can_bridge(spark):
+    def first_letter(column):
+        return np.array([ord(line[0]) for line in column.to_pylist()]), np.arange(len(column) + 1)
+
+    lengths = [*range(41, 400), 60_000, 70_000]
+    near = [chr(256 + number) * size for number, n in enumerate(lengths) for size in (n, n - n * 15 // 100)]
+    rows = spark.createDataFrame(list(enumerate([*near, "a" * 100, "a" * 150])), "line_id long, line string")
+    shared = shared_blocks(rows, len(near), first_letter, Fraction(15, 100))
+    assert_rows(shared.select("line_id"), [(number,) for number in range(len(near))])
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text("ab 字😀", max_size=60), min_size=2, max_size=5), st.integers(0, 20))
+def test_screening_loses_no_line_that_is_near_enough(lines, allowed):
+    *others, line = sorted(lines, key=len)
+    for other, passes in zip(others, may_be_within(line, others, allowed), strict=True):
+        assert passes or levenshtein(line, other) > allowed
+
+
+def test_screening_keeps_lines_right_on_the_limit_and_rejects_unrelated_ones(rng):
+    for _ in range(100):
+        start, end = prose(rng, 12), prose(rng, 80)
+        copy, line = sorted((start + end, mistyped(rng, start, 30) + end), key=len)
+        others = [prose(rng, 150)[: len(copy)], copy, prose(rng, 150)[: len(line)]]
+        assert may_be_within(line, others, edit_distance(line, copy)).tolist() == [False, True, False]
+
+
+def test_tiles_that_are_searched_in_portions_lose_no_link(spark, rng, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MIN_SHUFFLED_CHARS", 1)
+    lines = [prose(rng, 40) for _ in range(20)]
+    docs = frame(spark, numbered([*lines, *(mistyped(rng, line, 8) for line in lines * 2)]))
+    assert_rows(deduplicate_lines(docs).where("text <> ''").select("doc_id", "text"), enumerate(lines))
