@@ -3,10 +3,18 @@
 Markets are put into cohorts by min-hashing their ranges, many times over, as in Das et al., "Google
 News Personalization" (WWW 2007). The more alike two markets are, the more cohorts they share. Each
 cohort votes for every product by how common that is in it, so markets are never compared in pairs.
+
+A market can get votes for most products, so the votes are never shuffled. They are added up in *tiles*, each of
+some markets and some products, and only the best few products of each market leave a tile.
 """
 
 from datetime import date
+from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +23,16 @@ from quotemill.operators.joins import Lookup, split_join, spread
 from quotemill.operators.ranking import numbered, top_per_group
 from quotemill.sources.selections import LISTING, MARKET, listings
 from quotemill.sources.tables import PRICE_QUOTES
+from quotemill.workers import supply_package
 from quotemill.workspace import materialize
 
 _COHORTS_PER_MARKET = 24
 _HASHES_PER_COHORT = 2
 # Imagined members that sell nothing, which weaken the vote of a small cohort.
 _COHORT_SHRINKAGE = 2
+_TILE_MARKETS = 1 << 14
+_TILE_PRODUCTS = 1 << 10
+_NO_VOTES = -1
 
 
 def suggest_products(quotes: DataFrame, n: int = 5) -> DataFrame:
@@ -33,49 +45,105 @@ def suggest_products(quotes: DataFrame, n: int = 5) -> DataFrame:
         F.xxhash64(*(F.min(F.xxhash64("product", F.lit(index), F.lit(draw))) for draw in range(_HASHES_PER_COHORT)))
         for index in range(_COHORTS_PER_MARKET)
     ]
-    markets = materialize(offered.groupBy(*MARKET).agg(F.count("*").alias("size"), F.array(*cohorts).alias("cohorts")))
-    candidates = (
-        _cohort_votes(markets, offered)
-        .unionByName(_best_sellers(markets, offered, n), allowMissingColumns=True)
-        .groupBy(*LISTING)
-        .agg(F.sum("vote").alias("votes"), F.min("position").alias("position"))
-        .join(offered, LISTING, "left_anti")
-    )
-    best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("position"), "product"]
-    return top_per_group(candidates, MARKET, best_first, n).select(*MARKET, "place", "product")
-
-
-def _cohort_votes(markets: DataFrame, offered: DataFrame) -> DataFrame:
-    """One row per market, cohort of that market, and product that the cohort votes for."""
-    memberships = _shared_cohorts(markets)
+    markets = offered.groupBy(*MARKET).agg(F.count("*").alias("size"), F.array(*cohorts).alias("cohorts"))
+    markets = materialize(markets.withColumn("market_id", F.monotonically_increasing_id()))
+    chart = Lookup.of(numbered(offered.groupBy("product").count(), "count", "product").drop("count"), ["product"])
+    names = Lookup.of(markets.select(*MARKET, "market_id", "size"), MARKET)
+    ranges = materialize(chart.join(names.join(offered)).select("market_id", "position"))
+    shortlists = _shortlists(names, chart, ranges, _shared_cohorts(markets), n)
+    best_first = [F.desc("votes"), F.asc_nulls_last("position"), "product"]
+    best = top_per_group(shortlists, ["market_id"], best_first, n)
+    return best.join(names.table, "market_id").select(*MARKET, "place", "product")
+
+
+def _ballots(memberships: Lookup, ranges: DataFrame, salts: int) -> DataFrame:
+    """The ``vote`` of each ``cohort`` for the product at each ``position`` of the chart of best sellers."""
     # Votes are whole millionths, so that their sum does not depend on the order of adding.
     vote = F.floor(1e6 * F.col("count") / (F.col("members") + _COHORT_SHRINKAGE))
-    ballots = (
-        memberships.join(spread(offered, *LISTING))
-        .select("product", F.inline("cohorts"))
-        .groupBy("cohort", "members", "product")
+    # The sellers of a product go to a few tasks, where most of their votes merge before the next shuffle.
+    sellers = spread(ranges.withColumn("salt", F.pmod(F.hash("market_id"), salts)), "position", "salt")
+    return (
+        memberships.join(sellers)
+        .select("position", F.inline("cohorts"))
+        .groupBy("cohort", "members", "position")
         .count()
         # What all members sell is new to none of them.
         .where(F.col("count") < F.col("members"))
-        .select("cohort", "product", vote.alias("vote"))
+        .select("cohort", "position", vote.cast("int").alias("vote"))
     )
-    members = memberships.table.select(*MARKET, F.explode("cohorts.cohort").alias("cohort"))
-    return Lookup.of(ballots, ["cohort"]).multiply(members, *MARKET)
 
 
 def _shared_cohorts(markets: DataFrame) -> Lookup:
     """Each market's ``cohorts`` that have other members too, with their numbers of members."""
-    members = markets.select(*MARKET, F.explode("cohorts").alias("cohort"))
+    members = markets.select("market_id", F.explode("cohorts").alias("cohort"))
     sizes = members.groupBy("cohort").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    shared = split_join(members, sizes, ["cohort"]).groupBy(*MARKET)
-    return Lookup.of(shared.agg(F.collect_list(F.struct("cohort", "members")).alias("cohorts")), MARKET)
+    shared = split_join(members, sizes, ["cohort"]).groupBy("market_id")
+    return Lookup.of(shared.agg(F.collect_list(F.struct("cohort", "members")).alias("cohorts")), ["market_id"])
+
+
+def _shortlists(names: Lookup, chart: Lookup, ranges: DataFrame, memberships: Lookup, n: int) -> DataFrame:
+    """Each market's ``n`` best new products of each tile. A ballot goes only to the tiles that have its members."""
+    supply_package(ranges.sparkSession)
+    rows, columns = names.row_count // _TILE_MARKETS + 1, chart.row_count // _TILE_PRODUCTS + 1
+    row, column = F.pmod(F.hash("market_id"), rows).alias("row"), F.pmod("position", columns).alias("column")
+    every_row, every_column = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (rows, columns))
+    members = memberships.table.select("market_id", row, F.explode("cohorts.cohort").alias("cohort"))
+    voting = Lookup.of(members.select("cohort", "row").distinct(), ["cohort"])
+    parts = {
+        "markets": names.table.select("market_id", "size", row).withColumn("column", every_column),
+        "members": members.withColumn("column", every_column),
+        "products": chart.table.select("*", column).withColumn("row", every_row),
+        "ballots": voting.join(_ballots(memberships, ranges, rows)).select("*", column),
+        "ranges": ranges.select("*", row, column),
+    }
+    labelled = (part.withColumn("part", F.lit(name)) for name, part in parts.items())
+    tiles = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), labelled)
+    schema = "market_id long, product string, votes int, position long"
+    return tiles.groupBy("row", "column").applyInArrow(lambda tile: _best_in_tile(tile, n), schema)
+
+
+def _best_in_tile(tile: pa.Table, n: int) -> pa.Table:
+    """Products without votes are candidates too, if among so many best sellers that ``n`` must be new to the market.
+
+    Only those best sellers have a ``position``.
+    """
+    markets, products = _part(tile, "markets", "market_id", "size"), _part(tile, "products", "product", "position")
+    products = products.sort_values("product")
+    ids, positions = markets["market_id"].to_numpy(), products["position"].to_numpy()
+    votes, is_sold = _tally(tile, pd.Index(ids), pd.Index(positions))
+    last_positions, chosen = markets["size"].to_numpy() + n, []
+    for own_votes, sold, last in zip(votes, is_sold, last_positions):
+        new = np.flatnonzero(~sold & ((own_votes != _NO_VOTES) | (positions <= last)))
+        chosen.append(new[np.lexsort((np.minimum(positions[new], last + 1), -own_votes[new]))[:n]])
+    rows = np.repeat(np.arange(len(ids)), np.fromiter(map(len, chosen), int))
+    columns = np.concatenate([np.empty(0, int), *chosen])
+    return pa.table(
+        {
+            "market_id": ids[rows],
+            "product": pa.array(products["product"].to_numpy()[columns], pa.string()),
+            "votes": votes[rows, columns],
+            "position": pa.array(positions[columns], mask=positions[columns] > last_positions[rows]),
+        }
+    )
+
+
+def _tally(tile: pa.Table, markets: pd.Index, positions: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """By market and product: the sum of the votes of the market's cohorts, and whether it sells the product."""
+    members = _part(tile, "members", "cohort", "market_id")
+    ballots = _part(tile, "ballots", "cohort", "position", "vote")
+    rows, columns = markets.get_indexer(members["market_id"]), positions.get_indexer(ballots["position"])
+    members_of, cast = members.groupby("cohort").indices, ballots["vote"].to_numpy()
+    votes = np.full((len(markets), len(positions)), _NO_VOTES, np.int32)
+    for cohort, ballot in ballots.groupby("cohort").indices.items():
+        cells = np.ix_(rows[members_of[cohort]], columns[ballot])
+        votes[cells] = np.maximum(votes[cells], 0) + cast[ballot]
+    ranges, is_sold = _part(tile, "ranges", "market_id", "position"), np.zeros(votes.shape, bool)
+    is_sold[markets.get_indexer(ranges["market_id"]), positions.get_indexer(ranges["position"])] = True
+    return votes, is_sold
 
 
-def _best_sellers(markets: DataFrame, offered: DataFrame, n: int) -> DataFrame:
-    """For each market, so many of the most widely sold products that ``n`` of them must be new to it."""
-    chart = numbered(offered.groupBy("product").count(), "count", "product").drop("count")
-    positions = markets.select(*MARKET, F.explode(F.sequence(F.lit(1), F.col("size") + n)).alias("position"))
-    return Lookup.of(chart, ["position"]).join(positions)
+def _part(tile: pa.Table, name: str, *columns: str) -> pd.DataFrame:
+    return tile.select(columns).filter(pc.equal(tile["part"], name)).to_pandas()
 
 
 def product_suggestions(
