@@ -37,14 +37,16 @@ def rank_dearest_products(quotes: DataFrame, n: int = 10) -> DataFrame:
     return dearest.select("province", "place", "product", "max_price", "market")
 
 
-def find_outliers(quotes: DataFrame, factor: float = 4.0, min_quotes: int = 5) -> DataFrame:
+def find_outliers(quotes: DataFrame, factor: float = 4.0, min_quotes: int = 5, unique: bool = False) -> DataFrame:
     """The quotes that are ``factor`` times above or below their product's median of that month.
 
-    A month with fewer than ``min_quotes`` quotes for the product has no median worth trusting.
+    A month with fewer than ``min_quotes`` quotes for the product has no median worth trusting. Quotes that are known
+    to be ``unique`` in their id are not searched for redeliveries.
     """
     group = ["product", "month"]
     priced = with_usable_price(quotes, "product", "quoted_at").withColumn("month", month_start(F.col("quoted_at")))
-    medians = lower_median(histogram(once_per_quote(priced, *group, "price"), group, "price"), group, "price")
+    counted = priced if unique else once_per_quote(priced, *group, "price")
+    medians = lower_median(histogram(counted, group, "price"), group, "price")
     price, median = F.col("price"), F.col("median")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
     return (
