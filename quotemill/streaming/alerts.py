@@ -1,13 +1,14 @@
 """Alerts on sudden price changes in the stream of ``price_quotes``.
 
-The state is a table and each batch is a few aggregations. A per-key state function would have to
-sort a listing's whole batch in one task, and one listing can be a large part of a batch.
+The state is a table. Each batch is shuffled once, to put the quotes of each listing in order. One listing can be
+a large part of a batch, though, so a busy one is worked through a minute at a time, in many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import local_time, time_then_id
+from quotemill.operators.key_filter import KeyFilter
 from quotemill.operators.sequences import with_earlier_record
 from quotemill.sinks.stored_table import Step
 from quotemill.sources.selections import LISTING, price_observations
@@ -15,13 +16,14 @@ from quotemill.sources.tables import PRICE_QUOTES
 from quotemill.streaming.boards import LISTED_QUOTE, QUOTE_PER_LISTING
 from quotemill.streaming.replay import DELIVERY_BYTES, MIN_DELIVERIES, Replay
 from quotemill.streaming.store import StreamStore, each_batch
-from quotemill.workspace import cached
+from quotemill.workspace import materialize, release
 
 _ALERTS = (
     "quote_id bigint, province string, market string, product string, quoted_at timestamp_ntz, "
     "previous_price double, price double, direction string"
 )
 _BEFORE_ANY_ARRIVAL = "0001-01-01"
+_BUSY_LISTING_QUOTES = 1 << 16
 
 
 def first_arrivals(quotes: DataFrame) -> DataFrame:
@@ -42,15 +44,32 @@ def find_jumps(arrivals: DataFrame, factor: float = 2.0) -> DataFrame:
     compared = with_earlier_record(
         arrivals, LISTING, time="received_at", tie_break="quote_id", score="quoted_at", payload="price"
     )
-    price, previous = F.col("price"), F.col("record.price")
-    direction = F.when(price >= previous * factor, "up").when(price * factor <= previous, "down")
-    return (
-        compared.withColumns({"previous_price": previous, "direction": direction})
-        .where((F.col("quoted_at") > F.col("record.quoted_at")) & F.col("direction").isNotNull())
-        .select("quote_id", *LISTING, "quoted_at", "previous_price", "price", "direction")
+    replacing = compared.where(F.col("quoted_at") > F.col("record.quoted_at"))
+    return _as_alerts(replacing.withColumn("previous_price", F.col("record.price")), factor)
+
+
+def replacing_quotes(quotes: DataFrame) -> DataFrame:
+    """The quotes that became their listing's current one, with its ``previous_price`` and whether they still are."""
+    in_order = Window.partitionBy(*LISTING).orderBy("received_at", "quote_id")
+    latest_before = F.max("quoted_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    replacing = quotes.withColumn("replaces", F.coalesce(F.col("quoted_at") > latest_before, F.lit(True)))
+    return replacing.where("replaces").select(
+        *LISTED_QUOTE,
+        F.lag("price").over(in_order).alias("previous_price"),
+        F.lead("quoted_at").over(in_order).isNull().alias("is_current"),
     )
 
 
+def _direction(factor: float) -> Column:
+    price, previous = F.col("price"), F.col("previous_price")
+    return F.when(price >= previous * factor, "up").when(price * factor <= previous, "down")
+
+
+def _as_alerts(replacing: DataFrame, factor: float) -> DataFrame:
+    jumps = replacing.withColumn("direction", _direction(factor)).where(F.isnotnull("direction"))
+    return jumps.select("quote_id", *LISTING, "quoted_at", "previous_price", "price", "direction")
+
+
 def follow_price_jumps(
     spark: SparkSession,
     inbox: str,
@@ -68,13 +87,20 @@ def follow_price_jumps(
     alerts, current = kept.table("alerts", _ALERTS), kept.table("current_quotes", QUOTE_PER_LISTING)
 
     def check(batch: DataFrame, step: Step) -> None:
-        standing = current.read(keys=batch.select(*LISTING).distinct())
-        standing = standing.withColumn("received_at", local_time(_BEFORE_ANY_ARRIVAL))
-        with cached(first_arrivals(batch.unionByName(standing))) as arrivals:
-            # Alerts go first: if the job dies in between, the repeated batch still meets the old prices.
-            alerts.append(find_jumps(arrivals, factor), step)
-            newest = [F.max_by(column, "quoted_at").alias(column) for column in ("quote_id", "price", "quoted_at")]
-            current.upsert(arrivals.groupBy(*LISTING).agg(*newest), LISTING, step=step)
+        listed = materialize(batch.groupBy(*LISTING).count())
+        standing = current.read(keys=listed.select(*LISTING))
+        standing = materialize(standing.withColumn("received_at", local_time(_BEFORE_ANY_ARRIVAL)))
+        crowded = KeyFilter.of(listed.where(F.col("count") > _BUSY_LISTING_QUOTES), LISTING)
+        calm, busy = crowded.split(batch.unionByName(standing))
+        notable = materialize(replacing_quotes(calm).where(F.col("is_current") | _direction(factor).isNotNull()))
+        arrivals = first_arrivals(busy)
+        # Alerts go first: if the job dies in between, the repeated batch still meets the old prices.
+        alerts.append(_as_alerts(notable, factor).union(find_jumps(arrivals, factor)), step)
+        newest = [F.max_by(column, "quoted_at").alias(column) for column in ("quote_id", "price", "quoted_at")]
+        latest = notable.where("is_current").select(*LISTED_QUOTE).union(arrivals.groupBy(*LISTING).agg(*newest))
+        current.upsert(latest, LISTING, step=step)
+        release(listed, standing, notable)
+        crowded.release()
 
     quotes = price_observations(PRICE_QUOTES.stream(spark, inbox, batch_bytes)).select(*LISTED_QUOTE, "received_at")
     kept.run(every, alerts=each_batch(quotes, check, alerts, current))

@@ -34,3 +34,7 @@ def cost_of(name, spark, data_dir):
 
 def test_publishing_leaves_the_names_of_sound_quotes_where_they_are(spark, feed_dir):
     assert cost_of("publish_clean_quotes", spark, feed_dir).shuffled_bytes < QUOTES * NAME_BYTES
+
+
+def test_alerts_shuffle_each_quote_once(spark, feed_dir):
+    assert cost_of("stream_price_jumps", spark, feed_dir).shuffled_rows < 1.5 * QUOTES
