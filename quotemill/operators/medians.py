@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.operators.key_filter import KeyFilter
+
 _BANDS_PER_DOUBLING = 32
+_SMALL_GROUP_ROWS = 1 << 16
 
 
 def histogram(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -40,6 +43,27 @@ def lower_median(weighted: DataFrame, group: Sequence[str], value: str) -> DataF
     )
 
 
+def counted_medians(
+    rows: DataFrame, group: Sequence[str], value: str, small_group_rows: int = _SMALL_GROUP_ROWS
+) -> DataFrame:
+    """Each group's ``count`` of rows, and the lower ``median`` of those of its values that are not null.
+
+    A group of up to ``small_group_rows`` is sorted as one array, which takes one shuffle instead of several.
+    """
+    small, large = KeyFilter.of_frequent(rows, group, small_group_rows).split(rows)
+    listed = small.groupBy(*group).agg(F.count("*").alias("count"), F.collect_list(value).alias("_values"))
+    middle = F.get(F.sort_array("_values"), F.shiftright(F.size("_values") - 1, 1))
+    weighted = histogram(large, group, value)
+    medians = lower_median(weighted.where(F.isnotnull(value)), group, value).select(*group, "median")
+    return (
+        weighted.select(*group, "weight")
+        .unionByName(medians, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(F.sum("weight").alias("count"), F.max("median").alias("median"))
+        .union(listed.select(*group, "count", middle))
+    )
+
+
 def _band(value: Column) -> Column:
     """A number that never falls as ``value`` rises. All finite doubles fit into some 65,000 bands."""
     band = F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BANDS_PER_DOUBLING)

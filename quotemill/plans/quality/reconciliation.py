@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import is_usable
-from quotemill.operators.medians import histogram, lower_median
+from quotemill.operators.key_filter import KeyFilter
+from quotemill.operators.medians import counted_medians
+from quotemill.session import small_tasks
 from quotemill.sources.parsing import read_quotes
 from quotemill.sources.selections import LISTING, having, once_per_quote
 from quotemill.sources.tables import PRICE_QUOTES
-from quotemill.workspace import materialize
+from quotemill.workspace import materialize, release
 
 
 def compare_feeds(file_quotes: DataFrame, feed_quotes: DataFrame) -> DataFrame:
@@ -17,19 +19,20 @@ def compare_feeds(file_quotes: DataFrame, feed_quotes: DataFrame) -> DataFrame:
     Repeated lines of the files all count, and redeliveries of the feed do not. A median is the lower one of the
     finite, positive prices, and null if there is none.
     """
-    delivered = once_per_quote(having(feed_quotes, *LISTING), *LISTING, "price")
+    listed = having(feed_quotes, *LISTING).select("quote_id", *LISTING, "price")
+    single, repeated = KeyFilter.of_frequent(feed_quotes, ["quote_id"]).split(listed)
+    delivered = single.union(once_per_quote(repeated, *LISTING, "price"))
     price = F.when(is_usable(F.col("price")), F.col("price")).alias("price")
     files = file_quotes.select(*LISTING, F.lit("file").alias("side"), price)
     feed = delivered.select(*LISTING, F.lit("feed").alias("side"), price)
-    group = [*LISTING, "side"]
-    prices = materialize(histogram(files.union(feed), group, "price"))
-    medians = lower_median(having(prices, "price"), group, "price").select(*group, "median")
+    with small_tasks(files.sparkSession):
+        prices = materialize(files.union(feed))
+        medians = materialize(counted_medians(prices, [*LISTING, "side"], "price"))
+    release(prices)
     compared = (
-        prices.select(*group, "weight")
-        .unionByName(medians, allowMissingColumns=True)
-        .groupBy(*LISTING)
+        medians.groupBy(*LISTING)
         .pivot("side", ["file", "feed"])
-        .agg(F.sum("weight").alias("quote_count"), F.max("median").alias("price"))
+        .agg(F.sum("count").alias("quote_count"), F.max("median").alias("price"))
     )
     counts = ["file_quote_count", "feed_quote_count"]
     found_in = F.when(F.isnull(counts[0]), "feed_only").when(F.isnull(counts[1]), "files_only").otherwise("both")

@@ -38,3 +38,7 @@ def test_publishing_leaves_the_names_of_sound_quotes_where_they_are(spark, feed_
 
 def test_alerts_shuffle_each_quote_once(spark, feed_dir):
     assert cost_of("stream_price_jumps", spark, feed_dir).shuffled_rows < 1.5 * QUOTES
+
+
+def test_reconciling_shuffles_ids_and_prices_but_few_names(spark, feed_dir):
+    assert cost_of("reconcile_feeds", spark, feed_dir).shuffled_bytes < QUOTES * NAME_BYTES / 4
