@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.means import TOTALS_RULES, TOTALS_SCHEMA, price_totals, published_trimmed_means
 from quotemill.plans.quality.punctuality import is_on_time
+from quotemill.session import small_tasks
 from quotemill.sinks.stored_table import Step
 from quotemill.sources.parsing import QUOTE_FIELDS
 from quotemill.sources.selections import once_per_quote, with_finite_price
@@ -75,4 +76,6 @@ def stream_daily_trimmed_mean(
     # Late quotes are set aside whole, so this job needs every column.
     columns = ["quote_id", *QUOTE_FIELDS, "quoted_at", "received_at"]
     replay = Replay(follow_daily_means, PRICE_QUOTES, "received_at", columns)
-    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)
+    # There can be nearly as many means as quotes, so their revisions too are merged in small tasks.
+    with small_tasks(spark):
+        return materialize(replay.run(spark, data_dir, store, deliveries, delivery_bytes))

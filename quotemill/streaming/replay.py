@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import files
+from quotemill.session import setting, small_tasks
 from quotemill.sources.tables import InputTable
 from quotemill.workspace import scratch_path
 
@@ -22,6 +23,8 @@ MIN_DELIVERIES = 3
 DELIVERY_BYTES = 64 << 30
 
 _CUT_ACCURACY_PER_DELIVERY = 20
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
 
 
 def delivery_number(arrival: str, ends: Sequence[str]) -> Column:
@@ -55,7 +58,9 @@ class Replay:
         if not files.exists(spark, waiting):
             draft = f"{waiting}-{uuid.uuid4().hex}"
             numbered = rows.select(*self.columns, delivery_number(self.arrival, ends).alias("delivery"))
-            numbered.write.partitionBy("delivery").parquet(draft)
+            # With a file open for each delivery, a task need not sort all its rows by delivery first.
+            with small_tasks(spark), setting(spark, _OPEN_FILES_SETTING, str(_OPEN_FILES)):
+                numbered.write.partitionBy("delivery").parquet(draft)
             files.rename(spark, draft, waiting)
 
         undelivered = sorted(int(name.partition("=")[2]) for name in files.list_names(spark, waiting) if "=" in name)

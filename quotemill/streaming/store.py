@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotemill.session import SHUFFLE_PARTITIONS, fixed_partitions, setting
+from quotemill.session import SHUFFLE_PARTITIONS, fixed_partitions, setting, small_tasks
 from quotemill.sinks.stored_table import Step, StoredTable
 
 _POLL_SECONDS = 1
@@ -52,6 +52,7 @@ class StreamStore:
         checkpoint = posixpath.join(self._folder, "_checkpoints", name)
         # A stream keeps one state store per shuffle partition, and writes files for each in every batch.
         with (
+            small_tasks(self._spark),
             setting(self._spark, SHUFFLE_PARTITIONS, str(fixed_partitions(self._spark))),
             setting(self._spark, _STATE_STORE, self._spark.conf.get(_STATE_STORE, _OFF_HEAP_STATE_STORE)),
         ):
