@@ -44,7 +44,7 @@ def test_reconciling_shuffles_ids_and_prices_but_few_names(spark, feed_dir):
     assert cost_of("reconcile_feeds", spark, feed_dir).shuffled_bytes < QUOTES * NAME_BYTES / 4
 
 
-@pytest.mark.parametrize("name", ["stream_daily_trimmed_mean"])
+@pytest.mark.parametrize("name", ["stream_daily_trimmed_mean", "stream_top_markets"])
 def test_a_replay_stages_its_deliveries_without_sorting_them(spark, feed_dir, name):
     (staging,) = (stage for stage in cost_of(name, spark, feed_dir).stages if stage.outputRecords() >= QUOTES)
     assert staging.peakExecutionMemory() == 0
