@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
 from quotemill.operators.joins import Lookup, salted_join, split_join
+from quotemill.operators.key_filter import KeyFilter
 from quotemill.operators.ranking import top_per_group
-from quotemill.workspace import materialize
+from quotemill.session import small_tasks
+from quotemill.workspace import materialize, release
 
 _CLAIM = ["topic", "claim"]
 
@@ -45,9 +47,13 @@ def coincidence_groups(claims: DataFrame, min_topics: int) -> DataFrame:
 
 def _shared_claims(claims: DataFrame) -> DataFrame:
     """The distinct rows whose claim is made by several members, usually a small part of all rows."""
-    member_hash = F.xxhash64("member")
-    spread = claims.groupBy(*_CLAIM).agg((F.min(member_hash) != F.max(member_hash)).alias("is_shared"))
-    return materialize(Lookup.of(spread.where("is_shared").select(*_CLAIM), _CLAIM).join(claims).distinct())
+    _, repeated = KeyFilter.of_frequent(claims, _CLAIM).split(claims)
+    with small_tasks(claims.sparkSession):
+        made = materialize(repeated.distinct())
+        several = made.groupBy(*_CLAIM).count().where(F.col("count") > 1).select(*_CLAIM)
+        shared = materialize(Lookup.of(several, _CLAIM).join(made))
+    release(made)
+    return shared
 
 
 def _links(matches: DataFrame, min_topics: int) -> DataFrame:

@@ -44,6 +44,10 @@ def test_reconciling_shuffles_ids_and_prices_but_few_names(spark, feed_dir):
     assert cost_of("reconcile_feeds", spark, feed_dir).shuffled_bytes < QUOTES * NAME_BYTES / 4
 
 
+def test_claims_that_are_made_once_are_shuffled_as_hashes(spark, feed_dir):
+    assert cost_of("mirror_market_groups", spark, feed_dir).shuffled_bytes < 20 * QUOTES
+
+
 @pytest.mark.parametrize("name", ["stream_daily_trimmed_mean", "stream_top_markets"])
 def test_a_replay_stages_its_deliveries_without_sorting_them(spark, feed_dir, name):
     (staging,) = (stage for stage in cost_of(name, spark, feed_dir).stages if stage.outputRecords() >= QUOTES)
