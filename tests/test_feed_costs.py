@@ -48,7 +48,7 @@ def test_claims_that_are_made_once_are_shuffled_as_hashes(spark, feed_dir):
     assert cost_of("mirror_market_groups", spark, feed_dir).shuffled_bytes < 20 * QUOTES
 
 
-@pytest.mark.parametrize("name", ["stream_daily_trimmed_mean", "stream_top_markets"])
+@pytest.mark.parametrize("name", ["stream_daily_trimmed_mean", "stream_top_markets", "stream_latest_prices"])
 def test_a_replay_stages_its_deliveries_without_sorting_them(spark, feed_dir, name):
     (staging,) = (stage for stage in cost_of(name, spark, feed_dir).stages if stage.outputRecords() >= QUOTES)
     assert staging.peakExecutionMemory() == 0
