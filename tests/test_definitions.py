@@ -40,8 +40,9 @@ def run_side_by_side(spark, names, data_dir):
 
 
 def selected_jobs(request):
-    """The jobs of those tests in this session that use the requesting fixture."""
-    return {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+    """The jobs of those tests of this module that are to run and use the requesting fixture."""
+    items = [item for item in request.session.items if item.module is request.module]
+    return {item.callspec.params["name"] for item in items if request.fixturename in item.fixturenames}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
