@@ -13,7 +13,9 @@ def measured(spark):
     first = _run_a_stage(spark)
     yield cost
     last = _run_a_stage(spark)
-    cost.stages = [context.statusStore().lastStageAttempt(number) for number in range(first + 1, last)]
+    # A long session forgets skipped stages at once. They cost nothing.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, last))
+    cost.stages = [context.statusStore().lastStageAttempt(number) for number in known]
     cost.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in cost.stages)
     cost.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in cost.stages)
 
