@@ -62,6 +62,14 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session with the settings of ``spark`` and these, which jobs in other threads cannot change."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def small_tasks(spark: SparkSession) -> Iterator[None]:
     """A block in which Spark aims at tasks of 16 MiB, or of less if the session asks for that.

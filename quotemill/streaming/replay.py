@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import files
-from quotemill.session import setting, small_tasks
+from quotemill.session import session_with, small_tasks
 from quotemill.sources.tables import InputTable
 from quotemill.workspace import scratch_path
 
@@ -57,10 +57,7 @@ class Replay:
         ends = self._committed_cuts(rows, store, deliveries)
         if not files.exists(spark, waiting):
             draft = f"{waiting}-{uuid.uuid4().hex}"
-            numbered = rows.select(*self.columns, delivery_number(self.arrival, ends).alias("delivery"))
-            # With a file open for each delivery, a task need not sort all its rows by delivery first.
-            with small_tasks(spark), setting(spark, _OPEN_FILES_SETTING, str(_OPEN_FILES)):
-                numbered.write.partitionBy("delivery").parquet(draft)
+            self._stage(spark, data_dir, ends, draft)
             files.rename(spark, draft, waiting)
 
         undelivered = sorted(int(name.partition("=")[2]) for name in files.list_names(spark, waiting) if "=" in name)
@@ -74,6 +71,17 @@ class Replay:
             result = self.follow(spark, inbox, store=store)
         return result
 
+    def _stage(self, spark: SparkSession, data_dir: str, ends: Sequence[str], path: str) -> None:
+        """Write a folder for each delivery. With a file open for each, a task need not sort its rows first.
+
+        Spark reads that setting both when it plans and when it writes, so it must not change in between.
+        """
+        session = session_with(spark, {_OPEN_FILES_SETTING: str(_OPEN_FILES)})
+        delivery = delivery_number(self.arrival, ends).alias("delivery")
+        with small_tasks(session):
+            numbered = self.table.read(session, data_dir).select(*self.columns, delivery)
+            numbered.write.partitionBy("delivery").parquet(path)
+
     def _committed_cuts(self, rows: DataFrame, store: str, deliveries: int) -> list[str]:
         """The last arrival in each delivery but the final one: those in the store's plan, which is made if need be."""
         spark, path = rows.sparkSession, posixpath.join(store, "_replay.json")
