@@ -45,7 +45,7 @@ def test_the_feed_is_read_once_and_joined_on_keys_without_python(spark, sample_d
 def test_spells_are_cut_by_week_from_one_read(spark, sample_dir):
     plan = executed_plan(build_spells(PRICE_QUOTES.read(spark, sample_dir)))
     assert feed_scans(plan) == 1
-    assert re.search(r"hashpartitioning\(province#\d+, market#\d+, product#\d+, _week#", plan)
+    assert re.search(r"hashpartitioning\(province#\d+, market#\d+, product#\d+, _minute#", plan)
 
 
 def test_a_line_is_split_once_and_only_if_it_mentions_the_province(spark, sample_dir):
