@@ -56,3 +56,12 @@ def test_the_scan_runs_without_python_and_joins_on_keys(spark):
     plan = decontamination._scan(*inputs(spark), width=3)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 3
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SortMergeJoin", plan)
+
+
+def test_words_are_cut_at_every_gap_character_without_matching_a_pattern(spark):
+    texts = [f"{char}Ab{char}{char}9é{char}" for char in [*map(chr, range(256)), "\u212a", "\u2028", "字", "😀"]]
+    words = frame(spark, numbered(texts)).repartition(1).select("doc_id", decontamination._words())
+    pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+    expected = [re.findall(pattern, text.encode().lower().decode()) for text in texts]
+    assert [own for _, own in sorted(words.collect())] == expected
+    assert "regexp_extract_all" not in words._jdf.queryExecution().executedPlan().toString()

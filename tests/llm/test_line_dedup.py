@@ -13,6 +13,7 @@ from quotemill.llm import line_dedup
 from quotemill.llm.edit_distance import edit_distance, may_be_within, within_distance
 from quotemill.llm.gram_blocks import draws_needed, gram_blocks
 from quotemill.llm.line_dedup import deduplicate_lines
+from quotemill.llm.linking import Forest
 from quotemill.llm.normalise import normalised
 from quotemill.llm.segments import SHORT_LINE_CHARS, longest_keyed, segment_keys
 from quotemill.llm.shared_blocks import shared_blocks
@@ -243,3 +244,41 @@ def test_tiles_that_are_searched_in_portions_lose_no_link(spark, rng, monkeypatc
     lines = [prose(rng, 40) for _ in range(20)]
     docs = frame(spark, numbered([*lines, *(mistyped(rng, line, 8) for line in lines * 2)]))
     assert_rows(deduplicate_lines(docs).where("text <> ''").select("doc_id", "text"), enumerate(lines))
+
+
+def tiles_of(*tiles):
+    """The lines of each tile as members that all hold one block of their cell."""
+    common = {"cell": 1 << 40, "blocks": [(1 << 40) + 1], "stored": True, "probing": True}
+    members = [{"tile": tile, "line": line, "size": len(line)} for tile, lines in enumerate(tiles) for line in lines]
+    return pa.RecordBatch.from_pylist([member | common for member in members])
+
+
+def links_in(tiles):
+    forest = Forest(list(range(len(tiles))))
+    line_dedup._link_similar_lines(tiles, forest, Fraction(15, 100))
+    return sorted(forest.edges())
+
+
+def test_lines_that_meet_by_chance_are_not_aligned_one_by_one(rng, monkeypatch):
+    aligned, align = [], line_dedup.is_plainly_within
+    monkeypatch.setattr(line_dedup, "is_plainly_within", lambda *pair: aligned.append(pair) or align(*pair))
+    lines = [prose(rng, 100) for _ in range(200)]
+    assert links_in(tiles_of([*lines, mistyped(rng, lines[7], len(lines[7]) // 8)])) == [(200, 7)]
+    assert len(aligned) < 5
+
+
+def test_tiles_that_are_searched_together_give_the_groups_of_all_their_own_pairs(rng):
+    tiles = [[prose(rng, length)] for length in (3, 3, 8, 20, 40)]
+    for lines in tiles:
+        for _ in range(25):
+            line = rng.choice(lines)
+            lines.append(mistyped(rng, line, len(line) // rng.randrange(5, 9)))
+    tiles.append(tiles[-1][:1])
+    members = [(tile, line) for tile, lines in enumerate(tiles) for line in lines]
+    links = [
+        (a, b)
+        for (a, (tile, line)), (b, (other_tile, other)) in itertools.combinations(enumerate(members), 2)
+        if tile == other_tile and 100 * edit_distance(line, other) <= 15 * max(len(line), len(other))
+    ]
+    first = smallest_reachable(range(len(members)), links)
+    assert links_in(tiles_of(*tiles)) == [(n, first[n]) for n in range(len(members)) if first[n] != n]
