@@ -1,5 +1,6 @@
 """Starting a session on one machine, and adapting to whatever session a job is given."""
 
+import math
 import os
 import re
 from collections.abc import Iterator, Mapping
@@ -8,9 +9,13 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TASK_ROWS_SETTING = "spark.quotemill.taskRows"
 
 _TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 _SMALL_TASK_BYTES = 16 << 20
+_DEFAULT_TASK_ROWS = 1 << 20
+_FILE_ROWS_SETTING = "spark.sql.files.maxRecordsPerFile"
+_TASK_COUNT_SETTINGS = ("spark.sql.files.minPartitionNum", SHUFFLE_PARTITIONS)
 _ONE_MACHINE_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -85,6 +90,24 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def tasks_for_rows(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """A block of :func:`small_tasks`, with at least one for each ``spark.quotemill.taskRows`` of ``row_count`` rows.
+
+    A task's memory follows its rows, however well they compress, so the number of tasks in a scan or a shuffle must
+    grow with those. Written files get no more rows either, as a Parquet row group cannot be split between tasks.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    tasks = math.ceil(row_count / task_rows)
+    with small_tasks(spark), ExitStack() as changes:
+        if tasks > 1 and not 0 < int(spark.conf.get(_FILE_ROWS_SETTING)) <= task_rows:
+            changes.enter_context(setting(spark, _FILE_ROWS_SETTING, str(task_rows)))
+        for name in _TASK_COUNT_SETTINGS:
+            if tasks > int(spark.conf.get(name) or spark.sparkContext.defaultParallelism):
+                changes.enter_context(setting(spark, name, str(tasks)))
+        yield
+
+
 def _in_bytes(size: str) -> int:
     number, unit = re.match(r"(\d+)(.?)", size.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

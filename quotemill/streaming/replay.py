@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import files
-from quotemill.session import session_with, small_tasks
+from quotemill.session import session_with, tasks_for_rows
 from quotemill.sources.tables import InputTable
 from quotemill.workspace import scratch_path
 
@@ -54,36 +54,37 @@ class Replay:
         waiting, inbox = posixpath.join(store, "_waiting"), posixpath.join(store, "inbox")
         rows = self.table.read(spark, data_dir)
         deliveries = max(deliveries, math.ceil(files.size(spark, self.table.path(data_dir)) / delivery_bytes))
-        ends = self._committed_cuts(rows, store, deliveries)
+        ends, row_count = self._committed_cuts(rows, store, deliveries)
         if not files.exists(spark, waiting):
             draft = f"{waiting}-{uuid.uuid4().hex}"
-            self._stage(spark, data_dir, ends, draft)
+            self._stage(spark, data_dir, row_count, ends, draft)
             files.rename(spark, draft, waiting)
 
         undelivered = sorted(int(name.partition("=")[2]) for name in files.list_names(spark, waiting) if "=" in name)
         was_started = files.exists(spark, inbox)
         files.make_folder(spark, inbox)
-        if was_started or not undelivered:
-            result = self.follow(spark, inbox, store=store)
-        for number in undelivered:
-            delivery = posixpath.join(waiting, f"delivery={number}")
-            files.rename(spark, delivery, posixpath.join(inbox, f"replayed-{number}"))
-            result = self.follow(spark, inbox, store=store)
+        with tasks_for_rows(spark, row_count // (len(ends) + 1)):
+            if was_started or not undelivered:
+                result = self.follow(spark, inbox, store=store)
+            for number in undelivered:
+                delivery = posixpath.join(waiting, f"delivery={number}")
+                files.rename(spark, delivery, posixpath.join(inbox, f"replayed-{number}"))
+                result = self.follow(spark, inbox, store=store)
         return result
 
-    def _stage(self, spark: SparkSession, data_dir: str, ends: Sequence[str], path: str) -> None:
+    def _stage(self, spark: SparkSession, data_dir: str, row_count: int, ends: Sequence[str], path: str) -> None:
         """Write a folder for each delivery. With a file open for each, a task need not sort its rows first.
 
         Spark reads that setting both when it plans and when it writes, so it must not change in between.
         """
         session = session_with(spark, {_OPEN_FILES_SETTING: str(_OPEN_FILES)})
         delivery = delivery_number(self.arrival, ends).alias("delivery")
-        with small_tasks(session):
+        with tasks_for_rows(session, row_count):
             numbered = self.table.read(session, data_dir).select(*self.columns, delivery)
             numbered.write.partitionBy("delivery").parquet(path)
 
-    def _committed_cuts(self, rows: DataFrame, store: str, deliveries: int) -> list[str]:
-        """The last arrival in each delivery but the final one: those in the store's plan, which is made if need be."""
+    def _committed_cuts(self, rows: DataFrame, store: str, deliveries: int) -> tuple[list[str], int]:
+        """From the store's plan, made if need be: the last arrival in each delivery but the final one, and the rows."""
         spark, path = rows.sparkSession, posixpath.join(store, "_replay.json")
         shares = [number / deliveries for number in range(1, deliveries + 1)]
         count, digest, ends = rows.agg(
@@ -97,4 +98,4 @@ class Replay:
         plan = json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}
         if plan.get("source") != source:
             raise FileExistsError(f"a replay would add its rows to those from another source in {store}")
-        return plan["ends"]
+        return plan["ends"], count

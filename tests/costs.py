@@ -20,6 +20,16 @@ def measured(spark):
     cost.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in cost.stages)
 
 
+def most_rows_in_a_task(spark, stages):
+    """The greatest number of rows that a task of these ``stages`` has read, from files or from a shuffle."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for metrics in (tasks.apply(number).taskMetrics().get() for number in range(tasks.size())):
+            most = max(most, metrics.inputMetrics().recordsRead() + metrics.shuffleReadMetrics().recordsRead())
+    return most
+
+
 def _run_a_stage(spark):
     """The number of a new stage. All earlier ones have been reported when this returns."""
     (number,) = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()

@@ -6,10 +6,11 @@ import random
 import pytest
 
 from quotemill.catalog import JOBS
-from tests.costs import measured
+from tests.costs import measured, most_rows_in_a_task
 from tests.support import day, quote, write_data_folder
 
 QUOTES = 30_000
+TASK_ROWS = 1000
 # The markets' names are made up, long and hard to compress, so that it shows when they are shuffled.
 NAME_BYTES = 256
 
@@ -26,6 +27,13 @@ def feed_dir(tmp_path_factory):
     return write_data_folder(folder, price_quotes=quotes + quotes[:9], province_lines=provinces)
 
 
+@pytest.fixture
+def spark_with_tiny_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.quotemill.taskRows", TASK_ROWS)
+    return session
+
+
 def cost_of(name, spark, data_dir):
     with measured(spark) as cost:
         JOBS[name](spark, data_dir).write.format("noop").mode("append").save()
@@ -52,3 +60,9 @@ def test_claims_that_are_made_once_are_shuffled_as_hashes(spark, feed_dir):
 def test_a_replay_stages_its_deliveries_without_sorting_them(spark, feed_dir, name):
     (staging,) = (stage for stage in cost_of(name, spark, feed_dir).stages if stage.outputRecords() >= QUOTES)
     assert staging.peakExecutionMemory() == 0
+
+
+def test_a_replay_aggregates_a_bounded_number_of_quotes_in_each_task(spark_with_tiny_tasks, feed_dir):
+    stages = cost_of("stream_top_markets", spark_with_tiny_tasks, feed_dir).stages
+    scans = [stage for stage in stages if stage.inputRecords() and stage.peakExecutionMemory()]
+    assert 0 < most_rows_in_a_task(spark_with_tiny_tasks, scans) <= 2 * TASK_ROWS
