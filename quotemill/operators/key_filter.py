@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.session import small_tasks
+from quotemill.session import small_tasks, tasks_for_rows
 from quotemill.workspace import materialize, release
 
 _SLOTS = 1 << 20
@@ -31,7 +31,8 @@ class KeyFilter:
     def of_frequent(cls, rows: DataFrame, key: Sequence[str], above: int = 1) -> "KeyFilter":
         """A filter that holds the keys with more than ``above`` rows. Only hashes are shuffled to count them."""
         counts = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
-        return cls._of_hashes(counts.where(F.col("count") > above), key)
+        with tasks_for_rows(rows.sparkSession, rows.count()):
+            return cls._of_hashes(counts.where(F.col("count") > above), key)
 
     @classmethod
     def _of_hashes(cls, hashes: DataFrame, key: Sequence[str]) -> "KeyFilter":

@@ -8,6 +8,7 @@ from quotemill.operators.coincidence_groups import coincidence_groups
 from quotemill.operators.joins import Lookup
 from quotemill.plans.assortment.likeness import MIRRORED_PRODUCTS, price_claims
 from quotemill.plans.quality.market_matching import match_names
+from quotemill.session import tasks_for_rows
 from quotemill.sources.selections import LISTING, MARKET
 from quotemill.sources.tables import PRICE_QUOTES
 from quotemill.workspace import materialize
@@ -20,8 +21,9 @@ def count_independent_markets(quotes: DataFrame) -> DataFrame:
     """
     market_id = F.xxhash64("matched_province", "matched_market").alias("member")
     area = plain_province(F.col("matched_province")).alias("area")
-    names = Lookup.of(match_names(quotes).select(*MARKET, market_id, area), MARKET)
-    claims = materialize(price_claims(names.join(quotes.select(*LISTING, "price", "quoted_at")), F.col("member")))
+    with tasks_for_rows(quotes.sparkSession, quotes.count()):
+        names = Lookup.of(match_names(quotes).select(*MARKET, market_id, area), MARKET)
+        claims = materialize(price_claims(names.join(quotes.select(*LISTING, "price", "quoted_at")), F.col("member")))
     return (
         names.table.groupBy("area", "member")
         .count()

@@ -66,3 +66,11 @@ def test_a_replay_aggregates_a_bounded_number_of_quotes_in_each_task(spark_with_
     stages = cost_of("stream_top_markets", spark_with_tiny_tasks, feed_dir).stages
     scans = [stage for stage in stages if stage.inputRecords() and stage.peakExecutionMemory()]
     assert 0 < most_rows_in_a_task(spark_with_tiny_tasks, scans) <= 2 * TASK_ROWS
+
+
+def test_the_claims_of_matched_markets_are_counted_in_bounded_tasks(spark_with_tiny_tasks, tmp_path):
+    quotes = [quote(number, quoted_at=day(0, minutes=number)) for number in range(QUOTES)]
+    folder = write_data_folder(tmp_path, price_quotes=quotes)
+    stages = cost_of("independent_markets_per_province", spark_with_tiny_tasks, folder).stages
+    counting = [stage for stage in stages if stage.shuffleWriteRecords() >= QUOTES]
+    assert 0 < most_rows_in_a_task(spark_with_tiny_tasks, counting) <= 2 * TASK_ROWS
