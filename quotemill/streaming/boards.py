@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.ranking import top_per_group
 from quotemill.plans.pricing.current import latest_quotes
+from quotemill.session import tasks_for_rows
 from quotemill.sinks.stored_table import Step
 from quotemill.sources.selections import LISTING, MARKET, having
 from quotemill.sources.tables import PRICE_QUOTES
 from quotemill.streaming.replay import DELIVERY_BYTES, MIN_DELIVERIES, Replay
 from quotemill.streaming.sightings import sightings
 from quotemill.streaming.store import StreamStore, each_batch
+from quotemill.workspace import materialize
 
 LISTED_QUOTE = [*LISTING, "quote_id", "price", "quoted_at"]
 QUOTE_PER_LISTING = (
@@ -79,4 +81,7 @@ def stream_latest_prices(
 ) -> DataFrame:
     """Replay the quotes into a table of current prices that a straggler cannot turn back."""
     replay = Replay(follow_latest_prices, PRICE_QUOTES, "received_at", LISTED_QUOTE)
-    return replay.run(spark, data_dir, store, deliveries, delivery_bytes)
+    prices = replay.run(spark, data_dir, store, deliveries, delivery_bytes)
+    # Reading the table sorts the updates of all batches, which can be as many as there are quotes.
+    with tasks_for_rows(spark, PRICE_QUOTES.read(spark, data_dir).count()):
+        return materialize(prices)

@@ -74,3 +74,13 @@ def test_the_claims_of_matched_markets_are_counted_in_bounded_tasks(spark_with_t
     stages = cost_of("independent_markets_per_province", spark_with_tiny_tasks, folder).stages
     counting = [stage for stage in stages if stage.shuffleWriteRecords() >= QUOTES]
     assert 0 < most_rows_in_a_task(spark_with_tiny_tasks, counting) <= 2 * TASK_ROWS
+
+
+def test_replayed_prices_are_merged_in_bounded_tasks_and_not_by_their_reader(spark_with_tiny_tasks, feed_dir):
+    with measured(spark_with_tiny_tasks) as replaying:
+        prices = JOBS["stream_latest_prices"](spark_with_tiny_tasks, feed_dir)
+    scans = [stage for stage in replaying.stages if stage.inputRecords() and stage.peakExecutionMemory()]
+    assert 0 < most_rows_in_a_task(spark_with_tiny_tasks, scans) <= 2 * TASK_ROWS
+    with measured(spark_with_tiny_tasks) as reading:
+        assert len(prices.collect()) == 1000
+    assert reading.shuffled_rows == 0
