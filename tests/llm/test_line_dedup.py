@@ -282,3 +282,37 @@ def test_tiles_that_are_searched_together_give_the_groups_of_all_their_own_pairs
     ]
     first = smallest_reachable(range(len(members)), links)
     assert links_in(tiles_of(*tiles)) == [(n, first[n]) for n in range(len(members)) if first[n] != n]
+
+
+def test_near_copies_are_aligned_one_by_one_only_if_very_long(rng, monkeypatch):
+    aligned, align = [], line_dedup.is_plainly_within
+    monkeypatch.setattr(line_dedup, "is_plainly_within", lambda *pair: aligned.append(pair) or align(*pair))
+    lines = [prose(rng, length) for length in [*range(10, 150, 5), 300, 900]]
+    tiles = [[line, mistyped(rng, line, len(line) // 8)] for line in lines]
+    assert links_in(tiles_of(*tiles)) == [(2 * number + 1, 2 * number) for number in range(len(lines))]
+    assert len(aligned) == 2
+
+
+def test_a_block_of_a_full_pack_takes_under_seven_bytes_in_the_shuffle(spark):
+    def fingerprint(column):
+        numbers = np.array(column.to_pylist(), np.int64)
+        return (numbers[:, None] * 48 + np.arange(48)).ravel(), np.arange(len(numbers) + 1) * 48
+
+    rows = spark.range(0, 30_001, 1, 1).selectExpr("id AS line_id", "string(id % 30000) AS line")
+    with measured(spark) as cost:
+        assert_rows(shared_blocks(rows, 30_001, fingerprint, Fraction(15, 100)).select("line_id"), [(0,), (30_000,)])
+    assert cost.shuffled_bytes < 30_001 * 48 * 7
+
+
+def test_lines_of_a_common_block_are_sent_only_to_those_of_like_length(spark, rng, monkeypatch):
+    def one_block(column):
+        return np.ones(len(column), np.uint64), np.arange(len(column) + 1)
+
+    monkeypatch.setattr(line_dedup, "_word_blocks", one_block)
+    monkeypatch.setattr(line_dedup, "draws_needed", lambda changed: range(0))
+    lines = ["".join(rng.choices("abdefgiklmnoprstuvz", k=int(60 * 1.02**step))) for step in range(200)]
+    docs = frame(spark, numbered([*lines, *(line[len(line) * 15 // 100 :] for line in lines)]))
+    with measured(spark) as cost:
+        kept = deduplicate_lines(docs, tile_items=8).where("text <> ''")
+        assert_rows(kept.select("doc_id", "text"), enumerate(lines))
+    assert cost.shuffled_rows < 25_000
