@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.session import small_tasks, tasks_for_rows
-from quotemill.workspace import materialize, release
+from quotemill.workspace import materialize_and_measure, release
 
 _SLOTS = 1 << 20
 
@@ -28,29 +28,37 @@ class KeyFilter:
         return cls._of_hashes(rows.select(F.xxhash64(*key).alias("hash")), key)
 
     @classmethod
-    def of_frequent(cls, rows: DataFrame, key: Sequence[str], above: int = 1) -> "KeyFilter":
-        """A filter that holds the keys with more than ``above`` rows. Only hashes are shuffled to count them."""
+    def of_frequent(
+        cls, rows: DataFrame, key: Sequence[str], above: int = 1, row_count: int | None = None
+    ) -> "KeyFilter":
+        """A filter that holds the keys with more than ``above`` rows. Only hashes are shuffled to count them.
+
+        Tasks are sized by the number of ``rows``. A caller that knows this ``row_count`` saves a pass over them.
+        """
         counts = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
-        with tasks_for_rows(rows.sparkSession, rows.count()):
+        with tasks_for_rows(rows.sparkSession, rows.count() if row_count is None else row_count):
             return cls._of_hashes(counts.where(F.col("count") > above), key)
 
     @classmethod
     def _of_hashes(cls, hashes: DataFrame, key: Sequence[str]) -> "KeyFilter":
         slot, bits = _slot_and_bits(F.col("hash"))
+        slots = hashes.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
         with small_tasks(hashes.sparkSession):
-            table = materialize(hashes.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
-        return cls(None if table.isEmpty() else table, list(key))
+            table, measured = materialize_and_measure(slots, count=F.count("*"))
+        return cls(table if measured["count"] else None, list(key))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split(self, rows: DataFrame, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
         """Without a shuffle: the rows whose key is certainly not held, and all the others.
 
         Rows with equal keys, null ones too, end up on the same side. The key must have the types that it had before.
+        Rows for which ``also`` is true are an exception: they go with the others, whatever their key.
         """
-        if self.table is None:
-            return rows, rows.limit(0)
-        slot, bits = _slot_and_bits(F.xxhash64(*self.key))
-        marked = rows.withColumn("_slot", slot).join(F.broadcast(self.table), "_slot", "left")
-        is_held = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        marked = rows
+        is_held = F.lit(False) if also is None else also.eqNullSafe(True)
+        if self.table is not None:
+            slot, bits = _slot_and_bits(F.xxhash64(*self.key))
+            marked = rows.withColumn("_slot", slot).join(F.broadcast(self.table), "_slot", "left")
+            is_held |= F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
         return marked.where(~is_held).select(rows.columns), marked.where(is_held).select(rows.columns)
 
     def release(self) -> None:

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 
 @contextmanager
 def measured(spark):
-    """Yield an object that has ``shuffled_bytes``, ``shuffled_rows`` and ``stages`` once the block has ended."""
+    """Yield an object that has ``read_rows``, ``shuffled_bytes``, ``shuffled_rows`` and ``stages`` after the block."""
     context, cost = spark.sparkContext._jsc.sc(), SimpleNamespace()
     first = _run_a_stage(spark)
     yield cost
@@ -16,6 +16,7 @@ def measured(spark):
     # A long session forgets skipped stages at once. They cost nothing.
     known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, last))
     cost.stages = [context.statusStore().lastStageAttempt(number) for number in known]
+    cost.read_rows = sum(stage.inputRecords() for stage in cost.stages)
     cost.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in cost.stages)
     cost.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in cost.stages)
 

@@ -44,6 +44,16 @@ def test_publishing_leaves_the_names_of_sound_quotes_where_they_are(spark, feed_
     assert cost_of("publish_clean_quotes", spark, feed_dir).shuffled_bytes < QUOTES * NAME_BYTES
 
 
+def test_publishing_reads_only_the_quotes_set_aside_to_quarantine_them(spark, tmp_path):
+    quotes = [quote(number, quoted_at=day(0, minutes=number)) for number in range(QUOTES)]
+    quotes += [quote(QUOTES), quote(QUOTES + 1, price=100.0), quote(QUOTES + 2, price=None)]
+    folder = write_data_folder(tmp_path, price_quotes=quotes + quotes[:9], province_lines=[{"line_no": 1, "line": "p"}])
+    cost = cost_of("publish_clean_quotes", spark, folder)
+    quarantining = [stage for stage in cost.stages if stage.outputRecords()][-1]
+    assert quarantining.outputRecords() == 3 and quarantining.inputRecords() < 100
+    assert cost.read_rows < 12.5 * QUOTES
+
+
 def test_alerts_shuffle_each_quote_once(spark, feed_dir):
     assert cost_of("stream_price_jumps", spark, feed_dir).shuffled_rows < 1.5 * QUOTES
 

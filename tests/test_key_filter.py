@@ -1,5 +1,7 @@
 """The filter that tells the rows which need a shuffle from those which do not."""
 
+from pyspark.sql import functions as F
+
 from quotemill.operators.key_filter import KeyFilter
 from quotemill.session import setting, small_tasks
 from tests.support import assert_rows
@@ -15,6 +17,13 @@ def test_repeated_keys_are_set_aside_with_all_their_rows(spark):
     assert [side.count() for side in KeyFilter.of_frequent(rows, ["key"], above=2).split(rows)] == [106, 0]
 
 
+def test_further_rows_can_be_set_aside_whether_or_not_any_key_is_held(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "a")], "key long, value string")
+    for held, left, set_aside in [("key = 4", [1, 3], [2, 4]), ("key = 5", [1, 3, 4], [2])]:
+        sides = KeyFilter.of(rows.where(held), ["key"]).split(rows, also=F.col("value") == "b")
+        assert [sorted(row.key for row in side.collect()) for side in sides] == [left, set_aside]
+
+
 def test_tasks_are_made_smaller_but_never_larger(spark):
     name = "spark.sql.files.maxPartitionBytes"
     for asked, used in [("1GB", "16777216"), ("134217728", "16777216"), ("512k", "512k")]:

@@ -1,6 +1,7 @@
 """Stored quotes and means across several runs."""
 
 from quotemill.plans.upkeep.changes import merge_quote_changes, refresh_trimmed_means
+from quotemill.plans.upkeep.publishing import publish_clean_quotes
 from quotemill.sinks.stored_table import StoredTable
 from tests.support import assert_rows, day, quote, write_data_folder
 
@@ -55,3 +56,26 @@ def test_means_that_are_equal_as_decimals_have_not_moved(spark, tmp_path):
     changes = [change(1, 1, "upsert", 1, price=0.15), change(2, 2, "delete", 1)]
     data_dir = write_data_folder(tmp_path, price_quotes=quotes, quote_changes=changes)
     assert refresh_trimmed_means(spark, data_dir).isEmpty()
+
+
+def test_publishing_sorts_null_empty_and_repeated_quotes_into_one_table_each(spark, tmp_path):
+    clean = [quote(number, quoted_at=day(number)) for number in range(5)] + [quote(None, market="other")]
+    quarantined = [
+        (quote(5), "duplicate"),
+        (quote(6, price=50.0), "outlier"),
+        (quote(6, price=None), "bad_price"),
+        (quote(7, price=50.0), "duplicate"),
+        (quote(8, market=None), "incomplete"),
+        (quote(9, market=None), "incomplete"),
+        (quote(10, product=" "), "incomplete"),
+        (quote(11, province=""), "incomplete"),
+        (quote(12, quoted_at=None), "incomplete"),
+        (quote(13, province="q"), "unlisted_province"),
+    ]
+    quotes, provinces = clean + [row for row, _ in quarantined], [{"line_no": 1, "line": "p"}]
+    data_dir = write_data_folder(tmp_path / "data", price_quotes=quotes + quotes[::2], province_lines=provinces)
+    store = str(tmp_path / "store")
+    publish_clean_quotes(spark, data_dir, store=store)
+    for table, expected in [("clean_quotes", [(row, "clean") for row in clean]), ("quarantine", quarantined)]:
+        stored = StoredTable(spark, f"{store}/{table}").read()
+        assert_rows(stored.select("quote_id", "status"), [(row["quote_id"], status) for row, status in expected])
