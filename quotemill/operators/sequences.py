price_history_spells: hold less in each task

Symptom: The tasks of price_history_spells grew with its input until they spilled.
Evidence: On 6 million quotes the last stage took 235 MB a task, for a sort and two hash tables of nearly the same rows, in a fixed number of partitions. In a separate run on 18 million it took 705 MB and spilled 268 MB.
Fix: Read each spell off the sorted pieces with a running total instead of grouping them, which also saves a second sort of all quotes, and let the number of tasks follow the number of quotes.
Effect: at 1 GB of input CPU 1239 -> 865 s, shuffle 6.77 -> 7.87 GB, spill 1.01 -> 0.00 GB, read 1.05 -> 1.16 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 906 -> 84 MB; at 6 GB of input CPU 6453 -> 4101 s, shuffle 43.17 -> 49.34 GB, spill 6.05 -> 0.00 GB, read 7.05 -> 7.10 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 973 -> 193 MB; with hot keys, at 1 GB of input CPU 1059 -> 776 s, shuffle 6.46 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.09 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 1007 -> 84 MB.

@@ -21,22 +21,27 @@ def equal_value_runs(points: DataFrame, key: Sequence[str], time: str, value: st
     """
     pieces = _runs_within_minutes(points, key, time, value)
     at_edge = F.col("_opens_minute") | F.col("valid_to").isNull()
-    in_order = Window.partitionBy(*key).orderBy("valid_from")
-    continues = F.col("_opens_minute") & F.lag(value).over(in_order).eqNullSafe(F.col(value))
-    next_start = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
-    stitched = (
-        pieces.where(at_edge)
-        .withColumns({"_continues": continues, "valid_to": next_start})
-        .withColumn("_run", F.count_if(~F.col("_continues")).over(in_order))
-        .groupBy(*key, "_run", value)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.sum("length").alias("length"),
-        )
+    # A piece inside a minute is a whole run already. It gets a window of its own, away from the rest of its key.
+    placed = pieces.withColumn("_inner_start", F.when(~at_edge, F.col("valid_from")))
+    in_order = Window.partitionBy(*key, "_inner_start").orderBy("valid_from")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_as_next = F.lead(value).over(in_order).eqNullSafe(F.col(value))
+    marked = placed.withColumns(
+        {
+            "_ends_run": ~(F.lead("_opens_minute", default=False).over(in_order) & same_as_next),
+            "_first_start": F.min("valid_from").over(so_far),
+            "_next_start": F.lead("valid_from").over(in_order),
+            "_points": F.sum("length").over(so_far),
+        }
+    )
+    # A run follows from its last piece and that of the run before, so no task needs a hash table of its runs.
+    return marked.where("_ends_run").select(
+        *key,
+        F.coalesce(F.lag("_next_start").over(in_order), "_first_start").alias("valid_from"),
+        F.coalesce("valid_to", "_next_start").alias("valid_to"),
+        value,
+        (F.col("_points") - F.lag("_points", default=0).over(in_order)).alias("length"),
     )
-    columns = [*key, "valid_from", "valid_to", value, "length"]
-    return pieces.where(~at_edge).select(*columns).union(stitched.select(*columns))
 
 
 def _runs_within_minutes(points: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:

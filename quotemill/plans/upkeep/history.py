@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.sequences import equal_value_runs
+from quotemill.session import tasks_for_rows
 from quotemill.sources.selections import LISTING, price_observations
 from quotemill.sources.tables import PRICE_QUOTES
 from quotemill.workspace import materialize
@@ -20,4 +21,7 @@ def build_spells(quotes: DataFrame) -> DataFrame:
 
 def price_history_spells(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Write a history table that answers "what did it cost on that day" with a single row."""
-    return materialize(build_spells(PRICE_QUOTES.read(spark, data_dir)), target)
+    quotes = PRICE_QUOTES.read(spark, data_dir)
+    # A task can hold each quote twice, names and all: in a hash table or a sort, and in the buffer of the next shuffle.
+    with tasks_for_rows(spark, 2 * quotes.count()):
+        return materialize(build_spells(quotes), target)

@@ -94,3 +94,11 @@ def test_replayed_prices_are_merged_in_bounded_tasks_and_not_by_their_reader(spa
     with measured(spark_with_tiny_tasks) as reading:
         assert len(prices.collect()) == 1000
     assert reading.shuffled_rows == 0
+
+
+def test_spells_are_built_in_bounded_tasks(spark_with_tiny_tasks, feed_dir):
+    # Spark would merge the partitions of so small a table again.
+    spark_with_tiny_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stages = cost_of("price_history_spells", spark_with_tiny_tasks, feed_dir).stages
+    shuffled = [stage for stage in stages if stage.shuffleReadRecords()]
+    assert 0 < most_rows_in_a_task(spark_with_tiny_tasks, shuffled) <= TASK_ROWS

@@ -48,6 +48,12 @@ def test_spells_are_cut_by_week_from_one_read(spark, sample_dir):
     assert re.search(r"hashpartitioning\(province#\d+, market#\d+, product#\d+, _minute#", plan)
 
 
+def test_spells_are_stitched_without_a_hash_table_or_a_repeated_sort(spark, sample_dir):
+    plan = executed_plan(build_spells(PRICE_QUOTES.read(spark, sample_dir)))
+    assert "Aggregate" not in plan.rpartition("Window")[0]
+    assert plan.count("Sort [") == 2
+
+
 def test_a_line_is_split_once_and_only_if_it_mentions_the_province(spark, sample_dir):
     plan = executed_plan(JOBS["mean_price_by_product"](spark, sample_dir))
     assert plan.count("split(") == 1

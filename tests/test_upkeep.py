@@ -1,6 +1,7 @@
 """Stored quotes and means across several runs."""
 
 from quotemill.plans.upkeep.changes import merge_quote_changes, refresh_trimmed_means
+from quotemill.plans.upkeep.history import price_history_spells
 from quotemill.plans.upkeep.publishing import publish_clean_quotes
 from quotemill.sinks.stored_table import StoredTable
 from tests.support import assert_rows, day, quote, write_data_folder
@@ -79,3 +80,19 @@ def test_publishing_sorts_null_empty_and_repeated_quotes_into_one_table_each(spa
     for table, expected in [("clean_quotes", [(row, "clean") for row in clean]), ("quarantine", quarantined)]:
         stored = StoredTable(spark, f"{store}/{table}").read()
         assert_rows(stored.select("quote_id", "status"), [(row["quote_id"], status) for row, status in expected])
+
+
+def test_spells_skip_null_and_overruled_quotes_and_count_copies_once(spark, tmp_path):
+    prices = {0: 1.0, 10: 2.0, 20: 2.0, 30: 1.0, 60: 1.0, 600: 1.0, 610: 3.0}
+    quotes = [quote(second, price=price, quoted_at=day(0, seconds=second)) for second, price in prices.items()]
+    quotes += [quote(-1, price=9.0), quote(1, price=None), quote(2, market=None), quote(3, quoted_at=None)]
+    quotes += [quote(4, market=""), quote(5, price=0.0)]
+    spells = price_history_spells(spark, write_data_folder(tmp_path, price_quotes=quotes + quotes[::2]))
+    expected = [
+        ("m", day(0), day(0, seconds=10), 1.0, 1),
+        ("m", day(0, seconds=10), day(0, seconds=30), 2.0, 2),
+        ("m", day(0, seconds=30), day(0, seconds=610), 1.0, 3),
+        ("m", day(0, seconds=610), None, 3.0, 1),
+        ("", day(0), None, 1.0, 1),
+    ]
+    assert_rows(spells.drop("province", "product"), expected)
