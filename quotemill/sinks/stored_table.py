@@ -77,6 +77,11 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
         return self._read_layers(self._head, self._head.layers, keys)
 
+    def read_apart(self) -> tuple[DataFrame, DataFrame]:
+        """The two parts that :meth:`read` merges: the earlier writes, and the last one with any compacted into it."""
+        layers = self._head.layers
+        return self._read_layers(self._head, layers[:-1]), self._read_layers(self._head, layers[-1:])
+
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, dataclasses.replace(self._head, key=[], rules={}, newest_by=[], layers=[]), step)

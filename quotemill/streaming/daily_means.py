@@ -36,11 +36,14 @@ def follow_daily_means(
     means = kept.table("daily_means", f"{_DAY_SCHEMA}, quote_count bigint, avg_price double")
 
     def revise(batch: DataFrame, step: Step) -> None:
-        on_these_dates = _on_dates_of(batch)
+        # The first batch has no stored rows to skip, so it is not read for its dates.
+        on_these_dates = _on_dates_of(batch) if counted.exists() else F.lit(True)
         known = counted.read().where(on_these_dates)
         fresh = materialize(once_per_quote(batch, *_DAY, "price").join(known, "quote_id", "left_anti"))
         totals.upsert(price_totals(fresh, _DAY), [*_DAY, "exponent"], TOTALS_RULES, step)
-        touched = totals.read().where(on_these_dates).join(fresh.select(*_DAY).distinct(), _DAY, "left_semi")
+        # The totals just written name the means to revise. A mean adds up its totals itself, so they go in unmerged.
+        earlier, latest = (part.where(on_these_dates) for part in totals.read_apart())
+        touched = latest.unionByName(earlier.join(latest, _DAY, "left_semi"))
         revised = published_trimmed_means(touched, _DAY).select(*_DAY, "quote_count", "avg_price")
         means.upsert(revised, _DAY, step=step)
         # The ids go last: if the job dies before, the repeated batch finds the same quotes fresh.

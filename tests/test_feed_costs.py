@@ -58,6 +58,11 @@ def test_alerts_shuffle_each_quote_once(spark, feed_dir):
     assert cost_of("stream_price_jumps", spark, feed_dir).shuffled_rows < 1.5 * QUOTES
 
 
+def test_daily_means_find_what_to_revise_without_reading_the_quotes_again(spark, feed_dir):
+    # Two passes stage the replay, and four find late quotes, fresh ones, totals and ids. The rest: dates and known ids.
+    assert cost_of("stream_daily_trimmed_mean", spark, feed_dir).read_rows < 7.6 * QUOTES
+
+
 def test_reconciling_shuffles_ids_and_prices_but_few_names(spark, feed_dir):
     assert cost_of("reconcile_feeds", spark, feed_dir).shuffled_bytes < QUOTES * NAME_BYTES / 4
 

@@ -133,6 +133,22 @@ def test_late_quotes_go_to_the_side_table_and_redeliveries_count_once(spark, inb
     assert_rows(spark.read.parquet(f"{store}/late_quotes").select("quote_id"), [(2,), (3,), (5,)])
 
 
+def test_daily_means_are_revised_from_all_their_totals_also_when_those_are_compacted(spark, inbox, store):
+    odd = [quote(100, product=None), quote(101, price=None), quote(102, province=""), quote(103, quoted_at=day(1))]
+    prices = [1e30, 0.1, 0.2, -5e-9, 3e7, 0.35, 4e7, -1e30, 2.0]
+    quotes = [quote(number, price=price) for number, price in enumerate(prices)]
+    for number, row in enumerate(quotes):
+        land(inbox, [row, row, quotes[0], *(odd if number < 2 else [])])
+    means = daily_means.follow_daily_means(spark, inbox, store=store, batch_bytes=1)
+    assert StoredTable(spark, f"{store}/daily_totals").unused_folders()
+    # Without the two extremes, seven prices add up to 70,000,002.649999995.
+    assert sorted(means.collect()) == [
+        ("", "pear", day(0).date(), 1, 1.0),
+        ("p", "pear", day(0).date(), 9, 10000000.38),
+        ("p", "pear", day(1).date(), 1, 1.0),
+    ]
+
+
 def test_a_job_with_an_interval_picks_up_files_until_it_is_stopped(spark, inbox, store):
     def wait_for_version(version):
         deadline = time.monotonic() + 60
