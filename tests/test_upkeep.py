@@ -2,9 +2,9 @@
 
 from quotemill.plans.upkeep.changes import merge_quote_changes, refresh_trimmed_means
 from quotemill.plans.upkeep.history import price_history_spells
-from quotemill.plans.upkeep.publishing import publish_clean_quotes
+from quotemill.plans.upkeep.publishing import publish_clean_quotes, with_status
 from quotemill.sinks.stored_table import StoredTable
-from tests.support import assert_rows, day, quote, write_data_folder
+from tests.support import assert_rows, day, frame, quote, write_data_folder
 
 QUOTES = [quote(1, price=1.0), quote(1, price=1.0), quote(2, price=2.0), quote(3, product="fig", price=5.0)]
 
@@ -96,3 +96,12 @@ def test_spells_skip_null_and_overruled_quotes_and_count_copies_once(spark, tmp_
         ("", day(0), None, 1.0, 1),
     ]
     assert_rows(spells.drop("province", "product"), expected)
+
+
+def test_a_name_is_missing_only_if_all_of_it_is_blank(spark):
+    missing, given = [None, "", " \t\N{IDEOGRAPHIC SPACE}"], [" a", "a ", "\N{NO-BREAK SPACE} 梨", "\N{PEAR}"]
+    cases = [(field, name) for field in ("product", "market") for name in missing + given]
+    quotes = frame(spark, [quote(number, **{field: name}) for number, (field, name) in enumerate(cases)])
+    vetted = with_status(quotes, spark.sql("SELECT 'p' AS province"))
+    expected = [(number, "incomplete" if name in missing else "clean") for number, (_, name) in enumerate(cases)]
+    assert_rows(vetted.select("quote_id", "status"), expected)
